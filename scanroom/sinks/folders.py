@@ -22,6 +22,10 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._child(name))
 
+    def holds_file(self, name: str) -> bool:
+        """Whether it exists and is no folder."""
+        return self._files.isFile(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """The last segments of the paths that match a glob, in ascending order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanroom.sinks.folders import Folder
 from scanroom.sinks.output import Version
 from scanroom.sources.schemas import SCHEMAS, conform
 
@@ -83,6 +84,8 @@ def stream_tables(
         reader = spark.readStream.schema(SCHEMAS[name])
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        return reader.parquet(table_path(folder, name))
+        # The file source takes a plain path for a folder, so a single file is named by a glob.
+        is_file = Folder(spark, folder).holds_file(f"{name}.parquet")
+        return reader.parquet(table_path(folder, f"{{{name}}}" if is_file else name))
 
     return Tables(spark, load, str(folder))
