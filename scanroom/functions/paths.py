@@ -48,6 +48,11 @@ def parent(path: Column | str = "rel_path") -> Column:
     return head(depth(path) - 1, path)
 
 
+def up_to_last(pattern: str, path: Column | str = "rel_path") -> Column:
+    """The path as far as its last segment that matches a regular expression; empty if none does."""
+    return F.regexp_extract(path, rf"(?s)\A(?:.*/)?(?:{pattern})(?=/|\z)", 0)
+
+
 def holding_folder(top_level: str, path: Column | str = "rel_path") -> Column:
     """The name of the folder that directly holds the entry, or `top_level` if there is none."""
     return F.when(is_top_level(path), top_level).otherwise(field(path, "/", -2))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scanroom.functions.columns import any_of
+
 _CSV_LAYOUT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -25,7 +25,7 @@ def field(text: Column | str, separator: str, number: int) -> Column:
 
 def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
     """Whether the text starts with one of the prefixes, taken literally."""
-    return reduce(operator.or_, (text.startswith(prefix) for prefix in prefixes), F.lit(False))
+    return any_of(text.startswith(prefix) for prefix in prefixes)
 
 
 def trimmed(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,26 +26,30 @@ def midnight(value: datetime) -> datetime:
 
 @dataclass(frozen=True)
 class Period:
-    """The times from `start` up to, but without, `end`."""
+    """The calendar days from `first` to `last`, both included."""
 
-    start: datetime
-    end: datetime
+    first: date
+    last: date
 
     @classmethod
     def day_before(cls, as_of: datetime, days: int = 1) -> Period:
-        """The single calendar day that lies so many days back."""
-        start = midnight(as_of) - timedelta(days=days)
-        return cls(start, start + timedelta(days=1))
+        """The single day that lies so many days back."""
+        then = as_of.date() - timedelta(days=days)
+        return cls(then, then)
 
     @classmethod
     def month_before(cls, as_of: datetime) -> Period:
         """The previous calendar month."""
-        end = midnight(as_of).replace(day=1)
-        return cls((end - timedelta(days=1)).replace(day=1), end)
+        last = as_of.date().replace(day=1) - timedelta(days=1)
+        return cls(last.replace(day=1), last)
+
+    def days(self) -> list[date]:
+        """Every day of the period."""
+        return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
 
     def contains(self, column: str) -> Column:
-        """A plain range test, which reaches the scan where a truncated date would not."""
-        return (F.col(column) >= moment(self.start)) & (F.col(column) < moment(self.end))
+        """Whether a date lies in the period."""
+        return F.col(column).between(self.first, self.last)
 
 
 def day(column: str) -> Column:
@@ -75,4 +79,5 @@ def slot(column: str, width: timedelta) -> Column:
 
 def age_in_days(column: str, as_of: datetime) -> Column:
     """The whole 24-hour days that have passed since a time."""
-    return F.floor((moment(as_of) - F.col(column)).cast("long") / timedelta(days=1).total_seconds())
+    seconds = (moment(as_of) - F.col(column)).cast("long")
+    return F.floor(seconds / timedelta(days=1).total_seconds())

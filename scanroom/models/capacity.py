@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.operators.frames import each_of
-from scanroom.operators.workflow import known, with_form_totals
+from scanroom.functions.columns import each_of, known
+from scanroom.operators.workflow import with_form_totals
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import BATCH_FINISHED
 

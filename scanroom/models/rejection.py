@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
+from scanroom.functions.columns import known
 from scanroom.operators.frames import skew_safe
-from scanroom.operators.workflow import known, linked, with_batch
+from scanroom.operators.workflow import linked, with_batch
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import FORM_ACCEPTED, FORM_ISSUE, FORM_REJECTED, IMAGE_EXCEPTION
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
-from scanroom.operators.frames import each_of, skew_safe, total, union_all
+from scanroom.functions.columns import each_of, known, total
+from scanroom.operators.frames import skew_safe, union_all, with_placeholders
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import ready_batches
 from scanroom.operators.subtrees import directories, files
-from scanroom.operators.workflow import known, linked
+from scanroom.operators.workflow import linked
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
@@ -25,72 +28,77 @@ from scanroom.vocabulary import (
     WORKING_AREAS,
 )
 
-# For each table, the columns that point elsewhere and what they point at.
+# For each target of a foreign key, the columns that point at it and the tables that they are in.
 FOREIGN_KEYS = {
-    "envelope": {"envelope_batch_id": "scan_batch"},
-    "form": {
-        "form_envelope_id": "envelope",
-        "form_status": "form_status_type",
-        "form_image_id": IMAGE,
-    },
-    "covering_letter": {
-        "covering_letter_envelope_id": "envelope",
-        "covering_letter_image_id": IMAGE,
-    },
-    "form_event": {"form_event_form_id": "form", "form_event_creator_id": "staff_account"},
-    "batch_event": {
-        "batch_event_batch_id": "scan_batch",
-        "batch_event_creator_id": "staff_account",
+    "scan_batch": {"envelope_batch_id": "envelope", "batch_event_batch_id": "batch_event"},
+    "envelope": {"form_envelope_id": "form", "covering_letter_envelope_id": "covering_letter"},
+    "form_status_type": {"form_status": "form"},
+    "form": {"form_event_form_id": "form_event"},
+    "staff_account": {
+        "form_event_creator_id": "form_event",
+        "batch_event_creator_id": "batch_event",
     },
+    IMAGE: {"form_image_id": "form", "covering_letter_image_id": "covering_letter"},
 }
 
 
 def _target_keys(tables: Tables, target: str) -> DataFrame:
     if target == IMAGE:
-        keys = linked(tables.linked_record, IMAGE).select("image_id").distinct()
-    else:
-        keys = tables[target].select(SCHEMAS[target].names[0])
-    return keys.toDF("key").withColumn("target", F.lit(target))
-
+        return linked(tables.linked_record, IMAGE).where(known("image_id")).select("image_id")
+    return tables[target].select(SCHEMAS[target].names[0])
 
-def unresolved_keys(tables: Tables) -> DataFrame:
-    """Every foreign `key` that finds no target, and its `n_rows`. Null is one such key.
 
-    Each table is scanned once and reduced to its distinct values before a single anti-join.
-    """
-    values = union_all(
-        tables[name].select(
-            each_of(
-                {"column_name": column, "target": target, "key": F.col(column)}
-                for column, target in columns.items()
-            )
+def _tally_target(tables: Tables, target: str, pointers: Mapping[str, str]) -> DataFrame:
+    """Group a target's keys together with all that point at them, which takes no join."""
+    sides = [_target_keys(tables, target)]
+    sides += [tables[table].select(column) for column, table in pointers.items()]
+    keys = union_all(
+        rows.toDF("key").withColumn("side", F.lit(side)) for side, rows in enumerate(sides)
+    )
+    counts = [
+        F.count_if(F.col("side") == side).alias(name)
+        for side, name in enumerate(["n_targets", *pointers])
+    ]
+    is_found = F.col("n_targets") > 0
+    return (
+        keys.groupBy("key")
+        .agg(*counts)
+        .select(
+            is_found.alias("is_found"),
+            F.when(~is_found, F.col("key")).alias("key"),
+            each_of({"column_name": column, "n_rows": F.col(column)} for column in pointers),
         )
-        for name, columns in FOREIGN_KEYS.items()
     )
-    targets = {target for columns in FOREIGN_KEYS.values() for target in columns.values()}
-    existing = union_all(_target_keys(tables, target) for target in sorted(targets))
+
+
+def tally_references(tables: Tables) -> DataFrame:
+    """Per foreign key column, the `n_rows` of each `key` that finds no target, null included.
+
+    The keys that do find their target share one row, which `is_found`.
+    """
     return (
-        values.groupBy("column_name", "target", "key")
-        .agg(F.count("*").alias("n_rows"))
-        .join(existing, ["target", "key"], "left_anti")
-        .select("column_name", "key", "n_rows")
+        union_all(_tally_target(tables, *entry) for entry in FOREIGN_KEYS.items())
+        .where(F.col("n_rows") > 0)
+        .groupBy("column_name", "is_found", "key")
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
 
 
-def integrity_summary(tables: Tables, unresolved: DataFrame) -> DataFrame:
+def missing_keys(tally: DataFrame) -> DataFrame:
+    """The keys in `tally_references` that are given but lead nowhere."""
+    return tally.where(known("key")).select("column_name", "key", "n_rows")
+
+
+def integrity_summary(tally: DataFrame) -> DataFrame:
     """Per foreign key column: all rows, null ones, orphans, and the distinct keys missing."""
-    sizes = union_all(
-        tables[name]
-        .agg(F.count("*").alias("table_rows"))
-        .withColumn("column_name", F.explode(F.lit(list(columns))))
-        for name, columns in FOREIGN_KEYS.items()
-    )
+    columns = [column for pointers in FOREIGN_KEYS.values() for column in pointers]
+    is_null = ~F.col("is_found") & ~known("key")
     return (
-        union_all([sizes, unresolved])
+        with_placeholders(tally, "column_name", columns)
         .groupBy("column_name")
         .agg(
-            total("table_rows").alias("n_rows"),
-            total(F.when(~known("key"), F.col("n_rows"))).alias("n_null"),
+            total("n_rows").alias("n_rows"),
+            total(F.when(is_null, F.col("n_rows"))).alias("n_null"),
             total(F.when(known("key"), F.col("n_rows"))).alias("n_orphan"),
             F.count("key").alias("n_missing_keys"),
         )
@@ -100,8 +108,8 @@ def integrity_summary(tables: Tables, unresolved: DataFrame) -> DataFrame:
 def reconcile_folders(scan_batch: DataFrame, listing: DataFrame) -> DataFrame:
     """Batch names on which the working areas and the batch table disagree.
 
-    A folder without a batch is `unknown`, an unloaded batch without a folder is `lost`, and a folder
-    whose batches are all finished is `left_over`.
+    A folder without a batch is `unknown`, an unloaded batch without a folder is `lost`, and a
+    folder whose batches are all finished is `left_over`.
     """
     folders = (
         directories(listing, *WORKING_AREAS)

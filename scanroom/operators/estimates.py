@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, times
+from scanroom.functions.columns import each_of, known
 from scanroom.operators.form_flow import first_events
-from scanroom.operators.frames import each_of
 from scanroom.operators.routing import STANDARD_ROUTING, document_kind
 from scanroom.operators.subtrees import files
-from scanroom.operators.workflow import form_events, known, with_batch
+from scanroom.operators.workflow import form_events, with_batch
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import FORM_IDENTIFIED, PRE_OCR, PRE_OCR_BACKUP, SCAN_SUFFIX
 
@@ -30,7 +30,7 @@ def distinct_forms(form_event: DataFrame) -> DataFrame:
     daily = (
         form_events(form_event)
         .where(known("form_id", "type_id", "occurred"))
-        .groupBy(times.day("occurred").alias("day"), "type_id")
+        .groupBy(F.col("event_day").alias("day"), "type_id")
         .agg(
             F.count("*").alias("n_events"),
             F.hll_sketch_agg("form_id", DISTINCT_SKETCH_BITS).alias("forms"),

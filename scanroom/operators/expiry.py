@@ -6,6 +6,7 @@ that is below it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -14,17 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
-from scanroom.operators.frames import total, union_all
+from scanroom.functions.columns import known, total
+from scanroom.operators.frames import union_all
 from scanroom.operators.subtrees import (
     ENTRY_KEY,
     file_bytes,
     files,
     in_areas,
-    outermost,
-    with_folders,
-    with_subtree_totals,
+    outermost_totals,
+    totals_by,
+    with_least_mark,
 )
-from scanroom.operators.workflow import known
 from scanroom.vocabulary import (
     BACKUP_AREAS,
     BATCH_PREFIXES,
@@ -65,6 +66,12 @@ class ExpiryRule:
         """How long after its last change an entry expires."""
         return timedelta(days=self.keep_days + 1)
 
+    @property
+    def name_pattern(self) -> str:
+        """A regular expression for the names that the rule looks at."""
+        prefixes = "|".join(map(re.escape, self.prefixes))
+        return f"(?={prefixes})[^/]*{re.escape(self.suffix)}"
+
     def matches(self) -> Column:
         """Whether the rule covers an entry, whatever its age."""
         condition = F.col("area").isin(*self.areas)
@@ -101,30 +108,27 @@ LOG_FOLDERS = (
 )
 
 
-def rule_areas(rules: Iterable[ExpiryRule]) -> tuple[str, ...]:
-    """The areas that any of the rules looks at."""
-    return tuple(dict.fromkeys(area for rule in rules for area in rule.areas))
+def _in_rule_areas(listing: DataFrame, rules: Iterable[ExpiryRule]) -> DataFrame:
+    return in_areas(listing, *sorted({area for rule in rules for area in rule.areas}))
 
 
-def _with_freed_space(roots: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add the totals of listed roots together with what lies below them."""
-    return with_subtree_totals(roots, listing).select(
-        *ENTRY_KEY,
-        "rule_name",
-        (F.col("n_entries") + 1).alias("n_entries"),
-        (F.col("n_bytes") + file_bytes()).alias("n_bytes"),
-    )
+def _totals_by_fate(entries: DataFrame, rules: Iterable[ExpiryRule]) -> DataFrame:
+    """Add up entries by the innermost folder that is named like something which expires.
+
+    Nothing further in can expire on its own, so those entries all go at the same time.
+    """
+    names = "|".join(rule.name_pattern for rule in rules)
+    return totals_by(entries, paths.up_to_last(names))
 
 
 def expired_entries(
     listing: DataFrame, as_of: datetime, rules: Sequence[ExpiryRule] = BACKUP_RULES
 ) -> DataFrame:
     """The outermost expired entries, with the `n_entries` and `n_bytes` that go with each."""
-    entries = in_areas(listing, *rule_areas(rules))
+    entries = _in_rule_areas(listing, rules)
     first_rule = F.coalesce(*(F.when(rule.has_expired(as_of), rule.name) for rule in rules))
-    is_old = F.col("mtime") <= times.moment(as_of - min(rule.lifetime for rule in rules))
-    expired = entries.where(is_old).withColumn("rule_name", first_rule).where(known("rule_name"))
-    return _with_freed_space(outermost(expired), entries)
+    expired = entries.select(*ENTRY_KEY, first_rule.alias("rule_name")).where(known("rule_name"))
+    return outermost_totals(expired, _totals_by_fate(entries, rules))
 
 
 def expired_logs(
@@ -142,11 +146,11 @@ def expired_logs(
 
 def processed_batches(listing: DataFrame) -> DataFrame:
     """The outermost folders marked as loaded, with the totals of what lies below each."""
-    entries = in_areas(listing, *LOADER_AREAS)
+    entries = in_areas(listing, *LOADER_AREAS).where(~paths.is_top_level())
     marked = entries.where(paths.is_marker(PROCESSED_MARKER)).select(
         "area", paths.parent().alias("rel_path"), F.lit("processed").alias("rule_name")
     )
-    return with_subtree_totals(outermost(marked), entries)
+    return outermost_totals(marked, totals_by(entries, paths.parent()))
 
 
 def failed_markers(listing: DataFrame) -> DataFrame:
@@ -159,9 +163,18 @@ def failed_markers(listing: DataFrame) -> DataFrame:
 
 def released_reviews(listing: DataFrame) -> DataFrame:
     """The passed reviews, whose names start with 1 to 9, and the space that each takes."""
-    entries = in_areas(listing, REVIEW_RELEASED).where(F.col("rel_path").rlike("^[1-9]"))
-    reviews = entries.where(paths.is_top_level()).withColumn("rule_name", F.lit("released"))
-    return _with_freed_space(reviews, entries)
+    return (
+        in_areas(listing, REVIEW_RELEASED)
+        .where(F.col("rel_path").rlike("^[1-9]"))
+        .groupBy("area", paths.head(1).alias("rel_path"), F.lit("released").alias("rule_name"))
+        .agg(
+            F.count("*").alias("n_entries"),
+            total(file_bytes()).alias("n_bytes"),
+            F.bool_or(paths.is_top_level()).alias("is_listed"),
+        )
+        .where(F.col("is_listed"))
+        .drop("is_listed")
+    )
 
 
 def space_summary(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -186,22 +199,16 @@ def expiry_forecast(
     listing: DataFrame, as_of: datetime, rules: Sequence[ExpiryRule] = BACKUP_RULES
 ) -> DataFrame:
     """The files and bytes that go on each coming day. The day is null if no rule will free them."""
-    areas = rule_areas(rules)
-    changed = times.day("mtime")
-    expiries = [F.when(rule.matches(), F.date_add(changed, rule.lifetime.days)) for rule in rules]
-    expiring = (
-        in_areas(listing, *areas)
-        .select("area", F.col("rel_path").alias("folder"), F.array_min(F.array(expiries)).alias("day"))
-        .where(known("day"))
-    )
-    per_file = (
-        with_folders(files(listing, *areas), include_self=True)
-        .join(expiring, ["area", "folder"], "left")
-        .groupBy(*ENTRY_KEY, "size_bytes")
-        .agg(F.min("day").alias("day"))
-    )
-    today = F.lit(as_of.date())
-    expiry_day = F.when(F.col("day") < today, today).otherwise(F.col("day"))
-    return per_file.groupBy("area", expiry_day.alias("expiry_day")).agg(
-        F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes")
+    entries = _in_rule_areas(listing, rules)
+    changed, today = times.day("mtime"), F.lit(as_of.date())
+    days = [
+        F.when(rule.matches(), F.greatest(F.date_add(changed, rule.lifetime.days), today))
+        for rule in rules
+    ]
+    expiries = entries.select(*ENTRY_KEY, F.array_min(F.array(days)).alias("mark"))
+    holding_files = _totals_by_fate(entries.where(~F.col("is_dir")), rules)
+    return (
+        with_least_mark(holding_files, expiries.where(known("mark")))
+        .groupBy("area", F.col("mark").alias("expiry_day"))
+        .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )

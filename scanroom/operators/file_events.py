@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, times
-from scanroom.operators.frames import each_of
+from scanroom.functions.columns import each_of, known
 from scanroom.operators.histories import Histories
 from scanroom.operators.subtrees import ENTRY_KEY, in_areas
-from scanroom.operators.workflow import known
 from scanroom.sinks.scratch import materialize
 from scanroom.vocabulary import (
     FAILED_MARKER,
@@ -23,6 +22,7 @@ from scanroom.vocabulary import (
     OCR_QUEUES,
     PROCESSED_MARKER,
     SECOND_QUEUE,
+    WORKING_AREAS,
 )
 
 CREATED = "created"
@@ -41,7 +41,6 @@ def _turning_points(path_changes: DataFrame) -> Histories:
     """Only the changes that open or close a stay."""
     return (
         Histories.of(path_changes, ENTRY_KEY, ["event_time", "is_removal"])
-        .merge_copies()
         .with_previous("was_removed", F.col("is_removal"))
         .where(F.col("is_removal") != F.coalesce("was_removed", F.lit(True)))
     )
@@ -109,9 +108,10 @@ def queue_balance(file_event: DataFrame) -> DataFrame:
             {"queue": SECOND_QUEUE, "gain": -gains, "n_arrivals": F.col("to_second")},
         ]
     )
+    steps = materialize(instants.select("event_time", per_queue))
     to_deeper = F.when(F.col("excess") > 0, F.col("n_arrivals")).otherwise(0)
     return (
-        Histories.of(materialize(instants.select("event_time", per_queue)), ["queue"], ["event_time"])
+        Histories.of(steps, ["queue"], ["event_time"])
         .with_total_before("excess", F.col("gain"))
         .rows()
         .where(F.col("n_arrivals") > 0)
@@ -149,21 +149,27 @@ def retry_loops(file_event: DataFrame, min_failures: int = 2) -> DataFrame:
 def last_changes(file_event: DataFrame) -> DataFrame:
     """Each path's `last_event_time` and whether it `is_present` since. Works on a stream too."""
     latest = F.max("event_time")
-    latest_removal = F.max(F.when(F.col("is_removal"), F.col("event_time")))
+    is_gone = latest.eqNullSafe(F.max(F.when(F.col("is_removal"), F.col("event_time"))))
     return (
         changes(file_event)
-        .groupBy(ENTRY_KEY)
-        .agg(latest.alias("last_event_time"), (~latest.eqNullSafe(latest_removal)).alias("is_present"))
+        .groupBy("rel_path", "area")
+        .agg(latest.alias("last_event_time"), (~is_gone).alias("is_present"))
     )
 
 
+def _in_polled_areas(listing: DataFrame, file_event: DataFrame) -> DataFrame:
+    """Leave the backups, which are most of a listing, unread if no event comes from them."""
+    is_working = F.col("area").isin(*WORKING_AREAS)
+    return listing.where(is_working) if file_event.where(~is_working).count() == 0 else listing
+
+
 def listing_drift(file_event: DataFrame, listing: DataFrame) -> DataFrame:
     """The paths whose last event disagrees with the listing, which means polling missed one."""
-    listed = listing.select(*ENTRY_KEY, F.lit(True).alias("is_listed"))
+    listed = _in_polled_areas(listing, file_event).withColumn("is_listed", F.lit(True))
     finding = F.when(F.col("is_present"), "missed_removal").otherwise("missed_arrival")
     return (
         last_changes(file_event)
-        .join(listed, ENTRY_KEY, "left")
+        .join(listed, ["rel_path", "area"], "left")
         .where(F.col("is_present") != known("is_listed"))
         .select(*ENTRY_KEY, finding.alias("finding"), "last_event_time")
     )

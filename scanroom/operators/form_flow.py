@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import text, times
+from scanroom.functions.columns import known
 from scanroom.operators.frames import skew_safe
 from scanroom.operators.histories import Histories
 from scanroom.operators.purge import STANDARD_RETENTION, RetentionPolicy
@@ -16,7 +17,6 @@ from scanroom.operators.workflow import (
     envelopes,
     form_events,
     is_open,
-    known,
     status_descriptions,
     with_form_totals,
 )
@@ -98,19 +98,24 @@ def qa_answers(events: DataFrame, within: timedelta = QA_DEADLINE) -> DataFrame:
     """Each distinct request in `qa_events`, with the first outcome to follow it in time, if any."""
     outcome = F.when(F.col("is_outcome"), F.struct("occurred", "type_id"))
     in_time = F.col("answer.occurred") <= F.col("occurred") + times.span(within)
-    ordered = events.withColumn("is_outcome", F.col("type_id") != FORM_SENT_TO_QA)
-    return (
-        Histories.of(ordered, ["form_id"], ["occurred", "is_outcome", "type_id"])
-        .merge_copies()
-        .with_next("answer", outcome)
-        .rows()
-        .where(~F.col("is_outcome"))
-        .select(
+    ordered = events.select(
+        "form_id", "occurred", (F.col("type_id") != FORM_SENT_TO_QA).alias("is_outcome"), "type_id"
+    )
+
+    def one_row_per_request(requests: DataFrame) -> DataFrame:
+        return requests.select(
             "form_id",
             F.col("occurred").alias("sent_to_qa"),
             F.when(in_time, F.col("answer.occurred")).alias("checked"),
             F.when(in_time, F.col("answer.type_id")).alias("outcome_type"),
-        )
+        ).distinct()
+
+    return (
+        Histories.of(ordered, ["form_id"], ["occurred", "is_outcome", "type_id"])
+        .with_next("answer", outcome)
+        .where(~F.col("is_outcome"))
+        .apply(one_row_per_request)
+        .rows()
     )
 
 
@@ -133,15 +138,18 @@ def latest_steps(form_event: DataFrame) -> DataFrame:
 
 
 def transitions(form_event: DataFrame) -> DataFrame:
-    """Which type of event follows which on a form, how often and after how long."""
+    """Which type of event follows which on a form, how often and after how long.
+
+    An event of the same type and time as the one before is a repeated row, not a step.
+    """
     step = ["form_id", "occurred", "type_id"]
     events = form_events(form_event).where(known(*step)).select(step)
+    this = F.struct("type_id", "occurred")
     return (
         Histories.of(events, ["form_id"], ["occurred", "type_id"])
-        .merge_copies()
-        .with_previous("previous", F.struct("type_id", "occurred"))
+        .with_previous("previous", this)
         .rows()
-        .where(known("previous"))
+        .where(F.col("previous") != this)
         .withColumn("seconds", times.seconds_between("previous.occurred", "occurred"))
         .groupBy(F.col("previous.type_id").alias("from_type"), F.col("type_id").alias("to_type"))
         .agg(

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanroom.functions.columns import hash_bucket
+
+# Keys are summarised by this many hash buckets, so a summary has a fixed size for any table.
+BUCKETS = 4096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def each_of(rows: Iterable[Mapping[str, object]]) -> Column:
-    """A generator for `select` that turns every input row into these rows of values or columns."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return F.inline(F.array(*structs))
-
-
-def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def with_placeholders(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row per value, so that grouping shows the values without rows too."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return union_all([rows, one_row.select(F.explode(F.lit(list(values))).alias(column))])
 
 
 def skew_safe(grouped: DataFrame) -> DataFrame:
@@ -34,18 +35,20 @@ def skew_safe(grouped: DataFrame) -> DataFrame:
     return grouped.hint("rebalance")
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], name: str, first: int = 1, buckets: int = 4096
-) -> DataFrame:
+def bucket_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The number of rows in each of the `BUCKETS` hash buckets of the keys."""
+    sizes = dict(rows.groupBy(hash_bucket(keys, BUCKETS)).count().collect())
+    return [sizes.get(bucket, 0) for bucket in range(BUCKETS)]
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Give rows with distinct keys consecutive numbers that are the same in every attempt.
 
     Rows are numbered within hash buckets, and only the buckets' sizes are added up in one place.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    starts, start = [0] * buckets, first
-    for bucket, size in sorted(bucketed.groupBy("_bucket").count().collect()):
-        starts[bucket] = start
-        start += size
-    bucket_start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_bucket").cast("int")]
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
-    return bucketed.withColumn(name, bucket_start + place - 1).drop("_bucket")
+    starts = list(accumulate(bucket_sizes(rows, keys), initial=first))
+    # As text, the list reaches the JVM in one call; `lit` would make one call per item.
+    bucket_starts = F.from_json(F.lit(str(starts)), "array<bigint>")
+    bucket = hash_bucket(keys, BUCKETS)
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys))
+    return rows.withColumn(name, bucket_starts[bucket] + place - 1)

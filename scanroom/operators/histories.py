@@ -4,7 +4,7 @@ An ordinary window sends all rows of a key to one task, which a form stuck in a
 into the whole job's bottleneck. `Histories` uses that window, and its single shuffle, for short
 histories only. A long history is cut into slices that are worked on separately; one summary row
 per slice then carries what the earlier slices held into the later ones. Both ways give the same
-rows.
+answers, so the choice between them affects only speed.
 """
 
 from __future__ import annotations
@@ -13,34 +13,43 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.sinks.scratch import materialize
+from scanroom.functions.columns import hash_bucket
+from scanroom.operators.frames import BUCKETS, bucket_sizes
 
-# The session setting for about how many rows make a history long, and its default.
+# The session setting that fixes above how many rows a history is sliced.
 LONG_HISTORY_SETTING = "spark.scanroom.longHistoryRows"
-LONG_HISTORY_ROWS = 50_000
 
 SLICE_WIDTH = timedelta(minutes=10)
 
-# How many of its rows the probe for long histories expects to see of a key at the limit.
-_PROBE_HITS = 100
+_TOO_SHORT_TO_MATTER = 20_000
 
 
-def _long_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Estimate which keys have a long history. A wrong guess costs time but changes no result."""
-    limit = int(rows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
-    hits = min(limit, _PROBE_HITS)
-    probe = rows.select(*keys).sample(hits / limit, seed=0)
-    found = probe.groupBy(*keys).count().where(F.col("count") >= hits).select(*keys)
-    return None if found.isEmpty() else materialize(found)
+def _long_history_rows(spark: SparkSession, n_rows: int) -> int:
+    """By default, half of an even shuffle partition, but well above an even hash bucket."""
+    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), BUCKETS // 4)
+    default = max(n_rows // shares, _TOO_SHORT_TO_MATTER)
+    return int(spark.conf.get(LONG_HISTORY_SETTING, str(default)))
+
+
+def _is_long(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys in crowded hash buckets, or None if no bucket is crowded."""
+    sizes = bucket_sizes(rows, keys)
+    limit = _long_history_rows(rows.sparkSession, sum(sizes))
+    crowded = [bucket for bucket, size in enumerate(sizes) if size > limit]
+    return hash_bucket(keys, BUCKETS).isin(crowded) if crowded else None
 
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows grouped by non-null `keys` and ordered by the non-null columns in `order`."""
+    """Rows grouped by non-null `keys` and ordered by the non-null columns in `order`.
+
+    No slicing can separate equal rows, so in a long history they are merged. Every row therefore
+    has a `copies` column, which says how many input rows it stands for.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -64,18 +73,19 @@ class Histories:
         if slice_number is None:
             slice_number = times.slot(order[0], SLICE_WIDTH)
         short, long = rows, None
-        long_keys = _long_keys(rows, keys)
-        if long_keys is not None:
-            short = rows.join(long_keys, list(keys), "left_anti")
-            long = rows.join(long_keys, list(keys), "left_semi")
-        return cls(keys, order, slice_number, short.repartition(*keys), long)
+        is_long = _is_long(rows, keys)
+        if is_long is not None:
+            short = rows.where(~is_long)
+            long = rows.where(is_long).groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        short = short.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
+        return cls(keys, order, slice_number, short, long)
 
     def rows(self) -> DataFrame:
         """All the rows, with the columns added so far."""
         return self.short if self.long is None else self.short.unionByName(self.long)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
-        """Apply a step that keeps the key and ordering columns and doesn't combine keys."""
+        """Apply a step that doesn't combine keys. Later look-ups need the ordering columns too."""
         long = None if self.long is None else step(self.long)
         return replace(self, short=step(self.short), long=long)
 
@@ -83,10 +93,6 @@ class Histories:
         """Keep the rows that meet a condition."""
         return self.apply(lambda rows: rows.where(condition))
 
-    def merge_copies(self) -> Histories:
-        """Merge equal rows into one, whose `copies` column says how many there were."""
-        return self.apply(lambda rows: rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
-
     def split_by(self, *columns: str) -> Histories:
         """Divide every history further, by the values of these columns."""
         return replace(self, keys=(*self.keys, *columns))
@@ -141,7 +147,7 @@ class Histories:
         if self.long is None:
             return replace(self, short=short)
 
-        slice_keys = [*self.keys, "_slice"]
+        slice_keys = ["_slice", *self.keys]
         sliced = self.long.withColumn("_slice", self.slice_number)
         summaries = sliced.groupBy(slice_keys).agg(summary.alias("_summary"))
         carried = summaries.select(

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.operators.frames import each_of, skew_safe
+from scanroom.functions.columns import each_of, known
+from scanroom.operators.frames import skew_safe
 from scanroom.operators.graphs import connected_components, shortest_distances
-from scanroom.operators.workflow import documents, envelopes, known, linked
+from scanroom.operators.workflow import documents, envelopes, linked
 from scanroom.sinks.scratch import scratch_tables
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import ATTACHMENT

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, times
-from scanroom.operators.frames import number_rows, total, union_all
+from scanroom.functions.columns import known, total
+from scanroom.operators.frames import number_rows, union_all
 from scanroom.operators.histories import Histories
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import document_kind
 from scanroom.operators.subtrees import directories, file_bytes, in_areas
-from scanroom.operators.workflow import known
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.vocabulary import (
     BATCH_LOADED,
@@ -179,7 +179,7 @@ def with_envelopes(documents: DataFrame) -> DataFrame:
         .with_previous("envelope_id", own_id)
         .rows()
         .withColumn("envelope_id", F.coalesce(own_id, "envelope_id"))
-        .drop("is_content")
+        .drop("is_content", "copies")
     )
 
 

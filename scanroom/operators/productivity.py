@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.operators.frames import total
+from scanroom.functions.columns import known, total
 from scanroom.operators.histories import Histories
-from scanroom.operators.workflow import batch_events, form_events, known
+from scanroom.operators.workflow import batch_events, form_events
+from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import BATCH_STORED, FORM_IDENTIFIED, QA_OUTCOMES
 
@@ -20,7 +21,7 @@ DAILY_COUNT_KEY = ["event_day", "type_id", "creator_id"]
 
 def rollup(tables: Tables) -> DataFrame:
     """Identification, QA and storage work per account and month, with all subtotals."""
-    day = times.day("occurred").alias("day")
+    day = F.col("event_day").alias("day")
     account = F.col("creator_id").alias("account_id")
     form_work = F.when(F.col("type_id") == FORM_IDENTIFIED, "identified").otherwise("checked")
     on_forms = form_events(tables.form_event, FORM_IDENTIFIED, *QA_OUTCOMES)
@@ -50,27 +51,34 @@ def rollup(tables: Tables) -> DataFrame:
     return cubed.select("grain", *cubed.columns[:-1])
 
 
-def work_sessions(form_event: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Split each creator's events into sessions, wherever more than `gap` passes between two.
+def _session_days(events: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per session and day: when the session `started`, and its `last` event that day.
 
     No session can begin inside a time slot that is only `gap` wide. So sessions are found among the
-    slots, of which even the busiest service account has few, and events then look up their slot.
+    slots, of which even the busiest service account has few.
     """
-    events = (
-        form_events(form_event)
-        .where(known("creator_id", "occurred"))
-        .withColumn("slot", times.slot("occurred", gap))
-    )
-    in_order = Window.partitionBy("creator_id").orderBy("slot")
+    in_order = Window.partitionBy("creator_id").orderBy("first")
     pause = F.col("first") - F.lag("last").over(in_order)
-    slots = (
-        events.groupBy("creator_id", "slot")
+    return (
+        events.groupBy("creator_id", "event_day", times.slot("occurred", gap))
         .agg(F.min("occurred").alias("first"), F.max("occurred").alias("last"))
         .withColumn("start", F.when(pause.isNull() | (pause > times.span(gap)), F.col("first")))
-        .select("creator_id", "slot", F.max("start").over(in_order).alias("started"))
+        .withColumn("started", F.max("start").over(in_order))
+        .groupBy("creator_id", "event_day", "started")
+        .agg(F.max("last").alias("last"))
     )
+
+
+def work_sessions(form_event: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Split each creator's events into sessions, wherever more than `gap` passes between two.
+
+    The sessions' bounds grow with the staff and the calendar, not with the events. Written out,
+    they are normally small enough for Spark to broadcast, and the events find their session unsorted.
+    """
+    events = form_events(form_event).where(known("creator_id", "occurred"))
     return (
-        events.join(slots, ["creator_id", "slot"])
+        events.join(materialize(_session_days(events, gap)), ["creator_id", "event_day"])
+        .where(F.col("occurred").between(F.col("started"), F.col("last")))
         .groupBy("creator_id", "started")
         .agg(
             F.max("occurred").alias("ended"),
@@ -104,7 +112,6 @@ def outcomes_by_identifier(form_event: DataFrame, staff_account: DataFrame) -> D
     }
     return (
         Histories.of(events, ["form_id"], ["occurred", "is_outcome", "precedence"])
-        .merge_copies()
         .with_previous("account_id", F.col("identifier"))
         .rows()
         .where(F.col("is_outcome") & known("account_id"))
@@ -128,7 +135,6 @@ def daily_counts(form_event: DataFrame) -> DataFrame:
     """Events per day, type and creator; `n_late` of them were recorded on a later day."""
     return (
         form_events(form_event.where(_is_countable()))
-        .withColumn("event_day", times.day("occurred"))
         .groupBy(DAILY_COUNT_KEY)
         .agg(
             F.count("*").alias("n_events"),

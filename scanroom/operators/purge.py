@@ -1,7 +1,7 @@
 """Table retention: which batches are purged, and which rows of the other tables go with them.
 
-The cascade is worked out as sets. `deletion_keys` lists everything that goes, once; each table's
-`survivors` are then an anti-join with those keys, independent of all the other tables.
+The cascade is worked out as sets. `Deletions` lists the batches, forms and letters that go, once;
+each table's `survivors` are then anti-joins with those, independent of all the other tables.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.operators.frames import each_of, total, union_all
+from scanroom.functions.columns import each_of, known, total
+from scanroom.operators.frames import skew_safe, union_all, with_placeholders
 from scanroom.operators.workflow import (
     FORM,
     LETTER,
@@ -21,7 +22,6 @@ from scanroom.operators.workflow import (
     envelopes,
     form_events,
     is_open,
-    known,
     linked,
     with_form_totals,
 )
@@ -39,21 +39,16 @@ from scanroom.vocabulary import (
     LINKED_SOURCES,
 )
 
-BATCH = "batch"
-ENVELOPE = "envelope"
-FORM_IMAGE = "form_image"
-LETTER_IMAGE = "letter_image"
-
-# For each table, the column that ties a row to an entity. The row goes when that entity does.
-_OWNERS = {
-    "scan_batch": ("batch_id", BATCH),
-    "batch_event": ("batch_event_batch_id", BATCH),
-    "envelope": ("envelope_id", ENVELOPE),
-    "form": ("form_id", FORM),
-    "form_event": ("form_event_form_id", FORM),
-    "covering_letter": ("covering_letter_id", LETTER),
-}
-PURGED_TABLES = (*_OWNERS, "linked_record")
+# The tables that the purge deletes from. The last holds seven source tables.
+PURGED_TABLES = (
+    "scan_batch",
+    "batch_event",
+    "envelope",
+    "form",
+    "form_event",
+    "covering_letter",
+    "linked_record",
+)
 
 
 @dataclass(frozen=True)
@@ -102,140 +97,176 @@ def eligibility(
     return counted.withColumn("verdict", verdict)
 
 
-def _due_against_open(
-    tables: Tables, as_of: datetime, policy: RetentionPolicy, how: str
+def open_form_counts(
+    tables: Tables, as_of: datetime, policy: RetentionPolicy = STANDARD_RETENTION
 ) -> DataFrame:
-    open_envelopes = (
-        tables.form.where(is_open(policy.closed_statuses))
-        .select(F.col("form_envelope_id").alias("envelope_id"))
-        .distinct()
+    """Each due batch's `n_open_forms`. Unlike `eligibility`, this skips the many closed forms."""
+    return with_form_totals(
+        due_batches(tables.scan_batch, as_of, policy),
+        tables.form.where(is_open(policy.closed_statuses)),
+        tables,
+        n_open_forms=F.count("*"),
     )
-    still_open = envelopes(tables).join(open_envelopes, "envelope_id").select("batch_id").distinct()
-    return due_batches(tables.scan_batch, as_of, policy).join(still_open, "batch_id", how)
 
 
-def blocked_batches(
-    tables: Tables, as_of: datetime, policy: RetentionPolicy = STANDARD_RETENTION
-) -> DataFrame:
-    """The ids of the due batches that an open form holds back."""
-    return _due_against_open(tables, as_of, policy, "left_semi")
+def blocked_batches(counts: DataFrame) -> DataFrame:
+    """The `open_form_counts` of the batches that an open form holds back."""
+    return counts.where(F.col("n_open_forms") > 0)
 
 
-def purgeable_batches(
-    tables: Tables, as_of: datetime, policy: RetentionPolicy = STANDARD_RETENTION
-) -> DataFrame:
-    """The ids of the due batches without an open form, including those without any form."""
-    return _due_against_open(tables, as_of, policy, "left_anti")
+def purgeable_batches(counts: DataFrame) -> DataFrame:
+    """The ids in `open_form_counts` that have no open form, or no form at all."""
+    return counts.where(F.col("n_open_forms") == 0).select("batch_id")
 
 
-def _contents(tables: Tables, batches: DataFrame) -> DataFrame:
-    inside = envelopes(tables).join(batches, "batch_id", "left_semi")
-    image_entity = F.when(F.col("entity") == FORM, FORM_IMAGE).otherwise(LETTER_IMAGE)
-    with_images = each_of(
-        [
-            {"entity": F.col("entity"), "entity_id": F.col("entity_id")},
-            {"entity": image_entity, "entity_id": F.col("image_id")},
-        ]
-    )
-    papers = documents(tables).join(inside, "envelope_id").select("batch_id", with_images)
-    covers = inside.select("batch_id", F.lit(ENVELOPE), "envelope_id")
-    return papers.where(known("entity_id")).union(covers)
+def _envelopes_in(tables: Tables, batches: DataFrame) -> DataFrame:
+    return envelopes(tables).join(batches, "batch_id", "left_semi")
+
+
+def documents_in(tables: Tables, batches: DataFrame) -> DataFrame:
+    """The forms and letters of these batches: `batch_id`, `entity`, `entity_id` and `image_id`."""
+    found = documents(tables).join(_envelopes_in(tables, batches), "envelope_id")
+    return found.select("batch_id", "entity", "entity_id", "image_id")
 
 
 def batch_contents(tables: Tables, batches: DataFrame) -> DataFrame:
     """Each batch's envelopes, forms, letters and their images, as `entity` and `entity_id`."""
-    return _contents(tables, batches).distinct()
+    itself_and_image = each_of(
+        [
+            {"entity": F.col("entity"), "entity_id": F.col("entity_id")},
+            {"entity": F.concat("entity", F.lit("_image")), "entity_id": F.col("image_id")},
+        ]
+    )
+    inside = documents_in(tables, batches).select("batch_id", itself_and_image)
+    covers = _envelopes_in(tables, batches).select("batch_id", F.lit("envelope"), "envelope_id")
+    return inside.where(known("entity_id")).distinct().union(covers)
 
 
-def deletion_keys(tables: Tables, batches: DataFrame) -> DataFrame:
-    """The distinct `entity` and `entity_id` of these batches and of everything in them.
+@dataclass(frozen=True)
+class Deletions:
+    """The ids of the `batches` that go, and the `documents_in` them.
 
-    Every table is joined with the result, so write it out before using it.
+    Many tables are joined with these two, so they should be written tables.
     """
-    contents = _contents(tables, batches).select("entity", "entity_id").distinct()
-    return contents.union(batches.select(F.lit(BATCH), "batch_id"))
 
+    batches: DataFrame
+    documents: DataFrame
 
-def _ids(keys: DataFrame, *entities: str) -> DataFrame:
-    return keys.where(F.col("entity").isin(*entities)).select(F.col("entity_id").alias("_id"))
+    def ids(self, entity: str) -> DataFrame:
+        """The ids of the deleted forms, or of the deleted letters."""
+        return self.documents.where(F.col("entity") == entity).select("entity_id")
+
+    def images(self) -> DataFrame:
+        """Each `lost_image` once, and whether it `was_a_form` rather than only a letter."""
+        return skew_safe(
+            self.documents.where(known("image_id"))
+            .groupBy(F.col("image_id").alias("lost_image"))
+            .agg(F.bool_or(F.col("entity") == FORM).alias("was_a_form"))
+        )
 
 
 def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, F.col(column) == F.col("_id"), "left_anti")
+    return rows.join(ids.toDF("_deleted"), F.col(column) == F.col("_deleted"), "left_anti")
+
+
+def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
+    """Purged forms are old and ids rise, so most events are above them all and skip the join."""
+    form_id, highest = F.col("form_event_form_id"), forms.agg(F.max("entity_id")).first()[0]
+    if highest is None:
+        return form_event
+    older = _without(form_event.where(form_id <= highest), "form_event_form_id", forms)
+    return form_event.where((form_id > highest) | form_id.isNull()).unionByName(older)
+
 
+def _with_living_owner(records: DataFrame, deletions: Deletions) -> DataFrame:
+    """Of issues, attachments and locks, those whose form or letter stays."""
+    is_lock, lock_type = F.col("source_table") == ENTITY_LOCK, F.col("lock_type_id")
+    owner = F.when(~is_lock | (lock_type == FORM_LOCK), FORM).when(lock_type == LETTER_LOCK, LETTER)
+    owner_id = F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id"))
+    deleted = deletions.documents.select("entity_id", "entity").toDF("_id", "_entity")
+    is_owner = (owner_id == F.col("_id")) & (owner == F.col("_entity"))
+    return records.join(deleted, is_owner, "left_anti")
 
-def _surviving_links(records: DataFrame, keys: DataFrame) -> DataFrame:
+
+def _surviving_links(records: DataFrame, deletions: Deletions) -> DataFrame:
     """Apply the cascade to the seven tables in `linked_record`.
 
     It is uneven. An image goes with any form or letter that has it, even if a survivor shares it,
     but the notes and attachments on an image go only if it was a form's.
     """
     source = F.col("source_table")
-
-    def is_lock(lock_type: int) -> Column:
-        return (source == ENTITY_LOCK) & (F.col("lock_type_id") == lock_type)
-
-    def key(entity: Column | str, column: str) -> Column:
-        return F.struct(F.lit(entity).alias("entity"), F.col(column).alias("id"))
-
-    # Naming each row's owner lets one join serve all seven tables.
-    owner = (
-        F.when(source == IMAGE, key(IMAGE, "image_id"))
-        .when(source.isin(*IMAGE_NOTES), key(FORM_IMAGE, "image_id"))
-        .when(source.isin(FORM_ISSUE, ATTACHMENT), key(FORM, "form_id"))
-        .when(is_lock(FORM_LOCK), key(FORM, "lock_entity_id"))
-        .when(is_lock(LETTER_LOCK), key(LETTER, "lock_entity_id"))
+    has_owner = source.isin(FORM_ISSUE, ATTACHMENT, ENTITY_LOCK)
+    goes_with_image = (source == IMAGE) | (
+        source.isin(*IMAGE_NOTES, ATTACHMENT) & F.col("was_a_form")
     )
-    entities = keys.where(F.col("entity").isin(FORM, LETTER, FORM_IMAGE))
-    images = _ids(keys, FORM_IMAGE, LETTER_IMAGE)
-    gone = entities.select(key(F.col("entity"), "entity_id").alias("_gone")).union(
-        images.select(key(IMAGE, "_id"))
+    return (
+        records.where(~has_owner | source.isNull())
+        .unionByName(_with_living_owner(records.where(has_owner), deletions))
+        .join(deletions.images(), _is_lost() & goes_with_image, "left_anti")
     )
-    attachments = _without(records.where(source == ATTACHMENT), "image_id", _ids(keys, FORM_IMAGE))
-    others = records.where(~source.eqNullSafe(ATTACHMENT))
-    return others.unionByName(attachments).join(gone, owner == F.col("_gone"), "left_anti")
 
 
-def survivors(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+def _is_lost() -> Column:
+    return F.col("image_id") == F.col("lost_image")
+
+
+def survivors(tables: Tables, name: str, deletions: Deletions) -> DataFrame:
     """The rows of one of the `PURGED_TABLES` that stay, with all their columns unchanged."""
     if name == "linked_record":
-        return _surviving_links(tables.linked_record, keys)
-    column, entity = _OWNERS[name]
-    return _without(tables[name], column, _ids(keys, entity))
+        return _surviving_links(tables.linked_record, deletions)
+    if name == "form_event":
+        return _surviving_events(tables.form_event, deletions.ids(FORM))
+    column, ids = {
+        "scan_batch": ("batch_id", deletions.batches),
+        "batch_event": ("batch_event_batch_id", deletions.batches),
+        "envelope": ("envelope_batch_id", deletions.batches),
+        "form": ("form_id", deletions.ids(FORM)),
+        "covering_letter": ("covering_letter_id", deletions.ids(LETTER)),
+    }[name]
+    return _without(tables[name], column, ids)
 
 
 def _row_counts(tables: Tables, column: str) -> DataFrame:
-    sources = tables.linked_record.agg(
-        *(F.count_if(F.col("source_table") == name).alias(name) for name in LINKED_SOURCES)
-    ).unpivot([], list(LINKED_SOURCES), "table_name", column)
-    others = [
-        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
-        for name in _OWNERS
+    size = F.count("*").alias(column)
+    sources = linked(tables.linked_record, *LINKED_SOURCES)
+    counts = [
+        sources.groupBy(F.col("source_table").alias("table_name")).agg(size)
+        if name == "linked_record"
+        else tables[name].agg(F.lit(name).alias("table_name"), size)
+        for name in PURGED_TABLES
     ]
-    return union_all([*others, sources])
+    return union_all(counts)
 
 
 def deletion_counts(before: Tables, after: Tables) -> DataFrame:
     """How many rows a purge deleted and kept in each of the thirteen source tables."""
+    counts = union_all([_row_counts(before, "n_rows"), _row_counts(after, "n_kept")])
+    n_deleted = total("n_rows") - total("n_kept")
     return (
-        union_all([_row_counts(before, "n_rows"), _row_counts(after, "n_kept")])
+        with_placeholders(counts, "table_name", LINKED_SOURCES)
         .groupBy("table_name")
-        .agg((F.sum("n_rows") - F.sum("n_kept")).alias("n_deleted"), total("n_kept").alias("n_kept"))
+        .agg(n_deleted.alias("n_deleted"), total("n_kept").alias("n_kept"))
     )
 
 
-def dangling_references(tables: Tables, keys: DataFrame) -> DataFrame:
+def dangling_references(tables: Tables, deletions: Deletions) -> DataFrame:
     """The rows that would survive a purge while pointing at an image that it deletes."""
-    forms = survivors(tables, "form", keys).select(F.lit("form"), "form_id", "form_image_id")
-    letters = survivors(tables, "covering_letter", keys).select(
-        F.lit("covering_letter"), "covering_letter_id", "covering_letter_image_id"
+    table_name = F.when(F.col("entity") == FORM, "form").otherwise("covering_letter")
+    papers = (
+        documents(tables)
+        .join(deletions.documents, ["entity_id", "entity"], "left_anti")
+        .select(table_name, "entity_id", "image_id")
     )
-    links = _surviving_links(linked(tables.linked_record, *IMAGE_NOTES, ATTACHMENT), keys).select(
-        "source_table", "record_id", "image_id"
+    attachments = _with_living_owner(linked(tables.linked_record, ATTACHMENT), deletions)
+    links = linked(tables.linked_record, *IMAGE_NOTES).unionByName(attachments)
+    outlives_image = ~F.col("was_a_form") | ~F.col("table_name").isin(*LINKED_SOURCES)
+    columns = ["table_name", "row_id", "image_id"]
+    return (
+        papers.union(links.select("source_table", "record_id", "image_id"))
+        .toDF(*columns)
+        .join(deletions.images(), _is_lost() & outlives_image)
+        .select(columns)
     )
-    pointers = forms.union(letters).union(links).toDF("table_name", "row_id", "image_id")
-    lost = _ids(keys, FORM_IMAGE, LETTER_IMAGE)
-    return pointers.join(lost, F.col("image_id") == F.col("_id"), "left_semi")
 
 
 def forecast(

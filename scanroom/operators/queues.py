@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths
-from scanroom.operators.frames import each_of
+from scanroom.functions.columns import each_of
 from scanroom.operators.subtrees import in_areas
 from scanroom.vocabulary import FIRST_QUEUE, OCR_QUEUES, SECOND_QUEUE
 

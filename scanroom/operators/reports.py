@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import text, times
+from scanroom.functions.columns import any_of, each_of, known
 from scanroom.functions.times import Period
-from scanroom.operators.frames import each_of
-from scanroom.operators.workflow import batch_events, form_events, forms_in_status, known
+from scanroom.operators.workflow import batch_events, form_events, forms_in_status
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     BATCH_STORED,
@@ -80,7 +78,7 @@ def by_username(counts: DataFrame, staff_account: DataFrame, *keys: str) -> Data
 def events_per_user(events: DataFrame, staff_account: DataFrame, period: Period) -> DataFrame:
     """Count a period's events per username, with the `line` that the report prints."""
     counts = (
-        events.where(period.contains("occurred"))
+        events.where(period.contains("event_day"))
         .groupBy("creator_id")
         .agg(F.count("*").alias("n_events"))
     )
@@ -119,11 +117,11 @@ def qa_cohort_outcomes(
 ) -> DataFrame:
     """Outcomes per checker for the forms sent to QA on one past day, for each named `report`."""
     on_day = {
-        report: Period.day_before(as_of, lag).contains("occurred") for report, lag in lags.items()
+        report: Period.day_before(as_of, lag).contains("event_day") for report, lag in lags.items()
     }
     cohorts = (
         form_events(form_event, FORM_SENT_TO_QA)
-        .where(reduce(operator.or_, on_day.values()))
+        .where(any_of(on_day.values()))
         .select("form_id", each_of({"report": name, "member": on_day[name]} for name in lags))
         .where(F.col("member"))
     )
@@ -135,8 +133,8 @@ def qa_outcomes_by_cohort_day(
 ) -> DataFrame:
     """Outcomes per checker for every `cohort_day`, or for those of a period."""
     sent = form_events(form_event, FORM_SENT_TO_QA)
-    sent = sent.where(period.contains("occurred") if period else known("occurred"))
-    cohorts = sent.withColumn("cohort_day", times.day("occurred"))
+    sent = sent.where(period.contains("event_day") if period else known("event_day"))
+    cohorts = sent.withColumnRenamed("event_day", "cohort_day")
     return _cohort_outcomes(cohorts, "cohort_day", form_event, staff_account)
 
 

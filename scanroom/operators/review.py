@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
+from scanroom.functions.columns import known
 from scanroom.operators.subtrees import directories, files, with_folders
-from scanroom.operators.workflow import is_open, known, with_batch
+from scanroom.operators.workflow import is_open, with_batch
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     FORM_HELD,

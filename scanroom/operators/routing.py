@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
-from scanroom.operators.frames import each_of, total, union_all
+from scanroom.functions.columns import each_of, known, total
+from scanroom.operators.frames import union_all
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.queues import QUEUE_LIMIT, queue_depths, shallower_queue
 from scanroom.operators.subtrees import directories, files, in_areas, with_folders
-from scanroom.operators.workflow import known
 from scanroom.vocabulary import (
     ENVELOPE_KIND,
     LETTER_KIND,

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
-from scanroom.operators.frames import each_of
+from scanroom.functions.columns import each_of, known
 from scanroom.operators.histories import Histories
 from scanroom.operators.subtrees import files
-from scanroom.operators.workflow import known
 from scanroom.vocabulary import SCHEDULES
 
 # An owner who has this many versions loses the oldest in each run.

@@ -1,18 +1,17 @@
 """Questions about what lies below a folder, answered with equi-joins on a file listing.
 
-Testing path prefixes in a join would compare every entry with every folder. Each entry is expanded
-into its few enclosing folders instead, and those are matched exactly.
+Testing path prefixes in a join would compare every entry with every folder. Each path is expanded
+into its few enclosing folders instead, and those are matched exactly. Where only totals are wanted,
+entries are first added up by folder, so that even a huge batch reaches the join as a few rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths
-from scanroom.operators.frames import total
+from scanroom.functions.columns import known, total
 
 ENTRY_KEY = ["area", "rel_path"]
 
@@ -48,50 +47,63 @@ def with_folders(entries: DataFrame, include_self: bool = False) -> DataFrame:
     return levels.withColumn("folder", paths.head(F.col("level")))
 
 
-def _inside(entries: DataFrame, roots: DataFrame, include_roots: bool) -> DataFrame:
-    """The keys of the entries below any root, once for each root that they are below."""
-    folders = roots.select("area", F.col("rel_path").alias("folder"))
-    enclosed = with_folders(entries.select(ENTRY_KEY), include_roots)
-    return enclosed.join(folders, ["area", "folder"], "left_semi").select(ENTRY_KEY)
-
+def totals_by(entries: DataFrame, path: Column) -> DataFrame:
+    """`n_entries`, `n_files` and `n_bytes` by area and a `path` at or above each entry."""
+    return entries.groupBy("area", path.alias("rel_path")).agg(
+        F.count("*").alias("n_entries"),
+        F.count_if(~F.col("is_dir")).alias("n_files"),
+        total(file_bytes()).alias("n_bytes"),
+    )
 
-def outermost(roots: DataFrame) -> DataFrame:
-    """The rows that don't lie below another of the rows."""
-    return roots.join(_inside(roots, roots, include_roots=False), ENTRY_KEY, "left_anti")
 
+def with_least_mark(totals: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the least `mark` that is set on each row's path or on a folder above it, if any."""
+    return (
+        with_folders(totals, include_self=True)
+        .join(marks.withColumnRenamed("rel_path", "folder"), ["folder", "area"], "left")
+        .groupBy(totals.columns)
+        .agg(F.min("mark").alias("mark"))
+    )
 
-def without_subtrees(listing: DataFrame, roots: DataFrame, areas: Iterable[str]) -> DataFrame:
-    """The listing without the roots and all that is below them.
 
-    The roots lie in `areas`; the other areas' rows pass through without being shuffled.
-    """
-    is_affected = F.col("area").isin(*areas)
-    affected = listing.where(is_affected)
-    kept = affected.join(_inside(affected, roots, include_roots=True), ENTRY_KEY, "left_anti")
-    return listing.where(~is_affected).unionByName(kept)
+def outermost_totals(roots: DataFrame, totals: DataFrame) -> DataFrame:
+    """The roots that lie below no other, with the sums of the `totals_by` at or below each."""
+    details = [column for column in roots.columns if column not in ENTRY_KEY]
+    # Of the roots around one path, the outermost sorts first, being a prefix of the others.
+    marks = roots.select(*ENTRY_KEY, F.struct("rel_path", *details).alias("mark"))
+    return (
+        with_least_mark(totals, marks)
+        .where(known("mark"))
+        .groupBy("area", "mark")
+        .agg(F.sum("n_entries").alias("n_entries"), F.sum("n_bytes").alias("n_bytes"))
+        .select("area", "mark.*", "n_entries", "n_bytes")
+    )
 
 
-def with_subtree_totals(roots: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add `n_entries` and `n_bytes`, the totals of what lies below each root.
+def without_subtrees(listing: DataFrame, roots: DataFrame) -> DataFrame:
+    """The listing without the roots and all that is below them. `roots` should be a written table.
 
-    Folders are totalled before the join, so a huge folder reaches it as a single row.
+    Roots lie at only a few depths, and at each depth an entry has just one folder. So the listing
+    passes through one anti-join per depth without being multiplied. Other areas skip the joins.
     """
-    totals = (
-        with_folders(listing)
-        .groupBy("area", F.col("folder").alias("rel_path"))
-        .agg(F.count("*").alias("n_entries"), total(file_bytes()).alias("n_bytes"))
-    )
-    return roots.join(totals, ENTRY_KEY, "left").fillna(0, ["n_entries", "n_bytes"])
+    places = roots.select("area", paths.depth()).distinct().collect()
+    is_affected = F.col("area").isin(sorted({area for area, _ in places}))
+    kept = listing.where(is_affected)
+    for depth in sorted({depth for _, depth in places}):
+        at_depth = roots.where(paths.depth() == depth).select(ENTRY_KEY).toDF("_area", "_root")
+        is_inside = (paths.head(depth) == F.col("_root")) & (F.col("area") == F.col("_area"))
+        kept = kept.join(at_depth, is_inside, "left_anti")
+    return listing.where(~is_affected).unionByName(kept)
 
 
 def folder_sizes(listing: DataFrame) -> DataFrame:
     """For every directory, the number, size and latest change of the files anywhere below it."""
     is_file = ~F.col("is_dir")
-    is_own_row = F.col("folder") == F.col("rel_path")
     # A directory stands for itself and a file for the folders above it, so one grouping meets both.
+    is_own_level = F.col("level") == paths.depth()
     return (
         with_folders(listing, include_self=True)
-        .where(is_own_row != is_file)
+        .where(is_own_level != is_file)
         .groupBy("area", F.col("folder").alias("rel_path"))
         .agg(
             F.bool_or("is_dir").alias("is_listed"),

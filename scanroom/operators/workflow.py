@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.functions.columns import known
+from scanroom.sources.schemas import EVENT_DAY, SCHEMAS, with_event_day
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import CLOSED_FORM_STATUSES
 
@@ -19,32 +21,20 @@ def is_open(closed_statuses: Iterable[int] = CLOSED_FORM_STATUSES) -> Column:
     return ~F.col("form_status").isin(*closed_statuses)
 
 
-def form_events(form_event: DataFrame, *types: int) -> DataFrame:
-    """Form events of these types, or of any type, under short column names."""
-    events = form_event.select(
-        F.col("form_event_form_id").alias("form_id"),
-        F.col("form_event_type_id").alias("type_id"),
-        F.col("form_event_creator_id").alias("creator_id"),
-        F.col("form_event_occurred").alias("occurred"),
-        F.col("form_event_recorded").alias("recorded"),
-    )
+def _events(table: str, rows: DataFrame, types: Sequence[int]) -> DataFrame:
+    short = [F.col(name).alias(name.removeprefix(f"{table}_")) for name in SCHEMAS[table].names]
+    events = with_event_day(table, rows).select(*short, EVENT_DAY)
     return events.where(F.col("type_id").isin(*types)) if types else events
 
 
-def batch_events(batch_event: DataFrame, *types: int) -> DataFrame:
-    """Batch events of these types, under short column names."""
-    return batch_event.where(F.col("batch_event_type_id").isin(*types)).select(
-        F.col("batch_event_batch_id").alias("batch_id"),
-        F.col("batch_event_type_id").alias("type_id"),
-        F.col("batch_event_creator_id").alias("creator_id"),
-        F.col("batch_event_occurred").alias("occurred"),
-    )
+def form_events(form_event: DataFrame, *types: int) -> DataFrame:
+    """Form events of these types, or of any, without the columns' prefix and with `event_day`."""
+    return _events("form_event", form_event, types)
 
 
-def known(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike `dropna`, this test reaches the scan."""
-    condition = F.col(columns[0]).isNotNull()
-    return condition & known(*columns[1:]) if columns[1:] else condition
+def batch_events(batch_event: DataFrame, *types: int) -> DataFrame:
+    """Batch events of these types, or of any, without the columns' prefix and with `event_day`."""
+    return _events("batch_event", batch_event, types)
 
 
 def linked(linked_record: DataFrame, *sources: str) -> DataFrame:

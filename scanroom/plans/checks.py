@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scanroom.functions import text
 from scanroom.operators import audits, health
 from scanroom.plans.run import Run
+from scanroom.session import together
+from scanroom.sinks.scratch import scratch_tables
 from scanroom.vocabulary import BATCH_NOT_LOADED
 
 _PUBLISHED = ("findings", "report")
@@ -42,7 +44,8 @@ def hung_batches(run: Run, after: timedelta = health.HUNG_AFTER) -> DataFrame:
     with run.job("hung-batches", reports=_PUBLISHED) as draft:
         found = health.hung_page_indexes(run.tables.file_listing, run.as_of, after)
         hung = draft.write("findings", found)
-        run.alert(health.hung_alert(hung), draft.write_report("report", hung.select("batch_folder")))
+        report = draft.write_report("report", hung.select("batch_folder"))
+        run.alert(health.hung_alert(hung), report)
     return hung
 
 
@@ -63,7 +66,11 @@ def all_checks(run: Run, stale_status: int = BATCH_NOT_LOADED) -> DataFrame:
 
 def integrity(run: Run) -> DataFrame:
     """Publish the `missing_keys` of every foreign key column, and return the counts per column."""
-    with run.job("integrity-audit") as draft:
-        unresolved = draft.write("missing_keys", audits.unresolved_keys(run.tables))
-        summary = draft.write("summary", audits.integrity_summary(run.tables, unresolved))
+    with run.job("integrity-audit") as draft, scratch_tables(run.spark) as keep:
+        tally = keep(audits.tally_references(run.tables))
+        summary, _ = together(
+            run.spark,
+            lambda: draft.write("summary", audits.integrity_summary(tally)),
+            lambda: draft.write("missing_keys", audits.missing_keys(tally)),
+        )
     return summary

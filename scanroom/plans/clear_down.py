@@ -2,61 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scanroom.operators import expiry
 from scanroom.operators.frames import union_all
 from scanroom.operators.subtrees import ENTRY_KEY, without_subtrees
 from scanroom.plans.run import Run
 from scanroom.session import in_parallel
-from scanroom.vocabulary import LOADER_AREAS, LOGS, REVIEW_RELEASED
 
 NIGHTLY = "nightly-clear-down"
+ALL_JOBS = ("backups", "logs", "failed-markers", "processed-batches", "released-reviews")
 
-# The clear-down jobs by name, and the areas that each works in.
-JOB_AREAS = {
-    "backups": expiry.rule_areas(expiry.BACKUP_RULES),
-    "logs": (LOGS,),
-    "failed-markers": LOADER_AREAS,
-    "processed-batches": LOADER_AREAS,
-    "released-reviews": (REVIEW_RELEASED,),
-}
-ALL_JOBS = tuple(JOB_AREAS)
+Selector = Callable[[DataFrame], DataFrame]
 
 
-def _check_settings(jobs: Sequence[str], log_days: int | None) -> None:
+def _selectors(run: Run, jobs: Sequence[str], log_days: int | None) -> dict[str, Selector]:
+    """For each job, the function that picks its removals from a listing."""
     if not jobs or not set(jobs) <= set(ALL_JOBS):
         raise ValueError(f"the clear-down jobs are {', '.join(ALL_JOBS)}")
     if "logs" in jobs and log_days is None:
         raise ValueError("clearing down logs needs the number of days to keep")
-
-
-def _removals(run: Run, job: str, log_days: int | None) -> DataFrame:
-    listing = run.tables.file_listing
-    select = {
-        "backups": lambda: expiry.expired_entries(listing, run.as_of),
-        "logs": lambda: expiry.expired_logs(listing, run.as_of, log_days),
-        "failed-markers": lambda: expiry.failed_markers(listing),
-        "processed-batches": lambda: expiry.processed_batches(listing),
-        "released-reviews": lambda: expiry.released_reviews(listing),
+    selectors = {
+        "backups": partial(expiry.expired_entries, as_of=run.as_of),
+        "logs": partial(expiry.expired_logs, as_of=run.as_of, keep_days=log_days),
+        "failed-markers": expiry.failed_markers,
+        "processed-batches": expiry.processed_batches,
+        "released-reviews": expiry.released_reviews,
     }
-    return select[job]()
+    return {job: selectors[job] for job in jobs}
 
 
 def clear_down(
     run: Run, job: str, log_days: int | None = None, write_listing: bool = True
 ) -> DataFrame:
     """Run one clear-down job: publish its `removals` and the `file_listing` without them."""
-    _check_settings([job], log_days)
+    select = _selectors(run, [job], log_days)[job]
     with run.job(f"clear-down-{job}") as draft:
-        removals = draft.write("removals", _removals(run, job, log_days))
+        removals = draft.write("removals", select(run.tables.file_listing))
         draft.withdraw("file_listing")
         if write_listing:
-            kept = without_subtrees(run.tables.file_listing, removals, JOB_AREAS[job])
-            draft.write("file_listing", kept)
+            draft.write("file_listing", without_subtrees(run.tables.file_listing, removals))
     return removals
 
 
@@ -64,22 +52,20 @@ def nightly(run: Run, log_days: int | None, jobs: Sequence[str] = ALL_JOBS) -> D
     """Run clear-down jobs on one listing and return what they remove and keep in each area.
 
     Each job's removals are written under its name, and a restart skips the jobs that got so far.
-    Only when all have finished are they published, with their `status`, the surviving `file_listing`
-    and the `summary`.
+    Only when all have finished are they published, with their `status`, the surviving
+    `file_listing` and the `summary`.
     """
-    _check_settings(jobs, log_days)
-    jobs = list(dict.fromkeys(jobs))
+    selectors = _selectors(run, jobs, log_days)
     with run.job(NIGHTLY, resume_as=run.identity(log_days)) as draft:
         listing = run.tables.file_listing
         draft.withdraw(*ALL_JOBS)
         removals = in_parallel(
-            run.spark, lambda job: draft.write(job, _removals(run, job, log_days)), jobs
+            run.spark, lambda job: draft.write(job, selectors[job](listing)), selectors
         )
         roots = union_all(removed.select(ENTRY_KEY) for removed in removals)
-        areas = {area for job in jobs for area in JOB_AREAS[job]}
-        kept = draft.write("file_listing", without_subtrees(listing, roots, areas), resumable=False)
+        kept = draft.write("file_listing", without_subtrees(listing, roots), resumable=False)
         summary = draft.write("summary", expiry.space_summary(listing, kept), resumable=False)
-        draft.notes["status"] = {job: "finished" for job in jobs}
+        draft.notes["status"] = dict.fromkeys(selectors, "finished")
     return summary
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from scanroom.operators import productivity
 from scanroom.plans.run import Run
+from scanroom.session import together
+from scanroom.sinks.output import Draft
 from scanroom.sinks.scratch import scratch_tables
 
 JOB = "daily-counts"
@@ -19,19 +21,28 @@ def merge_delivery(run: Run, delivery: str) -> bool:
     """
     if delivery in run.output(JOB).current().notes.get("deliveries", []):
         return False
-    with run.job(JOB) as draft, scratch_tables(run.spark) as keep:
+    with run.job(JOB) as draft:
         events = run.tables.form_event
-        counts, days = productivity.daily_counts(events), None
-        if "counts" in draft.base:
-            delivered = keep(counts)
-            days = [day for (day,) in delivered.select("event_day").distinct().collect()]
-            counts = productivity.add_daily_counts(draft.base.read_days("counts", days), delivered)
-        draft.replace_days("counts", counts, "event_day", days)
-        draft.append("quarantine", productivity.uncountable_events(events))
+        together(
+            run.spark,
+            lambda: _add_counts(draft, productivity.daily_counts(events)),
+            lambda: draft.append("quarantine", productivity.uncountable_events(events)),
+        )
         draft.notes["deliveries"] = [*draft.notes.get("deliveries", []), delivery]
     return True
 
 
+def _add_counts(draft: Draft, counts: DataFrame) -> None:
+    if "counts" not in draft.base:
+        draft.replace_days("counts", counts, "event_day")
+        return
+    with scratch_tables(counts.sparkSession) as keep:
+        delivered = keep(counts)
+        days = [day for (day,) in delivered.select("event_day").distinct().collect()]
+        merged = productivity.add_daily_counts(draft.base.read_days("counts", days), delivered)
+        draft.replace_days("counts", merged, "event_day", days)
+
+
 def read_counts(run: Run) -> DataFrame:
     """The stored counts of all deliveries so far."""
     return run.output(JOB).current().read("counts")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scanroom.operators import image_sharing, purge
 from scanroom.operators.purge import PURGED_TABLES, STANDARD_RETENTION, RetentionPolicy
 from scanroom.plans.run import Run
-from scanroom.session import in_parallel
+from scanroom.session import in_parallel, together
 from scanroom.sinks.output import Draft
 from scanroom.sources.tables import Tables, published_tables
 
@@ -28,22 +28,21 @@ def _write_survivors(
     run: Run, draft: Draft, names: Iterable[str], policy: RetentionPolicy, protect_images: bool
 ) -> None:
     tables = run.tables
-    verdicts = draft.write("verdicts", purge.eligibility(tables, run.as_of, policy))
-    batches = verdicts.where(F.col("verdict") == "purge").select("batch_id")
+    due = draft.write("due_batches", purge.open_form_counts(tables, run.as_of, policy))
+    batches = purge.purgeable_batches(due)
+    draft.withdraw("holds")
     if protect_images:
         holds = draft.write("holds", image_sharing.held_batches(tables, batches))
         batches = holds.where(~F.col("held")).select("batch_id")
-    else:
-        draft.withdraw("holds")
-    keys = draft.write("deleted_keys", purge.deletion_keys(tables, batches))
-
-    def write(name: str) -> None:
-        if name == "blocked":
-            draft.write(name, verdicts.where(F.col("verdict") == "blocked").drop("verdict"))
-        else:
-            draft.write(name, purge.survivors(tables, name, keys))
-
-    in_parallel(run.spark, write, [*names, "blocked"])
+    documents, _ = together(
+        run.spark,
+        lambda: draft.write("deleted_documents", purge.documents_in(tables, batches)),
+        lambda: draft.write("blocked", purge.blocked_batches(due)),
+    )
+    deletions = purge.Deletions(batches, documents)
+    in_parallel(
+        run.spark, lambda name: draft.write(name, purge.survivors(tables, name, deletions)), names
+    )
 
 
 def run_purge(
@@ -51,9 +50,9 @@ def run_purge(
 ) -> DataFrame:
     """Purge the due batches and return the rows deleted and kept per source table.
 
-    Beside the survivors it publishes the batches `blocked` by an open form, the `deleted_keys` and a
-    `log` of every run's counts. With `protect_images`, a due batch also stays if a remaining batch
-    needs one of its images; `holds` lists those.
+    Beside the survivors it publishes the `due_batches`, those of them `blocked` by an open form,
+    the `deleted_documents` and a `log` of every run's counts. With `protect_images`, a due batch
+    also stays if a remaining batch needs one of its images; `holds` lists those.
     """
     with run.job(JOB, resume_as=run.identity(policy, protect_images)) as draft:
         _write_survivors(run, draft, PURGED_TABLES, policy, protect_images)

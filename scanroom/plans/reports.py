@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +81,7 @@ def storage(run: Run, accounts: Iterable[int] = STORAGE_TEAM) -> DataFrame:
 
 
 def qa_cohorts(run: Run, variants: Sequence[str] = ("weekly",)) -> DataFrame:
-    """Report the outcomes per checker of the `weekly` or `monthly` QA cohort, or both in one pass."""
+    """Report each checker's outcomes for the `weekly` or `monthly` cohort, or both in one pass."""
     lags = {variant: reports.QA_COHORT_LAGS[variant] for variant in variants}
 
     def compute() -> DataFrame:
@@ -96,16 +95,12 @@ def qa_cohorts(run: Run, variants: Sequence[str] = ("weekly",)) -> DataFrame:
     return _publish(run, "qa-cohorts", lags, compute, lay_out)
 
 
-def qa_backfill(run: Run, last_days: int | None = None) -> DataFrame:
-    """Rebuild the QA statistics of every cohort day, or of today and the `last_days` before it."""
-    period = days = None
-    if last_days is not None:
-        period = Period(Period.day_before(run.as_of, last_days).start, Period.day_before(run.as_of, 0).end)
-        days = [run.as_of.date() - timedelta(days=back) for back in range(last_days + 1)]
+def qa_backfill(run: Run, period: Period | None = None) -> DataFrame:
+    """Rebuild the QA statistics of every cohort day, or replace only those of a period."""
     with run.job("qa-backfill") as draft:
         tables = run.tables
         rows = reports.qa_outcomes_by_cohort_day(tables.form_event, tables.staff_account, period)
-        draft.replace_days("outcomes", rows, "cohort_day", days)
+        draft.replace_days("outcomes", rows, "cohort_day", period.days() if period else None)
     return draft.read("outcomes")
 
 

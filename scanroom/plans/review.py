@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanroom.operators import review
 from scanroom.operators.review import PAIR
 from scanroom.plans.run import Run
-from scanroom.session import in_parallel
+from scanroom.session import together
 from scanroom.sinks.output import Draft
 
 QUEUE_JOB = "review-queue"
@@ -47,11 +47,11 @@ def queue_items(run: Run) -> DataFrame:
         listing = run.tables.file_listing
         unseen = review.new_items(run.tables.review_feed_line, seen_pairs(draft, listing))
         items = draft.append("items", review.with_image_counts(unseen, listing))
-        steps = [
+        together(
+            run.spark,
             lambda: draft.append("image_copies", review.plan_image_copies(items, listing)),
             lambda: record_as_seen(draft, items, listing),
-        ]
-        in_parallel(run.spark, lambda step: step(), steps)
+        )
     return items
 
 

@@ -9,7 +9,7 @@ from scanroom.functions import times
 from scanroom.operators import expiry, health, queues, routing
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.plans.run import Run
-from scanroom.session import in_parallel
+from scanroom.session import together
 from scanroom.sinks.output import Draft
 
 JOB = "routing"
@@ -44,10 +44,10 @@ def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFra
             consumed = draft.base.read("consumed_markers")
             ready = ready.join(consumed, ["batch_path", "marked_at"], "left_anti")
         batches = add("consumed_markers", routing.with_disposition(ready, listing, policy))
-        steps = [
+        moves, *_ = together(
+            run.spark,
             lambda: add("moves", routing.plan_moves(listing, batches, F.lit(queue), policy)),
             lambda: add("backups", routing.plan_backups(listing, batches)),
             lambda: draft.write("processed_folders", expiry.processed_batches(listing)),
-        ]
-        moves, *_ = in_parallel(run.spark, lambda step: step(), steps)
+        )
     return moves.drop("routed_at")

@@ -14,8 +14,13 @@ from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables, read_tables
 
 
-def _deletion_keys(tables: Tables, as_of: datetime) -> DataFrame:
-    return materialize(purge.deletion_keys(tables, purge.purgeable_batches(tables, as_of)))
+def _purgeable(tables: Tables, as_of: datetime) -> DataFrame:
+    return materialize(purge.purgeable_batches(purge.open_form_counts(tables, as_of)))
+
+
+def _deletions(tables: Tables, as_of: datetime) -> purge.Deletions:
+    batches = _purgeable(tables, as_of)
+    return purge.Deletions(batches, materialize(purge.documents_in(tables, batches)))
 
 
 def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -41,13 +46,13 @@ def purge_eligibility(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def purge_key_expansion(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A dry run: the envelopes, forms, letters and images that would go with each batch."""
     tables = read_tables(spark, data_dir)
-    return purge.batch_contents(tables, purge.purgeable_batches(tables, as_of))
+    return purge.batch_contents(tables, _purgeable(tables, as_of))
 
 
 def purge_linked_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The images, notes, issues, attachments and locks that would survive the purge."""
     tables = read_tables(spark, data_dir)
-    return purge.survivors(tables, "linked_record", _deletion_keys(tables, as_of))
+    return purge.survivors(tables, "linked_record", _deletions(tables, as_of))
 
 
 def purge_dangling_references(
@@ -55,7 +60,7 @@ def purge_dangling_references(
 ) -> DataFrame:
     """The rows that the purge would leave pointing at a deleted image."""
     tables = read_tables(spark, data_dir)
-    return purge.dangling_references(tables, _deletion_keys(tables, as_of))
+    return purge.dangling_references(tables, _deletions(tables, as_of))
 
 
 def purge_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -71,4 +76,4 @@ def shared_image_batch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def safe_purge_closure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Which purgeable batches must stay because a remaining batch depends on their images."""
     tables = read_tables(spark, data_dir)
-    return image_sharing.held_batches(tables, materialize(purge.purgeable_batches(tables, as_of)))
+    return image_sharing.held_batches(tables, _purgeable(tables, as_of))

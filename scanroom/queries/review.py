@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import review
+from scanroom.operators.frames import skew_safe
 from scanroom.plans.review import merge_ledger, publish_feed, queue_items
 from scanroom.queries.defaults import one_off_run
 from scanroom.sources.tables import read_tables
@@ -29,7 +30,7 @@ def review_image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image copies that the feed's unseen forms need."""
     tables = read_tables(spark, data_dir)
     items = review.new_items(tables.review_feed_line, review.seen_on_disk(tables.file_listing))
-    return review.plan_image_copies(items, tables.file_listing)
+    return review.plan_image_copies(skew_safe(items), tables.file_listing)
 
 
 def review_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:

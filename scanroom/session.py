@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,13 +38,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call `action` on all items at once, so that independent Spark jobs share the cluster.
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once, so that independent Spark jobs share the cluster.
 
-    Every call is allowed to end before the first error, if any, is raised.
+    Every step is allowed to end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [call.result() for call in calls]
+
+
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call `action` on all the items `together`."""
+    return together(spark, *(partial(action, item) for item in items))

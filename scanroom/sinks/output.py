@@ -19,7 +19,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,7 @@ class Stored:
 
 
 class Output:
-    """The place where one job publishes. It takes one writer at a time and any number of readers."""
+    """Where one job publishes. It takes one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -68,6 +68,13 @@ class Output:
         """
         return Draft(self.current(), resume_as)
 
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions use, for whoever is allowed to remove them."""
+        current = self.current()
+        earlier = set().union(*(self.version(n).folders() for n in range(1, current.number)))
+        unused = sorted(filter(self.folder.holds, earlier - current.folders()))
+        return [f"{self.path}/{folder}" for folder in unused]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -86,12 +93,16 @@ class Version:
             raise LookupError(f"nothing named {name} is published in {self.output.path}")
         return self.stored[name]
 
+    def folders(self) -> set[str]:
+        """All the folders that the version uses, relative to its output."""
+        return {folder for stored in self.stored.values() for folder in stored.folders}
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's or a report's files."""
         return [f"{self.output.path}/{folder}" for folder in self._entry(name).folders]
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows, or a report's lines."""
+        """A table's rows, or a report's lines in no particular order."""
         return _read(self.output, self._entry(name))
 
     def read_days(self, name: str, days: Iterable[date]) -> DataFrame:
@@ -124,6 +135,14 @@ class Draft:
         self._stored[name] = stored
         return _read(self._output, stored)
 
+    def write_apart(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables, each with its own columns, in one pass. `to` names a row's."""
+        folder = self._new_folder("-".join(tables))
+        written = self._save_partitions(folder, rows, "table", to)
+        for name, columns in tables.items():
+            folders = [part for part in written if part.endswith(f"/table={name}")]
+            self._stored[name] = Stored(folders, rows.select(*columns).schema.jsonValue())
+
     def is_written(self, name: str) -> bool:
         """Whether some attempt at this resumable draft has finished writing the table."""
         return bool(self._progress) and self._output.folder.holds(self._progress_file(name))
@@ -152,14 +171,12 @@ class Draft:
     def replace_days(
         self, name: str, rows: DataFrame, day_column: str, days: Iterable[date] | None = None
     ) -> None:
-        """Replace these days of a table that has one folder per day; by default, all its days.
+        """Replace these days of a summary that has one file per day; by default, all its days.
 
         The rows must all belong to these days. A day without rows becomes empty.
         """
-        folder = self._new_folder(name)
-        by_day = rows.withColumn("day", F.col(day_column)).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self._output.path}/{folder}")
-        folders = [f"{folder}/{day}" for day in self._output.folder.names(f"{folder}/day=*")]
+        by_day = rows.repartition(self._output.spark.sparkContext.defaultParallelism, day_column)
+        folders = self._save_partitions(self._new_folder(name), by_day, "day", F.col(day_column))
         if days is not None and name in self._stored:
             replaced = _day_folders(days)
             folders += [kept for kept in self._stored[name].folders if not kept.endswith(replaced)]
@@ -201,6 +218,10 @@ class Draft:
         rows.write.format(file_format).save(f"{self._output.path}/{folder}")
         return Stored([folder], rows.schema.jsonValue(), file_format)
 
+    def _save_partitions(self, folder: str, rows: DataFrame, key: str, value: Column) -> list[str]:
+        rows.withColumn(key, value).write.partitionBy(key).parquet(f"{self._output.path}/{folder}")
+        return [f"{folder}/{part}" for part in self._output.folder.names(f"{folder}/{key}=*")]
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanroom.functions.columns import known
 from scanroom.sources.schemas import SCHEMAS, require_columns
 
 # RFC 4180 quoting with a header. Padding belongs to the value.
@@ -15,47 +16,59 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_LINE_NUMBER_BITS = 32
+# The bits of a feed line's `seq` that give its place within its file.
+_PLACE_BITS = 40
 
 
-def read_export(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read an export under its table's schema, without losing a row to a bad value.
 
     A value that doesn't fit its type becomes null. `bad_column` names the row's first such column,
-    and `raw` keeps the row's text. Raises `SchemaError` if the header lacks a declared column; a
-    file whose header differs from the others' fails when it is read.
+    and `raw` keeps the texts of such a row. Raises `SchemaError` if the header lacks a declared
+    column; a file whose header differs from the others' fails when it is read.
 
-    Values may hold line feeds, so each file is read by one task. If they never do, pass
-    `multiLine="false"` among the CSV `options` to let Spark split large files.
+    Values may hold line feeds, so each file is read by one task. If they never do, turn off
+    `multi_line` to let Spark split large files.
     """
-    settings = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", **options}
-    raw = spark.read.options(**settings).csv(path)
+    raw = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     require_columns(table, raw.columns)
 
-    texts = {column.name: F.nullif(column.name, F.lit("")) for column in SCHEMAS[table]}
-    values = {column.name: texts[column.name].try_cast(column.dataType) for column in SCHEMAS[table]}
+    schema = SCHEMAS[table]
+    texts = {name: F.nullif(name, F.lit("")) for name in schema.names}
+    values = {name: texts[name].try_cast(schema[name].dataType) for name in texts}
     misfits = [F.when(texts[name].isNotNull() & values[name].isNull(), name) for name in texts]
-    return raw.select(
+    return raw.withColumn("bad_column", F.coalesce(*misfits)).select(
         *(value.alias(name) for name, value in values.items()),
-        F.coalesce(*misfits).alias("bad_column"),
-        F.struct(*texts).alias("raw"),
+        "bad_column",
+        F.when(known("bad_column"), F.struct(*texts)).alias("raw"),
     )
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of hourly review lists as `review_feed_line` rows.
 
-    `seq` rises with the file's name and then with the line's place in the file.
+    `seq` rises, with gaps, by the file's name and then by the line's place in the file. Large files
+    are read in blocks, each of which numbers its own lines from where it starts.
     """
-    lists = spark.read.text(path, wholetext=True)
-    names = sorted(uri.rpartition("/")[2] for uri in lists.inputFiles())
-    order = spark.createDataFrame(enumerate(names), "file_number long, file_name string")
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    lines = spark.read.text(path, lineSep="\n")
+    names = sorted(uri.rpartition("/")[2] for uri in lines.inputFiles())
+    file_numbers = spark.range(1, numPartitions=1).select(
+        F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("file_number", "file_name")
+    )
+    in_block = Window.partitionBy("file_name", "file_block_start").orderBy("position")
+    # A block holds at most one line more than it has bytes, so twice its start leaves room enough.
+    place = 2 * F.col("file_block_start") + F.row_number().over(in_block)
     return (
-        lists.select("_metadata.file_name", F.posexplode(lines).alias("line_number", "line_text"))
-        .join(order, "file_name")
+        lines.select(
+            F.col("value").alias("line_text"),
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+        )
+        .withColumn("place", place)
+        .join(file_numbers, "file_name")
         .select(
-            (F.shiftleft("file_number", _LINE_NUMBER_BITS) + F.col("line_number")).alias("seq"),
+            (F.col("file_number").cast("long") * 2**_PLACE_BITS + F.col("place")).alias("seq"),
             "line_text",
         )
     )

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from scanroom.functions import times
+
 LONG, INT, TEXT, TIME, FLAG = (
     LongType(),
     IntegerType(),
@@ -89,6 +91,21 @@ SCHEMAS = {
     "review_feed_line": _schema(seq=LONG, line_text=TEXT),
 }
 
+# An optional column of both event tables: the calendar day on which the event occurred.
+EVENT_DAY = "event_day"
+
+
+def with_event_day(table: str, rows: DataFrame) -> DataFrame:
+    """Give an event table its `event_day` column unless it has one. Other tables stay as they are.
+
+    Spark can't skip Parquet row groups by a zoneless time, but it can by a date. Where this column
+    is stored, or is the partition column, the reports on a day or a month read only those days.
+    """
+    occurred = f"{table}_occurred"
+    if occurred not in rows.columns or EVENT_DAY in rows.columns:
+        return rows
+    return rows.withColumn(EVENT_DAY, times.day(occurred))
+
 
 def require_columns(table: str, present: Iterable[str]) -> None:
     """Raise `SchemaError` unless all the table's declared columns are present."""

@@ -49,6 +49,11 @@ class Tables:
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
+        """Tables that are at hand as DataFrames."""
+        return cls(spark, frames.__getitem__)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(name, self._load(name))

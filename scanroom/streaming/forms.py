@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
+from scanroom.functions.columns import known
 from scanroom.operators import form_flow, reports
 from scanroom.operators.frames import skew_safe, union_all
 from scanroom.plans.run import Run
@@ -44,8 +45,7 @@ def daily_counts(run: Run, streams: Tables, accounts: Iterable[int] = STORAGE_TE
     }
     counts = (
         union_all(rows.withColumn("report", F.lit(report)) for report, rows in events.items())
-        .where(F.col("occurred").isNotNull())
-        .withColumn("event_day", times.day("occurred"))
+        .where(known("event_day"))
         .groupBy(key)
         .agg(F.count("*").alias("n_events"))
     )
