@@ -25,6 +25,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def looked_up(column: str, values: Mapping[object, object]) -> Column:
+    """What a small mapping has for the column's value, or null."""
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in values.items()))
+
+
 def each_of(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator for `select` that turns every input row into these rows of values or columns."""
     fields = ([F.lit(value).alias(name) for name, value in row.items()] for row in rows)

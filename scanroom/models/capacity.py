@@ -58,7 +58,8 @@ def volume_forecast(
         .withColumn("weighted", F.col("actual") * F.pow(decay, F.col("age")))
     )
 
-    weekdays = training.groupBy(F.pmod(-F.col("age"), 7)).agg(F.sum("weighted"), F.max("age")).collect()
+    weekday = F.pmod(-F.col("age"), 7)
+    weekdays = training.groupBy(weekday).agg(F.sum("weighted"), F.max("age")).collect()
     rates = _weekday_rates(weekdays, decay)
     office_total = sum(weighted for _, weighted, _ in weekdays)
     horizon = each_of(

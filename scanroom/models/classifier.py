@@ -35,22 +35,34 @@ class Classifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, features: Sequence[str]) -> Classifier:
-        """Fit to labelled rows. Unless both labels occur, the result scores everything 0.5.
+    def train(cls, examples: DataFrame, features: Sequence[str], path: str) -> Classifier:
+        """Fit to labelled rows and store the result at a path that doesn't exist yet.
 
         Equal examples are merged into weighted ones first, so the optimiser's many passes read the
-        distinct combinations of the features instead of the whole table.
+        distinct combinations of the features instead of the whole table. Unless both labels occur,
+        the result scores everything 0.5.
         """
-        with scratch_tables(examples.sparkSession) as keep:
+        spark = examples.sparkSession
+        with scratch_tables(spark) as keep:
             merged = keep(examples.groupBy("label", *features).agg(F.count("*").alias("weight")))
-            lowest, highest, weight = merged.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
-            if lowest == highest:
-                return cls(features, None)
-            # This penalty is a unit normal prior, which keeps rare categories near the base rate.
-            regression = LogisticRegression(
-                weightCol="weight", regParam=1 / weight, standardization=False, tol=1e-4
-            )
-            return cls(features, regression.fit(_hashed(merged, features)))
+            has_both, weight = merged.agg(F.min("label") < F.max("label"), F.sum("weight")).first()
+            if has_both:
+                # This penalty is a unit normal prior. It keeps rare categories near the base rate.
+                regression = LogisticRegression(
+                    weightCol="weight", regParam=1 / weight, standardization=False, tol=1e-4
+                )
+                regression.fit(_hashed(merged, features)).save(path)
+            else:
+                Folder(spark, path).create_text(_UNTRAINED_FILE, "")
+        # Unlike the stored model, the fitted one holds the session, which tasks can't take.
+        return cls.load(spark, path, features)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Classifier:
+        """Read back what `train` stored."""
+        if Folder(spark, path).holds(_UNTRAINED_FILE):
+            return cls(features, None)
+        return cls(features, LogisticRegressionModel.load(path))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1, strictly between 0 and 1."""
@@ -60,17 +72,3 @@ class Classifier:
         score = F.least(F.greatest(probability, F.lit(_LEAST_SCORE)), F.lit(1 - _LEAST_SCORE))
         scored = self.model.transform(_hashed(rows, self.features))
         return scored.select(*rows.columns, score.alias("score"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model at a path that doesn't exist yet."""
-        if self.model is None:
-            Folder(spark, path).create_text(_UNTRAINED_FILE, "")
-        else:
-            self.model.save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Classifier:
-        """Read back what `save` stored."""
-        if Folder(spark, path).holds(_UNTRAINED_FILE):
-            return cls(features, None)
-        return cls(features, LogisticRegressionModel.load(path))

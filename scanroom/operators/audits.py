@@ -3,31 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.functions import paths, text
-from scanroom.functions.columns import each_of, known, total
+from scanroom.functions import paths, text, times
+from scanroom.functions.columns import each_of, known, looked_up, total
 from scanroom.operators.frames import skew_safe, union_all, with_placeholders
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import ready_batches
-from scanroom.operators.subtrees import directories, files
-from scanroom.operators.workflow import linked
+from scanroom.operators.subtrees import ENTRY_KEY, directories, files, in_areas
+from scanroom.operators.workflow import FORM, LETTER, LOCKED_ENTITIES, is_open, linked
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     BATCH_FINISHED,
     BATCH_NOT_LOADED,
     BATCH_PREFIXES,
+    ENTITY_LOCK,
+    FAILED_MARKER,
     IMAGE,
+    LOADER_AREAS,
+    LOADER_BACKUPS,
     POST_OCR_BACKUP,
     PRE_OCR,
     PRE_OCR_BACKUP,
+    PROCESSED_MARKER,
     SCAN_SUFFIX,
     WORKING_AREAS,
 )
 
+# No clerk holds a form or letter for longer than this.
+LOCK_LIFETIME = timedelta(hours=24)
+
 # For each target of a foreign key, the columns that point at it and the tables that they are in.
 FOREIGN_KEYS = {
     "scan_batch": {"envelope_batch_id": "envelope", "batch_event_batch_id": "batch_event"},
@@ -180,3 +189,57 @@ def backup_gaps(listing: DataFrame) -> DataFrame:
         .join(skew_safe(in_both), "batch_name")
         .select("rel_path", "batch_name", finding.alias("finding"), "pre_bytes", "post_bytes")
     )
+
+
+def unsaved_files(listing: DataFrame) -> DataFrame:
+    """Files of loaded batches whose backup is `missing` or whose backup's `size_differs`.
+
+    The clear-down goes by the processed marker alone, and would remove the only whole copy.
+    """
+    batch = ["area", "batch_name"]
+    entries = in_areas(listing, *LOADER_AREAS).withColumn("batch_name", paths.head(1))
+    is_own_marker = paths.is_marker(PROCESSED_MARKER) & (paths.depth() == 2)
+    saved = (
+        files(listing, *LOADER_BACKUPS.values())
+        .select(*ENTRY_KEY, "size_bytes")
+        .toDF("backup_area", "rel_path", "backup_bytes")
+    )
+    finding = F.when(known("backup_bytes"), "size_differs").otherwise("missing")
+    return (
+        entries.where(~F.col("is_dir") & ~paths.name().isin(PROCESSED_MARKER, FAILED_MARKER))
+        .join(entries.where(is_own_marker).select(batch), batch, "left_semi")
+        .withColumn("backup_area", looked_up("area", LOADER_BACKUPS))
+        .join(saved, ["rel_path", "backup_area"], "left")
+        .where(~F.col("size_bytes").eqNullSafe(F.col("backup_bytes")))
+        .select(*ENTRY_KEY, finding.alias("finding"), "size_bytes", "backup_bytes")
+    )
+
+
+def stale_locks(tables: Tables, as_of: datetime, after: timedelta = LOCK_LIFETIME) -> DataFrame:
+    """Locks on forms and letters that protect nothing any more, with the first reason that applies.
+
+    That is `no_entity`, `form_closed`, or `expired` for a lock held longer than `after`.
+    """
+    locks = (
+        linked(tables.linked_record, ENTITY_LOCK)
+        .where(F.col("lock_type_id").isin(*LOCKED_ENTITIES))
+        .select(
+            "record_id",
+            looked_up("lock_type_id", LOCKED_ENTITIES).alias("entity"),
+            F.col("lock_entity_id").alias("entity_id"),
+            F.col("created_at").alias("locked_at"),
+        )
+    )
+    forms = tables.form.select(F.lit(FORM), "form_id", F.coalesce(~is_open(), F.lit(False)))
+    letters = tables.covering_letter.select(F.lit(LETTER), "covering_letter_id", F.lit(False))
+    entities = forms.union(letters).toDF("entity", "entity_id", "is_closed")
+    finding = (
+        F.when(~known("is_closed"), "no_entity")
+        .when(F.col("is_closed"), "form_closed")
+        .when(F.col("locked_at") < times.moment(as_of - after), "expired")
+    )
+    return (
+        locks.join(entities, ["entity_id", "entity"], "left")
+        .select(*locks.columns, finding.alias("finding"))
+        .where(known("finding"))
+    )

@@ -47,7 +47,7 @@ def _turning_points(path_changes: DataFrame) -> Histories:
 
 
 def stays(path_changes: DataFrame) -> DataFrame:
-    """One row per stay: when the path `entered` and when it `left_at`, null if it is still there."""
+    """One row per stay: when the path `entered` and `left_at`, null if it is still there."""
     return (
         _turning_points(path_changes)
         .with_next("left_at", F.col("event_time"))

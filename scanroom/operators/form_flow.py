@@ -59,10 +59,11 @@ def first_events(form_event: DataFrame, **types: int) -> DataFrame:
 
 def turnaround(tables: Tables) -> DataFrame:
     """When each form was scanned, identified, sent to QA and checked, and the waits between."""
-    firsts = first_events(tables.form_event, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
+    events = tables.form_event
+    firsts = first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
     checks = (
-        form_events(tables.form_event, *QA_OUTCOMES)
-        .join(skew_safe(first_events(tables.form_event, sent=FORM_SENT_TO_QA)), "form_id")
+        form_events(events, *QA_OUTCOMES)
+        .join(skew_safe(first_events(events, sent=FORM_SENT_TO_QA)), "form_id")
         .where(F.col("occurred") >= F.col("sent"))
         .groupBy("form_id")
         .agg(F.min("occurred").alias("checked"))
@@ -70,7 +71,7 @@ def turnaround(tables: Tables) -> DataFrame:
     scans = (
         envelopes(tables)
         .join(tables.scan_batch, "batch_id")
-        .select(F.col("envelope_id").alias("form_envelope_id"), F.col("batch_scanned").alias("scanned"))
+        .withColumnsRenamed({"envelope_id": "form_envelope_id", "batch_scanned": "scanned"})
     )
     return (
         tables.form.join(scans, "form_envelope_id", "left")
@@ -90,8 +91,11 @@ def turnaround(tables: Tables) -> DataFrame:
 
 def qa_events(form_event: DataFrame) -> DataFrame:
     """The QA requests and outcomes that name a form and a time."""
-    events = form_events(form_event, FORM_SENT_TO_QA, *QA_OUTCOMES)
-    return events.where(known("form_id", "occurred")).select("form_id", "occurred", "type_id")
+    return (
+        form_events(form_event, FORM_SENT_TO_QA, *QA_OUTCOMES)
+        .where(known("form_id", "occurred"))
+        .select("form_id", "occurred", "type_id", "event_day")
+    )
 
 
 def qa_answers(events: DataFrame, within: timedelta = QA_DEADLINE) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.functions.columns import each_of
 from scanroom.operators.frames import skew_safe, union_all
 from scanroom.sinks.scratch import materialize, scratch_tables
 
@@ -53,11 +52,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_all_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = each_of([{"end": F.col("node"), "is_upper": True}, {"end": F.col("root"), "is_upper": False}])
     return (
-        links.select(ends)
+        links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
         .groupBy("end")
-        .agg((F.bool_or("is_upper") & (F.count("*") > 1)).alias("is_inner"))
+        .agg(((F.max("is_upper") == 1) & (F.count("*") > 1)).alias("is_inner"))
         .where(F.col("is_inner"))
         .isEmpty()
     )
@@ -87,8 +85,11 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 
 
 def _shortest_edges(edges: DataFrame) -> DataFrame:
-    without_loops = edges.where(~F.col("source").eqNullSafe(F.col("target")))
-    return without_loops.groupBy("source", "target").agg(F.min("length").cast("long").alias("length"))
+    return (
+        edges.where(~F.col("source").eqNullSafe(F.col("target")))
+        .groupBy("source", "target")
+        .agg(F.min("length").cast("long").alias("length"))
+    )
 
 
 def _progress(graph: DataFrame) -> tuple[int, tuple]:

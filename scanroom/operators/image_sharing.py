@@ -86,4 +86,5 @@ def held_batches(tables: Tables, due: DataFrame) -> DataFrame:
     hops = distances.where(~F.col("node.is_image")).select(
         F.col("node.id").alias("batch_id"), F.col("distance").cast("int").alias("hops")
     )
-    return due.join(hops, "batch_id", "left").select("batch_id", known("hops").alias("held"), "hops")
+    judged = due.join(hops, "batch_id", "left")
+    return judged.select("batch_id", known("hops").alias("held"), "hops")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, times
-from scanroom.functions.columns import known, total
+from scanroom.functions.columns import known, looked_up, total
 from scanroom.operators.frames import number_rows, union_all
 from scanroom.operators.histories import Histories
 from scanroom.operators.page_index import page_counts
@@ -22,16 +22,14 @@ from scanroom.operators.subtrees import directories, file_bytes, in_areas
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.vocabulary import (
     BATCH_LOADED,
-    DATA,
-    DATA_BACKUP,
     ENVELOPE_KIND,
     FAILED_MARKER,
     FORM_LOADED,
     LETTER_KIND,
     LOADER_AREAS,
+    LOADER_BACKUPS,
     OCR_QUEUES,
     POST_OCR,
-    POST_OCR_BACKUP,
     PROCESSED_MARKER,
     SCAN_SUFFIX,
 )
@@ -243,7 +241,7 @@ def plan_markers(judged: DataFrame) -> DataFrame:
 
 def plan_backups(listing: DataFrame, batches: DataFrame) -> DataFrame:
     """Every entry of the loaded batches, and the `backup_area` that gets it under the same path."""
-    backup_area = F.when(F.col("area") == DATA, DATA_BACKUP).otherwise(POST_OCR_BACKUP)
+    backup_area = looked_up("area", LOADER_BACKUPS)
     return (
         in_areas(listing, *LOADER_AREAS)
         .join(batches, paths.head(1) == F.col("batch_name"), "left_semi")

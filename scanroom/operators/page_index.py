@@ -14,7 +14,7 @@ _VALID_LINE = r"\A[ \t]*+([^ \t]++)[ \t]++([0-9]{1,18})\r?[ \t]*+\z"
 
 
 def page_counts(listing: DataFrame) -> DataFrame:
-    """The valid lines of the waiting batches' indexes: `batch_name`, `line_no`, `folder`, `pages`."""
+    """The valid index lines of waiting batches: `batch_name`, `line_no`, `folder` and `pages`."""
     lines = (
         files(listing, DATA, suffix=f"/{PAGE_INDEX}")
         .where(paths.depth() == 2)

@@ -73,7 +73,7 @@ def work_sessions(form_event: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     """Split each creator's events into sessions, wherever more than `gap` passes between two.
 
     The sessions' bounds grow with the staff and the calendar, not with the events. Written out,
-    they are normally small enough for Spark to broadcast, and the events find their session unsorted.
+    they are normally small enough for Spark to broadcast, so the events are never sorted.
     """
     events = form_events(form_event).where(known("creator_id", "occurred"))
     return (

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.functions.columns import each_of, known, total
+from scanroom.functions.columns import each_of, known, looked_up, total
 from scanroom.operators.frames import skew_safe, union_all, with_placeholders
 from scanroom.operators.workflow import (
     FORM,
     LETTER,
+    LOCKED_ENTITIES,
     documents,
     envelopes,
     form_events,
@@ -25,6 +26,7 @@ from scanroom.operators.workflow import (
     linked,
     with_form_totals,
 )
+from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     ATTACHMENT,
@@ -32,10 +34,8 @@ from scanroom.vocabulary import (
     CLOSED_FORM_STATUSES,
     ENTITY_LOCK,
     FORM_ISSUE,
-    FORM_LOCK,
     IMAGE,
     IMAGE_NOTES,
-    LETTER_LOCK,
     LINKED_SOURCES,
 )
 
@@ -180,8 +180,8 @@ def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
 
 def _with_living_owner(records: DataFrame, deletions: Deletions) -> DataFrame:
     """Of issues, attachments and locks, those whose form or letter stays."""
-    is_lock, lock_type = F.col("source_table") == ENTITY_LOCK, F.col("lock_type_id")
-    owner = F.when(~is_lock | (lock_type == FORM_LOCK), FORM).when(lock_type == LETTER_LOCK, LETTER)
+    is_lock = F.col("source_table") == ENTITY_LOCK
+    owner = F.when(is_lock, looked_up("lock_type_id", LOCKED_ENTITIES)).otherwise(FORM)
     owner_id = F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id"))
     deleted = deletions.documents.select("entity_id", "entity").toDF("_id", "_entity")
     is_owner = (owner_id == F.col("_id")) & (owner == F.col("_entity"))
@@ -294,3 +294,19 @@ def forecast(
         F.sum("n_forms").alias("n_forms"),
         F.sum("n_form_events").alias("n_form_events"),
     )
+
+
+def stranded_rows(tables: Tables) -> DataFrame:
+    """Per source table, the rows that would stay even if every batch were purged.
+
+    These are the rows with a broken chain of parents, and those that the cascade passes over, such
+    as an attachment's own image. They need a retention rule of their own.
+    """
+    batches = tables.scan_batch.select("batch_id")
+    everything = Deletions(batches, materialize(documents_in(tables, batches)))
+    left = Tables(tables.spark, lambda name: survivors(tables, name, everything))
+    return deletion_counts(tables, left).select(
+        "table_name",
+        (F.col("n_deleted") + F.col("n_kept")).alias("n_rows"),
+        F.col("n_kept").alias("n_stranded"),
+    )

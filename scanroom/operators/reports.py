@@ -67,11 +67,12 @@ def storings(batch_event: DataFrame, accounts: Iterable[int] = STORAGE_TEAM) ->
 
 
 def by_username(counts: DataFrame, staff_account: DataFrame, *keys: str) -> DataFrame:
-    """Turn `n_events` per creator into `n_events` per username. Unknown creators drop out."""
+    """Turn counts per creator and `keys` into counts per username. Unknown creators drop out."""
+    amounts = [name for name in counts.columns if name not in ("creator_id", *keys)]
     return (
         counts.join(staff_account, F.col("creator_id") == F.col("account_id"))
         .groupBy(*keys, "account_username")
-        .agg(F.sum("n_events").alias("n_events"))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )
 
 
@@ -86,6 +87,24 @@ def events_per_user(events: DataFrame, staff_account: DataFrame, period: Period)
     return by_username(counts, staff_account).withColumn("line", line)
 
 
+def late_events_per_user(events: DataFrame, staff_account: DataFrame, as_of: datetime) -> DataFrame:
+    """The lines of past daily reports that were too low, by the `n_missed` events that came later.
+
+    Each report is taken to have run on the following day, at the same time of day as `as_of`.
+    """
+    delay = timedelta(days=1) + (as_of - times.midnight(as_of))
+    reported_at = F.col("event_day").cast("timestamp_ntz") + times.span(delay)
+    counts = (
+        events.where(F.col("event_day") < as_of.date())
+        .groupBy("event_day", "creator_id")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("recorded") > reported_at).alias("n_missed"),
+        )
+    )
+    return by_username(counts, staff_account, "event_day").where(F.col("n_missed") > 0)
+
+
 def _cohort_outcomes(
     cohorts: DataFrame, cohort: str, form_event: DataFrame, staff_account: DataFrame
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
 from scanroom.functions.columns import known
+from scanroom.operators.frames import skew_safe
 from scanroom.operators.subtrees import directories, files, with_folders
 from scanroom.operators.workflow import is_open, with_batch
 from scanroom.sources.tables import Tables
@@ -101,15 +102,42 @@ def unseen_pairs(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     return requests(feed).select(PAIR).distinct().join(ledger, PAIR, "left_anti")
 
 
-def new_items(feed: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first line of every pair not yet seen, with the `item_name` of its work folder."""
+def first_requests(feed: DataFrame) -> DataFrame:
+    """The first line of every barcode pair."""
     return (
         requests(feed)
         .groupBy(PAIR)
         .agg(F.min(F.struct("seq", "company_number", "doc_type")).alias("first"))
-        .join(seen, PAIR, "left_anti")
         .select(*PAIR, "first.company_number", "first.doc_type", "first.seq")
-        .withColumn("item_name", F.concat_ws("_", *FEED_FIELDS))
+    )
+
+
+def new_items(feed: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first line of every pair not yet seen, with the `item_name` of its work folder."""
+    unseen = first_requests(feed).join(seen, PAIR, "left_anti")
+    return unseen.withColumn("item_name", F.concat_ws("_", *FEED_FIELDS))
+
+
+def feed_conflicts(feed: DataFrame) -> DataFrame:
+    """The companies and types that later lines give a form, where they differ from its first line.
+
+    Only the first line names the work folder, so nothing else shows such a correction.
+    """
+    details = ["company_number", "doc_type"]
+    variants = (
+        requests(feed)
+        .groupBy(FEED_FIELDS)
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("n_lines"))
+    )
+    first = F.min(F.struct("seq", *details)).alias("first")
+    disputed = variants.groupBy(PAIR).agg(first, F.count("*").alias("n_variants"))
+    return (
+        variants.join(skew_safe(disputed.where(F.col("n_variants") > 1)), PAIR)
+        .where(F.col("seq") > F.col("first.seq"))
+        .select(
+            *variants.columns,
+            *(F.col("first")[name].alias(f"queued_{name}") for name in details),
+        )
     )
 
 
@@ -142,11 +170,8 @@ def with_image_counts(items: DataFrame, listing: DataFrame) -> DataFrame:
 
 def plan_image_copies(items: DataFrame, listing: DataFrame) -> DataFrame:
     """The `work_path` in the pending area that each source image of the items is copied to."""
-    return (
-        source_images(listing)
-        .join(items, PAIR)
-        .select("source_path", paths.join("item_name", "file_name").alias("work_path"), "size_bytes")
-    )
+    work_path = paths.join("item_name", "file_name").alias("work_path")
+    return source_images(listing).join(items, PAIR).select("source_path", work_path, "size_bytes")
 
 
 def review_items(listing: DataFrame, *areas: str) -> DataFrame:

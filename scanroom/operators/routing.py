@@ -19,12 +19,14 @@ from scanroom.functions.columns import each_of, known, total
 from scanroom.operators.frames import union_all
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.queues import QUEUE_LIMIT, queue_depths, shallower_queue
-from scanroom.operators.subtrees import directories, files, in_areas, with_folders
+from scanroom.operators.subtrees import ENTRY_KEY, directories, files, in_areas, with_folders
 from scanroom.vocabulary import (
     ENVELOPE_KIND,
     LETTER_KIND,
+    OCR_QUEUES,
     POST_OCR,
     PRE_OCR,
+    PRE_OCR_BACKUP,
     SCAN_SUFFIX,
     SCANNED_MARKER,
     SECOND_QUEUE,
@@ -220,7 +222,7 @@ def plan_moves(
     flagged = batches.select("batch_path", "bypass", "disposition")
     entries = in_areas(listing, PRE_OCR)
     placed = _place_in_batches(entries, flagged, diverted_documents(listing, policy))
-    placed = placed.select("rel_path", "batch_level", "diversions", "batch.*").where(~_is_own_marker())
+    placed = placed.select("rel_path", "batch_level", "diversions", "batch.*")
 
     diverted_at = F.when(~F.col("bypass"), F.get("diversions", 0)["level"])
     is_diverted, is_moved = diverted_at.isNotNull(), F.col("disposition") == "move"
@@ -228,7 +230,7 @@ def plan_moves(
     dest_path = F.when(
         is_diverted, paths.join(paths.name("batch_path"), paths.tail_from(diverted_at))
     ).when(is_moved, paths.tail_from(F.col("batch_level")))
-    return placed.select(
+    return placed.where(~_is_own_marker()).select(
         "batch_path", "rel_path", dest_area.alias("dest_area"), dest_path.alias("dest_path")
     )
 
@@ -254,6 +256,31 @@ def plan_backups(listing: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def find_collisions(listing: DataFrame, moves: DataFrame, backups: DataFrame) -> DataFrame:
+    """The places where carrying out `plan_moves` and `plan_backups` would overwrite a file.
+
+    Either several files are sent there, as `n_sources` shows, or the place `is_taken` already.
+    """
+    destination = ["dest_area", "dest_path"]
+    copies = backups.select("rel_path", F.lit(PRE_OCR_BACKUP), "backup_path")
+    taken = (
+        in_areas(listing, *OCR_QUEUES, POST_OCR, PRE_OCR_BACKUP)
+        .select(*ENTRY_KEY, F.lit(True))
+        .toDF(*destination, "is_taken")
+    )
+    return (
+        moves.where(known("dest_area"))
+        .select("rel_path", *destination)
+        .union(copies)
+        .join(files(listing, PRE_OCR), "rel_path", "left_semi")
+        .groupBy(destination)
+        .agg(F.count("*").alias("n_sources"), F.min("rel_path").alias("first_source"))
+        .join(taken, destination, "left")
+        .fillna(False, ["is_taken"])
+        .where(F.col("is_taken") | (F.col("n_sources") > 1))
+    )
+
+
 def compare_policies(listing: DataFrame, limits: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
     """How many waiting documents would go through OCR under each setting of the four flags.
 

@@ -24,6 +24,7 @@ VERSION_LIMIT = 50
 _CURRENT_NAME = "current"
 _VERSION_PREFIX = "bak."
 _VERSION_ORDER = ("saved_at", "version_path")
+_SAME_LINES = "Only the order or the ending of lines changed."
 
 
 def _schedule_files(listing: DataFrame, condition: Column) -> DataFrame:
@@ -137,7 +138,7 @@ def change_alerts(compared: DataFrame) -> DataFrame:
             F.lit("schedule_changed").alias("check_name"),
             F.coalesce("n_findings", F.lit(0)).alias("n_findings"),
             text.fill("The schedule of {owner} differs from {previous_path}").alias("subject"),
-            F.coalesce("body", F.lit("Only the order or the ending of lines changed.")).alias("body"),
+            F.coalesce("body", F.lit(_SAME_LINES)).alias("body"),
         )
     )
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from scanroom.functions.columns import known
 from scanroom.sources.schemas import EVENT_DAY, SCHEMAS, with_event_day
 from scanroom.sources.tables import Tables
-from scanroom.vocabulary import CLOSED_FORM_STATUSES
+from scanroom.vocabulary import CLOSED_FORM_STATUSES, FORM_LOCK, LETTER_LOCK
 
 FORM = "form"
 LETTER = "letter"
+LOCKED_ENTITIES = {FORM_LOCK: FORM, LETTER_LOCK: LETTER}
 
 
 def is_open(closed_statuses: Iterable[int] = CLOSED_FORM_STATUSES) -> Column:

@@ -60,11 +60,13 @@ def nightly(run: Run, log_days: int | None, jobs: Sequence[str] = ALL_JOBS) -> D
         listing = run.tables.file_listing
         draft.withdraw(*ALL_JOBS)
         removals = in_parallel(
-            run.spark, lambda job: draft.write(job, selectors[job](listing)), selectors
+            run.spark,
+            lambda job: draft.write_once(job, partial(selectors[job], listing)),
+            selectors,
         )
         roots = union_all(removed.select(ENTRY_KEY) for removed in removals)
-        kept = draft.write("file_listing", without_subtrees(listing, roots), resumable=False)
-        summary = draft.write("summary", expiry.space_summary(listing, kept), resumable=False)
+        kept = draft.write("file_listing", without_subtrees(listing, roots))
+        summary = draft.write("summary", expiry.space_summary(listing, kept))
         draft.notes["status"] = dict.fromkeys(selectors, "finished")
     return summary
 

@@ -20,10 +20,10 @@ def load_batches(
 ) -> DataFrame:
     """Load the settled batches that carry no marker, and return each one's outcome.
 
-    Rows are added to `scan_batch`, `envelope`, `form`, `covering_letter` and `image` in one version,
-    with the `markers` to set and the `backups` to make. Ids continue from the last run's, or from
-    `first_id` if that is higher. A name is never loaded twice; a failed batch is tried again once
-    it has no failure marker.
+    Rows are added to `scan_batch`, `envelope`, `form`, `covering_letter` and `image` in a single
+    version, with the `markers` to set and the `backups` to make. Ids continue from the last run's,
+    or from `first_id` if that is higher. A name is never loaded twice; a failed batch is tried
+    again once it has no failure marker.
     """
     with run.job(JOB) as draft, scratch_tables(run.spark) as keep:
         listing = run.tables.file_listing

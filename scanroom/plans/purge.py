@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +28,21 @@ JOB = "purge"
 def _write_survivors(
     run: Run, draft: Draft, names: Iterable[str], policy: RetentionPolicy, protect_images: bool
 ) -> None:
-    tables = run.tables
-    due = draft.write("due_batches", purge.open_form_counts(tables, run.as_of, policy))
+    tables, once = run.tables, draft.write_once
+    due = once("due_batches", lambda: purge.open_form_counts(tables, run.as_of, policy))
     batches = purge.purgeable_batches(due)
     draft.withdraw("holds")
     if protect_images:
-        holds = draft.write("holds", image_sharing.held_batches(tables, batches))
+        holds = once("holds", partial(image_sharing.held_batches, tables, batches))
         batches = holds.where(~F.col("held")).select("batch_id")
     documents, _ = together(
         run.spark,
-        lambda: draft.write("deleted_documents", purge.documents_in(tables, batches)),
-        lambda: draft.write("blocked", purge.blocked_batches(due)),
+        lambda: once("deleted_documents", lambda: purge.documents_in(tables, batches)),
+        lambda: once("blocked", lambda: purge.blocked_batches(due)),
     )
     deletions = purge.Deletions(batches, documents)
     in_parallel(
-        run.spark, lambda name: draft.write(name, purge.survivors(tables, name, deletions)), names
+        run.spark, lambda name: once(name, lambda: purge.survivors(tables, name, deletions)), names
     )
 
 
@@ -58,6 +59,7 @@ def run_purge(
         _write_survivors(run, draft, PURGED_TABLES, policy, protect_images)
         counts = purge.deletion_counts(run.tables, Tables(run.spark, draft.read))
         logged = draft.append("log", counts.select(F.lit(run.as_of.date()).alias("run_day"), "*"))
+        draft.notes["origin"] = run.tables.origin
     return logged.drop("run_day")
 
 
@@ -67,19 +69,26 @@ def start_purge(
     policy: RetentionPolicy = STANDARD_RETENTION,
     protect_images: bool = False,
 ) -> None:
-    """Write only some tables' survivors and stop, leaving the rest and publishing to `run_purge`."""
+    """Write only some tables' survivors and stop. A later `run_purge` does the rest."""
     with run.alerting_on_failure(JOB):
         draft = run.output(JOB).draft(run.identity(policy, protect_images))
         _write_survivors(run, draft, names, policy, protect_images)
 
 
 def on_survivors(run: Run, as_of: datetime) -> Run:
-    """A run at another time on what the last purge left; on the input if there hasn't been one."""
+    """A run at another time, on what purges have left of the input so far."""
     last = run.output(JOB).current()
+    if not set(run.tables.origin) <= set(last.notes.get("origin", [])):
+        return replace(run, as_of=as_of)
     return replace(run, as_of=as_of, tables=published_tables(last, fallback=run.tables))
 
 
-def catch_up(run: Run, nights: int, policy: RetentionPolicy = STANDARD_RETENTION) -> DataFrame:
+def catch_up(
+    run: Run,
+    nights: int,
+    policy: RetentionPolicy = STANDARD_RETENTION,
+    protect_images: bool = False,
+) -> DataFrame:
     """Run the purges of the last so many nights in order, each on the survivors of the one before.
 
     Nights that have already been published are skipped. Returns the log of all these nights.
@@ -90,6 +99,6 @@ def catch_up(run: Run, nights: int, policy: RetentionPolicy = STANDARD_RETENTION
     for as_of in clocks:
         published = run.output(JOB).current().notes.get("as_of")
         if published is None or datetime.fromisoformat(published).date() < as_of.date():
-            run_purge(on_survivors(run, as_of), policy)
+            run_purge(on_survivors(run, as_of), policy, protect_images)
     log = run.output(JOB).current().read("log")
     return log.where(F.col("run_day").between(clocks[0].date(), clocks[-1].date()))

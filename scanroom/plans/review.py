@@ -40,8 +40,8 @@ def record_as_seen(draft: Draft, items: DataFrame, listing: DataFrame) -> None:
 def queue_items(run: Run) -> DataFrame:
     """Queue the feed's unseen forms and return them.
 
-    The `items`, their `image_copies` and their `ledger` entries are published together, so a form is
-    never marked as seen without having been queued.
+    The `items`, their `image_copies` and their `ledger` entries are published together, so a form
+    is never marked as seen without having been queued.
     """
     with run.job(QUEUE_JOB) as draft:
         listing = run.tables.file_listing

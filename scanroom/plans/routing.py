@@ -11,12 +11,13 @@ from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.plans.run import Run
 from scanroom.session import together
 from scanroom.sinks.output import Draft
+from scanroom.sinks.scratch import scratch_tables
 
 JOB = "routing"
 
 
 def _choose_queue(run: Run, draft: Draft, policy: RoutingPolicy) -> str:
-    """Pick the run's queue. The depths are measured, and can raise an alert, only when balancing."""
+    """Pick the run's queue. Depths are measured, and can raise an alert, only when balancing."""
     if policy.fixed_queue:
         return policy.fixed_queue
     depths = draft.write("queue_depths", queues.queue_depths(run.tables.file_listing))
@@ -51,3 +52,14 @@ def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFra
             lambda: draft.write("processed_folders", expiry.processed_batches(listing)),
         )
     return moves.drop("routed_at")
+
+
+def check_collisions(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
+    """A dry run that publishes the `collisions` which routing all ready batches would cause."""
+    with run.job("routing-collisions") as draft, scratch_tables(run.spark) as keep:
+        listing = run.tables.file_listing
+        batches = keep(routing.with_disposition(routing.ready_batches(listing), listing, policy))
+        moves = routing.plan_moves(listing, batches, routing.choose_queue(listing, policy), policy)
+        found = routing.find_collisions(listing, moves, routing.plan_backups(listing, batches))
+        collisions = draft.write("collisions", found)
+    return collisions

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.sinks.alerts import record_alerts
-from scanroom.sinks.output import Draft, Output
+from scanroom.sinks.output import Draft, Output, Version
 from scanroom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -56,38 +56,43 @@ class Run:
     ) -> Iterator[Draft]:
         """Yield a draft of the job's output, and publish it if the block succeeds.
 
-        If it fails, the job's earlier `reports` are withdrawn so that nobody takes them for today's.
+        If it fails, the job's earlier `reports` are withdrawn, lest they be taken for today's.
         """
-        with self.alerting_on_failure(name, reports):
+        with self.alerting_on_failure(name):
             draft = self.output(name).draft(resume_as)
-            yield draft
+            try:
+                yield draft
+            except Exception:
+                _withdraw(draft.base, [report for report in reports if report in draft.base])
+                raise
             draft.notes["as_of"] = self.as_of.isoformat()
             version = draft.publish()
         log.info("%s published version %d in %s", name, version.number, version.output.path)
 
     @contextmanager
-    def alerting_on_failure(self, job: str, reports: Iterable[str] = ()) -> Iterator[None]:
+    def alerting_on_failure(self, job: str) -> Iterator[None]:
         """Record a `job_failed` alert if the block raises, and let the error through."""
         try:
             yield
         except Exception as error:
             try:
-                self._record_failure(job, error, reports)
+                self.alert(_failure_alert(self.spark, job, error))
             except Exception:
                 log.exception("the failure of %s could not be recorded", job)
             raise
 
-    def _record_failure(self, job: str, error: Exception, reports: Iterable[str]) -> None:
-        self.alert(
-            self.spark.range(1).select(
-                F.lit("job_failed").alias("check_name"),
-                F.lit(1).alias("n_findings"),
-                F.lit(f"The job {job} failed").alias("subject"),
-                F.lit(f"{type(error).__name__}: {error}").alias("body"),
-            )
-        )
-        draft = self.output(job).draft()
-        outdated = [name for name in reports if name in draft.base]
-        if outdated:
-            draft.withdraw(*outdated)
-            draft.publish()
+
+def _withdraw(version: Version, names: Sequence[str]) -> None:
+    if names:
+        draft = Draft(version)
+        draft.withdraw(*names)
+        draft.publish()
+
+
+def _failure_alert(spark: SparkSession, job: str, error: Exception) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(
+        F.lit("job_failed").alias("check_name"),
+        F.lit(1).alias("n_findings"),
+        F.lit(f"The job {job} failed").alias("subject"),
+        F.lit(f"{type(error).__name__}: {error}").alias("body"),
+    )

@@ -13,7 +13,7 @@ JOB = "schedule-history"
 def track_changes(run: Run, limit: int = schedules.VERSION_LIMIT) -> DataFrame:
     """Save each new or changed schedule, alert on each change, and return what was done per owner.
 
-    The first run takes over the versions saved in the listing; later runs use the stored `versions`.
+    The first run takes over the versions saved in the listing; later ones use its `versions`.
     """
     if limit < 2:
         raise ValueError("a limit below 2 would drop the only version of an unchanged schedule")

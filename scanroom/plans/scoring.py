@@ -19,14 +19,10 @@ def _is_training(cutoff: datetime) -> Column:
     return F.col("label").isNotNull() & (F.col("seen_at") < times.moment(cutoff))
 
 
-def _model(
-    run: Run, draft: Draft, training: DataFrame, features: Sequence[str], retrain: bool
-) -> Classifier:
-    if not retrain:
-        return Classifier.load(run.spark, draft.base.paths("model")[0], features)
-    model = Classifier.train(training, features)
-    model.save(run.spark, draft.reserve("model"))
-    return model
+def _model(draft: Draft, training: DataFrame, features: Sequence[str], retrain: bool) -> Classifier:
+    if retrain:
+        return Classifier.train(training, features, draft.reserve("model"))
+    return Classifier.load(training.sparkSession, *draft.base.paths("model"), features)
 
 
 def score_rejections(run: Run, cutoff: datetime, retrain: bool = True) -> DataFrame:
@@ -36,7 +32,7 @@ def score_rejections(run: Run, cutoff: datetime, retrain: bool = True) -> DataFr
     """
     with run.job("rejection-model") as draft:
         forms = rejection.examples(run.tables)
-        model = _model(run, draft, forms.where(_is_training(cutoff)), rejection.FEATURES, retrain)
+        model = _model(draft, forms.where(_is_training(cutoff)), rejection.FEATURES, retrain)
         scored = model.score(forms.where(F.col("seen_at") >= times.moment(cutoff)))
         scores = draft.write("scores", scored.select("form_id", "label", "score"))
     return scores
@@ -49,7 +45,7 @@ def score_breaches(run: Run, cutoff: datetime, retrain: bool = True) -> DataFram
     """
     with run.job("breach-model") as draft:
         items = breach.examples(run.tables.file_listing)
-        model = _model(run, draft, items.where(_is_training(cutoff)), breach.FEATURES, retrain)
+        model = _model(draft, items.where(_is_training(cutoff)), breach.FEATURES, retrain)
         scored = model.score(items.where(~_is_training(cutoff)))
         scores = draft.write("scores", scored.select("area", "item_name", "score"))
     return scores

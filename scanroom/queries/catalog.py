@@ -5,9 +5,10 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from datetime import datetime
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.queries import (
     areas,
@@ -49,6 +50,13 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """Run a query by its name, under this clock if it depends on one."""
+    query = all_queries()[name]
+    has_clock = "as_of" in inspect.signature(query).parameters
+    return query(spark, data_dir, as_of=as_of) if has_clock else query(spark, data_dir)
+
+
 def has_sql(name: str) -> bool:
     """Whether SQL can state exactly what this query returns."""
     return (_SQL / f"{name}.sql").is_file()

@@ -57,3 +57,13 @@ def page_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images backed up before OCR that are missing or different in the backup after it."""
     return audits.backup_gaps(read_tables(spark, data_dir).file_listing)
+
+
+def processed_backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that clearing down loaded batches would lose, for want of a whole backup."""
+    return audits.unsaved_files(read_tables(spark, data_dir).file_listing)
+
+
+def stale_lock_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The locks on missing or closed documents, and those held for over a day."""
+    return audits.stale_locks(read_tables(spark, data_dir), as_of)

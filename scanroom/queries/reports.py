@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import productivity
-from scanroom.operators.reports import QA_COHORT_LAGS
+from scanroom.operators.reports import QA_COHORT_LAGS, identifications, late_events_per_user
 from scanroom.plans import reports
 from scanroom.queries.defaults import AS_OF, one_off_run
 from scanroom.sources.tables import read_tables
@@ -33,6 +33,14 @@ def identification_monthly_report(
     return reports.identification(one_off_run(spark, data_dir, as_of), "monthly")
 
 
+def identification_restatements(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The users and days whose daily report was too low, because events arrived after it ran."""
+    tables = read_tables(spark, data_dir)
+    return late_events_per_user(identifications(tables.form_event), tables.staff_account, as_of)
+
+
 def storage_daily_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many batches each member of the storage team stored yesterday."""
     return reports.storage(one_off_run(spark, data_dir, as_of))

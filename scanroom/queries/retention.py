@@ -31,7 +31,7 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def purge_catch_up_with_restart(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """A recovery drill: catch up on three nights' purges, with a stop halfway through the second."""
+    """A recovery drill: catch up on three nights' purges, stopping halfway through the second."""
     run = one_off_run(spark, data_dir, as_of)
     catch_up(replace(run, as_of=as_of - timedelta(days=2)), nights=1)
     start_purge(on_survivors(run, as_of - timedelta(days=1)), ["scan_batch", "envelope", "form"])
@@ -77,3 +77,8 @@ def safe_purge_closure(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """Which purgeable batches must stay because a remaining batch depends on their images."""
     tables = read_tables(spark, data_dir)
     return image_sharing.held_batches(tables, _purgeable(tables, as_of))
+
+
+def purge_stranded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table no purge will ever remove."""
+    return purge.stranded_rows(read_tables(spark, data_dir))

@@ -21,6 +21,11 @@ def parse_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.parse_feed(read_tables(spark, data_dir).review_feed_line)
 
 
+def review_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that the feed later names with another company or document type."""
+    return review.feed_conflicts(read_tables(spark, data_dir).review_feed_line)
+
+
 def review_queue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each form of the feed that the ledger hasn't seen, with its number of images."""
     return queue_items(one_off_run(spark, data_dir))

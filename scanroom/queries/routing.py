@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import loading, page_index, queues, routing
 from scanroom.plans.loading import load_batches
-from scanroom.plans.routing import route_batches
+from scanroom.plans.routing import check_collisions, route_batches
 from scanroom.queries.defaults import AS_OF, one_off_run
 from scanroom.sources.tables import read_tables
 
@@ -56,6 +56,11 @@ def route_scanned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_batches(one_off_run(spark, data_dir))
 
 
+def routing_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where routing or backing up the ready batches would write one file over another."""
+    return check_collisions(one_off_run(spark, data_dir))
+
+
 def routing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents OCR would get under each of the sixteen routing policies."""
     return routing.compare_policies(read_tables(spark, data_dir).file_listing)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,19 @@ ALERT_SCHEMA = (
 )
 
 
+def _folder(day: date | None) -> str:
+    return f"alerts/{day.isoformat()}" if day else "alerts"
+
+
 def record_alerts(
     alerts: DataFrame, out: str, raised_at: datetime, report: str | None = None
 ) -> DataFrame:
     """Add rows of `check_name`, `n_findings`, `subject` and maybe `body`; return them as stored.
 
-    A list of findings can be of any length, so an alert names the `report` folder that holds it.
+    A list of findings can be of any length, so it is attached: `report` is the folder of its lines.
     Every call writes a folder of its own, which lets jobs raise alerts at the same time.
     """
-    path = f"{out}/alerts/{raised_at:%Y%m%d-%H%M%S}-{uuid4().hex}"
+    path = f"{out}/{_folder(raised_at.date())}/{raised_at:%H%M%S}-{uuid4().hex}"
     alerts.select(
         moment(raised_at).alias("raised_at"),
         "check_name",
@@ -37,7 +41,7 @@ def record_alerts(
     return alerts.sparkSession.read.schema(ALERT_SCHEMA).parquet(path)
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Every alert recorded under an output place."""
-    paths = [f"{out}/alerts"] if Folder(spark, out).holds("alerts") else []
+def read_alerts(spark: SparkSession, out: str, day: date | None = None) -> DataFrame:
+    """The alerts recorded under an output place, on one day or ever."""
+    paths = [f"{out}/{_folder(day)}"] if Folder(spark, out).holds(_folder(day)) else []
     return spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)

@@ -12,7 +12,7 @@ leaves the previous result in place. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -64,7 +64,7 @@ class Output:
     def draft(self, resume_as: str | None = None) -> Draft:
         """Begin the next version.
 
-        Attempts at one version that give the same `resume_as` share their finished writes.
+        Attempts at one version that give the same `resume_as` share what they `write_once`.
         """
         return Draft(self.current(), resume_as)
 
@@ -93,6 +93,10 @@ class Version:
             raise LookupError(f"nothing named {name} is published in {self.output.path}")
         return self.stored[name]
 
+    def is_report(self, name: str) -> bool:
+        """Whether this is lines of text rather than a table."""
+        return self._entry(name).format == "text"
+
     def folders(self) -> set[str]:
         """All the folders that the version uses, relative to its output."""
         return {folder for stored in self.stored.values() for folder in stored.folders}
@@ -116,24 +120,27 @@ class Version:
 class Draft:
     """The next version in the making. Whatever it leaves alone is carried over from `base`."""
 
-    def __init__(self, base: Version, resume_as: str | None) -> None:
+    def __init__(self, base: Version, resume_as: str | None = None) -> None:
         self.base = base
         self.notes = dict(base.notes)
         self._output = base.output
         self._stored = dict(base.stored)
-        self._progress = resume_as and f"drafts/{base.number + 1}-{resume_as}"
-
-    def write(self, name: str, rows: DataFrame, resumable: bool = True) -> DataFrame:
-        """Replace a table and return its rows as written, by this or an earlier attempt."""
-        files = self._output.folder
-        if resumable and self.is_written(name):
-            stored = Stored(**json.loads(files.read_text(self._progress_file(name))))
+        self._attempts = resume_as or uuid4().hex
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return its rows as written."""
+        self._stored[name] = self._save(name, rows)
+        return self.read(name)
+
+    def write_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Like `write`, unless an earlier attempt at this resumable draft has done it already."""
+        files, receipt = self._output.folder, self._receipt(name)
+        if self.is_written(name):
+            self._stored[name] = Stored(**json.loads(files.read_text(receipt)))
         else:
-            stored = self._save(name, rows)
-            if resumable and self._progress:
-                files.create_text(self._progress_file(name), json.dumps(asdict(stored)))
-        self._stored[name] = stored
-        return _read(self._output, stored)
+            self._stored[name] = self._save(name, compute())
+            files.create_text(receipt, json.dumps(asdict(self._stored[name])))
+        return self.read(name)
 
     def write_apart(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables, each with its own columns, in one pass. `to` names a row's."""
@@ -145,7 +152,7 @@ class Draft:
 
     def is_written(self, name: str) -> bool:
         """Whether some attempt at this resumable draft has finished writing the table."""
-        return bool(self._progress) and self._output.folder.holds(self._progress_file(name))
+        return self._output.folder.holds(self._receipt(name))
 
     def write_report(self, name: str, lines: DataFrame) -> str:
         """Replace a headerless text report and return its folder.
@@ -207,8 +214,8 @@ class Draft:
         self._output.folder.create_text(_version_file(version.number), json.dumps(content))
         return version
 
-    def _progress_file(self, name: str) -> str:
-        return f"{self._progress}/{name}.json"
+    def _receipt(self, name: str) -> str:
+        return f"drafts/{self.base.number + 1}-{self._attempts}/{name}.json"
 
     def _new_folder(self, name: str) -> str:
         return f"data/{name}-{uuid4().hex}"
@@ -223,6 +230,13 @@ class Draft:
         return [f"{folder}/{part}" for part in self._output.folder.names(f"{folder}/{key}=*")]
 
 
+def report_lines(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A report's lines in their order, for printing or mailing. They are fetched piece by piece."""
+    for part in Folder(spark, folder).names("part-*"):
+        for (line,) in spark.read.text(f"{folder}/{part}", lineSep="\n").toLocalIterator():
+            yield line
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

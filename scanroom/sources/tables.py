@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +38,14 @@ class Tables:
     review_feed_line = _Table()
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], origin: str = ""
+        self, spark: SparkSession, load: Callable[[str], DataFrame], origin: Sequence[str] = ()
     ) -> None:
         """`load` turns a table's name into its rows; `spark.table` will do for a catalog.
 
-        `origin` names the snapshot, so that a stopped job is resumed on the same one only.
+        `origin` names the snapshots behind them, so that a job is resumed on the same ones only.
         """
         self.spark = spark
-        self.origin = origin
+        self.origin = list(origin)
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
@@ -67,7 +67,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a Parquet extract."""
-    return Tables(spark, lambda name: spark.read.parquet(table_path(folder, name)), str(folder))
+    snapshot = f"{folder}@{Folder(spark, folder).last_change('*.parquet')}"
+    return Tables(spark, lambda name: spark.read.parquet(table_path(folder, name)), [snapshot])
 
 
 def published_tables(version: Version, fallback: Tables | None = None) -> Tables:
@@ -76,7 +77,7 @@ def published_tables(version: Version, fallback: Tables | None = None) -> Tables
     def load(name: str) -> DataFrame:
         return version.read(name) if name in version or fallback is None else fallback[name]
 
-    origin = f"{version.output.path}@{version.number}+{fallback.origin if fallback else ''}"
+    origin = [f"{version.output.path}@{version.number}", *(fallback.origin if fallback else [])]
     return Tables(version.output.spark, load, origin)
 
 
@@ -93,4 +94,4 @@ def stream_tables(
         is_file = Folder(spark, folder).holds_file(f"{name}.parquet")
         return reader.parquet(table_path(folder, f"{{{name}}}" if is_file else name))
 
-    return Tables(spark, load, str(folder))
+    return Tables(spark, load)

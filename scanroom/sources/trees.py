@@ -1,7 +1,7 @@
 """A distributed listing of live folder trees on volumes that every executor has mounted.
 
 Spark's own file sources can't make this listing: they return no directories, and they skip empty
-files and names that start with a dot or an underscore, while the workflow's markers are empty files.
+files, such as the workflow's markers, and names that start with a dot or an underscore.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ def _walker(roots: Mapping[str, str], allowance: int) -> Callable:
             with open(location, "rb") as file:
                 text = file.read()
         if path:
-            yield area, path, is_dir, None if is_dir else info.st_size, info.st_mtime_ns // 1000, text
+            size = None if is_dir else info.st_size
+            yield area, path, is_dir, size, info.st_mtime_ns // 1000, text
         if is_dir:
             with os.scandir(location) as children:
                 for child in children:

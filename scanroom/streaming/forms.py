@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import times
 from scanroom.functions.columns import known
+from scanroom.functions.times import Period
 from scanroom.operators import form_flow, reports
 from scanroom.operators.frames import skew_safe, union_all
 from scanroom.plans.run import Run
@@ -58,23 +60,25 @@ def qa_matches(run: Run, streams: Tables, within: timedelta = form_flow.QA_DEADL
     """Match QA requests with their outcomes, and return those whose deadline has passed.
 
     A stream-to-stream join would have to drop events behind a watermark. The QA events are kept in
-    a table instead, and each increment re-matches only the requests of its own forms and times.
+    a table instead, and each increment re-matches only the requests of its own forms and days.
     """
 
     def rematch(arrived: DataFrame, draft: Draft) -> None:
         events = draft.append("events", arrived)
-        if "events" not in draft.base:
-            matches = form_flow.qa_answers(events, within)
+        if "events" in draft.base and not events.isEmpty():
+            matches = _affected_matches(draft.read("events"), events, within)
         else:
-            first, last = events.agg(F.min("occurred"), F.max("occurred")).first()
-            if first is None:
-                return
-            start, end = times.moment(first - within), times.moment(last + within)
-            nearby = draft.read("events").where(F.col("occurred").between(start, end))
-            related = nearby.join(skew_safe(events.select("form_id").distinct()), "form_id")
-            is_settled = F.col("sent_to_qa") <= times.moment(last)
-            matches = form_flow.qa_answers(related, within).where(is_settled)
+            matches = form_flow.qa_answers(events, within)
         draft.upsert("matches", matches, ["form_id", "sent_to_qa"])
 
     version = consume(run, "qa-matches", form_flow.qa_events(streams.form_event), rematch)
     return version.read("matches").where(F.col("sent_to_qa") < times.moment(run.as_of - within))
+
+
+def _affected_matches(history: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame:
+    """The answers to all requests that the arrived events are, or might answer."""
+    first, last = arrived.agg(F.min("event_day"), F.max("event_day")).first()
+    reach = timedelta(days=math.ceil(within / timedelta(days=1)))
+    nearby = history.where(Period(first - reach, last + reach).contains("event_day"))
+    related = nearby.join(skew_safe(arrived.select("form_id").distinct()), "form_id")
+    return form_flow.qa_answers(related, within).where(times.day("sent_to_qa") <= last)

@@ -2,46 +2,32 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scanroom.plans.run import Run
-from scanroom.sinks.output import Draft, Version
+from scanroom.sinks.output import Draft, Output, Version
 
+Apply = Callable[[DataFrame, Draft], None]
 
-def consume(
-    run: Run,
-    job: str,
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Draft], None],
-    mode: str = "append",
-) -> Version:
+_CHECKPOINT = "checkpoint"
+
+
+def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "append") -> Version:
     """`apply` each waiting increment to a draft of the job's output, and publish it.
 
     An increment's number is published with its effects. When Spark delivers it again after a stop,
     that number shows that it has been applied. `apply` must read all rows of the increment.
     """
     output = run.output(job)
-
-    def publish(increment: DataFrame, number: int) -> None:
-        draft = output.draft()
-        applied = draft.notes.get("increment", -1)
-        if number < applied:
-            raise RuntimeError(f"the checkpoint of {job} is behind its output; was it removed?")
-        if number == applied:
-            # Spark saves a stream's state only as its rows are read.
-            increment.write.format("noop").mode("append").save()
-            return
-        apply(increment, draft)
-        draft.notes["increment"] = number
-        draft.publish()
-
     with run.alerting_on_failure(job):
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(publish)
-            .option("checkpointLocation", f"{output.path}/checkpoint")
+            .foreachBatch(partial(_publish_once, output, apply))
+            .option("checkpointLocation", f"{output.path}/{_CHECKPOINT}")
             .trigger(availableNow=True)
             .start()
         )
@@ -55,3 +41,18 @@ def consume(
         # Nothing has arrived yet, but readers should find the tables, empty.
         apply(run.spark.createDataFrame([], stream.schema), draft)
         return draft.publish()
+
+
+def _publish_once(output: Output, apply: Apply, increment: DataFrame, number: int) -> None:
+    draft = output.draft()
+    applied = draft.notes.get("increment", -1)
+    stream_id = json.loads(output.folder.read_text(f"{_CHECKPOINT}/metadata"))["id"]
+    if draft.notes.get("stream_id", stream_id) != stream_id or number not in (applied, applied + 1):
+        raise RuntimeError(f"the checkpoint in {output.path} doesn't belong to its tables")
+    if number == applied:
+        # Spark saves a stream's state only as its rows are read.
+        increment.write.format("noop").mode("append").save()
+        return
+    apply(increment, draft)
+    draft.notes.update(increment=number, stream_id=stream_id)
+    draft.publish()

@@ -66,6 +66,7 @@ RESCAN = "Batches_RESCAN"
 HEADERS = "Batches_HEADERS"
 LOGS = "logs"
 BACKUP_AREAS = (DATA_BACKUP, PRE_OCR_BACKUP, POST_OCR_BACKUP)
+LOADER_BACKUPS = {DATA: DATA_BACKUP, POST_OCR: POST_OCR_BACKUP}
 
 # Disk areas of the human review, and the area of the job schedules.
 REVIEW_IMAGES = "image"
