@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.cli.commands import COMMANDS
+from scanroom.errors import SettingsError
 from scanroom.plans.run import Run
 from scanroom.session import build_session
 from scanroom.sinks.output import Output
@@ -17,14 +18,18 @@ from scanroom.sources.tables import Tables, published_tables, read_tables
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Wrong settings exit with status 2 before Spark is started."""
-    settings = _parser().parse_args(arguments)
+    """Run one command. Wrong settings exit with status 2, and a failed job raises its error."""
+    parser = _parser()
+    settings = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scanroom").setLevel(logging.INFO)
 
     spark = spark or build_session(f"scanroom {settings.command.name}")
-    run = Run(_input_tables(spark, settings), settings.out, settings.as_of)
-    result = settings.command.action(run, settings)
+    try:
+        run = Run(_input_tables(spark, settings), settings.out, settings.as_of)
+        result = settings.command.action(run, settings)
+    except SettingsError as error:
+        parser.error(str(error))
     if settings.show and result is not None:
         result.show(settings.show, truncate=False)
 

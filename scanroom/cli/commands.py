@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from scanroom.errors import SettingsError
 from scanroom.functions.times import Period
 from scanroom.operators import health
 from scanroom.operators.loading import QUIET_TIME
@@ -91,7 +92,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _extract_folder(settings: Namespace) -> str:
     if not settings.data:
-        raise ValueError(f"{settings.command.name} needs --data")
+        raise SettingsError(f"{settings.command.name} needs --data")
     return settings.data
 
 

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.functions import paths, text, times
 from scanroom.functions.columns import known, total
 from scanroom.operators.frames import union_all
@@ -59,7 +60,7 @@ class ExpiryRule:
 
     def __post_init__(self) -> None:
         if self.keep_days is None or self.keep_days < 0:
-            raise ValueError(f"the {self.name} rule needs a number of days to keep, 0 or more")
+            raise SettingsError(f"the {self.name} rule needs a number of days to keep, 0 or more")
 
     @property
     def lifetime(self) -> timedelta:

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.functions import times
 from scanroom.functions.columns import each_of, known, looked_up, total
 from scanroom.operators.frames import skew_safe, union_all, with_placeholders
@@ -61,7 +62,7 @@ class RetentionPolicy:
 
     def __post_init__(self) -> None:
         if self.days < 0 or not self.closed_statuses:
-            raise ValueError("retention needs days of 0 or more and at least one closed status")
+            raise SettingsError("retention needs days of 0 or more and at least one closed status")
 
     def is_due(self, as_of: datetime) -> Column:
         """Whether a batch is finished and was processed on a day that began over `days` ago."""

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.functions import text
 from scanroom.operators import audits, health
 from scanroom.plans.run import Run
@@ -20,7 +21,7 @@ _PUBLISHED = ("findings", "report")
 def stale_batches(run: Run, status: int, days: int = health.STALE_DAYS) -> DataFrame:
     """List the batches that are still in a status long after scanning."""
     if status is None:
-        raise ValueError("the stale batch check needs the status to look for")
+        raise SettingsError("the stale batch check needs the status to look for")
     with run.job(f"stale-batches-{status}", reports=_PUBLISHED) as draft:
         found = health.stale_batches(run.tables.scan_batch, status, run.as_of, days)
         stale = draft.write("findings", found)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from scanroom.errors import SettingsError
 from scanroom.operators import expiry
 from scanroom.operators.frames import union_all
 from scanroom.operators.subtrees import ENTRY_KEY, without_subtrees
@@ -22,9 +23,9 @@ Selector = Callable[[DataFrame], DataFrame]
 def _selectors(run: Run, jobs: Sequence[str], log_days: int | None) -> dict[str, Selector]:
     """For each job, the function that picks its removals from a listing."""
     if not jobs or not set(jobs) <= set(ALL_JOBS):
-        raise ValueError(f"the clear-down jobs are {', '.join(ALL_JOBS)}")
+        raise SettingsError(f"the clear-down jobs are {', '.join(ALL_JOBS)}")
     if "logs" in jobs and log_days is None:
-        raise ValueError("clearing down logs needs the number of days to keep")
+        raise SettingsError("clearing down logs needs the number of days to keep")
     selectors = {
         "backups": partial(expiry.expired_entries, as_of=run.as_of),
         "logs": partial(expiry.expired_logs, as_of=run.as_of, keep_days=log_days),

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.operators import image_sharing, purge
 from scanroom.operators.purge import PURGED_TABLES, STANDARD_RETENTION, RetentionPolicy
 from scanroom.plans.run import Run
@@ -94,7 +95,7 @@ def catch_up(
     Nights that have already been published are skipped. Returns the log of all these nights.
     """
     if nights < 1:
-        raise ValueError("there must be at least one night to catch up on")
+        raise SettingsError("there must be at least one night to catch up on")
     clocks = [run.as_of - timedelta(days=back) for back in reversed(range(nights))]
     for as_of in clocks:
         published = run.output(JOB).current().notes.get("as_of")

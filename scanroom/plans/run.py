@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.sinks.alerts import record_alerts
 from scanroom.sinks.output import Draft, Output, Version
 from scanroom.sources.tables import Tables
@@ -29,9 +30,9 @@ class Run:
 
     def __post_init__(self) -> None:
         if not self.out:
-            raise ValueError("a run needs a place for its output")
+            raise SettingsError("a run needs a place for its output")
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo:
-            raise ValueError("a run needs a clock: a datetime without a time zone")
+            raise SettingsError("a run needs a clock: a datetime without a time zone")
 
     @property
     def spark(self) -> SparkSession:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scanroom.errors import SettingsError
 from scanroom.operators import schedules
 from scanroom.plans.run import Run
 
@@ -16,7 +17,7 @@ def track_changes(run: Run, limit: int = schedules.VERSION_LIMIT) -> DataFrame:
     The first run takes over the versions saved in the listing; later ones use its `versions`.
     """
     if limit < 2:
-        raise ValueError("a limit below 2 would drop the only version of an unchanged schedule")
+        raise SettingsError("a limit below 2 would drop the only version of an unchanged schedule")
     with run.job(JOB) as draft:
         listing = run.tables.file_listing
         if "versions" in draft.base:

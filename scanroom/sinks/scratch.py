@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanroom.errors import SettingsError
 from scanroom.sinks.folders import TemporaryFolder
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scanroom-"))
     return context.getCheckpointDir()
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scanroom.functions.columns import known
 from scanroom.sources.schemas import SCHEMAS, require_columns
@@ -20,6 +23,19 @@ CSV_DIALECT = {
 _PLACE_BITS = 40
 
 
+def _read_texts(spark: SparkSession, path: str, table: str, multi_line: bool) -> DataFrame:
+    """Every column that the header names, as text."""
+    [header] = spark.read.text(path, lineSep="\n").first() or [""]
+    [names] = csv.reader([header])
+    require_columns(table, names)
+    # If the parser has to guess the line end, it also rewrites the line ends inside values.
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**CSV_DIALECT).csv(
+        path, schema, multiLine=multi_line, lineSep=line_end, enforceSchema=False
+    )
+
+
 def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read an export under its table's schema, without losing a row to a bad value.
 
@@ -30,9 +46,7 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     Values may hold line feeds, so each file is read by one task. If they never do, turn off
     `multi_line` to let Spark split large files.
     """
-    raw = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    require_columns(table, raw.columns)
-
+    raw = _read_texts(spark, path, table, multi_line)
     schema = SCHEMAS[table]
     texts = {name: F.nullif(name, F.lit("")) for name in schema.names}
     values = {name: texts[name].try_cast(schema[name].dataType) for name in texts}

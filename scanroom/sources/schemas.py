@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from scanroom.errors import SchemaError
 from scanroom.functions import times
 
 LONG, INT, TEXT, TIME, FLAG = (
@@ -28,10 +29,6 @@ LONG, INT, TEXT, TIME, FLAG = (
 )
 
 
-class SchemaError(ValueError):
-    """A table lacks a column that its schema declares."""
-
-
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
