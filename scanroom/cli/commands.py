@@ -321,9 +321,13 @@ def _clear_down(run: Run, settings: Namespace) -> DataFrame:
     "clear-down-nightly",
     _option("--job", "only these jobs", choices=clear_down.ALL_JOBS, nargs="+"),
     _LOG_DAYS,
+    _switch("--status", "only print which jobs of this run have finished"),
 )
-def _clear_down_nightly(run: Run, settings: Namespace) -> DataFrame:
+def _clear_down_nightly(run: Run, settings: Namespace) -> DataFrame | None:
     """Run the clear-down jobs on one listing and publish what is left."""
+    if settings.status:
+        print(json.dumps(clear_down.nightly_status(run, settings.log_days)))
+        return None
     return clear_down.nightly(run, settings.log_days, settings.job or clear_down.ALL_JOBS)
 
 
@@ -341,7 +345,7 @@ def _review_queue(run: Run, settings: Namespace) -> DataFrame:
 
 @_command("review-ledger")
 def _review_ledger(run: Run, settings: Namespace) -> DataFrame:
-    """Merge the feed's unseen forms into a stored ledger."""
+    """Record the feed's forms as seen without queueing them."""
     return review.merge_ledger(run)
 
 

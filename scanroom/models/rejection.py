@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import times
 from scanroom.functions.columns import known
-from scanroom.operators.frames import skew_safe
+from scanroom.operators.skew import salted_join
 from scanroom.operators.workflow import linked, with_batch
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import FORM_ACCEPTED, FORM_ISSUE, FORM_REJECTED, IMAGE_EXCEPTION
@@ -29,11 +29,10 @@ def examples(tables: Tables) -> DataFrame:
     status = F.col("form_status")
     delay = F.datediff(times.day("batch_scanned"), times.day("form_barcode_date"))
     plausible_delay = F.least(F.greatest(delay, F.lit(0)), F.lit(_LONGEST_DELAY_DAYS))
+    scanned = with_batch(tables.form, tables).where(known("batch_scanned"))
     return (
-        with_batch(tables.form, tables)
-        .where(known("batch_scanned"))
+        salted_join(scanned, exceptions, ["form_image_id"], "left", like=tables.form)
         .join(issues, "form_id", "left")
-        .join(skew_safe(exceptions), "form_image_id", "left")
         .fillna(0, ["n_issues", "n_exceptions"])
         .select(
             "form_id",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
 from scanroom.functions.columns import each_of, known, looked_up, total
-from scanroom.operators.frames import skew_safe, union_all, with_placeholders
+from scanroom.operators.frames import union_all, with_placeholders
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import ready_batches
+from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.operators.subtrees import ENTRY_KEY, directories, files, in_areas
 from scanroom.operators.workflow import FORM, LETTER, LOCKED_ENTITIES, is_open, linked
 from scanroom.sources.schemas import SCHEMAS
@@ -150,12 +151,12 @@ def reconcile_page_indexes(listing: DataFrame) -> DataFrame:
         .agg(F.min("pages").alias("min_pages"), F.max("pages").alias("max_pages"))
         .join(batches, "batch_name")
     )
-    on_disk = (
+    children = (
         directories(listing, PRE_OCR)
         .where(~paths.is_top_level())
         .select(paths.parent().alias("batch_path"), paths.name().alias("folder"), "is_dir")
-        .join(batches, "batch_path", "left_semi")
     )
+    on_disk = salted_join(children, batches, ["batch_path"], "left_semi")
     finding = (
         F.when(~known("is_dir"), "not_on_disk")
         .when(~known("max_pages"), "not_indexed")
@@ -205,9 +206,9 @@ def unsaved_files(listing: DataFrame) -> DataFrame:
         .toDF("backup_area", "rel_path", "backup_bytes")
     )
     finding = F.when(known("backup_bytes"), "size_differs").otherwise("missing")
+    contents = entries.where(~F.col("is_dir") & ~paths.name().isin(PROCESSED_MARKER, FAILED_MARKER))
     return (
-        entries.where(~F.col("is_dir") & ~paths.name().isin(PROCESSED_MARKER, FAILED_MARKER))
-        .join(entries.where(is_own_marker).select(batch), batch, "left_semi")
+        salted_join(contents, entries.where(is_own_marker).select(batch), batch, "left_semi")
         .withColumn("backup_area", looked_up("area", LOADER_BACKUPS))
         .join(saved, ["rel_path", "backup_area"], "left")
         .where(~F.col("size_bytes").eqNullSafe(F.col("backup_bytes")))
@@ -239,7 +240,7 @@ def stale_locks(tables: Tables, as_of: datetime, after: timedelta = LOCK_LIFETIM
         .when(F.col("locked_at") < times.moment(as_of - after), "expired")
     )
     return (
-        locks.join(entities, ["entity_id", "entity"], "left")
+        salted_join(locks, entities, ["entity_id", "entity"], "left")
         .select(*locks.columns, finding.alias("finding"))
         .where(known("finding"))
     )

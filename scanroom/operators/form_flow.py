@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import text, times
 from scanroom.functions.columns import known
-from scanroom.operators.frames import skew_safe
 from scanroom.operators.histories import Histories
 from scanroom.operators.purge import STANDARD_RETENTION, RetentionPolicy
 from scanroom.operators.reports import site_of_scanner
+from scanroom.operators.skew import salted_join
 from scanroom.operators.workflow import (
-    envelopes,
     form_events,
     is_open,
     status_descriptions,
+    with_batch,
+    with_batch_id,
     with_form_totals,
 )
 from scanroom.sources.tables import Tables
@@ -61,20 +62,16 @@ def turnaround(tables: Tables) -> DataFrame:
     """When each form was scanned, identified, sent to QA and checked, and the waits between."""
     events = tables.form_event
     firsts = first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
+    requests = first_events(events, sent=FORM_SENT_TO_QA)
     checks = (
-        form_events(events, *QA_OUTCOMES)
-        .join(skew_safe(first_events(events, sent=FORM_SENT_TO_QA)), "form_id")
+        salted_join(form_events(events, *QA_OUTCOMES), requests, ["form_id"])
         .where(F.col("occurred") >= F.col("sent"))
         .groupBy("form_id")
         .agg(F.min("occurred").alias("checked"))
     )
-    scans = (
-        envelopes(tables)
-        .join(tables.scan_batch, "batch_id")
-        .withColumnsRenamed({"envelope_id": "form_envelope_id", "batch_scanned": "scanned"})
-    )
     return (
-        tables.form.join(scans, "form_envelope_id", "left")
+        with_batch(tables.form, tables, "left")
+        .withColumnRenamed("batch_scanned", "scanned")
         .join(firsts, "form_id", "left")
         .join(checks, "form_id", "left")
         .select(
@@ -171,12 +168,8 @@ def open_form_ageing(
     """Unfinished forms by status and weeks since scanning, and the purges that they block."""
     days = F.datediff(F.lit(as_of.date()), times.day("batch_scanned"))
     weeks = F.when(days < 0, 0).otherwise(F.floor(days / 7).cast("int"))
-    per_batch = (
-        tables.form.where(is_open(policy.closed_statuses))
-        .join(envelopes(tables), F.col("form_envelope_id") == F.col("envelope_id"))
-        .groupBy("batch_id", "form_status")
-        .count()
-    )
+    open_forms = with_batch_id(tables.form.where(is_open(policy.closed_statuses)), tables)
+    per_batch = open_forms.groupBy("batch_id", "form_status").count()
     return (
         per_batch.join(tables.scan_batch, "batch_id")
         .groupBy("form_status", weeks.alias("age_weeks"))
@@ -194,10 +187,9 @@ def open_form_ageing(
 
 def repeated_barcodes(tables: Tables) -> DataFrame:
     """The barcodes that were loaded more than once, and how often they were accepted."""
+    forms = tables.form.withColumn("barcode", text.trimmed("form_barcode")).where(known("barcode"))
     return (
-        tables.form.withColumn("barcode", text.trimmed("form_barcode"))
-        .where(known("barcode"))
-        .join(envelopes(tables), F.col("form_envelope_id") == F.col("envelope_id"), "left")
+        with_batch_id(forms, tables, "left")
         .groupBy("barcode")
         .agg(
             F.count("*").alias("n_forms"),

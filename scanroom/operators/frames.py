@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -26,15 +27,6 @@ def with_placeholders(rows: DataFrame, column: str, values: Iterable[str]) -> Da
     return union_all([rows, one_row.select(F.explode(F.lit(list(values))).alias(column))])
 
 
-def skew_safe(grouped: DataFrame) -> DataFrame:
-    """Prepare a frame grouped by a join's key for a join whose other side may have a hot key.
-
-    Spark splits a hot key over several tasks only if both sides come straight from the join's own
-    shuffle. A side that was just grouped by the key would skip that shuffle and so prevent it.
-    """
-    return grouped.hint("rebalance")
-
-
 def bucket_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The number of rows in each of the `BUCKETS` hash buckets of the keys."""
     sizes = dict(rows.groupBy(hash_bucket(keys, BUCKETS)).count().collect())
@@ -48,7 +40,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], name: str, first: int = 1)
     """
     starts = list(accumulate(bucket_sizes(rows, keys), initial=first))
     # As text, the list reaches the JVM in one call; `lit` would make one call per item.
-    bucket_starts = F.from_json(F.lit(str(starts)), "array<bigint>")
+    bucket_starts = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
     bucket = hash_bucket(keys, BUCKETS)
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys))
     return rows.withColumn(name, bucket_starts[bucket] + place - 1)

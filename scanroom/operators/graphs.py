@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.operators.frames import skew_safe, union_all
+from scanroom.operators.frames import union_all
+from scanroom.operators.skew import skew_safe
 from scanroom.sinks.scratch import materialize, scratch_tables
 
 # A node with at most this many incoming edges is cheap to bypass.

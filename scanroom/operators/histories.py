@@ -11,36 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanroom.functions import times
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS, bucket_sizes
+from scanroom.operators.frames import BUCKETS
+from scanroom.operators.skew import crowded_buckets, shuffle_partitions
+from scanroom.sinks.scratch import materialize
 
-# The session setting that fixes above how many rows a history is sliced.
-LONG_HISTORY_SETTING = "spark.scanroom.longHistoryRows"
-
-SLICE_WIDTH = timedelta(minutes=10)
-
-_TOO_SHORT_TO_MATTER = 20_000
-
-
-def _long_history_rows(spark: SparkSession, n_rows: int) -> int:
-    """By default, half of an even shuffle partition, but well above an even hash bucket."""
-    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), BUCKETS // 4)
-    default = max(n_rows // shares, _TOO_SHORT_TO_MATTER)
-    return int(spark.conf.get(LONG_HISTORY_SETTING, str(default)))
-
-
-def _is_long(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys in crowded hash buckets, or None if no bucket is crowded."""
-    sizes = bucket_sizes(rows, keys)
-    limit = _long_history_rows(rows.sparkSession, sum(sizes))
-    crowded = [bucket for bucket, size in enumerate(sizes) if size > limit]
-    return hash_bucket(keys, BUCKETS).isin(crowded) if crowded else None
+# More slices than partitions keep the tasks even when several slices hash to one of them.
+_SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -53,39 +34,26 @@ class Histories:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column
     short: DataFrame
     long: DataFrame | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        slice_number: Column | None = None,
-    ) -> Histories:
-        """Sort the keys into short and long histories, which takes one scan of the key columns.
-
-        `slice_number` must never fall along the order. By default, the first ordering column is a
-        time and is cut into slots of `SLICE_WIDTH`.
-        """
-        if slice_number is None:
-            slice_number = times.slot(order[0], SLICE_WIDTH)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
+        """Sort the keys into short and long histories, which takes one scan of the key columns."""
         short, long = rows, None
-        is_long = _is_long(rows, keys)
-        if is_long is not None:
-            short = rows.where(~is_long)
-            long = rows.where(is_long).groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        crowded = list(crowded_buckets(rows, keys))
+        if crowded:
+            is_long = hash_bucket(keys, BUCKETS).isin(crowded)
+            short, long = rows.where(~is_long), _sliced(rows.where(is_long), [*keys, *order])
         short = short.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
-        return cls(keys, order, slice_number, short, long)
+        return cls(keys, order, short, long)
 
     def rows(self) -> DataFrame:
         """All the rows, with the columns added so far."""
-        return self.short if self.long is None else self.short.unionByName(self.long)
+        return self.short if self.long is None else self.short.unionByName(self.long.drop("_slice"))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
-        """Apply a step that doesn't combine keys. Later look-ups need the ordering columns too."""
+        """Apply a step that doesn't combine keys. Before a look-up, it must keep all columns."""
         long = None if self.long is None else step(self.long)
         return replace(self, short=step(self.short), long=long)
 
@@ -148,11 +116,18 @@ class Histories:
             return replace(self, short=short)
 
         slice_keys = ["_slice", *self.keys]
-        sliced = self.long.withColumn("_slice", self.slice_number)
-        summaries = sliced.groupBy(slice_keys).agg(summary.alias("_summary"))
+        summaries = self.long.groupBy(slice_keys).agg(summary.alias("_summary"))
         carried = summaries.select(
             *slice_keys, preceding(F.col("_summary"), self.keys, ["_slice"]).alias("_carried")
         )
         whole = combine(preceding(value, slice_keys, self.order), F.col("_carried"))
-        long = sliced.join(carried, slice_keys).withColumn(name, whole).drop("_slice", "_carried")
+        long = self.long.join(carried, slice_keys).withColumn(name, whole).drop("_carried")
         return replace(self, short=short, long=long)
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Merge copies and cut the order into slices of equal size, which writing them out fixes."""
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), BUCKETS)
+    merged = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    in_ranges = merged.repartitionByRange(n_slices, *order)
+    return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import each_of, known
-from scanroom.operators.frames import skew_safe
 from scanroom.operators.graphs import connected_components, shortest_distances
-from scanroom.operators.workflow import documents, envelopes, linked
+from scanroom.operators.skew import salted_join
+from scanroom.operators.workflow import documents, envelopes_in, linked
 from scanroom.sinks.scratch import scratch_tables
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import ATTACHMENT
@@ -21,16 +21,15 @@ from scanroom.vocabulary import ATTACHMENT
 def image_uses(tables: Tables) -> DataFrame:
     """One row per batch and image that it uses. It `owns` its forms' and letters' images."""
     owned = documents(tables).select("envelope_id", "image_id", F.lit(True).alias("owns"))
+    forms = tables.form.select("form_id", "form_envelope_id")
     attached = (
-        linked(tables.linked_record, ATTACHMENT)
-        .join(tables.form, "form_id")
+        salted_join(linked(tables.linked_record, ATTACHMENT), forms, ["form_id"])
         .select("form_envelope_id", "image_id", F.lit(False))
+        .distinct()
     )
-    in_batches = envelopes(tables).join(tables.scan_batch, "batch_id", "left_semi")
+    used = owned.union(attached).where(known("image_id"))
     return (
-        owned.union(attached)
-        .where(known("image_id"))
-        .join(in_batches, "envelope_id")
+        salted_join(used, envelopes_in(tables, tables.scan_batch), ["envelope_id"], like=owned)
         .groupBy("batch_id", "image_id")
         .agg(F.bool_or("owns").alias("owns"))
     )
@@ -39,7 +38,7 @@ def image_uses(tables: Tables) -> DataFrame:
 def _shared(uses: DataFrame, fact: Column) -> DataFrame:
     """The uses of images that several batches use, with an aggregate over each image's uses."""
     images = uses.groupBy("image_id").agg(F.count("*").alias("n_batches"), fact)
-    return uses.join(skew_safe(images.where(F.col("n_batches") > 1)), "image_id")
+    return salted_join(uses, images.where(F.col("n_batches") > 1), ["image_id"])
 
 
 def batch_groups(tables: Tables) -> DataFrame:
@@ -48,9 +47,8 @@ def batch_groups(tables: Tables) -> DataFrame:
         shared = _shared(keep(image_uses(tables)), F.min("batch_id").alias("first_batch"))
         members = connected_components(shared.select("batch_id", "first_batch"))
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    grouped = members.join(skew_safe(sizes), "root").unionByName(
-        sizes.withColumn("node", F.col("root"))
-    )
+    roots = sizes.withColumn("node", F.col("root"))
+    grouped = salted_join(members, sizes, ["root"]).unionByName(roots)
     return tables.scan_batch.join(grouped, F.col("batch_id") == F.col("node"), "left").select(
         "batch_id",
         F.coalesce("root", "batch_id").alias("group_id"),

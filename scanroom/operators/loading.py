@@ -18,6 +18,7 @@ from scanroom.operators.frames import number_rows, union_all
 from scanroom.operators.histories import Histories
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import document_kind
+from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import directories, file_bytes, in_areas
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.vocabulary import (
@@ -41,8 +42,6 @@ PROCESSED = "processed"
 FAILED = "failed"
 WAITING = "waiting"
 
-_POSITIONS_PER_SLICE = 10_000
-
 
 def settled_batches(
     listing: DataFrame, as_of: datetime, quiet_time: timedelta = QUIET_TIME
@@ -160,20 +159,16 @@ def number_batches(judged: DataFrame, first_id: int) -> DataFrame:
 
 def number_documents(documents: DataFrame, batches: DataFrame, first_id: int) -> DataFrame:
     """The documents of the numbered batches, each with a new `document_id`."""
-    accepted = documents.join(batches.select("batch_name", "batch_id"), "batch_name")
+    accepted = salted_join(documents, batches.select("batch_name", "batch_id"), ["batch_name"])
     return number_rows(accepted, ["batch_id", "folder"], "document_id", first_id)
 
 
 def with_envelopes(documents: DataFrame) -> DataFrame:
     """Add the `envelope_id` of every numbered document; an envelope's is its own."""
     own_id = F.when(_is_envelope(), F.col("document_id"))
+    envelopes_first = documents.withColumn("is_content", ~_is_envelope())
     return (
-        Histories.of(
-            documents.withColumn("is_content", ~_is_envelope()),
-            ["batch_id"],
-            ["position", "is_content", "folder"],
-            slice_number=F.floor(F.col("position") / _POSITIONS_PER_SLICE),
-        )
+        Histories.of(envelopes_first, ["batch_id"], ["position", "is_content", "folder"])
         .with_previous("envelope_id", own_id)
         .rows()
         .withColumn("envelope_id", F.coalesce(own_id, "envelope_id"))
@@ -242,8 +237,7 @@ def plan_markers(judged: DataFrame) -> DataFrame:
 def plan_backups(listing: DataFrame, batches: DataFrame) -> DataFrame:
     """Every entry of the loaded batches, and the `backup_area` that gets it under the same path."""
     backup_area = looked_up("area", LOADER_BACKUPS)
-    return (
-        in_areas(listing, *LOADER_AREAS)
-        .join(batches, paths.head(1) == F.col("batch_name"), "left_semi")
-        .select("area", "rel_path", backup_area.alias("backup_area"), "is_dir", "size_bytes")
+    entries = in_areas(listing, *LOADER_AREAS).withColumn("batch_name", paths.head(1))
+    return salted_join(entries, batches, ["batch_name"], "left_semi").select(
+        "area", "rel_path", backup_area.alias("backup_area"), "is_dir", "size_bytes"
     )

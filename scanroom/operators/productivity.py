@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanroom.functions import times
 from scanroom.functions.columns import known, total
 from scanroom.operators.histories import Histories
+from scanroom.operators.skew import salted_join
 from scanroom.operators.workflow import batch_events, form_events
 from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
@@ -77,7 +78,7 @@ def work_sessions(form_event: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     """
     events = form_events(form_event).where(known("creator_id", "occurred"))
     return (
-        events.join(materialize(_session_days(events, gap)), ["creator_id", "event_day"])
+        salted_join(events, materialize(_session_days(events, gap)), ["creator_id", "event_day"])
         .where(F.col("occurred").between(F.col("started"), F.col("last")))
         .groupBy("creator_id", "started")
         .agg(

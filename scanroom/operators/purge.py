@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from scanroom.errors import SettingsError
 from scanroom.functions import times
 from scanroom.functions.columns import each_of, known, looked_up, total
-from scanroom.operators.frames import skew_safe, union_all, with_placeholders
+from scanroom.operators.frames import union_all, with_placeholders
+from scanroom.operators.skew import salted_join
 from scanroom.operators.workflow import (
     FORM,
     LETTER,
     LOCKED_ENTITIES,
     documents,
-    envelopes,
+    envelopes_in,
     form_events,
     is_open,
     linked,
@@ -120,13 +121,9 @@ def purgeable_batches(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("n_open_forms") == 0).select("batch_id")
 
 
-def _envelopes_in(tables: Tables, batches: DataFrame) -> DataFrame:
-    return envelopes(tables).join(batches, "batch_id", "left_semi")
-
-
 def documents_in(tables: Tables, batches: DataFrame) -> DataFrame:
     """The forms and letters of these batches: `batch_id`, `entity`, `entity_id` and `image_id`."""
-    found = documents(tables).join(_envelopes_in(tables, batches), "envelope_id")
+    found = salted_join(documents(tables), envelopes_in(tables, batches), ["envelope_id"])
     return found.select("batch_id", "entity", "entity_id", "image_id")
 
 
@@ -139,7 +136,7 @@ def batch_contents(tables: Tables, batches: DataFrame) -> DataFrame:
         ]
     )
     inside = documents_in(tables, batches).select("batch_id", itself_and_image)
-    covers = _envelopes_in(tables, batches).select("batch_id", F.lit("envelope"), "envelope_id")
+    covers = envelopes_in(tables, batches).select("batch_id", F.lit("envelope"), "envelope_id")
     return inside.where(known("entity_id")).distinct().union(covers)
 
 
@@ -158,16 +155,16 @@ class Deletions:
         return self.documents.where(F.col("entity") == entity).select("entity_id")
 
     def images(self) -> DataFrame:
-        """Each `lost_image` once, and whether it `was_a_form` rather than only a letter."""
-        return skew_safe(
+        """Each lost `image_id` once, and whether it `was_a_form` rather than only a letter."""
+        return (
             self.documents.where(known("image_id"))
-            .groupBy(F.col("image_id").alias("lost_image"))
+            .groupBy("image_id")
             .agg(F.bool_or(F.col("entity") == FORM).alias("was_a_form"))
         )
 
 
-def _without(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    return rows.join(ids.toDF("_deleted"), F.col(column) == F.col("_deleted"), "left_anti")
+def _without_children(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    return salted_join(rows, parents.toDF(column), [column], "left_anti")
 
 
 def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
@@ -175,18 +172,19 @@ def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
     form_id, highest = F.col("form_event_form_id"), forms.agg(F.max("entity_id")).first()[0]
     if highest is None:
         return form_event
-    older = _without(form_event.where(form_id <= highest), "form_event_form_id", forms)
+    older = _without_children(form_event.where(form_id <= highest), "form_event_form_id", forms)
     return form_event.where((form_id > highest) | form_id.isNull()).unionByName(older)
 
 
 def _with_living_owner(records: DataFrame, deletions: Deletions) -> DataFrame:
     """Of issues, attachments and locks, those whose form or letter stays."""
     is_lock = F.col("source_table") == ENTITY_LOCK
-    owner = F.when(is_lock, looked_up("lock_type_id", LOCKED_ENTITIES)).otherwise(FORM)
-    owner_id = F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id"))
-    deleted = deletions.documents.select("entity_id", "entity").toDF("_id", "_entity")
-    is_owner = (owner_id == F.col("_id")) & (owner == F.col("_entity"))
-    return records.join(deleted, is_owner, "left_anti")
+    owner = {
+        "_id": F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id")),
+        "_entity": F.when(is_lock, looked_up("lock_type_id", LOCKED_ENTITIES)).otherwise(FORM),
+    }
+    deleted = deletions.documents.select("entity_id", "entity").toDF(*owner)
+    return salted_join(records.withColumns(owner), deleted, list(owner), "left_anti").drop(*owner)
 
 
 def _surviving_links(records: DataFrame, deletions: Deletions) -> DataFrame:
@@ -197,34 +195,32 @@ def _surviving_links(records: DataFrame, deletions: Deletions) -> DataFrame:
     """
     source = F.col("source_table")
     has_owner = source.isin(FORM_ISSUE, ATTACHMENT, ENTITY_LOCK)
-    goes_with_image = (source == IMAGE) | (
-        source.isin(*IMAGE_NOTES, ATTACHMENT) & F.col("was_a_form")
+    goes_with_image = F.when(source == IMAGE, known("was_a_form")).when(
+        source.isin(*IMAGE_NOTES, ATTACHMENT), F.col("was_a_form")
     )
-    return (
-        records.where(~has_owner | source.isNull())
-        .unionByName(_with_living_owner(records.where(has_owner), deletions))
-        .join(deletions.images(), _is_lost() & goes_with_image, "left_anti")
-    )
-
-
-def _is_lost() -> Column:
-    return F.col("image_id") == F.col("lost_image")
+    owned = _with_living_owner(records.where(has_owner), deletions)
+    left = records.where(~has_owner | source.isNull()).unionByName(owned)
+    judged = salted_join(left, deletions.images(), ["image_id"], "left", like=records)
+    return judged.where(~goes_with_image.eqNullSafe(True))
 
 
 def survivors(tables: Tables, name: str, deletions: Deletions) -> DataFrame:
     """The rows of one of the `PURGED_TABLES` that stay, with all their columns unchanged."""
-    if name == "linked_record":
-        return _surviving_links(tables.linked_record, deletions)
-    if name == "form_event":
-        return _surviving_events(tables.form_event, deletions.ids(FORM))
-    column, ids = {
-        "scan_batch": ("batch_id", deletions.batches),
-        "batch_event": ("batch_event_batch_id", deletions.batches),
-        "envelope": ("envelope_batch_id", deletions.batches),
-        "form": ("form_id", deletions.ids(FORM)),
-        "covering_letter": ("covering_letter_id", deletions.ids(LETTER)),
-    }[name]
-    return _without(tables[name], column, ids)
+    rows, batches, forms = tables[name], deletions.batches, deletions.ids(FORM)
+
+    def without_own(key: str, ids: DataFrame) -> DataFrame:
+        return rows.join(ids.toDF(key), key, "left_anti")
+
+    rules = {
+        "scan_batch": lambda: without_own("batch_id", batches),
+        "batch_event": lambda: _without_children(rows, "batch_event_batch_id", batches),
+        "envelope": lambda: _without_children(rows, "envelope_batch_id", batches),
+        "form": lambda: without_own("form_id", forms),
+        "form_event": lambda: _surviving_events(rows, forms),
+        "covering_letter": lambda: without_own("covering_letter_id", deletions.ids(LETTER)),
+        "linked_record": lambda: _surviving_links(rows, deletions),
+    }
+    return rules[name]().select(rows.columns)
 
 
 def _row_counts(tables: Tables, column: str) -> DataFrame:
@@ -252,21 +248,21 @@ def deletion_counts(before: Tables, after: Tables) -> DataFrame:
 
 def dangling_references(tables: Tables, deletions: Deletions) -> DataFrame:
     """The rows that would survive a purge while pointing at an image that it deletes."""
+    lost, papers = deletions.images(), documents(tables)
+    staying = papers.join(deletions.documents, ["entity_id", "entity"], "left_anti")
     table_name = F.when(F.col("entity") == FORM, "form").otherwise("covering_letter")
-    papers = (
-        documents(tables)
-        .join(deletions.documents, ["entity_id", "entity"], "left_anti")
-        .select(table_name, "entity_id", "image_id")
+    sharers = salted_join(staying, lost, ["image_id"], like=papers)
+
+    # Notes and attachments go with a form's image, so only a letter's image leaves them behind.
+    links = linked(tables.linked_record, *IMAGE_NOTES).unionByName(
+        _with_living_owner(linked(tables.linked_record, ATTACHMENT), deletions)
     )
-    attachments = _with_living_owner(linked(tables.linked_record, ATTACHMENT), deletions)
-    links = linked(tables.linked_record, *IMAGE_NOTES).unionByName(attachments)
-    outlives_image = ~F.col("was_a_form") | ~F.col("table_name").isin(*LINKED_SOURCES)
-    columns = ["table_name", "row_id", "image_id"]
+    of_letters = lost.where(~F.col("was_a_form"))
+    left_behind = salted_join(links, of_letters, ["image_id"], like=tables.linked_record)
     return (
-        papers.union(links.select("source_table", "record_id", "image_id"))
-        .toDF(*columns)
-        .join(deletions.images(), _is_lost() & outlives_image)
-        .select(columns)
+        sharers.select(table_name, "entity_id", "image_id")
+        .union(left_behind.select("source_table", "record_id", "image_id"))
+        .toDF("table_name", "row_id", "image_id")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
 from scanroom.functions.columns import known
-from scanroom.operators.frames import skew_safe
+from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.operators.subtrees import directories, files, with_folders
 from scanroom.operators.workflow import is_open, with_batch
 from scanroom.sources.tables import Tables
@@ -171,7 +171,8 @@ def with_image_counts(items: DataFrame, listing: DataFrame) -> DataFrame:
 def plan_image_copies(items: DataFrame, listing: DataFrame) -> DataFrame:
     """The `work_path` in the pending area that each source image of the items is copied to."""
     work_path = paths.join("item_name", "file_name").alias("work_path")
-    return source_images(listing).join(items, PAIR).select("source_path", work_path, "size_bytes")
+    copies = salted_join(source_images(listing), items, PAIR)
+    return copies.select("source_path", work_path, "size_bytes")
 
 
 def review_items(listing: DataFrame, *areas: str) -> DataFrame:

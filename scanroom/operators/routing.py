@@ -19,6 +19,7 @@ from scanroom.functions.columns import each_of, known, total
 from scanroom.operators.frames import union_all
 from scanroom.operators.page_index import page_counts
 from scanroom.operators.queues import QUEUE_LIMIT, queue_depths, shallower_queue
+from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import ENTRY_KEY, directories, files, in_areas, with_folders
 from scanroom.vocabulary import (
     ENVELOPE_KIND,
@@ -142,12 +143,12 @@ def _place_in_batches(entries: DataFrame, batches: DataFrame, diverted: DataFram
             diverted.withColumnRenamed("rel_path", "folder"),
         ]
     )
+    steps = with_folders(entries.select("rel_path"), include_self=True)
     is_above = F.col("folder") != F.col("rel_path")
     diversion = F.when(known("cause"), F.struct("level", "cause"))
     # Both lists hold at most one item per segment of a single path.
     trails = (
-        with_folders(entries.select("rel_path"), include_self=True)
-        .join(landmarks, "folder")
+        salted_join(steps, landmarks, ["folder"])
         .groupBy("rel_path")
         .agg(
             F.collect_list(F.when(is_above, F.col("batch"))).alias("batches"),
@@ -241,10 +242,10 @@ def _is_own_marker() -> Column:
 
 def plan_backups(listing: DataFrame, batches: DataFrame) -> DataFrame:
     """Where each entry of the batches, markers aside, is copied to before anything is moved."""
+    entries = with_folders(in_areas(listing, PRE_OCR), include_self=True)
+    entries = entries.withColumnRenamed("folder", "batch_path")
     return (
-        with_folders(in_areas(listing, PRE_OCR), include_self=True)
-        .withColumnRenamed("folder", "batch_path")
-        .join(batches, "batch_path", "left_semi")
+        salted_join(entries, batches, ["batch_path"], "left_semi")
         .where(~_is_own_marker())
         .select(
             "batch_path",

@@ -156,17 +156,11 @@ def line_history(versions: DataFrame) -> DataFrame:
             {"is_added": False, "changed": F.array_except(before, "lines")},
         ]
     )
-    version = ["owner", *_VERSION_ORDER, "n_earlier"]
-
-    def one_row_per_change(rows: DataFrame) -> DataFrame:
-        sides = rows.select(*version, changes)
-        return sides.select(*version, "is_added", F.explode("changed").alias("line"))
-
     return (
         Histories.of(versions.withColumn("lines", lines).drop("text"), ["owner"], _VERSION_ORDER)
         .with_total_before("n_earlier", F.lit(1))
         .with_previous("previous_lines", F.col("lines"))
-        .apply(one_row_per_change)
+        .apply(lambda rows: rows.select("*", changes).withColumn("line", F.explode("changed")))
         .split_by("line")
         .with_next("valid_to", F.col("saved_at"))
         .rows()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths
 from scanroom.functions.columns import known, total
+from scanroom.operators.skew import salted_join
 
 ENTRY_KEY = ["area", "rel_path"]
 
@@ -88,11 +89,13 @@ def without_subtrees(listing: DataFrame, roots: DataFrame) -> DataFrame:
     """
     places = roots.select("area", paths.depth()).distinct().collect()
     is_affected = F.col("area").isin(sorted({area for area, _ in places}))
-    kept = listing.where(is_affected)
+    kept = affected = listing.where(is_affected)
     for depth in sorted({depth for _, depth in places}):
-        at_depth = roots.where(paths.depth() == depth).select(ENTRY_KEY).toDF("_area", "_root")
-        is_inside = (paths.head(depth) == F.col("_root")) & (F.col("area") == F.col("_area"))
-        kept = kept.join(at_depth, is_inside, "left_anti")
+        at_depth = roots.where(paths.depth() == depth).select(ENTRY_KEY)
+        rows, removed, like = (
+            side.withColumn("_folder", paths.head(depth)) for side in (kept, at_depth, affected)
+        )
+        kept = salted_join(rows, removed, ["_folder", "area"], "left_anti", like).drop("_folder")
     return listing.where(~is_affected).unionByName(kept)
 
 

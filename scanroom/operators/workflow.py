@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import known
+from scanroom.operators.skew import salted_join
 from scanroom.sources.schemas import EVENT_DAY, SCHEMAS, with_event_day
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import CLOSED_FORM_STATUSES, FORM_LOCK, LETTER_LOCK
@@ -50,6 +51,11 @@ def envelopes(tables: Tables) -> DataFrame:
     )
 
 
+def envelopes_in(tables: Tables, batches: DataFrame) -> DataFrame:
+    """The `envelopes` of these batches."""
+    return salted_join(envelopes(tables), batches.select("batch_id"), ["batch_id"], "left_semi")
+
+
 def documents(tables: Tables) -> DataFrame:
     """Forms and covering letters together: `entity`, `entity_id`, `envelope_id` and `image_id`."""
     columns = ("entity", "entity_id", "envelope_id", "image_id")
@@ -63,10 +69,17 @@ def documents(tables: Tables) -> DataFrame:
     return forms.toDF(*columns).unionByName(letters.toDF(*columns))
 
 
-def with_batch(forms: DataFrame, tables: Tables) -> DataFrame:
-    """The forms whose envelope and batch exist, with the batch's columns."""
+def with_batch_id(forms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """The forms whose envelope names a batch, or with `left` all of them, and that `batch_id`."""
     parents = envelopes(tables).withColumnRenamed("envelope_id", "form_envelope_id")
-    return forms.join(parents, "form_envelope_id").join(tables.scan_batch, "batch_id")
+    return salted_join(forms, parents, ["form_envelope_id"], how)
+
+
+def with_batch(forms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """The forms whose envelope and batch exist, or with `left` all, and the batch's columns."""
+    parents = salted_join(envelopes(tables), tables.scan_batch, ["batch_id"])
+    parents = parents.withColumnRenamed("envelope_id", "form_envelope_id")
+    return salted_join(forms, parents, ["form_envelope_id"], how)
 
 
 def status_descriptions(tables: Tables) -> DataFrame:
@@ -78,9 +91,13 @@ def status_descriptions(tables: Tables) -> DataFrame:
 
 
 def forms_in_status(tables: Tables, statuses: Iterable[int]) -> DataFrame:
-    """The forms in these statuses whose envelope, batch and status row all exist."""
-    forms = tables.form.where(F.col("form_status").isin(*statuses))
-    return with_batch(forms, tables).join(status_descriptions(tables), "form_status")
+    """The forms in these statuses whose envelope, batch and status row all exist.
+
+    They are few, so unlike `with_batch` this works upwards and looks up only their own batches.
+    """
+    forms = with_batch_id(tables.form.where(F.col("form_status").isin(*statuses)), tables)
+    in_batches = forms.join(tables.scan_batch, "batch_id")
+    return in_batches.join(status_descriptions(tables), "form_status")
 
 
 def with_form_totals(

@@ -23,41 +23,42 @@ def publish_feed(run: Run) -> DataFrame:
     return candidates
 
 
-def seen_pairs(draft: Draft, listing: DataFrame) -> DataFrame:
-    """The pairs that the stored ledger or the ledger area knows."""
-    on_disk = review.seen_on_disk(listing)
-    return on_disk.unionByName(draft.base.read("ledger")) if "ledger" in draft.base else on_disk
+def enqueue(draft: Draft, feed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add the feed's unseen forms to the `items`, `image_copies` and `ledger`, and return them.
 
-
-def record_as_seen(draft: Draft, items: DataFrame, listing: DataFrame) -> None:
-    """Add new items to the stored `ledger`, which starts as a copy of the ledger area."""
+    A form has been seen if the ledger area or the stored ledger, which starts as its copy, has it.
+    """
+    seen, has_ledger = review.seen_on_disk(listing), "ledger" in draft.base
+    if has_ledger:
+        seen = seen.unionByName(draft.base.read("ledger"))
+    items = draft.append("items", review.with_image_counts(review.new_items(feed, seen), listing))
     pairs = items.select(PAIR)
-    if "ledger" not in draft.base:
+    if not has_ledger:
         pairs = review.ledger_on_disk(listing).unionByName(pairs)
-    draft.append("ledger", pairs)
+    together(
+        listing.sparkSession,
+        lambda: draft.append("image_copies", review.plan_image_copies(items, listing)),
+        lambda: draft.append("ledger", pairs),
+    )
+    return items
 
 
 def queue_items(run: Run) -> DataFrame:
     """Queue the feed's unseen forms and return them.
 
-    The `items`, their `image_copies` and their `ledger` entries are published together, so a form
-    is never marked as seen without having been queued.
+    Items and ledger are published together, so no form is marked as seen without being queued.
     """
     with run.job(QUEUE_JOB) as draft:
-        listing = run.tables.file_listing
-        unseen = review.new_items(run.tables.review_feed_line, seen_pairs(draft, listing))
-        items = draft.append("items", review.with_image_counts(unseen, listing))
-        together(
-            run.spark,
-            lambda: draft.append("image_copies", review.plan_image_copies(items, listing)),
-            lambda: record_as_seen(draft, items, listing),
-        )
+        items = enqueue(draft, run.tables.review_feed_line, run.tables.file_listing)
     return items
 
 
 def merge_ledger(run: Run) -> DataFrame:
-    """Add the feed's unseen pairs to a stored ledger, and return it with those marked `is_new`."""
-    with run.job("review-ledger") as draft:
+    """Record a feed's forms as seen without queueing them, such as those reviewed elsewhere.
+
+    Returns the whole ledger, with the added pairs marked `is_new`.
+    """
+    with run.job(QUEUE_JOB) as draft:
         if "ledger" not in draft.base:
             draft.append("ledger", review.ledger_on_disk(run.tables.file_listing))
         old = draft.read("ledger")

@@ -20,7 +20,7 @@ def stream_document_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue, with each form in it once."""
     queue = review.review_queue(one_off_run(spark, data_dir), stream_tables(spark, data_dir))
-    return queue.drop("company_number", "doc_type")
+    return queue.select("batch_barcode", "form_barcode", "seq", "item_name")
 
 
 def stream_hung_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

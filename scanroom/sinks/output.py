@@ -6,7 +6,8 @@ A job writes into fresh folders and then publishes one small numbered file that
     <output>/data/<table>-<unique id>/part-...
 
 Readers follow the newest of these files, so they see all of a run or none of it, and a failed run
-leaves the previous result in place. Nothing is ever overwritten or deleted.
+leaves the previous result in place. Nothing is ever overwritten or deleted. Spark's own overwrite
+can't offer that: it removes the old files first, and knows only one table at a time.
 """
 
 from __future__ import annotations
@@ -53,10 +54,10 @@ class Output:
     def current(self) -> Version:
         """The newest published version; an empty version 0 before the first."""
         newest = self.folder.last_name("versions/*.json")
-        return self.version(int(newest.removesuffix(".json"))) if newest else Version(self)
+        return self._version_named(newest) if newest else Version(self)
 
-    def version(self, number: int) -> Version:
-        """A published version by its number."""
+    def _version_named(self, file_name: str) -> Version:
+        number = int(file_name.removesuffix(".json"))
         content = json.loads(self.folder.read_text(_version_file(number)))
         stored = {name: Stored(**entry) for name, entry in content["stored"].items()}
         return Version(self, number, stored, content["notes"])
@@ -69,11 +70,12 @@ class Output:
         return Draft(self.current(), resume_as)
 
     def superseded(self) -> list[str]:
-        """The folders that only earlier versions use, for whoever is allowed to remove them."""
-        current = self.current()
-        earlier = set().union(*(self.version(n).folders() for n in range(1, current.number)))
-        unused = sorted(filter(self.folder.holds, earlier - current.folders()))
-        return [f"{self.path}/{folder}" for folder in unused]
+        """Earlier versions, and the folders that only they use, for whoever may remove them."""
+        names = self.folder.names("versions/*.json")
+        *earlier, current = [self._version_named(name) for name in names] or [Version(self)]
+        unused = set().union(*(version.folders() for version in earlier)) - current.folders()
+        files = [_version_file(version.number) for version in earlier]
+        return [f"{self.path}/{path}" for path in [*sorted(unused), *files]]
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
 from scanroom.operators import file_events, health, routing
-from scanroom.operators.frames import skew_safe, union_all
+from scanroom.operators.frames import union_all
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
+from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import ENTRY_KEY, in_areas
 from scanroom.plans.run import Run
 from scanroom.sinks.output import Draft
@@ -81,8 +82,8 @@ def hung_batches(run: Run, streams: Tables, after: timedelta = health.HUNG_AFTER
     def restate(arrived: DataFrame, draft: Draft) -> None:
         events = draft.append("events", arrived)
         if "events" in draft.base:
-            touched = skew_safe(events.select(ENTRY_KEY).distinct())
-            events = draft.read("events").join(touched, ENTRY_KEY)
+            touched = events.select(ENTRY_KEY).distinct()
+            events = salted_join(draft.read("events"), touched, ENTRY_KEY)
         draft.upsert("stays", file_events.stays(events), ENTRY_KEY)
 
     indexes = in_areas(streams.file_event, DATA).where(paths.is_named(PAGE_INDEX))

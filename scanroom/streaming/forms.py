@@ -13,7 +13,8 @@ from scanroom.functions import times
 from scanroom.functions.columns import known
 from scanroom.functions.times import Period
 from scanroom.operators import form_flow, reports
-from scanroom.operators.frames import skew_safe, union_all
+from scanroom.operators.frames import union_all
+from scanroom.operators.skew import salted_join
 from scanroom.plans.run import Run
 from scanroom.sinks.output import Draft
 from scanroom.sources.tables import Tables
@@ -80,5 +81,5 @@ def _affected_matches(history: DataFrame, arrived: DataFrame, within: timedelta)
     first, last = arrived.agg(F.min("event_day"), F.max("event_day")).first()
     reach = timedelta(days=math.ceil(within / timedelta(days=1)))
     nearby = history.where(Period(first - reach, last + reach).contains("event_day"))
-    related = nearby.join(skew_safe(arrived.select("form_id").distinct()), "form_id")
+    related = salted_join(nearby, arrived.select("form_id").distinct(), ["form_id"])
     return form_flow.qa_answers(related, within).where(times.day("sent_to_qa") <= last)

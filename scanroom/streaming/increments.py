@@ -14,6 +14,7 @@ from scanroom.sinks.output import Draft, Output, Version
 Apply = Callable[[DataFrame, Draft], None]
 
 _CHECKPOINT = "checkpoint"
+_NONE_YET = -1
 
 
 def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "append") -> Version:
@@ -36,16 +37,17 @@ def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "ap
         finally:
             query.stop()
         draft = output.draft()
-        if draft.base.number:
+        if "increment" in draft.notes:
             return draft.base
         # Nothing has arrived yet, but readers should find the tables, empty.
         apply(run.spark.createDataFrame([], stream.schema), draft)
+        draft.notes["increment"] = _NONE_YET
         return draft.publish()
 
 
 def _publish_once(output: Output, apply: Apply, increment: DataFrame, number: int) -> None:
     draft = output.draft()
-    applied = draft.notes.get("increment", -1)
+    applied = draft.notes.get("increment", _NONE_YET)
     stream_id = json.loads(output.folder.read_text(f"{_CHECKPOINT}/metadata"))["id"]
     if draft.notes.get("stream_id", stream_id) != stream_id or number not in (applied, applied + 1):
         raise RuntimeError(f"the checkpoint in {output.path} doesn't belong to its tables")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scanroom.operators import review
-from scanroom.plans.review import record_as_seen, seen_pairs
+from scanroom.plans.review import QUEUE_JOB, enqueue
 from scanroom.plans.run import Run
 from scanroom.sinks.output import Draft
 from scanroom.sources.tables import Tables
@@ -16,11 +15,10 @@ def review_queue(run: Run, streams: Tables) -> DataFrame:
     """Queue every form once, by its first line, and return the whole queue.
 
     A form can come up again after any length of time, so the ledger is a table that never expires.
+    It is the scheduled job's ledger, and either can take over from the other.
     """
 
-    def enqueue(lines: DataFrame, draft: Draft) -> None:
-        listing = run.tables.file_listing
-        items = draft.append("items", review.new_items(lines, seen_pairs(draft, listing)))
-        record_as_seen(draft, items, listing)
+    def queue(lines: DataFrame, draft: Draft) -> None:
+        enqueue(draft, lines, run.tables.file_listing)
 
-    return consume(run, "live-review-queue", streams.review_feed_line, enqueue).read("items")
+    return consume(run, QUEUE_JOB, streams.review_feed_line, queue).read("items")

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        # These only shorten the many tiny jobs.
+        # These only shorten the many tiny jobs. The tests of whole queries do generate code.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "10000",
         "spark.sql.leafNodeDefaultParallelism": "2",

@@ -64,11 +64,12 @@ def make_tables(spark, **rows):
 
 
 def write_extract(folder, **rows):
-    """Write every table as one file, and return the folder."""
+    """Write each table as one file, unless it is given as None, and return the folder."""
     folder.mkdir(exist_ok=True)
-    for name in SCHEMAS:
-        table = arrow_table(name, rows.get(name, []))
-        pq.write_table(table, table_path(folder, name), row_group_size=2000)
+    for name, content in {**dict.fromkeys(SCHEMAS, []), **rows}.items():
+        if content is not None:
+            table = arrow_table(name, content)
+            pq.write_table(table, table_path(folder, name), row_group_size=2000)
     return str(folder)
 
 

@@ -32,7 +32,6 @@ PUBLISHING = {
     "clear-down-nightly --job backups failed-markers": "nightly-clear-down",
     "review-select": "review-feed",
     "review-queue": "review-queue",
-    "review-ledger": "review-ledger",
     "track-schedules --limit 5": "schedule-history",
     "score breaches 2024-02-01": "breach-model",
     "stream form-states --files 1": "form-states",
@@ -74,7 +73,7 @@ def test_a_report_follows_the_clock_and_can_be_printed(scanroom, capsys):
     scanroom("print identification-daily report")
     assert capsys.readouterr().out == "ann = 1\n"
     scanroom("print-superseded identification-daily")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 3
 
 
 def test_alerts_are_printed_with_their_findings(scanroom, capsys):

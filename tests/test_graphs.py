@@ -5,14 +5,10 @@ from random import Random
 
 import pyarrow as pa
 from hypothesis import given
-from hypothesis import strategies as st
 
 from scanroom.operators import graphs
-from tests.support.properties import few_examples
 from tests.support.rows import rows_of
 
-NODES = st.integers(-3, 20)
-
 
 def frame(spark, edges, *columns):
     schema = pa.schema([(name, pa.int64()) for name in columns])
@@ -20,6 +16,14 @@ def frame(spark, edges, *columns):
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def random_graphs(most_edges):
+    """Two hundred graphs of twenty nodes each, from bare to dense, that share no node."""
+    dice = Random(0)
+    for first in range(-2000, 2000, 20):
+        nodes = range(first, first + 20)
+        yield [tuple(dice.choices(nodes, k=2)) for _ in range(dice.randint(1, most_edges))]
+
+
 def relax(values, edges):
     """Lower each edge's target to its source's value plus the length, until nothing changes."""
     for _ in edges:
@@ -35,20 +39,22 @@ def count_calls(monkeypatch, name):
     return calls
 
 
-@few_examples
-@given(edges=st.lists(st.tuples(NODES, NODES), min_size=12, max_size=25))
-def test_components_agree_with_spreading_the_lowest_label(spark, edges):
-    both_ways = [(*pair, 0) for edge in edges for pair in (edge, edge[::-1])]
-    labels = relax({node: node for edge in edges for node in edge}, both_ways)
+def test_components_agree_with_spreading_the_lowest_label(spark):
+    edges, labels = [], {}
+    for graph in random_graphs(most_edges=30):
+        both_ways = [(*pair, 0) for edge in graph for pair in (edge, edge[::-1])]
+        labels |= relax({node: node for edge in graph for node in edge}, both_ways)
+        edges += graph
     found = graphs.connected_components(frame(spark, edges, "a", "b"))
     assert rows_of(found) == sorted((node, root) for node, root in labels.items() if node != root)
 
 
-@few_examples
-@given(edges=st.lists(st.tuples(NODES, NODES, st.integers(0, 3)), min_size=50, max_size=120))
-def test_distances_agree_with_relaxing_every_edge(spark, edges):
-    edges = [(None, edges[0][0], 1), *edges]
-    distances = relax({None: 0}, edges)
+def test_distances_agree_with_relaxing_every_edge(spark):
+    edges, distances = [], {}
+    for graph in random_graphs(most_edges=120):
+        weighted = [(None, graph[0][0], 1), *((*edge, n % 4) for n, edge in enumerate(graph))]
+        distances |= relax({None: 0}, weighted)
+        edges += weighted
     del distances[None]
     found = graphs.shortest_distances(frame(spark, edges, "source", "target", "length"))
     assert dict(rows_of(found)) == distances

@@ -6,24 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanroom.operators.frames import number_rows
-from scanroom.operators.histories import LONG_HISTORY_SETTING, Histories
+from scanroom.operators.histories import Histories
+from scanroom.operators.skew import HOT_KEY_SETTING
 from scanroom.operators.workflow import form_events
-from scanroom.queries.catalog import all_queries, sql_for
-from scanroom.session import in_parallel
-from tests.support.duck import ask, assert_same_rows
 from tests.support.rows import ago, event, rows_of
 
-ORDERED_QUERIES = [
-    "event_transitions",
-    "qa_outcomes_by_identifier",
-    "batch_stage_stays",
-    "area_depth_timeline",
-    "queue_choice_audit",
-    "schedule_line_history",
-    "stream_qa_outcomes",
-    "stream_hung_batches",
-]
-
 
 def walk_through(history):
     """Each value's nearest known neighbours and the sum before it, the slow way."""
@@ -35,7 +22,7 @@ def walk_through(history):
 
 @pytest.mark.parametrize(("long_above", "n_long"), [(0, 311), (100, 300), (1000, 0)])
 def test_look_ups_agree_with_a_walk(tables, configure, long_above, n_long):
-    configure({LONG_HISTORY_SETTING: long_above})
+    configure({HOT_KEY_SETTING: long_above})
     dice = Random(0)
     histories = [
         [
@@ -55,18 +42,6 @@ def test_look_ups_agree_with_a_walk(tables, configure, long_above, n_long):
     assert rows_of(found.rows(), "form_id", "occurred", "a", "b", "c") == expected
 
 
-def test_queries_agree_with_their_sql_when_most_histories_are_sliced(
-    spark, configure, awkward_extract
-):
-    configure({LONG_HISTORY_SETTING: 3})
-
-    def check(name):
-        result = all_queries()[name](spark, awkward_extract).toArrow()
-        assert_same_rows(result, ask(awkward_extract, sql_for(name)))
-
-    in_parallel(spark, check, ORDERED_QUERIES)
-
-
 def test_row_numbers_are_consecutive_however_the_rows_are_spread(spark):
     numbered = [
         rows_of(number_rows(spark.range(10_000, numPartitions=n), ["id"], "number", first=7))

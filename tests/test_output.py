@@ -36,7 +36,7 @@ def test_readers_see_nothing_of_a_draft(output, pairs):
     assert rows_of(output.current().read("a")) == [(1, "new")]
     assert rows_of(output.current().read("b")) == [(2, "kept")]
     assert rows_of(before.read("a")) == [(1, "old")]
-    assert output.superseded() == before.paths("a")
+    assert output.superseded() == [*before.paths("a"), f"{output.path}/versions/0000000001.json"]
 
 
 def test_of_two_overlapping_runs_only_the_first_publishes(output, pairs):

@@ -1,63 +1,14 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
-from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from scanroom.functions.times import Period
-from scanroom.operators import audits, expiry, form_flow, health, purge, reports, routing, subtrees
-from scanroom.operators.histories import Histories
-from scanroom.sinks.scratch import materialize
+from scanroom.operators import health, reports
 from scanroom.sources.schemas import EVENT_DAY, with_event_day
 from scanroom.sources.tables import read_tables
-from scanroom.vocabulary import POST_OCR_BACKUP, PRE_OCR, PRE_OCR_BACKUP
-from tests.support.rows import NOW, ago, batch, entries, event, form, write_extract
-
-# A cluster in miniature: nothing can be broadcast, and a few thousand rows make a partition skewed.
-AS_IF_HUGE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.files.maxPartitionBytes": "16k",
-}
-HOT_ROWS = 20_000
-
-
-def deletions(tables):
-    batches = materialize(purge.purgeable_batches(purge.open_form_counts(tables, NOW)))
-    return purge.Deletions(batches, materialize(purge.documents_in(tables, batches)))
-
-
-def moves(tables):
-    listing = tables.file_listing
-    batches = materialize(routing.with_disposition(routing.ready_batches(listing), listing))
-    return routing.plan_moves(listing, batches, routing.choose_queue(listing))
-
-
-def surviving_files(tables):
-    removals = materialize(expiry.expired_entries(tables.file_listing, NOW))
-    return subtrees.without_subtrees(tables.file_listing, removals)
-
-
-# Operators that can't avoid joining all the rows of a hot key.
-HOT_JOINS = {
-    "purged documents": lambda t: purge.documents_in(t, deletions(t).batches),
-    "surviving events": lambda t: purge.survivors(t, "form_event", deletions(t)),
-    "surviving links": lambda t: purge.survivors(t, "linked_record", deletions(t)),
-    "dangling references": lambda t: purge.dangling_references(t, deletions(t)),
-    "turnaround": form_flow.turnaround,
-    "surviving files": surviving_files,
-    "backup gaps": lambda t: audits.backup_gaps(t.file_listing),
-    "backup plan": lambda t: routing.plan_backups(
-        t.file_listing, routing.ready_batches(t.file_listing)
-    ),
-    "moves": moves,
-}
+from tests.support.rows import NOW
 
 
 @pytest.fixture
@@ -76,50 +27,6 @@ def sample(spark, samples):
     return read_tables(spark, str(samples / "sf0.001"))
 
 
-@pytest.fixture(scope="module")
-def lopsided(spark, tmp_path_factory):
-    """Tables in which one envelope, form, image and batch folder hold nearly all rows."""
-    many = range(HOT_ROWS)
-    scans = ["ENW_1/", "ENW_1/batch.scanned", *(f"ENW_1/{n}_FORM/a.tif" for n in many)]
-    extract = write_extract(
-        tmp_path_factory.mktemp("lopsided"),
-        scan_batch=[batch(1, status=6, processed=ago(days=40)), batch(2)],
-        envelope=[(1, 1), (2, 2)],
-        form=[form(n, 1, 8, image=n + 10) for n in many],
-        covering_letter=[(1, 1, 1)],
-        linked_record=[(n, "image_event", None, 1) for n in many],
-        form_event=[event(1, 8 if n else 4, NOW + timedelta(seconds=n)) for n in many],
-        file_listing=[
-            *entries(PRE_OCR, *scans),
-            *entries(PRE_OCR_BACKUP, *scans, mtime=ago(days=40)),
-            *entries(POST_OCR_BACKUP, "ENW_1/"),
-        ],
-    )
-    return read_tables(spark, extract)
-
-
-@pytest.mark.parametrize("name", HOT_JOINS)
-def test_a_hot_key_is_split_in_an_equi_join(name, lopsided, configure, plan_of):
-    configure(AS_IF_HUGE)
-    result = HOT_JOINS[name](lopsided)
-    result.collect()
-    plan = plan_of(result)
-    assert "skew=true" in plan
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-
-
-def test_a_hot_history_is_found_and_spread_over_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    number = F.col("id")
-    rows = spark.range(90_000).withColumn("key", F.when(number % 3 == 0, 0).otherwise(number))
-    histories = Histories.of(rows, ["key"], ["id"], slice_number=F.floor(number / 100))
-    placed = histories.with_previous("previous", number).rows().withColumn(
-        "task", F.spark_partition_id()
-    )
-    shares = placed.groupBy("task").agg(F.count("previous").alias("n"))
-    assert shares.agg(F.sum("n"), F.max("n") < 6_000).first() == (29_999, True)
-
-
 def test_filters_and_column_choices_reach_the_scan(sample, plan_of):
     plan = plan_of(health.hung_page_indexes(sample.file_listing, NOW))
     assert "EqualTo(area,Batches_DATA)" in plan

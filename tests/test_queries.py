@@ -1,4 +1,7 @@
-"""Every query against its SQL: on sample data, on awkward tables and on empty ones."""
+"""Every query against its SQL: on sample data, on empty tables and on awkward ones.
+
+The awkward tables are treated as if they were huge, so that the plans for hot keys are checked too.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from scanroom.operators.skew import HOT_KEY_SETTING
 from scanroom.queries.catalog import all_queries, has_sql, sql_for
 from tests.support.duck import ask, assert_same_rows
 
@@ -21,11 +25,16 @@ def extract(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, extract):
+def results(spark, extract, awkward_extract):
     """Each query's future result. They run side by side, as each keeps only one core busy."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", True)
+    if extract == awkward_extract:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set(HOT_KEY_SETTING, 3)
     pool = ThreadPoolExecutor(6)
     yield {
-        name: pool.submit(lambda query=query: query(spark, extract).toArrow())
+        name: pool.submit(lambda query=query: query(session, extract).toArrow())
         for name, query in all_queries().items()
     }
     pool.shutdown(cancel_futures=True)
