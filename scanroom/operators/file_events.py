@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, times
-from scanroom.functions.columns import each_of, known
+from scanroom.functions.columns import each_of, known, total
 from scanroom.operators.histories import Histories
 from scanroom.operators.subtrees import ENTRY_KEY, in_areas
 from scanroom.sinks.scratch import materialize
@@ -89,36 +89,37 @@ def depth_timeline(file_event: DataFrame) -> DataFrame:
 
 
 def queue_balance(file_event: DataFrame) -> DataFrame:
-    """Per OCR queue and day: the arrivals, and how many of them joined the deeper queue."""
+    """Per OCR queue and day: the arrivals, and how many of them joined the deeper queue.
+
+    Only the difference of the depths matters: the first queue's `lead`, one total over all time.
+    """
     is_arrival, in_first = ~F.col("is_removal"), F.col("area") == FIRST_QUEUE
     instants = (
         _turning_points(_batch_changes(in_areas(file_event, *OCR_QUEUES)))
         .rows()
-        .groupBy("event_time")
+        .groupBy(F.lit(0).alias("timeline"), "event_time")
         .agg(
-            F.sum(F.when(is_arrival == in_first, 1).otherwise(-1)).alias("first_gains"),
+            F.sum(F.when(is_arrival == in_first, 1).otherwise(-1)).alias("gain"),
             F.count_if(is_arrival & in_first).alias("to_first"),
             F.count_if(is_arrival & ~in_first).alias("to_second"),
         )
     )
-    gains = F.col("first_gains")
     per_queue = each_of(
         [
-            {"queue": FIRST_QUEUE, "gain": gains, "n_arrivals": F.col("to_first")},
-            {"queue": SECOND_QUEUE, "gain": -gains, "n_arrivals": F.col("to_second")},
+            {"queue": FIRST_QUEUE, "excess": F.col("lead"), "n_arrivals": F.col("to_first")},
+            {"queue": SECOND_QUEUE, "excess": -F.col("lead"), "n_arrivals": F.col("to_second")},
         ]
     )
-    steps = materialize(instants.select("event_time", per_queue))
-    to_deeper = F.when(F.col("excess") > 0, F.col("n_arrivals")).otherwise(0)
     return (
-        Histories.of(steps, ["queue"], ["event_time"])
-        .with_total_before("excess", F.col("gain"))
+        Histories.of(materialize(instants), ["timeline"], ["event_time"])
+        .with_total_before("lead", F.col("gain"))
         .rows()
+        .select("event_time", per_queue)
         .where(F.col("n_arrivals") > 0)
         .groupBy("queue", times.day("event_time").alias("arrival_day"))
         .agg(
             F.sum("n_arrivals").alias("n_arrivals"),
-            F.sum(to_deeper).alias("n_to_deeper"),
+            total(F.when(F.col("excess") > 0, F.col("n_arrivals"))).alias("n_to_deeper"),
             F.max("excess").alias("max_excess"),
         )
     )

@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
 from scanroom.operators.frames import BUCKETS
-from scanroom.operators.skew import crowded_buckets, shuffle_partitions
+from scanroom.operators.skew import crowded_buckets
 from scanroom.sinks.scratch import materialize
 
-# More slices than partitions keep the tasks even when several slices hash to one of them.
-_SLICES_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class Histories:
@@ -127,7 +124,6 @@ class Histories:
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Merge copies and cut the order into slices of equal size, which writing them out fixes."""
-    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), BUCKETS)
     merged = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    in_ranges = merged.repartitionByRange(n_slices, *order)
+    in_ranges = merged.repartitionByRange(*order)
     return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))

@@ -114,9 +114,7 @@ def _cohort_outcomes(
     """
     outcomes = (
         form_events(form_event, *QA_OUTCOMES)
-        .withColumnRenamed("creator_id", "account_id")
-        .join(staff_account, "account_id", "left_semi")
-        .groupBy("form_id", "account_id")
+        .groupBy("form_id", F.col("creator_id").alias("account_id"))
         .count()
     )
     return (

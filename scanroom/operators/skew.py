@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
@@ -21,20 +21,21 @@ HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
 _TOO_FEW_TO_MATTER = 20_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _hot_key_rows(spark: SparkSession, n_rows: int) -> int:
+    """Unless it is set: half of an even shuffle partition, but well above an even bucket."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    default = max(n_rows // (2 * partitions), 4 * n_rows // BUCKETS, _TOO_FEW_TO_MATTER)
+    return int(spark.conf.get(HOT_KEY_SETTING, str(default)))
 
 
 def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash buckets that hold a hot key, and for each how many average buckets it would fill.
 
-    This takes one scan of the key columns. By default, a bucket is crowded once it would fill half
-    of a shuffle partition and is well above the average bucket.
+    This takes one scan of the key columns.
     """
-    spark, sizes = rows.sparkSession, bucket_sizes(rows, keys)
-    n_rows, shares = sum(sizes), min(2 * shuffle_partitions(spark), BUCKETS // 4)
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(max(n_rows // shares, _TOO_FEW_TO_MATTER))))
+    sizes = bucket_sizes(rows, keys)
+    n_rows = sum(sizes)
+    limit = _hot_key_rows(rows.sparkSession, n_rows)
     return {
         bucket: math.ceil(size * BUCKETS / n_rows)
         for bucket, size in enumerate(sizes)
@@ -42,15 +43,6 @@ def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _shares(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many shares the rows of a key are dealt."""
-    crowded = crowded_buckets(rows, keys)
-    if not crowded:
-        return F.lit(1)
-    shares = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    return F.coalesce(F.try_element_at(shares, hash_bucket(keys, BUCKETS)), F.lit(1))
-
-
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark reckons the rows to be within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -70,12 +62,15 @@ def salted_join(
     attempt, and its lookup rows are repeated for each share. That at most doubles the lookup.
 
     Finding the hot keys reads `rows` once more. If that is costly, give a cheaper frame whose keys
-    are spread `like` theirs. If either side is small, the join is a plain one.
+    are spread `like` theirs. If either side is small or no key is hot, the join is a plain one.
     """
-    probed = rows if like is None else like
-    if _is_small(probed.select(*keys)) or _is_small(lookup):
+    counted = rows if like is None else like
+    is_easy = _is_small(counted.select(*keys)) or _is_small(lookup)
+    crowded = {} if is_easy else crowded_buckets(counted, keys)
+    if not crowded:
         return rows.join(lookup, list(keys), how)
-    shares = _shares(probed, keys)
+    by_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    shares = F.coalesce(F.try_element_at(by_bucket, hash_bucket(keys, BUCKETS)), F.lit(1))
     dealt = rows.withColumn("_share", F.spark_partition_id() % shares)
     repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [*keys, "_share"], how).drop("_share")

@@ -41,8 +41,8 @@ def load_batches(
 
         additions = {
             **loading.table_rows(batches, documents),
-            "markers": loading.plan_markers(judged),
-            "backups": loading.plan_backups(listing, batches),
+            "markers": run.stamped(loading.plan_markers(judged)),
+            "backups": run.stamped(loading.plan_backups(listing, batches)),
         }
         in_parallel(run.spark, lambda name: draft.append(name, additions[name]), additions)
     return judged.drop("first_change")

@@ -23,21 +23,23 @@ def publish_feed(run: Run) -> DataFrame:
     return candidates
 
 
-def enqueue(draft: Draft, feed: DataFrame, listing: DataFrame) -> DataFrame:
+def enqueue(run: Run, feed: DataFrame, draft: Draft) -> DataFrame:
     """Add the feed's unseen forms to the `items`, `image_copies` and `ledger`, and return them.
 
     A form has been seen if the ledger area or the stored ledger, which starts as its copy, has it.
     """
-    seen, has_ledger = review.seen_on_disk(listing), "ledger" in draft.base
+    listing, has_ledger = run.tables.file_listing, "ledger" in draft.base
+    seen = review.seen_on_disk(listing)
     if has_ledger:
         seen = seen.unionByName(draft.base.read("ledger"))
-    items = draft.append("items", review.with_image_counts(review.new_items(feed, seen), listing))
+    unseen = review.with_image_counts(review.new_items(feed, seen), listing)
+    items = draft.append("items", run.stamped(unseen)).drop("run_at")
     pairs = items.select(PAIR)
     if not has_ledger:
         pairs = review.ledger_on_disk(listing).unionByName(pairs)
     together(
-        listing.sparkSession,
-        lambda: draft.append("image_copies", review.plan_image_copies(items, listing)),
+        run.spark,
+        lambda: draft.append("image_copies", run.stamped(review.plan_image_copies(items, listing))),
         lambda: draft.append("ledger", pairs),
     )
     return items
@@ -49,7 +51,7 @@ def queue_items(run: Run) -> DataFrame:
     Items and ledger are published together, so no form is marked as seen without being queued.
     """
     with run.job(QUEUE_JOB) as draft:
-        items = enqueue(draft, run.tables.review_feed_line, run.tables.file_listing)
+        items = enqueue(run, run.tables.review_feed_line, draft)
     return items
 
 

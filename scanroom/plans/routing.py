@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.functions import times
 from scanroom.operators import expiry, health, queues, routing
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.plans.run import Run
@@ -19,12 +18,24 @@ JOB = "routing"
 def _choose_queue(run: Run, draft: Draft, policy: RoutingPolicy) -> str:
     """Pick the run's queue. Depths are measured, and can raise an alert, only when balancing."""
     if policy.fixed_queue:
+        draft.withdraw("queue_depths")
         return policy.fixed_queue
     depths = draft.write("queue_depths", queues.queue_depths(run.tables.file_listing))
     run.alert(health.queue_alert(depths, policy.queue_limit))
     return depths.select(queues.shallower_queue()).first()[0]
 
 
+def _consume_markers(run: Run, draft: Draft, policy: RoutingPolicy) -> DataFrame:
+    """Claim the ready batches that no earlier run has, and return them with their disposition."""
+    listing = run.tables.file_listing
+    ready = routing.ready_batches(listing)
+    if "consumed_markers" in draft.base:
+        consumed = draft.base.read("consumed_markers")
+        ready = ready.join(consumed, ["batch_path", "marked_at"], "left_anti")
+    judged = routing.with_disposition(ready, listing, policy)
+    return draft.append("consumed_markers", run.stamped(judged))
+
+
 def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
     """Route the ready batches whose markers no earlier run has consumed, and return their moves.
 
@@ -35,23 +46,23 @@ def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFra
     """
     with run.job(JOB) as draft:
         listing = run.tables.file_listing
-        queue = draft.notes["queue"] = _choose_queue(run, draft, policy)
+        queue, batches, _ = together(
+            run.spark,
+            lambda: _choose_queue(run, draft, policy),
+            lambda: _consume_markers(run, draft, policy),
+            lambda: draft.write("processed_folders", expiry.processed_batches(listing)),
+        )
+        draft.notes["queue"] = queue
 
         def add(name: str, rows: DataFrame) -> DataFrame:
-            return draft.append(name, rows.withColumn("routed_at", times.moment(run.as_of)))
+            return draft.append(name, run.stamped(rows))
 
-        ready = routing.ready_batches(listing)
-        if "consumed_markers" in draft.base:
-            consumed = draft.base.read("consumed_markers")
-            ready = ready.join(consumed, ["batch_path", "marked_at"], "left_anti")
-        batches = add("consumed_markers", routing.with_disposition(ready, listing, policy))
-        moves, *_ = together(
+        moves, _ = together(
             run.spark,
             lambda: add("moves", routing.plan_moves(listing, batches, F.lit(queue), policy)),
             lambda: add("backups", routing.plan_backups(listing, batches)),
-            lambda: draft.write("processed_folders", expiry.processed_batches(listing)),
         )
-    return moves.drop("routed_at")
+    return moves.drop("run_at")
 
 
 def check_collisions(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:

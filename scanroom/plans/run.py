@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.errors import SettingsError
+from scanroom.functions import times
 from scanroom.sinks.alerts import record_alerts
 from scanroom.sinks.output import Draft, Output, Version
 from scanroom.sources.tables import Tables
@@ -46,6 +47,10 @@ class Run:
         """Record alerts under this run's clock."""
         return record_alerts(alerts, self.out, self.as_of, report)
 
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Add `run_at`, by which readers of a growing table tell this run's rows from the rest."""
+        return rows.withColumn("run_at", times.moment(self.as_of))
+
     def identity(self, *settings: object) -> str:
         """A name that attempts share only if their input, clock and settings are the same."""
         described = repr((self.tables.origin, self.as_of, *settings))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from scanroom.errors import SettingsError
 from scanroom.operators import schedules
 from scanroom.plans.run import Run
+from scanroom.session import together
 
 JOB = "schedule-history"
 
@@ -26,6 +27,10 @@ def track_changes(run: Run, limit: int = schedules.VERSION_LIMIT) -> DataFrame:
             versions = schedules.saved_versions(listing)
         current = schedules.current_texts(listing)
         compared = draft.write("outcomes", schedules.compare_with_saved(current, versions, limit))
-        draft.write("versions", schedules.updated_versions(versions, compared, run.as_of))
-        run.alert(schedules.change_alerts(compared))
+        updated = schedules.updated_versions(versions, compared, run.as_of)
+        together(
+            run.spark,
+            lambda: draft.write("versions", updated),
+            lambda: run.alert(schedules.change_alerts(compared)),
+        )
     return compared.drop("previous_text", "text")

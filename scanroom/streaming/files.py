@@ -80,11 +80,12 @@ def hung_batches(run: Run, streams: Tables, after: timedelta = health.HUNG_AFTER
     """
 
     def restate(arrived: DataFrame, draft: Draft) -> None:
-        events = draft.append("events", arrived)
-        if "events" in draft.base:
-            touched = events.select(ENTRY_KEY).distinct()
-            events = salted_join(draft.read("events"), touched, ENTRY_KEY)
-        draft.upsert("stays", file_events.stays(events), ENTRY_KEY)
+        with scratch_tables(run.spark) as keep:
+            events = draft.append("events", arrived)
+            if "events" in draft.base:
+                touched = events.select(ENTRY_KEY).distinct()
+                events = keep(salted_join(draft.read("events"), touched, ENTRY_KEY))
+            draft.upsert("stays", file_events.stays(events), ENTRY_KEY)
 
     indexes = in_areas(streams.file_event, DATA).where(paths.is_named(PAGE_INDEX))
     stays = consume(run, "index-stays", file_events.changes(indexes), restate).read("stays")

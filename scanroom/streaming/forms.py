@@ -6,12 +6,11 @@ import math
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
 from scanroom.functions.columns import known
-from scanroom.functions.times import Period
 from scanroom.operators import form_flow, reports
 from scanroom.operators.frames import union_all
 from scanroom.operators.skew import salted_join
@@ -78,8 +77,13 @@ def qa_matches(run: Run, streams: Tables, within: timedelta = form_flow.QA_DEADL
 
 def _affected_matches(history: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame:
     """The answers to all requests that the arrived events are, or might answer."""
-    first, last = arrived.agg(F.min("event_day"), F.max("event_day")).first()
-    reach = timedelta(days=math.ceil(within / timedelta(days=1)))
-    nearby = history.where(Period(first - reach, last + reach).contains("event_day"))
+    day_number = F.unix_date("event_day")
+    first, last = arrived.agg(F.min(day_number), F.max(day_number)).first()
+    reach = math.ceil(within / timedelta(days=1))
+
+    def day(number: int) -> Column:
+        return F.date_from_unix_date(F.lit(number))
+
+    nearby = history.where(F.col("event_day").between(day(first - reach), day(last + reach)))
     related = salted_join(nearby, arrived.select("form_id").distinct(), ["form_id"])
-    return form_flow.qa_answers(related, within).where(times.day("sent_to_qa") <= last)
+    return form_flow.qa_answers(related, within).where(times.day("sent_to_qa") <= day(last))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from scanroom.plans.review import QUEUE_JOB, enqueue
 from scanroom.plans.run import Run
-from scanroom.sinks.output import Draft
 from scanroom.sources.tables import Tables
 from scanroom.streaming.increments import consume
 
@@ -17,8 +18,4 @@ def review_queue(run: Run, streams: Tables) -> DataFrame:
     A form can come up again after any length of time, so the ledger is a table that never expires.
     It is the scheduled job's ledger, and either can take over from the other.
     """
-
-    def queue(lines: DataFrame, draft: Draft) -> None:
-        enqueue(draft, lines, run.tables.file_listing)
-
-    return consume(run, QUEUE_JOB, streams.review_feed_line, queue).read("items")
+    return consume(run, QUEUE_JOB, streams.review_feed_line, partial(enqueue, run)).read("items")

@@ -6,7 +6,7 @@ batches and values exactly at a limit are the rule rather than the exception.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 from scanroom import vocabulary as words
@@ -14,6 +14,7 @@ from tests.support.rows import NOW, TICK
 
 _DAYS_BACK = [-1, 0, 0, 1, 1, 1, 2, 7, 7, 15, 16, 28, 29, 30, 31, 31, 32, 45, 46, 90, 91]
 _MINUTES_BACK = [0, 0, 0.01, 100 / 60, 30, 60, 120, 720, -720]
+_FAR_OFF_TIMES = [datetime(1900, 1, 1), datetime(1970, 1, 1) - TICK, datetime(9999, 12, 31)]
 _BATCH_NAMES = ["ENW_1", "ENW_2", "ENW_é", "SC_", "SC_1", "NI_1", "SCAN", "sc_12", "EFS_1", " NI "]
 _DOCUMENTS = ["1_ENVELOPE", "2_FORM", "3_FORM", "4_COVLETT_2", "5_X_ENVELOPE", "_", ".6_COVLETT"]
 _MARKERS = [words.SCANNED_MARKER, words.PROCESSED_MARKER, words.FAILED_MARKER, words.PAGE_INDEX]
@@ -37,6 +38,8 @@ class _Dice(Random):
         return self.maybe(self.randrange(-2, count))
 
     def time(self):
+        if self.random() < 0.01:
+            return self.choice(_FAR_OFF_TIMES)
         back = timedelta(days=self.choice(_DAYS_BACK), minutes=self.choice(_MINUTES_BACK))
         return NOW - back + TICK * self.choice([0, 0, 1, -1])
 

@@ -82,7 +82,7 @@ def test_faulty_batches_fail_and_queued_ones_wait(run):
     ]
     assert published(job, JOB, "scan_batch") == []
     assert published(job, JOB, "markers") == [
-        (area, f"{name}/batch.failed") for area in (DATA, POST_OCR) for name in "ABCD"
+        (area, f"{name}/batch.failed", NOW) for area in (DATA, POST_OCR) for name in "ABCD"
     ]
 
 

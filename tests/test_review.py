@@ -7,7 +7,7 @@ import pytest
 from scanroom.operators import review
 from scanroom.plans.review import merge_ledger, publish_feed, queue_items
 from scanroom.sources.tables import published_tables
-from tests.support.rows import ago, batch, entries, entry, form, published, rows_of
+from tests.support.rows import NOW, ago, batch, entries, entry, form, published, rows_of
 
 FEED = [
     (5, "B F1 later X"),
@@ -51,8 +51,8 @@ def test_queue_takes_each_unseen_form_once(run):
     assert rows_of(queue_items(job)) == []
     assert published(job, "review-queue", "ledger", "form_barcode") == ["F1", "F2", "seen"]
     assert published(job, "review-queue", "image_copies") == [
-        ("v1/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1),
-        ("v2/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1),
+        ("v1/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
+        ("v2/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
     ]
 
 
