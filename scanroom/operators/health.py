@@ -123,28 +123,32 @@ def backlog(listing: DataFrame, limit: int = BACKLOG_LIMIT) -> DataFrame:
 
 def _alert(rows: DataFrame, measure: Column, above: int, check: str, subject: str) -> DataFrame:
     return (
-        rows.select(measure.alias("n_findings"))
+        rows.withColumn("n_findings", measure)
         .where(F.col("n_findings") > above)
         .select(F.lit(check).alias("check_name"), "n_findings", text.fill(subject).alias("subject"))
     )
 
 
+def _alert_on_any(findings: DataFrame, check: str, subject: str) -> DataFrame:
+    return _alert(findings.groupBy().count(), F.col("count"), 0, check, subject)
+
+
 def stale_alert(stale: DataFrame, status: int, days: int = STALE_DAYS) -> DataFrame:
     """Fires on any row of `stale_batches`."""
     subject = f"{{n_findings}} batches still have status {status} after more than {days} days"
-    return _alert(stale, F.count("*"), 0, "stale_batches", subject)
+    return _alert_on_any(stale, "stale_batches", subject)
 
 
 def workflow_alert(findings: DataFrame) -> DataFrame:
     """Fires on any row of `workflow_findings`."""
     subject = "{n_findings} forms and folders need investigating"
-    return _alert(findings, F.count("*"), 0, "workflow_health", subject)
+    return _alert_on_any(findings, "workflow_health", subject)
 
 
 def hung_alert(hung: DataFrame) -> DataFrame:
     """Fires on any row of `hung_page_indexes`."""
     subject = "{n_findings} page indexes have waited too long to be loaded"
-    return _alert(hung, F.count("*"), 0, "hung_batches", subject)
+    return _alert_on_any(hung, "hung_batches", subject)
 
 
 def backlog_alert(measured: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ def backlog_alert(measured: DataFrame) -> DataFrame:
 
 def queue_alert(depths: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
     """Fires if `queue_depths` shows both queues above the limit."""
-    subject = "Each OCR queue holds at least {n_findings} batches"
+    subject = "The OCR queues hold {first_depth} and {second_depth} batches"
     return _alert(depths, least_depth(), limit, "queue_overload", subject)
 
 

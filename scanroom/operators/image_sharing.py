@@ -18,8 +18,8 @@ from scanroom.sources.tables import Tables
 from scanroom.vocabulary import ATTACHMENT
 
 
-def image_uses(tables: Tables) -> DataFrame:
-    """One row per batch and image that it uses. It `owns` its forms' and letters' images."""
+def image_uses(tables: Tables, batches: DataFrame) -> DataFrame:
+    """Each batch's row once per image that it uses. It `owns` its forms' and letters' images."""
     owned = documents(tables).select("envelope_id", "image_id", F.lit(True).alias("owns"))
     forms = tables.form.select("form_id", "form_envelope_id")
     attached = (
@@ -29,8 +29,8 @@ def image_uses(tables: Tables) -> DataFrame:
     )
     used = owned.union(attached).where(known("image_id"))
     return (
-        salted_join(used, envelopes_in(tables, tables.scan_batch), ["envelope_id"], like=owned)
-        .groupBy("batch_id", "image_id")
+        salted_join(used, envelopes_in(tables, batches), ["envelope_id"], like=owned)
+        .groupBy(*batches.columns, "image_id")
         .agg(F.bool_or("owns").alias("owns"))
     )
 
@@ -44,7 +44,8 @@ def _shared(uses: DataFrame, fact: Column) -> DataFrame:
 def batch_groups(tables: Tables) -> DataFrame:
     """Put every batch in a group with all those that chains of shared images connect it to."""
     with scratch_tables(tables.spark) as keep:
-        shared = _shared(keep(image_uses(tables)), F.min("batch_id").alias("first_batch"))
+        uses = keep(image_uses(tables, tables.scan_batch.select("batch_id")))
+        shared = _shared(uses, F.min("batch_id").alias("first_batch"))
         members = connected_components(shared.select("batch_id", "first_batch"))
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
     roots = sizes.withColumn("node", F.col("root"))
@@ -78,7 +79,8 @@ def held_batches(tables: Tables, due: DataFrame) -> DataFrame:
     )
     with scratch_tables(tables.spark) as keep:
         flags = due.select("batch_id", F.lit(True).alias("is_due"))
-        uses = keep(image_uses(tables).join(flags, "batch_id", "left"))
+        batches = tables.scan_batch.select("batch_id").join(flags, "batch_id", "left")
+        uses = keep(image_uses(tables, batches))
         due_uses = _shared(uses, F.bool_or(stays).alias("is_needed")).where(~stays)
         distances = shortest_distances(due_uses.select(needs).where(known("target")))
     hops = distances.where(~F.col("node.is_image")).select(

@@ -194,8 +194,7 @@ def missing_copies(listing: DataFrame) -> DataFrame:
 
     A form enters the ledger before its images are copied, so nothing else retries a failed copy.
     """
-    page = [*PAIR, "file_name"]
-    sources = source_images(listing)
+    page = ["item_name", "file_name"]
     items = (
         review_items(listing, REVIEW_PENDING)
         .where(F.col("item_name").contains("_"))
@@ -205,16 +204,17 @@ def missing_copies(listing: DataFrame) -> DataFrame:
     copies = (
         files(listing, REVIEW_PENDING)
         .where(paths.depth() == 2)
-        .select(paths.head(1).alias("item_name"), paths.name().alias("file_name"), "size_bytes")
+        .select(paths.head(1), paths.name(), "size_bytes")
+        .toDF(*page, "copied_bytes")
     )
-    finding = F.when(known("size_bytes"), "size_differs").otherwise("missing")
+    is_whole = F.bool_or(F.col("size_bytes") == F.col("copied_bytes"))
+    finding = F.when(is_whole.isNull(), "missing").when(~is_whole, "size_differs")
     return (
-        sources.groupBy(page)
-        .agg(F.min("source_path").alias("source_path"))
-        .join(items, PAIR)
-        .join(copies, ["item_name", "file_name"], "left")
-        .join(sources.select(*page, "size_bytes").distinct(), [*page, "size_bytes"], "left_anti")
-        .select("item_name", "file_name", finding.alias("finding"), "source_path")
+        salted_join(source_images(listing), items, PAIR)
+        .join(copies, page, "left")
+        .groupBy(page)
+        .agg(finding.alias("finding"), F.min("source_path").alias("source_path"))
+        .where(known("finding"))
     )
 
 

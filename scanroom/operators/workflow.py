@@ -52,8 +52,8 @@ def envelopes(tables: Tables) -> DataFrame:
 
 
 def envelopes_in(tables: Tables, batches: DataFrame) -> DataFrame:
-    """The `envelopes` of these batches."""
-    return salted_join(envelopes(tables), batches.select("batch_id"), ["batch_id"], "left_semi")
+    """The `envelopes` of these batches, with the batches' columns."""
+    return salted_join(envelopes(tables), batches, ["batch_id"])
 
 
 def documents(tables: Tables) -> DataFrame:
@@ -77,7 +77,7 @@ def with_batch_id(forms: DataFrame, tables: Tables, how: str = "inner") -> DataF
 
 def with_batch(forms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """The forms whose envelope and batch exist, or with `left` all, and the batch's columns."""
-    parents = salted_join(envelopes(tables), tables.scan_batch, ["batch_id"])
+    parents = envelopes_in(tables, tables.scan_batch)
     parents = parents.withColumnRenamed("envelope_id", "form_envelope_id")
     return salted_join(forms, parents, ["form_envelope_id"], how)
 

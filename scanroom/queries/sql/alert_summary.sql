@@ -12,7 +12,8 @@ FROM (
     SELECT 'backlog', n_batches, 50, '{} batches are waiting in Batches_DATA'
     FROM (${backlog_check})
     UNION ALL
-    SELECT 'queue_overload', min(depth), 25, 'Each OCR queue holds at least {} batches'
+    SELECT 'queue_overload', min(depth), 25,
+           'The OCR queues hold ' || string_agg(depth, ' and ' ORDER BY queue) || ' batches'
     FROM (${ocr_queue_choice})
 ) AS measured (check_name, n_findings, tolerated, wording)
 WHERE n_findings > tolerated

@@ -129,9 +129,9 @@ class Draft:
         self._stored = dict(base.stored)
         self._attempts = resume_as or uuid4().hex
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return its rows as written."""
-        self._stored[name] = self._save(name, rows)
+        self._stored[name] = self._save(name, rows, partition_by=partition_by)
         return self.read(name)
 
     def write_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -222,9 +222,15 @@ class Draft:
     def _new_folder(self, name: str) -> str:
         return f"data/{name}-{uuid4().hex}"
 
-    def _save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Stored:
+    def _save(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ) -> Stored:
         folder = self._new_folder(name)
-        rows.write.format(file_format).save(f"{self._output.path}/{folder}")
+        rows.write.save(f"{self._output.path}/{folder}", file_format, partitionBy=partition_by)
         return Stored([folder], rows.schema.jsonValue(), file_format)
 
     def _save_partitions(self, folder: str, rows: DataFrame, key: str, value: Column) -> list[str]:
@@ -248,11 +254,13 @@ def _day_folders(days: Iterable[date]) -> tuple[str, ...]:
 
 
 def _read(output: Output, stored: Stored) -> DataFrame:
-    reader = output.spark.read.format(stored.format).schema(StructType.fromJson(stored.schema))
+    schema = StructType.fromJson(stored.schema)
+    reader = output.spark.read.format(stored.format).schema(schema)
     paths = [f"{output.path}/{folder}" for folder in stored.folders]
-    if not stored.keys or len(paths) < 2:
-        return reader.load(paths)
-    return _newest_per_key([reader.load(path) for path in paths], stored.keys)
+    if stored.keys and len(paths) > 1:
+        return _newest_per_key([reader.load(path) for path in paths], stored.keys)
+    # Spark puts a partition column last.
+    return reader.load(paths).select(schema.names)
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

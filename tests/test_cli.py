@@ -96,6 +96,21 @@ def test_one_job_reads_what_another_published(scanroom, tmp_path, capsys):
         scanroom("check-backlog --use file-lisitng")
 
 
+def test_text_files_can_be_ingested_and_used(scanroom, tmp_path, capsys):
+    (tmp_path / "accounts.csv").write_text("account_id,account_username\n1,renamed\n")
+    (tmp_path / "feed.txt").write_text("B F 01 AB \n")
+    scanroom(f"ingest-export staff_account {tmp_path / 'accounts.csv'}")
+    scanroom(f"ingest-feed {tmp_path / 'feed.txt'}")
+    scanroom("report-identification --use export-staff_account")
+    scanroom("review-ledger --use feed-lines")
+    scanroom("print identification-daily report")
+    scanroom("print review-queue ledger")
+    assert capsys.readouterr().out.splitlines() == [
+        "renamed = 1",
+        '{"batch_barcode":"B","form_barcode":"F"}',
+    ]
+
+
 def test_a_named_query_runs_under_the_given_clock(spark, scanroom, tmp_path):
     scanroom("query purge_eligibility --as-of 2024-04-01")
     rows = Output(spark, str(tmp_path / "out" / "purge_eligibility")).current().read("rows")

@@ -6,6 +6,7 @@ import pytest
 
 from scanroom.functions.times import Period
 from scanroom.operators import health, reports
+from scanroom.plans.ingest import list_files
 from scanroom.sources.schemas import EVENT_DAY, with_event_day
 from scanroom.sources.tables import read_tables
 from tests.support.rows import NOW
@@ -49,3 +50,11 @@ def test_a_daily_report_reads_one_partition_of_events_stored_by_day(sample, plan
     pruned = daily(sample.spark.read.parquet(path))
     assert re.search(r"PartitionFilters: \[[^]]*event_day#\d+ >= 2024-02-14", plan_of(pruned))
     assert set(pruned.collect()) == set(daily(sample.form_event).collect()) != set()
+
+
+def test_a_published_listing_is_read_by_area(run, plan_of, tmp_path):
+    (tmp_path / "disk" / "ENW_1").mkdir(parents=True)
+    listing = list_files(run(), dict.fromkeys(["Batches_DATA", "logs"], str(tmp_path / "disk")))
+    backlog = health.backlog(listing)
+    assert re.search(r"PartitionFilters: \[[^]]*area#\d+ = Batches_DATA", plan_of(backlog))
+    assert backlog.first() == (1, False)

@@ -211,3 +211,17 @@ def test_purge_refuses_missing_settings(tables):
         Run(tables(), "out", None)
     with pytest.raises(ValueError, match="days"):
         purge.RetentionPolicy(days=-1)
+
+
+def test_rows_that_no_purge_reaches(tables):
+    counts = rows_of(purge.stranded_rows(tables(**OFFICE)))
+    assert {name: n_stranded for name, _, n_stranded in counts if n_stranded} == {
+        "attachment": 1,
+        "batch_event": 1,
+        "entity_lock": 1,
+        "envelope": 1,
+        "form": 1,
+        "form_event": 2,
+        "image": 1,
+        "image_event": 1,
+    }

@@ -115,3 +115,8 @@ def test_an_item_in_several_areas_counts_once(tables):
         ("A", 1, 1, 1, 0.5, ago(days=2)),
         ("loose", 1, 0, 0, None, ago(days=2)),
     ]
+
+
+def test_conflicts_are_the_later_lines_that_differ(tables):
+    feed = tables(review_feed_line=[*FEED, (7, "B F1 later X"), (8, "B F1 01 AB")]).review_feed_line
+    assert rows_of(review.feed_conflicts(feed)) == [("B", "F1", "later", "X", 5, 2, "01", "AB")]
