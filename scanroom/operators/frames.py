@@ -27,6 +27,23 @@ def with_placeholders(rows: DataFrame, column: str, values: Iterable[str]) -> Da
     return union_all([rows, one_row.select(F.explode(F.lit(list(values))).alias(column))])
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark reckons the rows to be within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def absent_from(history: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys an ever-growing table lacks.
+
+    An anti-join would shuffle all of that table for even a few rows. So few rows are first used to
+    filter it where it lies.
+    """
+    if not is_small(history.select(keys)) and is_small(rows.select(keys)):
+        history = history.join(rows, keys, "left_semi")
+    return rows.join(history, keys, "left_anti")
+
+
 def bucket_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The number of rows in each of the `BUCKETS` hash buckets of the keys."""
     sizes = dict(rows.groupBy(hash_bucket(keys, BUCKETS)).count().collect())

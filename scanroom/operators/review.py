@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text
 from scanroom.functions.columns import known
+from scanroom.operators.frames import absent_from
 from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.operators.subtrees import directories, files, with_folders
 from scanroom.operators.workflow import is_open, with_batch
@@ -99,7 +100,7 @@ def seen_on_disk(listing: DataFrame) -> DataFrame:
 
 def unseen_pairs(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The distinct barcode pairs of the feed that the ledger lacks."""
-    return requests(feed).select(PAIR).distinct().join(ledger, PAIR, "left_anti")
+    return absent_from(ledger, requests(feed).select(PAIR).distinct(), PAIR)
 
 
 def first_requests(feed: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def first_requests(feed: DataFrame) -> DataFrame:
 
 def new_items(feed: DataFrame, seen: DataFrame) -> DataFrame:
     """The first line of every pair not yet seen, with the `item_name` of its work folder."""
-    unseen = first_requests(feed).join(seen, PAIR, "left_anti")
+    unseen = absent_from(seen, first_requests(feed), PAIR)
     return unseen.withColumn("item_name", F.concat_ws("_", *FEED_FIELDS))
 
 
@@ -162,17 +163,17 @@ def source_images(listing: DataFrame) -> DataFrame:
     )
 
 
-def with_image_counts(items: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add `n_images`, the number of each item's source images on all volumes."""
-    counts = source_images(listing).groupBy(PAIR).agg(F.count("*").alias("n_images"))
-    return items.join(counts, PAIR, "left").fillna(0, ["n_images"])
-
-
 def plan_image_copies(items: DataFrame, listing: DataFrame) -> DataFrame:
     """The `work_path` in the pending area that each source image of the items is copied to."""
     work_path = paths.join("item_name", "file_name").alias("work_path")
     copies = salted_join(source_images(listing), items, PAIR)
-    return copies.select("source_path", work_path, "size_bytes")
+    return copies.select(*PAIR, "source_path", work_path, "size_bytes")
+
+
+def with_image_counts(items: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add `n_images`, the number of each item's planned copies."""
+    counts = copies.groupBy(PAIR).agg(F.count("*").alias("n_images"))
+    return items.join(counts, PAIR, "left").fillna(0, ["n_images"])
 
 
 def review_items(listing: DataFrame, *areas: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS, bucket_sizes
+from scanroom.operators.frames import BUCKETS, bucket_sizes, is_small
 
 # The session setting that fixes above how many rows a key is hot.
 HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
@@ -43,12 +43,6 @@ def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark reckons the rows to be within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -65,7 +59,7 @@ def salted_join(
     are spread `like` theirs. If either side is small or no key is hot, the join is a plain one.
     """
     counted = rows if like is None else like
-    is_easy = _is_small(counted.select(*keys)) or _is_small(lookup)
+    is_easy = is_small(counted.select(*keys)) or is_small(lookup)
     crowded = {} if is_easy else crowded_buckets(counted, keys)
     if not crowded:
         return rows.join(lookup, list(keys), how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.operators import loading
+from scanroom.operators.frames import absent_from
 from scanroom.plans.run import Run
 from scanroom.session import in_parallel
 from scanroom.sinks.scratch import scratch_tables
@@ -29,7 +30,7 @@ def load_batches(
         listing = run.tables.file_listing
         pending = loading.settled_batches(listing, run.as_of, quiet_time).where(~F.col("is_marked"))
         if "scan_batch" in draft.base:
-            pending = pending.join(draft.base.read("scan_batch"), "batch_name", "left_anti")
+            pending = absent_from(draft.base.read("scan_batch"), pending, ["batch_name"])
         found = keep(loading.batch_documents(listing, pending))
         judged = draft.write("outcomes", loading.judge_batches(pending, found, listing))
 

@@ -32,17 +32,16 @@ def enqueue(run: Run, feed: DataFrame, draft: Draft) -> DataFrame:
     seen = review.seen_on_disk(listing)
     if has_ledger:
         seen = seen.unionByName(draft.base.read("ledger"))
-    unseen = review.with_image_counts(review.new_items(feed, seen), listing)
-    items = draft.append("items", run.stamped(unseen)).drop("run_at")
+    items = draft.append("items", run.stamped(review.new_items(feed, seen))).drop("run_at")
     pairs = items.select(PAIR)
     if not has_ledger:
         pairs = review.ledger_on_disk(listing).unionByName(pairs)
-    together(
+    copies, _ = together(
         run.spark,
         lambda: draft.append("image_copies", run.stamped(review.plan_image_copies(items, listing))),
         lambda: draft.append("ledger", pairs),
     )
-    return items
+    return review.with_image_counts(items, copies)
 
 
 def queue_items(run: Run) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.operators import expiry, health, queues, routing
+from scanroom.operators.frames import absent_from
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.plans.run import Run
 from scanroom.session import together
@@ -31,7 +32,7 @@ def _consume_markers(run: Run, draft: Draft, policy: RoutingPolicy) -> DataFrame
     ready = routing.ready_batches(listing)
     if "consumed_markers" in draft.base:
         consumed = draft.base.read("consumed_markers")
-        ready = ready.join(consumed, ["batch_path", "marked_at"], "left_anti")
+        ready = absent_from(consumed, ready, ["batch_path", "marked_at"])
     judged = routing.with_disposition(ready, listing, policy)
     return draft.append("consumed_markers", run.stamped(judged))
 

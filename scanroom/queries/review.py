@@ -34,7 +34,7 @@ def review_image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image copies that the feed's unseen forms need."""
     tables = read_tables(spark, data_dir)
     items = review.new_items(tables.review_feed_line, review.seen_on_disk(tables.file_listing))
-    return review.plan_image_copies(items, tables.file_listing)
+    return review.plan_image_copies(items, tables.file_listing).drop(*review.PAIR)
 
 
 def review_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from scanroom.sinks.folders import Folder
 
-# A table that has been appended to or upserted this many times is rewritten as one folder.
+# After this many additions to a table, their folders are rewritten as one.
 MAX_FOLDERS = 32
 
 
@@ -38,6 +38,7 @@ class Stored:
     schema: Mapping[str, Any] | None = None
     format: str = "parquet"
     keys: Sequence[str] = ()
+    n_merged: int = 0
 
 
 class Output:
@@ -165,18 +166,23 @@ class Draft:
         return f"{self._output.path}/{stored.folders[0]}"
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        return self.upsert(name, rows, keys=())
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows that replace all earlier rows with the same keys, and return them as written."""
-        added = self._save(name, rows)
-        earlier = self._stored.get(name, Stored([]))
-        if len(earlier.folders) >= MAX_FOLDERS:
-            earlier = self._save(name, _read(self._output, earlier))
-        self._stored[name] = replace(added, folders=[*earlier.folders, *added.folders], keys=keys)
+        """Add rows to a table and return them as written. No row is rewritten more than once."""
+        added, table = self._save(name, rows), self._stored.get(name, Stored([]))
+        merged, recent = table.folders[: table.n_merged], table.folders[table.n_merged :]
+        if len(recent) >= MAX_FOLDERS:
+            rewritten = self._save(name, _read(self._output, replace(table, folders=recent)))
+            merged, recent = [*merged, *rewritten.folders], []
+        folders = [*merged, *recent, *added.folders]
+        self._stored[name] = replace(added, folders=folders, n_merged=len(merged))
         return _read(self._output, added)
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows that replace all earlier rows with the same keys."""
+        added, table = self._save(name, rows), self._stored.get(name, Stored([]))
+        if len(table.folders) >= MAX_FOLDERS:
+            table = self._save(name, self.read(name))
+        self._stored[name] = replace(added, folders=[*table.folders, *added.folders], keys=keys)
+
     def replace_days(
         self, name: str, rows: DataFrame, day_column: str, days: Iterable[date] | None = None
     ) -> None:
@@ -272,8 +278,9 @@ def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     rows = reduce(DataFrame.unionByName, numbered)
     newest = (
         reduce(DataFrame.unionByName, numbered[1:])
-        .groupBy(F.struct(*keys).alias("_key"))
+        .groupBy([F.col(key).alias(f"_{key}") for key in keys])
         .agg(F.max("_layer").alias("_newest"))
     )
-    replaced = (F.struct(*keys) == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    replaced = [*same_key, F.col("_layer") < F.col("_newest")]
     return rows.join(newest, replaced, "left_anti").drop("_layer")

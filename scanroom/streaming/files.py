@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
 from scanroom.operators import file_events, health, routing
-from scanroom.operators.frames import union_all
+from scanroom.operators.frames import absent_from, union_all
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import ENTRY_KEY, in_areas
@@ -32,7 +32,7 @@ def document_routes(
     def route(markers: DataFrame, draft: Draft) -> None:
         unseen = markers.distinct()
         if "batches" in draft.base:
-            unseen = unseen.join(draft.base.read("batches"), "batch_path", "left_anti")
+            unseen = absent_from(draft.base.read("batches"), unseen, ["batch_path"])
         batches = draft.append("batches", unseen)
         draft.append("routes", routing.route_documents(run.tables.file_listing, batches, policy))
 

@@ -60,6 +60,18 @@ def test_upserts_replace_whole_keys_before_and_after_a_rewrite(output, pairs, mo
     assert len(version.paths("table")) == 2
 
 
+def test_appended_folders_are_merged_once_and_then_left_alone(output, pairs, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_FOLDERS", 2)
+    versions = []
+    for number in range(5):
+        draft = output.draft()
+        draft.append("table", pairs(f"({number}, 'a')"))
+        versions.append(draft.publish())
+    assert rows_of(versions[-1].read("table"), "key") == [0, 1, 2, 3, 4]
+    assert [len(version.paths("table")) for version in versions] == [1, 2, 2, 3, 3]
+    assert versions[2].paths("table")[0] == versions[4].paths("table")[0]
+
+
 def test_an_unpublished_name_is_an_error(output):
     with pytest.raises(LookupError, match="nothing named rows"):
         output.current().read("rows")

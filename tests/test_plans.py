@@ -6,10 +6,11 @@ import pytest
 
 from scanroom.functions.times import Period
 from scanroom.operators import health, reports
+from scanroom.operators.frames import absent_from
 from scanroom.plans.ingest import list_files
 from scanroom.sources.schemas import EVENT_DAY, with_event_day
 from scanroom.sources.tables import read_tables
-from tests.support.rows import NOW
+from tests.support.rows import NOW, rows_of
 
 
 @pytest.fixture
@@ -58,3 +59,10 @@ def test_a_published_listing_is_read_by_area(run, plan_of, tmp_path):
     backlog = health.backlog(listing)
     assert re.search(r"PartitionFilters: \[[^]]*area#\d+ = Batches_DATA", plan_of(backlog))
     assert backlog.first() == (1, False)
+
+
+def test_a_large_history_is_filtered_in_place_by_a_few_new_rows(spark, plan_of):
+    history, new = spark.range(5_000_000), spark.range(4_999_998, 5_000_002)
+    unseen = absent_from(history, new, ["id"])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(unseen))
+    assert rows_of(unseen) == [5_000_000, 5_000_001]

@@ -51,8 +51,8 @@ def test_queue_takes_each_unseen_form_once(run):
     assert rows_of(queue_items(job)) == []
     assert published(job, "review-queue", "ledger", "form_barcode") == ["F1", "F2", "seen"]
     assert published(job, "review-queue", "image_copies") == [
-        ("v1/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
-        ("v2/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
+        ("B", "F1", "v1/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
+        ("B", "F1", "v2/day1/B/F1/1.TIF", "B_F1_01_AB/1.TIF", 1, NOW),
     ]
 
 
