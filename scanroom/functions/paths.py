@@ -34,7 +34,7 @@ def segment(number: int, path: Column | str = "rel_path") -> Column:
 
 
 def head(segments: Column | int, path: Column | str = "rel_path") -> Column:
-    """The path made of the first so many segments."""
+    """The path made of the first so many segments, or of the last if the number is negative."""
     return F.call_function("substring_index", _column(path), F.lit("/"), F.lit(segments))
 
 
@@ -55,7 +55,7 @@ def up_to_last(pattern: str, path: Column | str = "rel_path") -> Column:
 
 def holding_folder(top_level: str, path: Column | str = "rel_path") -> Column:
     """The name of the folder that directly holds the entry, or `top_level` if there is none."""
-    return F.when(is_top_level(path), top_level).otherwise(field(path, "/", -2))
+    return F.when(is_top_level(path), top_level).otherwise(head(1, head(-2, path)))
 
 
 def is_top_level(path: Column | str = "rel_path") -> Column:

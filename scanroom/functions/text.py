@@ -19,8 +19,9 @@ _CSV_LAYOUT = {
 
 
 def field(text: Column | str, separator: str, number: int) -> Column:
-    """One field, counted from 1 or backwards from -1; empty if there are too few."""
-    return F.split_part(text, F.lit(separator), F.lit(number))
+    """One field, counted from 1; empty if there are too few. `split_part` is slower."""
+    up_to_field = F.substring_index(F.concat(text, F.lit(separator)), separator, number)
+    return F.substring_index(up_to_field, separator, -1)
 
 
 def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:

@@ -1,4 +1,5 @@
 """The office's rules and analyses, as functions from DataFrames to DataFrames.
 
-Operators never read the clock and never touch the files that a listing describes.
+Operators never read the clock and never touch the files that a listing describes. Most only build a
+plan, but some first count keys to find the hot ones, or write an intermediate table.
 """

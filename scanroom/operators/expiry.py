@@ -71,7 +71,7 @@ class ExpiryRule:
     def name_pattern(self) -> str:
         """A regular expression for the names that the rule looks at."""
         prefixes = "|".join(map(re.escape, self.prefixes))
-        return f"(?={prefixes})[^/]*{re.escape(self.suffix)}"
+        return f"(?={prefixes})[^/]*+(?<={re.escape(self.suffix)})"
 
     def matches(self) -> Column:
         """Whether the rule covers an entry, whatever its age."""
@@ -118,7 +118,7 @@ def _totals_by_fate(entries: DataFrame, rules: Iterable[ExpiryRule]) -> DataFram
 
     Nothing further in can expire on its own, so those entries all go at the same time.
     """
-    names = "|".join(rule.name_pattern for rule in rules)
+    names = "|".join(sorted({rule.name_pattern for rule in rules}))
     return totals_by(entries, paths.up_to_last(names))
 
 
