@@ -9,26 +9,41 @@ from scanroom.sources.tables import read_tables
 
 
 def batch_stage_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each batch folder entered and left each area."""
+    """When each batch folder entered and left each area.
+
+    The lengths of these stays show which area is the bottleneck.
+    """
     return file_events.batch_stays(read_tables(spark, data_dir).file_event)
 
 
 def area_depth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many batch folders each area held, hour by hour."""
+    """How many batch folders each area held, hour by hour.
+
+    Held against a proposed alert limit, it shows how often that alert would have fired.
+    """
     return file_events.depth_timeline(read_tables(spark, data_dir).file_event)
 
 
 def queue_choice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a batch was sent to the fuller OCR queue."""
+    """How often a batch was sent to the fuller OCR queue.
+
+    The queue is chosen once per run, so a large run can overshoot. This measures by how much.
+    """
     return file_events.queue_balance(read_tables(spark, data_dir).file_event)
 
 
 def failed_retry_loops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that have failed to load more than once."""
+    """The batches that have failed to load more than once.
+
+    Clearing their markers only makes them fail again; those that haven't recovered need a person.
+    """
     return file_events.retry_loops(read_tables(spark, data_dir).file_event)
 
 
 def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals and removals that polling missed, going by the full listing."""
+    """The arrivals and removals that polling missed, going by the full listing.
+
+    It tells how far the streams, which know only the events, can be trusted.
+    """
     tables = read_tables(spark, data_dir)
     return file_events.listing_drift(tables.file_event, tables.file_listing)

@@ -12,35 +12,58 @@ from scanroom.sources.tables import read_tables
 
 
 def scan_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches and forms per site and day, with a rolling seven-day total."""
+    """Batches and forms per site and day, with a rolling seven-day total.
+
+    The weekly total smooths out the weekday peaks and shows whether a site is outgrowing its
+    scanners.
+    """
     return form_flow.volume_trend(read_tables(spark, data_dir))
 
 
 def form_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each form's milestones from scanning to QA, and the waits between them."""
+    """Each form's milestones from scanning to QA, and the waits between them.
+
+    It shows whether a slow form was waiting for a clerk or for a checker.
+    """
     return form_flow.turnaround(read_tables(spark, data_dir))
 
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how quickly each workflow step follows each other one."""
+    """How often and how quickly each workflow step follows each other one.
+
+    Loops and skipped steps show up here, where the intended workflow has none.
+    """
     return form_flow.transitions(read_tables(spark, data_dir).form_event)
 
 
 def open_form_ageing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Unfinished forms by status and age in weeks, and the purges that they hold up."""
+    """Unfinished forms by status and age in weeks, and the purges that they hold up.
+
+    It points to the few old forms whose closing would let whole batches go.
+    """
     return form_flow.open_form_ageing(read_tables(spark, data_dir), as_of)
 
 
 def rescanned_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The barcodes that are on several forms, and how many of those were accepted."""
+    """The barcodes that are on several forms, and how many of those were accepted.
+
+    A rescan is normal, but a barcode accepted twice is one paper form filed twice.
+    """
     return form_flow.repeated_barcodes(read_tables(spark, data_dir))
 
 
 def approx_distinct_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different forms went through each step, by day, by month and in all."""
+    """About how many different forms went through each step, by day, by month and in all.
+
+    Retries inflate the plain counts of events; the number of forms is the true throughput.
+    """
     return estimates.distinct_forms(read_tables(spark, data_dir).form_event)
 
 
 def approx_turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the slowest waits for identification, for each scanner."""
+    """The median and the slowest waits for identification, for each scanner.
+
+    The values are estimates, in seconds. They show whether one site's post waits longer than
+    another's.
+    """
     return estimates.identification_wait_quantiles(read_tables(spark, data_dir))

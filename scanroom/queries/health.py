@@ -14,56 +14,91 @@ from scanroom.vocabulary import BATCH_NOT_LOADED
 
 
 def stale_batch_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The batches that still aren't loaded over 30 days after scanning."""
+    """The batches that still aren't loaded over 30 days after scanning.
+
+    Nothing else would notice them, as they have no forms yet. Any such batch raises an alert.
+    """
     return checks.stale_batches(one_off_run(spark, data_dir, as_of), BATCH_NOT_LOADED)
 
 
 def workflow_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A message for each form in an invalid status and each batch folder left lying."""
+    """A message for each form in an invalid status and each batch folder left lying.
+
+    Neither moves on without a person, so any finding raises an alert.
+    """
     return checks.workflow_health(one_off_run(spark, data_dir))
 
 
 def hung_batch_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The page indexes that the loader hasn't picked up within two hours."""
+    """The page indexes that the loader hasn't picked up within two hours.
+
+    They are the first sign that OCR or the loader has stopped, and raise an alert.
+    """
     return checks.hung_batches(one_off_run(spark, data_dir, as_of))
 
 
 def backlog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many batches wait for the loader, and whether they are more than 50."""
+    """How many batches wait for the loader, and whether they are more than 50.
+
+    A larger pile means that loading isn't keeping up with scanning, and raises an alert.
+    """
     return checks.backlog(one_off_run(spark, data_dir))
 
 
 def alert_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """One row for each health check that fires."""
+    """One row for each health check that fires.
+
+    Whoever is on call sees the whole office at one moment, instead of five checks run at different
+    times.
+    """
     return checks.all_checks(one_off_run(spark, data_dir, as_of))
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each foreign key leaves without a parent, and so out of reports and purges."""
+    """How many rows each foreign key leaves without a parent, and so out of reports and purges.
+
+    Inner joins lose such rows without a word. The job also publishes the missing keys, to be
+    repaired.
+    """
     return checks.integrity(one_off_run(spark, data_dir))
 
 
 def disk_database_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch folders without a batch, batches without a folder, and folders of finished batches."""
+    """Batch folders without a batch, batches without a folder, and folders of finished batches.
+
+    Each is a hand-over between the disks and the database that went wrong.
+    """
     tables = read_tables(spark, data_dir)
     return audits.reconcile_folders(tables.scan_batch, tables.file_listing)
 
 
 def page_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a ready batch's document folders and its page index disagree."""
+    """Where a ready batch's document folders and its page index disagree.
+
+    A document that the scanner lost is cheapest to rescan before the batch has been split up.
+    """
     return audits.reconcile_page_indexes(read_tables(spark, data_dir).file_listing)
 
 
 def backup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The images backed up before OCR that are missing or different in the backup after it."""
+    """The images backed up before OCR that are missing or different in the backup after it.
+
+    Each can still be restored from the first backup, until that expires.
+    """
     return audits.backup_gaps(read_tables(spark, data_dir).file_listing)
 
 
 def processed_backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that clearing down loaded batches would lose, for want of a whole backup."""
+    """The files that clearing down loaded batches would lose, for want of a whole backup.
+
+    Run it before the clear-down, which trusts the processed marker alone.
+    """
     return audits.unsaved_files(read_tables(spark, data_dir).file_listing)
 
 
 def stale_lock_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The locks on missing or closed documents, and those held for over a day."""
+    """The locks on missing or closed documents, and those held for over a day.
+
+    A forgotten lock keeps every other clerk from the document.
+    """
     return audits.stale_locks(read_tables(spark, data_dir), as_of)

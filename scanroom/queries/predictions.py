@@ -20,24 +20,36 @@ FORECAST_START = date(2024, 1, 29)
 def form_rejection_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = REJECTION_CUTOFF
 ) -> DataFrame:
-    """How likely each recently scanned form is to be rejected."""
+    """How likely each recently scanned form is to be rejected.
+
+    QA can't check every form, and can start with these. The trained model is stored.
+    """
     return scoring.score_rejections(one_off_run(spark, data_dir), cutoff)
 
 
 def review_breach_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = BREACH_CUTOFF
 ) -> DataFrame:
-    """How likely each pending or recent review is to find a breach."""
+    """How likely each pending or recent review is to find a breach.
+
+    Working through the queue by this score finds breaches sooner. The trained model is stored.
+    """
     return scoring.score_breaches(one_off_run(spark, data_dir), cutoff)
 
 
 def scan_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FORECAST_START
 ) -> DataFrame:
-    """Each scanner's expected and actual batches per day over two weeks."""
+    """Each scanner's expected and actual batches per day over two weeks.
+
+    Shifts and OCR capacity are planned from it. The actual counts are there to check it by.
+    """
     return capacity.volume_forecast(read_tables(spark, data_dir).scan_batch, first_day)
 
 
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scanner, a batch's fixed hours to completion and its hours per form."""
+    """For each scanner, a batch's fixed hours to completion and its hours per form.
+
+    With this line, a batch's size gives the time by which it should be finished.
+    """
     return capacity.processing_time_fit(read_tables(spark, data_dir))

@@ -15,63 +15,103 @@ from scanroom.vocabulary import SITE_SCANNERS
 
 
 def site_scan_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The batches that each site scanned in the last 24 hours."""
+    """The batches that each site scanned in the last 24 hours.
+
+    Each site checks this list against the post that it opened. The job also writes one text report
+    per site.
+    """
     return reports.site_scans(one_off_run(spark, data_dir, as_of), SITE_SCANNERS)
 
 
 def identification_daily_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How many forms each user identified yesterday."""
+    """How many forms each user identified yesterday.
+
+    Team leaders follow the clerks' output with it. Accounts that share a username are added
+    together.
+    """
     return reports.identification(one_off_run(spark, data_dir, as_of), "daily")
 
 
 def identification_monthly_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How many forms each user identified in the previous calendar month."""
+    """How many forms each user identified in the previous calendar month.
+
+    This is the daily report's count over a whole month, so it includes events that were recorded
+    late.
+    """
     return reports.identification(one_off_run(spark, data_dir, as_of), "monthly")
 
 
 def identification_restatements(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The users and days whose daily report was too low, because events arrived after it ran."""
+    """The users and days whose daily report was too low, because events arrived after it ran.
+
+    It shows whose figures need correcting, and whether the report should run later in the day.
+    """
     tables = read_tables(spark, data_dir)
     return late_events_per_user(identifications(tables.form_event), tables.staff_account, as_of)
 
 
 def storage_daily_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How many batches each member of the storage team stored yesterday."""
+    """How many batches each member of the storage team stored yesterday.
+
+    It shows whether the paper is being put away as fast as it is scanned.
+    """
     return reports.storage(one_off_run(spark, data_dir, as_of))
 
 
 def qa_cohort_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each checker's outcomes on the forms that went to QA 7 days ago, and 31 days ago."""
+    """Each checker's outcomes on the forms that went to QA 7 days ago, and 31 days ago.
+
+    Looking back that far gives the checks time to finish, so that checkers can be compared on one
+    day's intake.
+    """
     return reports.qa_cohorts(one_off_run(spark, data_dir, as_of), list(QA_COHORT_LAGS))
 
 
 def qa_cohort_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each checker's outcomes on the forms that went to QA, for every day that any did."""
+    """Each checker's outcomes on the forms that went to QA, for every day that any did.
+
+    It fills in the days on which the weekly report wasn't run, and corrects those that late events
+    have changed.
+    """
     return reports.qa_backfill(one_off_run(spark, data_dir))
 
 
 def status_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The barcodes of held forms, outside the electronic, Scottish and Northern Irish batches."""
+    """The barcodes of held forms, outside the electronic, Scottish and Northern Irish batches.
+
+    Whoever releases held forms works from this export, oldest barcode date first.
+    """
     return reports.status_snapshot(one_off_run(spark, data_dir))
 
 
 def staff_productivity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three kinds of work by account and month, with subtotals and a grand total."""
+    """All three kinds of work by account and month, with subtotals and a grand total.
+
+    It puts the separate daily reports side by side, with the days worked, so that part-time staff
+    can be compared fairly.
+    """
     return productivity.rollup(read_tables(spark, data_dir))
 
 
 def qa_outcomes_by_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the forms that each clerk identified fared in QA."""
+    """How the forms that each clerk identified fared in QA.
+
+    An outcome counts for whoever had last identified the form, which sets quality beside the
+    clerk's quantity.
+    """
     tables = read_tables(spark, data_dir)
     return productivity.outcomes_by_identifier(tables.form_event, tables.staff_account)
 
 
 def operator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's stretches of work, separated by breaks of over half an hour."""
+    """Each account's stretches of work, separated by breaks of over half an hour.
+
+    With these, a count of events can be turned into a rate per hour at the desk.
+    """
     return productivity.work_sessions(read_tables(spark, data_dir).form_event)

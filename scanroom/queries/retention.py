@@ -24,14 +24,22 @@ def _deletions(tables: Tables, as_of: datetime) -> purge.Deletions:
 
 
 def retention_purge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Purge the batches finished 30 days ago, and count the rows deleted and kept per table."""
+    """Purge the batches finished 30 days ago, and count the rows deleted and kept per table.
+
+    Scanned post may be kept only so long. A batch with an open form stays whole; the surviving
+    tables are published together.
+    """
     return run_purge(one_off_run(spark, data_dir, as_of))
 
 
 def purge_catch_up_with_restart(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """A recovery drill: catch up on three nights' purges, stopping halfway through the second."""
+    """A recovery drill: catch up on three nights' purges, stopping halfway through the second.
+
+    It shows that an outage needs no repair by hand. The result has each night's counts for each
+    table.
+    """
     run = one_off_run(spark, data_dir, as_of)
     catch_up(replace(run, as_of=as_of - timedelta(days=2)), nights=1)
     start_purge(on_survivors(run, as_of - timedelta(days=1)), ["scan_batch", "envelope", "form"])
@@ -39,18 +47,29 @@ def purge_catch_up_with_restart(
 
 
 def purge_eligibility(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The batches that are due, and whether an open form blocks each."""
+    """The batches that are due, and whether an open form blocks each.
+
+    The blocked ones stay beyond their retention until somebody closes those forms.
+    """
     return purge.eligibility(read_tables(spark, data_dir), as_of)
 
 
 def purge_key_expansion(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A dry run: the envelopes, forms, letters and images that would go with each batch."""
+    """A dry run: the envelopes, forms, letters and images that would go with each batch.
+
+    The list can be signed off before the purge, or used to delete the same rows from the live
+    database.
+    """
     tables = read_tables(spark, data_dir)
     return purge.batch_contents(tables, _purgeable(tables, as_of))
 
 
 def purge_linked_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The images, notes, issues, attachments and locks that would survive the purge."""
+    """The images, notes, issues, attachments and locks that would survive the purge.
+
+    Each of these sources follows a rule of its own, which this lets one inspect without running the
+    purge.
+    """
     tables = read_tables(spark, data_dir)
     return purge.survivors(tables, "linked_record", _deletions(tables, as_of))
 
@@ -58,27 +77,43 @@ def purge_linked_records(spark: SparkSession, data_dir: str, as_of: datetime = A
 def purge_dangling_references(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The rows that the purge would leave pointing at a deleted image."""
+    """The rows that the purge would leave pointing at a deleted image.
+
+    The purge deletes an image even if another form shares it, so this is the damage to expect.
+    """
     tables = read_tables(spark, data_dir)
     return purge.dangling_references(tables, _deletions(tables, as_of))
 
 
 def purge_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How much falls due on each coming day, and how much of it is blocked."""
+    """How much falls due on each coming day, and how much of it is blocked.
+
+    It tells how large the coming purges will be. Whatever is overdue counts for today.
+    """
     return purge.forecast(read_tables(spark, data_dir), as_of)
 
 
 def shared_image_batch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of batches that shared images tie together."""
+    """The groups of batches that shared images tie together.
+
+    Removing a whole group at once breaks no reference to an image.
+    """
     return image_sharing.batch_groups(read_tables(spark, data_dir))
 
 
 def safe_purge_closure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Which purgeable batches must stay because a remaining batch depends on their images."""
+    """Which purgeable batches must stay because a remaining batch depends on their images.
+
+    A batch that is held back has needs of its own, so the holds are followed to the end of every
+    chain.
+    """
     tables = read_tables(spark, data_dir)
     return image_sharing.held_batches(tables, _purgeable(tables, as_of))
 
 
 def purge_stranded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each table no purge will ever remove."""
+    """How many rows of each table no purge will ever remove.
+
+    Their link to a batch is broken or was never there, so they outlive the retention period.
+    """
     return purge.stranded_rows(read_tables(spark, data_dir))

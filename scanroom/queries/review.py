@@ -11,42 +11,67 @@ from scanroom.sources.tables import read_tables
 
 
 def select_review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forms that need a person's eye, each with the reason and its line for the feed."""
+    """The forms that need a person's eye, each with the reason and its line for the feed.
+
+    These are the unfinished forms that are held, have no valid status or name no company.
+    """
     return publish_feed(one_off_run(spark, data_dir))
 
 
 def parse_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four fields of every feed line that isn't empty."""
+    """The four fields of every feed line that isn't empty.
+
+    This is how the review queue reads the feed, so it explains an oddly named work folder.
+    """
     return review.parse_feed(read_tables(spark, data_dir).review_feed_line)
 
 
 def review_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forms that the feed later names with another company or document type."""
+    """The forms that the feed later names with another company or document type.
+
+    The queue keeps a form's first line for good, so such a correction would otherwise go unseen.
+    """
     return review.feed_conflicts(read_tables(spark, data_dir).review_feed_line)
 
 
 def review_queue_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue each form of the feed that the ledger hasn't seen, with its number of images."""
+    """Queue each form of the feed that the ledger hasn't seen, with its number of images.
+
+    The hourly lists repeat a form until it is dealt with; the ledger makes sure that it is looked
+    at once.
+    """
     return queue_items(one_off_run(spark, data_dir))
 
 
 def review_image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image copies that the feed's unseen forms need."""
+    """The image copies that the feed's unseen forms need.
+
+    The review is done on copies in a work folder, so that the image store stays untouched.
+    """
     tables = read_tables(spark, data_dir)
     items = review.new_items(tables.review_feed_line, review.seen_on_disk(tables.file_listing))
     return review.plan_image_copies(items, tables.file_listing).drop(*review.PAIR)
 
 
 def review_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after adding the feed's forms, with the new ones marked."""
+    """The ledger after adding the feed's forms, with the new ones marked.
+
+    From then on the queue passes over them. Merging the same feed again changes nothing.
+    """
     return merge_ledger(one_off_run(spark, data_dir))
 
 
 def review_missing_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that are missing or incomplete in pending reviews."""
+    """The pages that are missing or incomplete in pending reviews.
+
+    A failed copy is never tried again, so the form could be passed on half its pages.
+    """
     return review.missing_copies(read_tables(spark, data_dir).file_listing)
 
 
 def review_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending work and the breach rate for each document type."""
+    """Pending work and the breach rate for each document type.
+
+    It shows which types are worth the effort of reviewing, and where work is piling up.
+    """
     return review.outcome_summary(read_tables(spark, data_dir).file_listing)

@@ -16,62 +16,99 @@ _BOTH_BYPASSES = routing.RoutingPolicy(allow_batch_bypass=True)
 
 
 def parse_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page count of each document, from the valid lines of the waiting batches' indexes."""
+    """The page count of each document, from the valid lines of the waiting batches' indexes.
+
+    Routing and loading both go by these counts. Lines that aren't a folder and a plain number are
+    ignored.
+    """
     return page_index.page_counts(read_tables(spark, data_dir).file_listing)
 
 
 def ocr_queue_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth of both OCR queues, the one to use next, and whether OCR is overloaded."""
+    """The depth of both OCR queues, the one to use next, and whether OCR is overloaded.
+
+    Sending each run to the shallower queue keeps both OCR servers busy.
+    """
     return queues.queue_choice(read_tables(spark, data_dir).file_listing)
 
 
 def batch_page_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ready batches, and which of them hold a document too long for OCR."""
+    """The ready batches, and which of them hold a document too long for OCR.
+
+    One such document would hold up a whole queue, so its batch can be sent straight to the loader.
+    """
     listing = read_tables(spark, data_dir).file_listing
     batches = routing.ready_batches(listing).drop("marked_at")
     return routing.with_page_bypass(batches, listing, _BOTH_BYPASSES)
 
 
 def document_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each waiting document would go and why, if long batches may bypass OCR too."""
+    """Where each waiting document would go and why, if long batches may bypass OCR too.
+
+    Envelopes and letters have nothing to read, and huge images stall OCR. The reason explains each
+    decision.
+    """
     listing = read_tables(spark, data_dir).file_listing
     return routing.route_documents(listing, routing.ready_batches(listing), _BOTH_BYPASSES)
 
 
 def batch_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ready batch still has something for OCR once documents are diverted."""
+    """Whether each ready batch still has something for OCR once documents are diverted.
+
+    A folder with nothing visible left is dropped rather than sent through OCR empty.
+    """
     listing = read_tables(spark, data_dir).file_listing
     judged = routing.with_disposition(routing.ready_batches(listing), listing)
     return judged.select("batch_path", "n_diverted", "n_left", "disposition")
 
 
 def pre_ocr_backup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copies that preserve each ready batch before routing takes it apart."""
+    """The copies that preserve each ready batch before routing takes it apart.
+
+    If OCR damages a batch, it can be sent again from this backup without being rescanned.
+    """
     listing = read_tables(spark, data_dir).file_listing
     return routing.plan_backups(listing, routing.ready_batches(listing))
 
 
 def route_scanned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destination of every entry of every ready batch, under the standard policy."""
+    """The destination of every entry of every ready batch, under the standard policy.
+
+    This is the plan that starts each scanned batch on its way. The job publishes it with the
+    backups to make first.
+    """
     return route_batches(one_off_run(spark, data_dir))
 
 
 def routing_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where routing or backing up the ready batches would write one file over another."""
+    """Where routing or backing up the ready batches would write one file over another.
+
+    Batch names can repeat, and a plain move or copy would then lose a scan without a trace.
+    """
     return check_collisions(one_off_run(spark, data_dir))
 
 
 def routing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many documents OCR would get under each of the sixteen routing policies."""
+    """How many documents OCR would get under each of the sixteen routing policies.
+
+    When OCR is overloaded, it shows which switch would relieve it most.
+    """
     return routing.compare_policies(read_tables(spark, data_dir).file_listing)
 
 
 def settled_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The batches whose index and image folders have both been quiet for 100 seconds."""
+    """The batches whose index and image folders have both been quiet for 100 seconds.
+
+    Loading any sooner could catch a batch that is still being written.
+    """
     settled = loading.settled_batches(read_tables(spark, data_dir).file_listing, as_of)
     return settled.select("batch_name", "last_change", "n_files", "n_bytes")
 
 
 def load_scanned_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Load the settled batches, and say of each whether it was processed, failed or must wait."""
+    """Load the settled batches, and say of each whether it was processed, failed or must wait.
+
+    Loading is what puts a form in front of the clerks. The job publishes the new rows, markers and
+    backups together.
+    """
     return load_batches(one_off_run(spark, data_dir, as_of))

@@ -15,18 +15,28 @@ from scanroom.sources.tables import read_tables
 def track_schedule_changes(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Save the schedules that are new or changed, and say what happened for each owner."""
+    """Save the schedules that are new or changed, and say what happened for each owner.
+
+    A slip in a schedule stops jobs without an error, so every change raises an alert and can be
+    undone.
+    """
     return track_changes(one_off_run(spark, data_dir, as_of))
 
 
 def schedule_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that each schedule has lost and gained since it was last saved."""
+    """The lines that each schedule has lost and gained since it was last saved.
+
+    It shows what an edit really changed. Lines that only moved don't count.
+    """
     listing = read_tables(spark, data_dir).file_listing
     current, versions = schedules.current_texts(listing), schedules.saved_versions(listing)
     return schedules.line_changes(schedules.compare_with_saved(current, versions))
 
 
 def schedule_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From when to when each line was part of each saved schedule."""
+    """From when to when each line was part of each saved schedule.
+
+    It answers when a job stopped being scheduled, or started to run at another time.
+    """
     listing = read_tables(spark, data_dir).file_listing
     return schedules.line_history(schedules.saved_versions(listing))

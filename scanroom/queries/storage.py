@@ -15,28 +15,43 @@ _LOG_DAYS = 90
 
 
 def backup_clear_down(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The expired backups, rescans and header sheets, with the space that each frees."""
+    """The expired backups, rescans and header sheets, with the space that each frees.
+
+    Backups take most of the disks, and are kept for 28 days; rescans for 15.
+    """
     return clear_down(one_off_run(spark, data_dir, as_of), "backups")
 
 
 def log_housekeeping(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The jobs' log files that are over 90 days old."""
+    """The jobs' log files that are over 90 days old.
+
+    The log volume is shared with other teams, so only these jobs' own folders are looked at.
+    """
     run = one_off_run(spark, data_dir, as_of)
     return clear_down(run, "logs", _LOG_DAYS, write_listing=False).drop("area", "rule_name")
 
 
 def clear_failed_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure markers to remove so that their batches get another try."""
+    """The failure markers to remove so that their batches get another try.
+
+    The loader skips a marked batch, although the fault may since have been put right.
+    """
     return clear_down(one_off_run(spark, data_dir), "failed-markers").drop("rule_name")
 
 
 def review_release_clear_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passed reviews to remove, with the space that each frees."""
+    """The passed reviews to remove, with the space that each frees.
+
+    A released item needs nothing further, and clearing it leaves the folder ready for the next day.
+    """
     return clear_down(one_off_run(spark, data_dir), "released-reviews").drop("area", "rule_name")
 
 
 def processed_batch_clear_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working folders of loaded batches, with the space that removing each frees."""
+    """The working folders of loaded batches, with the space that removing each frees.
+
+    Left in place, they would count towards the backlog and hung-batch alerts.
+    """
     folders = expiry.processed_batches(read_tables(spark, data_dir).file_listing)
     return folders.withColumnRenamed("rel_path", "batch_path").drop("rule_name")
 
@@ -44,20 +59,32 @@ def processed_batch_clear_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_clear_down_run(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Run all five clear-down jobs, and total what goes and what stays in each area."""
+    """Run all five clear-down jobs, and total what goes and what stays in each area.
+
+    The jobs share one listing and one clock, so an entry that two of them select is counted once.
+    """
     return nightly(one_off_run(spark, data_dir, as_of), _LOG_DAYS)
 
 
 def file_expiry_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How much backup space expires on each coming day, and how much never will."""
+    """How much backup space expires on each coming day, and how much never will.
+
+    It tells whether a full disk will clear itself or needs somebody to look at it.
+    """
     return expiry.expiry_forecast(read_tables(spark, data_dir).file_listing, as_of)
 
 
 def folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, size and newest change of the files below every directory."""
+    """The number, size and newest change of the files below every directory.
+
+    It shows where the space has gone, without walking the disks again.
+    """
     return subtrees.folder_sizes(read_tables(spark, data_dir).file_listing)
 
 
 def approx_image_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large scanned images are for each kind of document, against the limit for OCR."""
+    """How large scanned images are for each kind of document, against the limit for OCR.
+
+    The quantiles are estimates. They show how much a change of that limit would divert.
+    """
     return estimates.image_size_quantiles(read_tables(spark, data_dir).file_listing)

@@ -12,37 +12,59 @@ from scanroom.streaming import files, forms, review
 
 
 def stream_document_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of every document of the batches whose scanned marker has appeared."""
+    """The route of every document of the batches whose scanned marker has appeared.
+
+    A batch is routed in the increment that brings its marker, and never again.
+    """
     routes = files.document_routes(one_off_run(spark, data_dir), stream_tables(spark, data_dir))
     return routes.drop("kind")
 
 
 def stream_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review queue, with each form in it once."""
+    """The review queue, with each form in it once.
+
+    Only the feed lines that are new since the last call are read.
+    """
     queue = review.review_queue(one_off_run(spark, data_dir), stream_tables(spark, data_dir))
     return queue.select("batch_barcode", "form_barcode", "seq", "item_name")
 
 
 def stream_hung_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every time that a page index has waited for over two hours."""
+    """Every time that a page index has waited for over two hours.
+
+    Unlike the scheduled check, this also catches a wait that ended between two checks. Each raises
+    one alert.
+    """
     return files.hung_batches(one_off_run(spark, data_dir, as_of), stream_tables(spark, data_dir))
 
 
 def stream_area_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many entries and batch folders each working area holds now."""
+    """How many entries and batch folders each working area holds now.
+
+    It gives the figures behind the backlog and queue alerts without listing the disks.
+    """
     return files.area_depths(one_off_run(spark, data_dir), stream_tables(spark, data_dir))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The identification and storage reports of every closed day."""
+    """The identification and storage reports of every closed day.
+
+    Late events correct their own day, which a report that has been printed can't do.
+    """
     return forms.daily_counts(one_off_run(spark, data_dir, as_of), stream_tables(spark, data_dir))
 
 
 def stream_qa_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every QA request that is over a day old, with the outcome that it got within that day."""
+    """Every QA request that is over a day old, with the outcome that it got within that day.
+
+    The requests without one are the checks that missed their deadline.
+    """
     return forms.qa_matches(one_off_run(spark, data_dir, as_of), stream_tables(spark, data_dir))
 
 
 def stream_form_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest workflow step of every form."""
+    """The latest workflow step of every form.
+
+    It answers where a form is now without searching all events.
+    """
     return forms.form_states(one_off_run(spark, data_dir), stream_tables(spark, data_dir))

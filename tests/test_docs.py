@@ -8,9 +8,12 @@ from scanroom.queries.catalog import all_queries
 DOCS = Path(__file__).parents[1] / "docs"
 
 
-def test_every_query_is_listed_with_its_summary():
+def test_every_query_is_listed_with_its_description():
     listed = (DOCS / "queries.md").read_text(encoding="utf-8")
-    rows = {name: f"| `{name}` | {query.__doc__} |" for name, query in all_queries().items()}
+    rows = {
+        name: f"| `{name}` | {' '.join(query.__doc__.split())} |"
+        for name, query in all_queries().items()
+    }
     assert [name for name, row in rows.items() if row not in listed] == []
 
 
