@@ -23,14 +23,16 @@ def load_batches(
 
     Rows are added to `scan_batch`, `envelope`, `form`, `covering_letter` and `image` in a single
     version, with the `markers` to set and the `backups` to make. Ids continue from the last run's,
-    or from `first_id` if that is higher. A name is never loaded twice; a failed batch is tried
-    again once it has no failure marker.
+    or from `first_id` if that is higher. A batch is known by its name and its oldest entry, so it
+    is loaded only once but a rescan is loaded anew. A failed batch is tried again once it has no
+    failure marker.
     """
     with run.job(JOB) as draft, scratch_tables(run.spark) as keep:
         listing = run.tables.file_listing
         pending = loading.settled_batches(listing, run.as_of, quiet_time).where(~F.col("is_marked"))
         if "scan_batch" in draft.base:
-            pending = absent_from(draft.base.read("scan_batch"), pending, ["batch_name"])
+            loaded = draft.read("scan_batch").withColumnRenamed("batch_scanned", "first_change")
+            pending = absent_from(loaded, pending, ["batch_name", "first_change"])
         found = keep(loading.batch_documents(listing, pending))
         judged = draft.write("outcomes", loading.judge_batches(pending, found, listing))
 

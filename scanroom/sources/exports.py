@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,19 +19,22 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The bits of a feed line's `seq` that give its place within its file.
-_PLACE_BITS = 40
+# The column for the whole text of a row whose number of fields isn't the header's.
+RAGGED_ROW = "_row"
+
+# The bits in which `monotonically_increasing_id` counts the rows of one task.
+_PLACE_BITS = 33
 
 
 def _read_texts(spark: SparkSession, path: str, table: str, multi_line: bool) -> DataFrame:
-    """Every column that the header names, as text."""
+    """Every column that the header names, as text, and `RAGGED_ROW`."""
     [header] = spark.read.text(path, lineSep="\n").first() or [""]
     [names] = csv.reader([header])
     require_columns(table, names)
     # If the parser has to guess the line end, it also rewrites the line ends inside values.
     line_end = "\r\n" if header.endswith("\r") else "\n"
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**CSV_DIALECT).csv(
+    schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_ROW]])
+    return spark.read.options(**CSV_DIALECT, columnNameOfCorruptRecord=RAGGED_ROW).csv(
         path, schema, multiLine=multi_line, lineSep=line_end, enforceSchema=False
     )
 
@@ -40,8 +43,9 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     """Read an export under its table's schema, without losing a row to a bad value.
 
     A value that doesn't fit its type becomes null. `bad_column` names the row's first such column,
-    and `raw` keeps the texts of such a row. Raises `SchemaError` if the header lacks a declared
-    column; a file whose header differs from the others' fails when it is read.
+    or `RAGGED_ROW` if fields are missing or surplus, and `raw` keeps the texts of a bad row. Raises
+    `SchemaError` if the header lacks a declared column; a file whose header differs from the
+    others' fails when it is read.
 
     Values may hold line feeds, so each file is read by one task. If they never do, turn off
     `multi_line` to let Spark split large files.
@@ -51,38 +55,30 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     texts = {name: F.nullif(name, F.lit("")) for name in schema.names}
     values = {name: texts[name].try_cast(schema[name].dataType) for name in texts}
     misfits = [F.when(texts[name].isNotNull() & values[name].isNull(), name) for name in texts]
-    return raw.withColumn("bad_column", F.coalesce(*misfits)).select(
+    bad_column = F.coalesce(F.when(known(RAGGED_ROW), RAGGED_ROW), *misfits)
+    return raw.withColumns({"bad_column": bad_column, "raw": F.struct("*")}).select(
         *(value.alias(name) for name, value in values.items()),
         "bad_column",
-        F.when(known("bad_column"), F.struct(*texts)).alias("raw"),
+        F.when(known("bad_column"), F.col("raw")).alias("raw"),
     )
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of hourly review lists as `review_feed_line` rows.
+    """Read the hourly review lists as `review_feed_line` rows.
 
-    `seq` rises, with gaps, by the file's name and then by the line's place in the file. Large files
-    are read in blocks, each of which numbers its own lines from where it starts.
+    `seq` rises, with gaps, by the file's path and then by the line's place in the file. Large files
+    are read in blocks. Tasks number their own lines, and only the blocks are put in one order.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    names = sorted(uri.rpartition("/")[2] for uri in lines.inputFiles())
-    file_numbers = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("file_number", "file_name")
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("line_text"), *(f"_metadata.{column}" for column in block)
     )
-    in_block = Window.partitionBy("file_name", "file_block_start").orderBy("position")
-    # A block holds at most one line more than it has bytes, so twice its start leaves room enough.
-    place = 2 * F.col("file_block_start") + F.row_number().over(in_block)
+    # This list has one short item per block, just as Spark's own plan for the scan has.
+    blocks = lines.agg(F.sort_array(F.collect_set(F.struct(block))).alias("blocks"))
+    numbered = blocks.select(F.posexplode("blocks")).select("col.*", F.col("pos").cast("long"))
+    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
     return (
-        lines.select(
-            F.col("value").alias("line_text"),
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-        )
-        .withColumn("place", place)
-        .join(file_numbers, "file_name")
-        .select(
-            (F.col("file_number").cast("long") * 2**_PLACE_BITS + F.col("place")).alias("seq"),
-            "line_text",
-        )
+        lines.withColumn("place", place)
+        .join(numbered, block)
+        .select((F.shiftleft("pos", _PLACE_BITS) + F.col("place")).alias("seq"), "line_text")
     )

@@ -10,6 +10,9 @@ from scanroom.sinks.folders import Folder
 from scanroom.sinks.output import Version
 from scanroom.sources.schemas import SCHEMAS, conform
 
+# By default a stream skips files dated a week before the newest, as a restored file may well be.
+_OLDEST_FILE = "36500d"
+
 
 class _Table:
     """Makes `tables.form` another way to write `tables["form"]`."""
@@ -87,7 +90,7 @@ def stream_tables(
     """The tables of a Parquet extract as streams that follow the files arriving in it."""
 
     def load(name: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[name])
+        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _OLDEST_FILE)
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
         # The file source takes a plain path for a folder, so a single file is named by a glob.

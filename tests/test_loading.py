@@ -94,6 +94,13 @@ def test_later_runs_load_only_new_batches_under_new_ids(run):
     assert [row[:2] for row in loaded_forms(job)] == [("A/2_FORM", "A"), ("B/2_FORM", "B")]
 
 
+def test_a_new_scan_under_an_old_name_is_loaded_too(run):
+    load_batches(run(file_listing=arrived("A", "1_ENVELOPE", mtime=ago(days=1))))
+    job = run(file_listing=arrived("A", "1_ENVELOPE"))
+    load_batches(job)
+    assert published(job, JOB, "scan_batch", "batch_id", "batch_name") == [(1, "A"), (2, "A")]
+
+
 def test_sample_batches_load_as_a_walk_through_their_folders_would(spark, samples, tmp_path):
     extract = str(samples / "sf0.01")
     job = Run(read_tables(spark, extract), str(tmp_path), NOW)

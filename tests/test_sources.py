@@ -59,6 +59,18 @@ def test_bad_rows_are_quarantined_with_their_raw_values(run, tmp_path, multi_lin
     assert quarantined == [(2, "2024-02-30 00:00:00"), (3, None)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_rows_with_too_few_or_too_many_fields_are_quarantined(run, tmp_path, multi_line):
+    header = ["account_id", "account_username", "undeclared"]
+    path = write_csv(tmp_path / "accounts.csv", header, (1, "ann", ""), (2,), (3, "lee", "jo", ""))
+    job = run()
+    ingest.ingest_export(job, path, "staff_account", multi_line)
+    assert published(job, "export-staff_account", "staff_account") == [(1, "ann")]
+    assert published(job, "export-staff_account", "quarantine", "bad_column") == ["_row", "_row"]
+    ragged = published(job, "export-staff_account", "quarantine", "raw._row")
+    assert [row.strip() for row in ragged] == ["2", "3,lee,jo,"]
+
+
 def test_an_export_without_a_declared_column_fails(run, tmp_path):
     job = run()
     with pytest.raises(SchemaError, match="form_id"):
@@ -83,6 +95,14 @@ def test_feed_lines_keep_their_order_across_files_and_blocks(spark, tmp_path, co
     assert len(dict(lines)) == len(lines)
 
 
+def test_feed_files_of_one_name_in_several_folders_stay_apart(spark, tmp_path):
+    for folder in ("day 2", "day 1"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "list.txt").write_text(f"{folder} a\n{folder} b\n")
+    lines = rows_of(read_feed_files(spark, f"{tmp_path}/*"))
+    assert [text for _, text in lines] == ["day 1 a", "day 1 b", "day 2 a", "day 2 b"]
+
+
 @pytest.fixture
 def tree(tmp_path):
     root = tmp_path / "tree"

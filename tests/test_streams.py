@@ -1,6 +1,9 @@
 """The streams give the same tables however their input is cut, ordered and interrupted."""
 
+import os
+import time
 from dataclasses import replace
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -125,6 +128,14 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, run, streams, tmp
     assert rows_of(states) == [(1, NOW, 3, 1, 1)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(run, streams, tmp_path):
+    forms.form_states(run(), streams("form_event", event(1, 3, NOW)))
+    restored = streams("form_event", event(2, 3, NOW))
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(tmp_path / "in" / "form_event.parquet" / "part-1.parquet", (last_year, last_year))
+    assert rows_of(forms.form_states(run(), restored), "form_id") == [1, 2]
+
+
 def test_tables_are_not_continued_under_another_checkpoint(run, streams):
     first = run()
     forms.form_states(first, streams("form_event", event(1, 3, NOW)))
