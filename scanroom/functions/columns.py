@@ -36,6 +36,6 @@ def each_of(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*map(F.struct, fields)))
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+def hash_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     """A number from 0 to below `buckets` that equal keys share."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -63,8 +63,10 @@ def salted_join(
     crowded = {} if is_easy else crowded_buckets(counted, keys)
     if not crowded:
         return rows.join(lookup, list(keys), how)
+    # An int and a long hash differently, so both sides must hash their keys as the same types.
+    bucket = hash_bucket([F.col(key).cast(counted.schema[key].dataType) for key in keys], BUCKETS)
     by_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    shares = F.coalesce(F.try_element_at(by_bucket, hash_bucket(keys, BUCKETS)), F.lit(1))
+    shares = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
     dealt = rows.withColumn("_share", F.spark_partition_id() % shares)
     repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [*keys, "_share"], how).drop("_share")

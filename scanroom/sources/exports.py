@@ -50,16 +50,15 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     Values may hold line feeds, so each file is read by one task. If they never do, turn off
     `multi_line` to let Spark split large files.
     """
-    raw = _read_texts(spark, path, table, multi_line)
     schema = SCHEMAS[table]
-    texts = {name: F.nullif(name, F.lit("")) for name in schema.names}
-    values = {name: texts[name].try_cast(schema[name].dataType) for name in texts}
-    misfits = [F.when(texts[name].isNotNull() & values[name].isNull(), name) for name in texts]
-    bad_column = F.coalesce(F.when(known(RAGGED_ROW), RAGGED_ROW), *misfits)
-    return raw.withColumns({"bad_column": bad_column, "raw": F.struct("*")}).select(
-        *(value.alias(name) for name, value in values.items()),
-        "bad_column",
-        F.when(known("bad_column"), F.col("raw")).alias("raw"),
+    values = [F.nullif(c.name, F.lit("")).try_cast(c.dataType).alias(c.name) for c in schema]
+    misfits = [F.when((F.col("raw")[name] != "") & ~known(name), name) for name in schema.names]
+    is_ragged = F.col("raw")[RAGGED_ROW].isNotNull()
+    return (
+        _read_texts(spark, path, table, multi_line)
+        .select(*values, F.struct("*").alias("raw"))
+        .withColumn("bad_column", F.coalesce(F.when(is_ragged, RAGGED_ROW), *misfits))
+        .select(*schema.names, "bad_column", F.when(known("bad_column"), F.col("raw")).alias("raw"))
     )
 
 

@@ -22,7 +22,7 @@ def walk_through(history):
 
 @pytest.mark.parametrize(("long_above", "n_long"), [(0, 311), (100, 300), (1000, 0)])
 def test_look_ups_agree_with_a_walk(tables, configure, long_above, n_long):
-    configure({HOT_KEY_SETTING: long_above})
+    configure({HOT_KEY_SETTING: long_above, "spark.sql.adaptive.coalescePartitions.enabled": False})
     dice = Random(0)
     histories = [
         [

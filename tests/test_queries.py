@@ -31,6 +31,8 @@ def results(spark, extract, awkward_extract):
     session.conf.set("spark.sql.codegen.wholeStage", True)
     if extract == awkward_extract:
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        session.conf.set("spark.sql.shuffle.partitions", 5)
         session.conf.set(HOT_KEY_SETTING, 3)
     pool = ThreadPoolExecutor(6)
     yield {
