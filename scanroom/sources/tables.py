@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.sinks.folders import Folder
 from scanroom.sinks.output import Version
-from scanroom.sources.schemas import SCHEMAS, conform
+from scanroom.sources.schemas import SCHEMAS, conform, require_columns
 
 # By default a stream skips files dated a week before the newest, as a restored file may well be.
 _OLDEST_FILE = "36500d"
@@ -87,14 +87,20 @@ def published_tables(version: Version, fallback: Tables | None = None) -> Tables
 def stream_tables(
     spark: SparkSession, folder: str, files_per_increment: int | None = None
 ) -> Tables:
-    """The tables of a Parquet extract as streams that follow the files arriving in it."""
+    """The tables of a Parquet extract as streams that follow the files arriving in it.
+
+    A declared schema would read a missing column as nulls, so the files so far are checked first.
+    """
+    extract = Folder(spark, folder)
 
     def load(name: str) -> DataFrame:
+        is_file = extract.holds_file(f"{name}.parquet")
+        if is_file or extract.last_name(f"{name}.parquet/[^_.]*"):
+            require_columns(name, spark.read.parquet(table_path(folder, name)).columns)
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _OLDEST_FILE)
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
         # The file source takes a plain path for a folder, so a single file is named by a glob.
-        is_file = Folder(spark, folder).holds_file(f"{name}.parquet")
         return reader.parquet(table_path(folder, f"{{{name}}}" if is_file else name))
 
     return Tables(spark, load)

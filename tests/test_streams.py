@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scanroom.errors import SchemaError
 from scanroom.plans.run import Run
 from scanroom.queries.catalog import sql_for
 from scanroom.sinks.output import Draft
@@ -136,6 +137,13 @@ def test_a_file_that_arrives_with_an_old_date_is_still_read(run, streams, tmp_pa
     assert rows_of(forms.form_states(run(), restored), "form_id") == [1, 2]
 
 
+def test_a_stream_needs_its_declared_columns(spark, tables, run, tmp_path):
+    events = tables(form_event=[event(1, 3, NOW)]).form_event
+    events.drop("form_event_occurred").write.parquet(str(tmp_path / "in" / "form_event.parquet"))
+    with pytest.raises(SchemaError, match="form_event_occurred"):
+        forms.form_states(run(), stream_tables(spark, str(tmp_path / "in")))
+
+
 def test_tables_are_not_continued_under_another_checkpoint(run, streams):
     first = run()
     forms.form_states(first, streams("form_event", event(1, 3, NOW)))
