@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which also names the file system when the path leaves that out."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
