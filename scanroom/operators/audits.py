@@ -145,12 +145,11 @@ def reconcile_folders(scan_batch: DataFrame, listing: DataFrame) -> DataFrame:
 def reconcile_page_indexes(listing: DataFrame) -> DataFrame:
     """Folders of ready batches that are `not_on_disk`, `not_indexed` or indexed in `conflict`."""
     batches = ready_batches(listing)
-    indexed = (
-        page_counts(listing)
-        .groupBy("batch_name", "folder")
-        .agg(F.min("pages").alias("min_pages"), F.max("pages").alias("max_pages"))
-        .join(batches, "batch_name")
+    lines = page_counts(listing)
+    folders = lines.groupBy("batch_name", "folder").agg(
+        F.min("pages").alias("min_pages"), F.max("pages").alias("max_pages")
     )
+    indexed = salted_join(folders, batches, ["batch_name"], like=lines)
     children = (
         directories(listing, PRE_OCR)
         .where(~paths.is_top_level())

@@ -21,6 +21,7 @@ from scanroom.operators.workflow import (
     with_batch_id,
     with_form_totals,
 )
+from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import FORM_ACCEPTED, FORM_IDENTIFIED, FORM_SENT_TO_QA, QA_OUTCOMES
 
@@ -61,11 +62,13 @@ def first_events(form_event: DataFrame, **types: int) -> DataFrame:
 def turnaround(tables: Tables) -> DataFrame:
     """When each form was scanned, identified, sent to QA and checked, and the waits between."""
     events = tables.form_event
-    firsts = first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
-    requests = first_events(events, sent=FORM_SENT_TO_QA)
+    firsts = materialize(
+        first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
+    )
+    requests = firsts.where(known("sent_to_qa")).select("form_id", "sent_to_qa")
     checks = (
         salted_join(form_events(events, *QA_OUTCOMES), requests, ["form_id"])
-        .where(F.col("occurred") >= F.col("sent"))
+        .where(F.col("occurred") >= F.col("sent_to_qa"))
         .groupBy("form_id")
         .agg(F.min("occurred").alias("checked"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -29,8 +30,19 @@ def with_placeholders(rows: DataFrame, column: str, values: Iterable[str]) -> Da
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark reckons the rows to be within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    spark = rows.sparkSession
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    [(plans,)] = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()
+    estimate = re.search(r"sizeInBytes=([^,)]+)", plans)
+    return bool(estimate) and _bytes(estimate[1]) <= limit
+
+
+def _bytes(size: str) -> float:
+    """Read a size as Spark writes it, such as `256k`, `10MB`, `1.5 GiB` or `2.1E+22 B`."""
+    number, prefix = re.fullmatch(r"(.*\d)\s*([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(prefix)
 
 
 def absent_from(history: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,8 +58,16 @@ def absent_from(history: DataFrame, rows: DataFrame, keys: list[str]) -> DataFra
 
 def bucket_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The number of rows in each of the `BUCKETS` hash buckets of the keys."""
-    sizes = dict(rows.groupBy(hash_bucket(keys, BUCKETS)).count().collect())
-    return [sizes.get(bucket, 0) for bucket in range(BUCKETS)]
+    return bucket_sizes_by(rows, [keys])[0]
+
+
+def bucket_sizes_by(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
+    """The `bucket_sizes` for each of several keys, from one scan."""
+    starts = range(0, len(key_sets) * BUCKETS, BUCKETS)
+    buckets = [start + hash_bucket(keys, BUCKETS) for start, keys in zip(starts, key_sets)]
+    counts = rows.select(F.explode(F.array(buckets)).alias("bucket")).groupBy("bucket").count()
+    sizes = dict(counts.collect())
+    return [[sizes.get(start + bucket, 0) for bucket in range(BUCKETS)] for start in starts]
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], name: str, first: int = 1) -> DataFrame:

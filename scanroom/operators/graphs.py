@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.operators.frames import union_all
-from scanroom.operators.skew import skew_safe
+from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.sinks.scratch import materialize, scratch_tables
 
 # A node with at most this many incoming edges is cheap to bypass.
@@ -111,9 +111,7 @@ def _advance(graph: DataFrame, bypass_degree: int) -> DataFrame:
             hubs.withColumns({"source": F.col("target"), "length": F.lit(0)}),
         ]
     ).select("source", F.col("target").alias("via"), F.col("length").alias("lead"))
-    onward = (
-        edges.withColumnRenamed("source", "via")
-        .join(ways_in, "via")
-        .select("source", "target", (F.col("lead") + F.col("length")).alias("length"))
+    onward = salted_join(edges.withColumnRenamed("source", "via"), ways_in, ["via"]).select(
+        "source", "target", (F.col("lead") + F.col("length")).alias("length")
     )
     return _shortest_edges(distances.unionByName(onward))

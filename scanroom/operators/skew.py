@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS, bucket_sizes, is_small
+from scanroom.operators.frames import BUCKETS, bucket_sizes_by, is_small
 
 # The session setting that fixes above how many rows a key is hot.
 HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
@@ -28,19 +29,32 @@ def _hot_key_rows(spark: SparkSession, n_rows: int) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(default)))
 
 
-def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash buckets that hold a hot key, and for each how many average buckets it would fill.
+class KeyCounts:
+    """How rows are spread over each of some keys. One scan counts all, if any is ever needed."""
 
-    This takes one scan of the key columns.
-    """
-    sizes = bucket_sizes(rows, keys)
-    n_rows = sum(sizes)
-    limit = _hot_key_rows(rows.sparkSession, n_rows)
-    return {
-        bucket: math.ceil(size * BUCKETS / n_rows)
-        for bucket, size in enumerate(sizes)
-        if size > limit
-    }
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.rows = rows
+        self._key_sets = list(map(tuple, key_sets))
+
+    @cached_property
+    def _sizes(self) -> dict[tuple[str, ...], list[int]]:
+        return dict(zip(self._key_sets, bucket_sizes_by(self.rows, self._key_sets)))
+
+    def crowded(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hash buckets that hold a hot key, and how many average buckets each would fill."""
+        sizes = self._sizes[tuple(keys)]
+        n_rows = sum(sizes)
+        limit = _hot_key_rows(self.rows.sparkSession, n_rows)
+        return {
+            bucket: math.ceil(size * BUCKETS / n_rows)
+            for bucket, size in enumerate(sizes)
+            if size > limit
+        }
+
+
+def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """`KeyCounts.crowded` for a single key."""
+    return KeyCounts(rows, keys).crowded(keys)
 
 
 def salted_join(
@@ -48,7 +62,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    like: DataFrame | None = None,
+    like: DataFrame | KeyCounts | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` with a `lookup` that has few rows per key.
 
@@ -56,11 +70,15 @@ def salted_join(
     attempt, and its lookup rows are repeated for each share. That at most doubles the lookup.
 
     Finding the hot keys reads `rows` once more. If that is costly, give a cheaper frame whose keys
-    are spread `like` theirs. If either side is small or no key is hot, the join is a plain one.
+    are spread `like` theirs, or counts that other joins share. If either side is small or no key is
+    hot, the join is a plain one.
     """
-    counted = rows if like is None else like
+    counts = like if isinstance(like, KeyCounts) else KeyCounts(
+        rows if like is None else like, keys
+    )
+    counted = counts.rows
     is_easy = is_small(counted.select(*keys)) or is_small(lookup)
-    crowded = {} if is_easy else crowded_buckets(counted, keys)
+    crowded = {} if is_easy else counts.crowded(keys)
     if not crowded:
         return rows.join(lookup, list(keys), how)
     # An int and a long hash differently, so both sides must hash their keys as the same types.
