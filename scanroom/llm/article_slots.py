@@ -19,8 +19,8 @@ _COMMENT_LABELS = frozenset({"comment", "comments", "discussion", "replies", "re
 _FURNITURE_LABELS = _COMMENT_LABELS | frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent"
     " contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related share sharing sidebar signup"
-    " social sponsor sponsored subscribe tags toolbar topbar undisplayed widget".split()
+    " newsletter notice pager pagination popup promo recommended related share sharing sidebar"
+    " signup social sponsor sponsored subscribe tags toolbar topbar undisplayed widget".split()
 )
 
 # Elements that divide a page into regions. The others only give form to running text.
@@ -62,8 +62,8 @@ class Slot:
         prose = self.chars_per_page * (1.01 - self.link_share) * self.novelty
         is_marked = any(map(_is_marked_article, self.path))
         has_headline = "h1" in _inner_tags(self.region) and self.region.name
-        in_record = any(map(self.is_record, self.path))
-        return prose * (4 if is_marked else 1) * (4 if has_headline else 1) / (4 if in_record else 1)
+        place = 1 / 4 if any(map(self.is_record, self.path)) else 4 if has_headline else 1
+        return prose * place * (4 if is_marked else 1)
 
     @cached_property
     def region(self) -> Part:
@@ -82,8 +82,8 @@ class Slot:
         is_named = part.labels or part.tag == "section"
         has_namesake = is_named and sum(other.name == part.name for other in siblings) > 1
         is_one_of_many = (has_namesake or self.repeats(part)) and "h1" not in _inner_tags(part)
-        is_region = part.tag in _REGION_TAGS or part.tag == "td" and part.inner_names != {TEXT}
-        return is_region and not is_one_of_many
+        is_layout_cell = part.tag == "td" and [str(inner) for inner in part.parts] != [TEXT]
+        return (part.tag in _REGION_TAGS or is_layout_cell) and not is_one_of_many
 
     def repeats(self, part: Part) -> bool:
         """Whether a part of the path may occur several times in a row."""
@@ -92,7 +92,7 @@ class Slot:
     def is_record(self, part: Part) -> bool:
         """Whether a part of the path is one of many with several fields, as comments are."""
         is_box = part.tag in ("article", "div", "li")
-        return is_box and self.repeats(part) and len(part.inner_names - {"li", "ol", "ul"}) > 2
+        return is_box and self.repeats(part) and len(list(part.slot_paths())) > 1
 
 
 def _inner_tags(part: Part) -> set[str]:
@@ -130,22 +130,33 @@ def article_slots(slots: Iterable[Slot], site_novelty: float) -> list[Slot]:
     if body is None:
         return []
     depth, position = body.path.index(body.region) + 1, candidates.index(body)
+    body_names = {part.name for part in body.path[depth].ungrouped()}
 
     def belongs(slot: Slot, is_after_body: bool) -> bool:
-        inner = slot.path[depth:]
+        branch, inner = slot.path[depth], slot.path[depth:]
         is_plain = not any(part.labels or part.tag in _REGION_TAGS for part in inner)
-        is_among_body = inner[0] is body.path[depth]
-        if slot is body or slot.is_headline and is_plain or is_among_body and is_plain:
+        is_among_body = branch is body.path[depth]
+        if slot is body or is_plain and (slot.is_headline or is_among_body):
             return True
-        is_thread = is_after_body and not is_among_body and any(map(slot.is_record, inner))
-        return not (is_template(slot) or is_thread or slot.link_share > 0.7 and not slot.is_headline)
+        if is_after_body and not is_among_body:
+            # Unless the site marks where its article ends, a new kind of box ends it.
+            is_new_box = branch.tag in _REGION_TAGS and branch.name not in body_names
+            if is_new_box and body.region.tag != "article" or any(map(slot.is_record, inner)):
+                return False
+        is_insert = body.path[-2].tag == "p" and slot.path[-2].tag == "div" and slot.path[-2].labels
+        if is_insert and slot.path[-2].inner_names == {TEXT}:
+            return False
+        return not is_template(slot) and (slot.link_share < 0.7 or slot.is_headline)
 
     inside = [
         slot
         for at, slot in enumerate(candidates)
         if body.region in slot.path and belongs(slot, at > position)
     ]
-    if any(slot.is_headline for slot in inside):
+    above = [slot for slot in prose[: prose.index(body)] if body.region not in slot.path]
+    headlines = [slot for slot in above if slot.is_headline]
+    if not headlines or any(slot.is_headline for slot in inside):
         return inside
-    above = [slot for slot in own[: own.index(body)] if slot.is_headline]
-    return above[-1:] + inside
+    # A headline in a box of its own brings along what follows it there, such as a summary.
+    box = next(part for part in headlines[-1].path if part not in body.path)
+    return [slot for slot in above[above.index(headlines[-1]) :] if box in slot.path] + inside

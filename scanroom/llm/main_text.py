@@ -43,8 +43,8 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's `page_id`, `url` and `text`: the article's blocks in order, a line each.
 
-    Null or empty `html`, and a page with nothing but furniture, give the empty text. Pages without a
-    host are treated as one site, and a host's only page is judged by its own markup and lengths.
+    Null or empty `html`, and a page with nothing but furniture, give the empty text. Pages without
+    a host are treated as one site, and a host's only page is judged by its own markup and lengths.
     Every row gets a result, also with a null or repeated id, and copies of a page aren't mistaken
     for a template. Other columns are ignored.
     """
@@ -194,5 +194,9 @@ def _infer_wrapper(layouts: pa.Table) -> pa.Table:
     ]
     kind = pa.list_(pa.struct({"layout_id": pa.int64(), "slots": pa.list_(pa.int32())}))
     return pa.table(
-        {"host": layouts["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array([chosen], kind)}
+        {
+            "host": layouts["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array(
+                [chosen], kind
+            )
+        }
     )

@@ -13,9 +13,9 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements that start a new block of text. Any other element is part of the running text.
 _BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption"
-    " figure footer form header hgroup legend li main menu nav ol p pre section summary table tbody"
-    " td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset"
+    " figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary"
+    " table tbody td tfoot th thead tr ul".split()
 )
 _BREAKS = frozenset({"br", "hr", "body", "head", "html"})
 

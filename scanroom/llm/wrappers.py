@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over the tokens of a site's pages.
 
 The method follows Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A page is a wrapper that
-matches only itself. Aligning it with the next page generalises it: text becomes a slot, what only one
-side has becomes optional, and what recurs becomes a repeated group. Written out, one reads
+matches only itself. Aligning it with the next page generalises it: text becomes a slot, what only
+one side has becomes optional, and what recurs becomes a repeated group. Written out, one reads
 
     <nav <li # >+ > <div.notice # >? <article <h1 # > ( <h2 # >? <p # >? )+ >
 """
@@ -29,7 +29,7 @@ _MAX_SIBLINGS = 64
 
 @dataclass(frozen=True, eq=False)
 class Part:
-    """An element, a `GROUP` or a `TEXT` slot. A slot lists the `members` that were merged into it."""
+    """An element, a `GROUP` or a `TEXT` slot. A slot lists the `members` merged into it."""
 
     name: str
     parts: tuple[Part, ...] = ()
@@ -92,7 +92,9 @@ def folded(page: Part) -> Part:
 
 
 def align(one: Part, other: Part) -> Part:
-    """A part that matches whatever either of two like parts does. Labels that differ are dropped."""
+    """A part that matches whatever either of two like parts does, with their common labels."""
+    if GROUP in (one.name, other.name):
+        return replace(_repeated([one, other]), is_optional=one.is_optional or other.is_optional)
     parts = []
     for pair in _paired(one.parts, other.parts):
         parts.append(align(*pair) if len(pair) == 2 else replace(pair[0], is_optional=True))
@@ -137,7 +139,9 @@ def _repeated(stretch: list[Part]) -> Part:
     flags = {"is_optional": all(part.is_optional for part in stretch), "is_repeated": True}
     if len(merged) == 1:
         return replace(merged[0], **flags)
-    return Part(GROUP, tuple(replace(m, is_optional=True, is_repeated=False) for m in merged), **flags)
+    return Part(
+        GROUP, tuple(replace(m, is_optional=True, is_repeated=False) for m in merged), **flags
+    )
 
 
 def align_all(parts: list[Part]) -> Part:
@@ -148,10 +152,13 @@ def align_all(parts: list[Part]) -> Part:
 
 
 def _likeness(one: Part, other: Part) -> float:
-    """Above 0 if the parts may stand for each other. Groups meet their like when folded."""
-    if one.tag != other.tag or one.name == GROUP:
+    """Above 0 if the parts may stand for each other."""
+    if GROUP in (one.name, other.name):
+        return 3 * len({*map(_kind, one.ungrouped())} & {*map(_kind, other.ungrouped())})
+    if one.tag != other.tag:
         return 0
-    shared = len(one.inner_names & other.inner_names) / max(1, len(one.inner_names | other.inner_names))
+    names = one.inner_names | other.inner_names
+    shared = len(one.inner_names & other.inner_names) / max(1, len(names))
     if one.name == other.name:
         return 1 + 2 * shared
     is_variant = one.labels & other.labels and len(one.inner_names) > 2 and shared > 0.5
@@ -173,10 +180,13 @@ def _paired(ones: tuple[Part, ...], others: tuple[Part, ...]) -> Iterator[tuple[
             best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
     i = j = 0
     while i < len(ones) or j < len(others):
-        if i < len(ones) and best[i][j] == best[i + 1][j]:
+        may_skip_one = i < len(ones) and best[i][j] == best[i + 1][j]
+        may_skip_other = j < len(others) and best[i][j] == best[i][j + 1]
+        # Where either order will do, running text goes first, lest a box get caught up in it.
+        if may_skip_one and not (may_skip_other and ones[i].labels and not others[j].labels):
             yield (ones[i],)
             i += 1
-        elif j < len(others) and best[i][j] == best[i][j + 1]:
+        elif may_skip_other:
             yield (others[j],)
             j += 1
         else:
