@@ -71,7 +71,9 @@ def learn_rules(
     """
     rules, left = [], np.ones(len(is_target), bool)
     while (left & is_target).any():
-        nth_of_class = np.where(is_target, np.cumsum(left & is_target), np.cumsum(left & ~is_target))
+        nth_of_class = np.where(
+            is_target, np.cumsum(left & is_target), np.cumsum(left & ~is_target)
+        )
         pruning = left & (nth_of_class % 3 == 0)
         grown = _grow(features, is_target, left & ~pruning, max_thresholds)
         if not grown:
@@ -87,8 +89,9 @@ def learn_rules(
         )
         if is_target[covered].sum() < min_support or not is_precise:
             break
-        rules.append(rule)
-        left &= ~covered
+        # Now that its length is settled, all the rows can help to place its thresholds.
+        rules.append(Rule(_grow(features, is_target, left, len(rule.thresholds)) or grown))
+        left &= ~rules[-1].holds(features)
     return rules
 
 
@@ -113,20 +116,20 @@ def _grow(
 def _best_thresholds(
     name: str, values: np.ndarray, is_target: np.ndarray
 ) -> Iterator[tuple[float, float, Threshold]]:
-    """The best cut in each direction: its FOIL gain, the relative gap that it lies in, and itself."""
-    levels, level = np.unique(values, return_inverse=True)
+    """The best cut in each direction: its FOIL gain, the width of its gap, and itself.
+
+    Rows within a margin of a cut count against it, so a few rows can't lure it into a crowd.
+    """
+    levels = np.unique(values)
     if len(levels) < 2:
         return
-    rows_below = np.cumsum(np.bincount(level))[:-1]
-    targets_below = np.cumsum(np.bincount(level, is_target))[:-1]
-    sides = {
-        False: (targets_below, rows_below),
-        True: (is_target.sum() - targets_below, len(values) - rows_below),
-    }
-    for is_above, (targets, rows) in sides.items():
-        gains = targets * np.log(np.maximum(targets, 1) / rows / is_target.mean())
+    cuts, margin = (levels[:-1] + levels[1:]) / 2, values.std() * min(0.3, 30 / len(values))
+    for is_above, sign in ((False, 1), (True, -1)):
+        targets = np.searchsorted(np.sort(sign * values[is_target]), sign * cuts - margin)
+        others = np.searchsorted(np.sort(sign * values[~is_target]), sign * cuts + margin)
+        precision = np.maximum(targets, 1) / np.maximum(targets + others, 1)
+        gains = targets * np.log(precision / is_target.mean())
         best = gains.argmax()
-        low, high = levels[best : best + 2]
         if gains[best] > 0:
-            threshold = Threshold(name, is_above, float(low + high) / 2)
-            yield round(gains[best], 6), (high - low) / values.std(), threshold
+            gap = (levels[best + 1] - levels[best]) / values.std()
+            yield round(gains[best], 6), gap, Threshold(name, is_above, float(cuts[best]))

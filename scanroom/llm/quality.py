@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ _COUNTED_BYTES = {
     "n_digits": string.digits.encode(),
     "n_marks": string.punctuation.encode(),
 }
-_BYTE_CLASSES = np.array([[byte in own for byte in range(256)] for own in _COUNTED_BYTES.values()], int)
+_BYTE_CLASSES = np.array(
+    [[byte in own for byte in range(256)] for own in _COUNTED_BYTES.values()], int
+)
 _WORD_COUNTS = ("n_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines")
 _STATISTICS = pa.struct(dict.fromkeys([*_WORD_COUNTS, *_COUNTED_BYTES], pa.int64()))
 
@@ -72,21 +74,6 @@ def _features(counts: Column) -> dict[str, Column]:
     return {"n_words": counts["n_words"], **ratios}
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> list[Rule]:
-    """Rules that describe the documents whose `labels.quality` is 0.
-
-    They are fitted on a `labelled_sample` of at most `max_rows`, of which only ten numbers per row
-    leave the executors. Without examples of both labels there are no rules.
-    """
-    sample = labelled_sample(docs, labels, "quality", max_rows)
-    features = _features(text_statistics("text"))
-    columns = (feature.alias(name) for name, feature in features.items())
-    table = sample.select(F.xxhash64("doc_id").alias("order"), "label", *columns).toArrow()
-    table = table.sort_by("order")
-    values = {name: table[name].to_numpy() for name in features}
-    return learn_rules(values, ~table["label"].to_numpy())
-
-
 @dataclass(frozen=True)
 class QualityFilter:
     """Two fixed limits, then the learned rules in their order.
@@ -98,6 +85,25 @@ class QualityFilter:
     min_words: int = 50
     max_repeat_percent: int = 50
 
+    def learn(self, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityFilter:
+        """This filter with rules for documents that pass its limits but have `labels.quality` 0.
+
+        They are fitted on a `labelled_sample` of at most `max_rows`, of which only a few numbers
+        per row leave the executors. Without examples of both labels there are no rules.
+        """
+        counts = F.col("counts")
+        features = _features(counts)
+        examples = (
+            labelled_sample(docs, labels, "quality", max_rows)
+            .withColumn("counts", text_statistics("text"))
+            .withColumns({**features, "order": F.xxhash64("doc_id")})
+            .select(*features, "order", "label", (~self._fails_limits(counts)).alias("passes"))
+            .toArrow()
+        )
+        examples = examples.filter(examples["passes"]).sort_by("order")
+        values = {name: examples[name].to_numpy() for name in features}
+        return replace(self, rules=learn_rules(values, ~examples["label"].to_numpy()))
+
     def judge(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, the `text_statistics`, `base_failed`, `kept`, and the first `rule` that holds.
 

@@ -1,6 +1,7 @@
 """Each operator applied, with production settings, to the tables of one folder.
 
-Large outputs such as ids and item lists are reduced to digests, so that two runs are easy to compare.
+Large outputs such as ids and item lists are reduced to digests, so that two runs are easy to
+compare.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic. A quarter of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
-    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(docs, labels)
     scores = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -62,7 +64,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def written(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     known = [shape.kind for shape in secret_scan.SHAPES]
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
@@ -74,12 +77,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics, whether it is kept, and the learned rule that speaks against it."""
+    """Every document's statistics, whether it is kept, and any learned rule against it."""
     docs = read_table(spark, data_dir, "documents")
-    rules = quality.learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    learned = quality.QualityFilter().learn(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = quality.QualityFilter(rules).judge(docs)
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
+    return learned.judge(docs).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
