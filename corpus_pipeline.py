@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 
-`DATA_DIR` has the tables `documents`, `labels` and `benchmark`. Every stage but the last returns rows
-of its input with the same columns, whatever these are called. All take null and repeated ids, null
-texts and empty tables; each says what becomes of them.
+`DATA_DIR` has the tables `documents`, `labels` and `benchmark`. Every stage but the last returns
+rows of its input with the same columns, whatever these are called. All take null and repeated ids,
+null texts and empty tables; each says what becomes of them.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from scanroom.sinks.scratch import scratch_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short or repetitive, or that rules learned from the labels reject."""
+    """Drop texts that are null, short or repetitive, or that the learned rules reject."""
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return quality.QualityFilter(quality.learn_quality_rules(*labelled)).apply(docs)
+    return quality.QualityFilter().learn(*labelled).apply(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and correct `n_chars`. No row goes, and texts without any stay as they are."""
+    """Mask credentials and correct `n_chars`. No row goes, and other texts stay as they are."""
     return secret_scan.mask_secrets(docs)
 
 
