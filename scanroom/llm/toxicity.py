@@ -1,9 +1,9 @@
 """A toxicity classifier that doesn't take the mention of a group for an insult.
 
 It is a logistic regression over words and word stems, trained with counterfactual logit pairing
-(Garg et al., 2019): identity terms in the labelled sentences are swapped, and any change of score is
-penalised. Weights are sparse and never negative, so the model reads as a lexicon, and adding kind
-words can't cancel an insult.
+(Garg et al., 2019): identity terms in the labelled sentences are swapped, and any change of score
+is penalised. Weights are sparse and never negative, so the model reads as a lexicon, and adding
+kind words can't cancel an insult.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ class ToxicityModel:
         weights = np.array(list(self.lexicon.values()), float)
 
         def of_chunk(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_features(_term_counts(texts, terms)).times(weights) + self.bias))
+            return pa.array(
+                _sigmoid(_features(_term_counts(texts, terms)).times(weights) + self.bias)
+            )
 
         return map_chunks(text, of_chunk, pa.float64())
 
@@ -102,14 +104,18 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[str], max_pairs: i
     sentences = (
         docs.where(F.size(_count_terms("text", identity_terms)["terms"]) > 0)
         .select(F.explode(F.split(F.lower("text"), r"[.!?\n]")).alias("sentence"))
-        .select("sentence", F.explode(_count_terms("sentence", identity_terms)["terms"]).alias("own"))
+        .select(
+            "sentence", F.explode(_count_terms("sentence", identity_terms)["terms"]).alias("own")
+        )
         .withColumn("swap", F.explode(F.sequence(F.lit(1), F.lit(_SWAPS_PER_MENTION))))
     )
     n_groups = max(2, len(identity_terms))
     shift = 1 + F.pmod(F.xxhash64("sentence", "own", "swap"), F.lit(n_groups - 1))
     other = F.get(groups, ((F.col("own") + shift) % n_groups).cast("int"))
     mention = F.concat(F.lit(r"(?<![\pL\pN])"), F.get(groups, "own"), F.lit(r"(?![\pL\pN])"))
-    pairs = sentences.select("sentence", F.regexp_replace("sentence", mention, other).alias("swapped"))
+    pairs = sentences.select(
+        "sentence", F.regexp_replace("sentence", mention, other).alias("swapped")
+    )
     return pairs.distinct().orderBy(F.xxhash64("sentence", "swapped")).limit(max_pairs)
 
 
@@ -173,7 +179,9 @@ def _tally(
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> pa.StructArray:
     doc, codes, views = _terms_of(texts)
-    docs, found, counts = _tally(doc, [pc.index_in(view, terms) for view in views], codes, len(terms))
+    docs, found, counts = _tally(
+        doc, [pc.index_in(view, terms) for view in views], codes, len(terms)
+    )
     bounds = np.searchsorted(docs, np.arange(len(texts) + 1))
     return structs(
         n_words=np.bincount(doc, minlength=len(texts)),
@@ -203,11 +211,10 @@ class _Matrix(NamedTuple):
 
 
 def _features(counted: pa.StructArray) -> _Matrix:
-    """Between counts and shares: a term weighs less in a long text, but not in proportion."""
+    """Counts in short texts and rates per 100 words in long ones, where chance hits add up."""
     n_words, terms, counts = counted.flatten()
     row = pc.list_parent_indices(terms).to_numpy()
-    damping = (1 + n_words.to_numpy()[row] / 100) ** 0.75
-    value = counts.flatten().to_numpy() / damping
+    value = counts.flatten().to_numpy() / (1 + n_words.to_numpy()[row] / 100)
     return _Matrix(len(counted), row, terms.flatten().to_numpy(), value)
 
 
