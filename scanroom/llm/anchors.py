@@ -101,7 +101,11 @@ def cheapest_blocks(max_distance: int, n_fingerprints: int) -> list[Block]:
 
 
 def spanning_links(
-    prints: DataFrame, max_distance: int, blocks: list[Block], keep: Keep, tile_rows: int = TILE_ROWS
+    prints: DataFrame,
+    max_distance: int,
+    blocks: list[Block],
+    keep: Keep,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Edges that connect distinct `fingerprint`s just as all links within the distance would.
 
@@ -154,8 +158,9 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
         for part in bounded_slices(counts, _COMPARED_AT_ONCE):
             one = np.repeat(homes[part], counts[part])
             other = visitors[ranges(firsts[part], counts[part])]
+            distance = np.bitwise_count((one ^ other).view(np.uint64))
             # Each of two close fingerprints visits the other's home, so one direction is enough.
-            is_link = (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance) & (one < other)
+            is_link = (distance <= max_distance) & (one < other)
             if is_link.any():
                 yield _stars(one[is_link], other[is_link])
 

@@ -47,7 +47,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
 
 
 def with_spans_replaced(docs: DataFrame, spans: Column, replacement: str) -> DataFrame:
-    """The same rows and columns with spans of `text` replaced. A changed row's `n_chars` follows."""
+    """The same rows and columns with spans of `text` replaced, and `n_chars` kept in step."""
     marked = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
     rewritten = marked.select(
         "row", replace_spans(F.col("row.text"), F.col("spans"), replacement).alias("text")

@@ -31,7 +31,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     def reach_back(totals: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own))
+            totals, lambda own, at: F.when(at < reach, own).otherwise(
+                combine(totals[at - reach], own)
+            )
         )
 
     def scan(start: Column) -> Column:
@@ -45,7 +47,9 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """The `start`, `end` and `value` of each leftmost match, or of a `group` that ends it."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+        )
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

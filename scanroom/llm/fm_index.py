@@ -50,7 +50,7 @@ class BitVector:
 
 
 class WaveletTree:
-    """A wavelet tree in its pointerless matrix layout: one bit vector per level, lowest bit first."""
+    """A wavelet tree in its matrix layout: one bit vector per level, lowest bit first."""
 
     def __init__(self, symbols: np.ndarray, n_bits: int) -> None:
         self._levels = []
@@ -88,7 +88,9 @@ class FmIndex:
         alive = np.arange(len(ends))
         for back in range(1, lengths.max(initial=0) + 1):
             alive = alive[(lengths[alive] >= back) & (rows[0, alive] < rows[1, alive])]
-            rows[:, alive] = self._transform.sorted_place(rows[:, alive], symbols[ends[alive] - back])
+            rows[:, alive] = self._transform.sorted_place(
+                rows[:, alive], symbols[ends[alive] - back]
+            )
         return rows
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

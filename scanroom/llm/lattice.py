@@ -38,7 +38,7 @@ class Lattice:
         after[by_depth] = np.arange(1, len(data) + 1)
         before = np.where(depth > 0, np.roll(after, 1), 0)
 
-        # Follow the trie from every byte. Each node gets its edges from the shortest to the longest.
+        # Follow the trie from every byte. A node gets its edges in order of length.
         n_edges, found = np.zeros(len(data) + 1, np.int32), []
         source, at, state = before, np.arange(len(data)), trie.moves[0, data]
         while len(at):

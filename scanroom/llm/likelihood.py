@@ -110,7 +110,8 @@ def count_words(docs: DataFrame, is_training: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             words = split_words(pc.ascii_lower(batch["text"]), NOT_WHITE_SPACE)
-            trains, n_distinct = batch["trains"].to_numpy(zero_copy_only=False), len(words.vocabulary)
+            trains = batch["trains"].to_numpy(zero_copy_only=False)
+            n_distinct = len(words.vocabulary)
             trained = words.codes[np.repeat(trains, np.diff(words.bounds))]
             yield pa.record_batch(
                 {
@@ -205,7 +206,9 @@ def _sum_frequent_words(docs: DataFrame, frequent: pa.Table) -> DataFrame:
                     "text_hash": batch["text_hash"],
                     "n_tokens": np.diff(bounds),
                     **sums,
-                    "rare_words": lists(vocabulary.take(codes[rare]), np.searchsorted(rare, bounds)),
+                    "rare_words": lists(
+                        vocabulary.take(codes[rare]), np.searchsorted(rare, bounds)
+                    ),
                 }
             )
 

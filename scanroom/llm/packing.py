@@ -36,8 +36,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = WI
     """Encode each document, append `end_id`, and cut the ids into full windows and a rest.
 
     A piece has `doc_id`, `start` within the document, `length`, `doc_tokens` and its `ids`. Every
-    row is a document of its own, also with a null or repeated id. A null or empty text is the end id
-    alone. Other columns are ignored.
+    row is a document of its own, also with a null or repeated id. A null or empty text is the end
+    id alone. Other columns are ignored.
     """
     encoder = shared_encoder(tokenizer)
 
@@ -76,7 +76,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         raise SettingsError(f"every piece needs a length from 1 to {window}")
     schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
     plan = [placement._asdict() for placement in best_fit_decreasing(counts, window)]
-    placements = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)))
+    placements = F.broadcast(
+        pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
+    )
     nth = F.col("rank") - F.col("first_rank")
     seat = nth % F.col("per_window")
     return (
@@ -105,7 +107,9 @@ def assemble_sequences(
     n_tokens = F.col("n_tokens")
     is_padded = (F.bit_count(n_tokens) > 1) | F.lit(pad_powers_of_two)
     n_bytes = F.when(is_padded, window - n_tokens).otherwise(0) * ID.itemsize
-    padding = F.substring(F.lit(np.full(window, pad_id, ID).tobytes()), F.lit(1), n_bytes.cast("int"))
+    padding = F.substring(
+        F.lit(np.full(window, pad_id, ID).tobytes()), F.lit(1), n_bytes.cast("int")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     return (
         placed.groupBy("sequence_id")
@@ -122,7 +126,9 @@ def assemble_sequences(
 def _ranked(pieces: DataFrame, counts: Mapping[int, int], window: int) -> DataFrame:
     """Number the pieces from 0, longest first. Only the sizes of the groups meet in one place."""
     total = max(1, sum(counts.values()))
-    shares = [math.ceil(counts.get(window - gap, 0) * _RANK_GROUPS / total) for gap in range(window)]
+    shares = [
+        math.ceil(counts.get(window - gap, 0) * _RANK_GROUPS / total) for gap in range(window)
+    ]
     gap = (window - F.col("length")).cast("int")
     first_group = constant(list(accumulate(shares, initial=0)), "array<int>")[gap]
     share = F.pmod(F.col("tie"), constant(shares, "array<int>")[gap])

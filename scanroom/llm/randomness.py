@@ -23,7 +23,7 @@ class Encoding(NamedTuple):
     min_length: int
 
     def fits(self, value: Column) -> Column:
-        """One-case alphabets also spell plain words and numbers, so they need a letter and a digit."""
+        """One-case alphabets also spell words and numbers, so they need a letter and a digit."""
         is_one_case = self.alphabet in (self.alphabet.lower(), self.alphabet.upper())
         evidence = "(?=.*[0-9])(?=.*[A-Za-z])" if is_one_case else ""
         return value.rlike(f"^{evidence}[{re.escape(self.alphabet)}]{{{self.min_length},}}$")

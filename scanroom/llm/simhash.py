@@ -36,8 +36,8 @@ class SimHash:
     def fingerprint(self, text: Column | str) -> Column:
         """A long whose bits are those set in over half the XXH64 values of the text's shingles.
 
-        Words lie between ASCII white space and have A to Z in lower case. A text of fewer words than
-        a shingle is one shingle, and a text without words, or null, has the fingerprint 0.
+        Words lie between ASCII white space and have A to Z in lower case. A text of fewer words
+        than a shingle is one shingle, and a text without words, or null, has the fingerprint 0.
         """
         return map_texts(text, self._fingerprint, pa.int64())
 

@@ -1,8 +1,8 @@
 """How many of a document's tokens each of its sections or fields accounts for.
 
-Encoding the parts one by one would miscount wherever a token reaches across a boundary. So the whole
-text is encoded once, and the tokens' spans are joined to the sections that they overlap. Both sides
-of that interval join come from the same row, so it needs no shuffle.
+Encoding the parts one by one would miscount wherever a token reaches across a boundary. So the
+whole text is encoded once, and the tokens' spans are joined to the sections that they overlap. Both
+sides of that interval join come from the same row, so it needs no shuffle.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def joined_fields(fields: Mapping[str, Column | str], separator: str) -> tuple[C
 def _end_to_end(names: Column, lengths: Column, gap: int) -> Column:
     def section(part: Column) -> Column:
         end = part["reach"] - gap
-        return F.struct(part["name"].alias("name"), (end - part["n"]).alias("start"), end.alias("end"))
+        return F.struct(
+            part["name"].alias("name"), (end - part["n"]).alias("start"), end.alias("end")
+        )
 
     reaches = running(F.transform(lengths, lambda length: length + gap))
     parts = F.arrays_zip(names, lengths, reaches)
@@ -67,8 +69,9 @@ def count_section_tokens(
 
     Sections are an array of `name`, `start` and `end` in code points. They may overlap, leave gaps
     or be empty, and are clipped to the text; a null bound is 0. The result has a row per section:
-    `doc_id`, its number `section`, those three fields, `n_tokens`, how many of these reach beyond it
-    (`n_crossing`), and the document's `doc_tokens`, of which `unassigned_tokens` touch no section.
+    `doc_id`, its number `section`, those three fields, `n_tokens`, how many of these reach beyond
+    it (`n_crossing`), and the document's `doc_tokens`, of which `unassigned_tokens` touch no
+    section.
 
     Every row is a document, also with a null or repeated id. A null text is empty, and a document
     without sections gets one row with a null section. Other columns are ignored.

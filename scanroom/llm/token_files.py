@@ -33,8 +33,9 @@ def write_token_files(
     """Encode each document, append `end_id`, and write the files and manifest to a new folder.
 
     The folder must be on a file system that both Spark and Arrow reach from every executor. Every
-    row is a document: null ids come first, and rows with one id are ordered by a hash of their text.
-    A null or empty text is the end id alone. No rows give no files. Other columns are ignored.
+    row is a document: null ids come first, and rows with one id are ordered by a hash of their
+    text. A null or empty text is the end id alone. No rows give no files. Other columns are
+    ignored.
     """
     uri, encoder = Folder(docs.sparkSession, folder).uri, shared_encoder(tokenizer)
     highest_id = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())
@@ -57,7 +58,9 @@ def write_token_files(
                     writer.add(doc_id, ids)
                 writer.finish()
             doc_ids = pa.array([writer.doc_ids], pa.list_(pa.int64()))
-            yield pa.record_batch({"file": [name], "n_tokens": [writer.n_tokens], "doc_ids": doc_ids})
+            yield pa.record_batch(
+                {"file": [name], "n_tokens": [writer.n_tokens], "doc_ids": doc_ids}
+            )
 
     order = ["doc_id", "tie"]
     keyed = id_and_text(docs).withColumn("tie", F.xxhash64("text"))
@@ -65,11 +68,13 @@ def write_token_files(
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Each document's `doc_id`, `start` among all the corpus's ids, `n_tokens` and `ids`.
 
-    With `wanted`, only documents with a `doc_id` in that table are fetched and unpacked; unknown and
-    null ids match nothing. A frame that fails its checksum fails the read.
+    With `wanted`, only documents with a `doc_id` in that table are fetched and unpacked; unknown
+    and null ids match nothing. A frame that fails its checksum fails the read.
     """
     uri = Folder(spark, folder).uri
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
