@@ -25,7 +25,9 @@ from scanroom.plans import (
     checks,
     clear_down,
     daily_counts,
+    event_store,
     ingest,
+    intake,
     loading,
     purge,
     reports,
@@ -39,7 +41,7 @@ from scanroom.queries.catalog import all_queries, run_query
 from scanroom.sinks.alerts import read_alerts
 from scanroom.sinks.output import report_lines
 from scanroom.sources.database import Database
-from scanroom.sources.schemas import SCHEMAS
+from scanroom.sources.schemas import EVENT_TABLES, SCHEMAS
 from scanroom.sources.tables import stream_tables
 from scanroom.streaming import files, forms
 from scanroom.streaming.review import review_queue
@@ -105,6 +107,7 @@ _ROUTING_OPTIONS = (
     _number("--max-image-bytes", "the largest image for OCR", STANDARD_ROUTING.max_image_bytes),
     _number("--queue-limit", "alert if both queues are deeper", STANDARD_ROUTING.queue_limit),
 )
+_RETENTION_DAYS = _number("--days", "how long finished batches are kept", STANDARD_RETENTION.days)
 _LOG_DAYS = _option("--log-days", "days to keep logs; needed to clear them", type=int, metavar="N")
 _FILES_PER_INCREMENT = _option("--files", "the most files per increment", type=int, metavar="N")
 
@@ -129,8 +132,8 @@ def _routing_policy(settings: Namespace) -> RoutingPolicy:
     _option("--jdbc-options", "a JSON file with the user, password and the like", type=Path),
     _option("--source", "TABLE=NAME where the database has another name", type=_pair, nargs="+"),
     _option("--snapshot-clause", "SQL after a table's name that pins one moment"),
+    _switch("--unchanging", "all connections see the same rows anyway, as in a read-only copy"),
     _number("--connections", "the most connections per table", Database.max_connections),
-    _switch("--with-days", "store each event's day, so that reports can skip the others"),
 )
 def _extract_database(run: Run, settings: Namespace) -> DataFrame:
     """Copy the workflow tables out of the live database."""
@@ -139,9 +142,10 @@ def _extract_database(run: Run, settings: Namespace) -> DataFrame:
         options=json.loads(settings.jdbc_options.read_text()) if settings.jdbc_options else {},
         sources=dict(settings.source or []),
         snapshot_clause=settings.snapshot_clause or "",
+        is_unchanging=settings.unchanging,
         max_connections=settings.connections,
     )
-    return ingest.extract_database(run, database, with_days=settings.with_days)
+    return ingest.extract_database(run, database)
 
 
 @_command(
@@ -161,6 +165,25 @@ def _ingest_feed(run: Run, settings: Namespace) -> DataFrame:
     return ingest.ingest_feed(run, settings.path)
 
 
+@_command("ingest-metadata")
+def _ingest_metadata(run: Run, settings: Namespace) -> DataFrame:
+    """Read the batches' XML files, setting aside those that are ill-formed."""
+    return ingest.ingest_metadata(run)
+
+
+@_command(
+    "store-events",
+    _option("delivery", "a name by which a replay is recognised"),
+    _option(
+        "--table", "the delivered tables", choices=EVENT_TABLES, nargs="+", default=EVENT_TABLES
+    ),
+)
+def _store_events(run: Run, settings: Namespace) -> DataFrame:
+    """Add a delivery of events to the histories that are stored by day."""
+    event_store.store_delivery(run, settings.delivery, settings.table)
+    return event_store.describe_store(run)
+
+
 @_command(
     "list-files", _option("roots", "each area's folder", type=_pair, nargs="+", metavar="AREA=PATH")
 )
@@ -289,26 +312,46 @@ def _route(run: Run, settings: Namespace) -> DataFrame:
 
 @_command(
     "load",
-    _number("--first-id", "the lowest id to give out", 1),
+    _option("--first-id", "the lowest id; needed without workflow tables", type=int, metavar="N"),
     _number("--quiet-seconds", "how long a batch must lie unchanged", QUIET_TIME.seconds),
 )
 def _load(run: Run, settings: Namespace) -> DataFrame:
-    """Turn settled batch folders into workflow rows."""
+    """Add settled batch folders to the workflow tables."""
     return loading.load_batches(run, settings.first_id, timedelta(seconds=settings.quiet_seconds))
 
 
+@_command(
+    "intake", *_ROUTING_OPTIONS, _switch(
+        "--status", "only print which steps of this run have finished"
+    )
+)
+def _intake(run: Run, settings: Namespace) -> DataFrame | None:
+    """Retry, load, route and clear batches, and publish the next listing and tables."""
+    if settings.status:
+        print(json.dumps(intake.cycle_status(run, _routing_policy(settings))))
+        return None
+    return intake.run_cycle(run, _routing_policy(settings))
+
+
+@_command("purge-linked", _RETENTION_DAYS)
+def _purge_linked(run: Run, settings: Namespace) -> None:
+    """Publish the seven separate linked tables without the rows that are past retention."""
+    purge.purge_linked_tables(run, RetentionPolicy(days=settings.days))
+
+
 @_command(
     "purge",
-    _number("--days", "how long finished batches are kept", STANDARD_RETENTION.days),
+    _RETENTION_DAYS,
     _option("--nights", "catch up on the last so many nights, in order", type=int, metavar="N"),
     _switch("--protect-images", "keep due batches whose images a remaining batch needs"),
+    _switch("--separate-links", "read and publish the seven linked tables one by one"),
 )
 def _purge(run: Run, settings: Namespace) -> DataFrame:
     """Publish the workflow tables without the batches that are past retention."""
-    policy = RetentionPolicy(days=settings.days)
+    rules = RetentionPolicy(days=settings.days), settings.protect_images, settings.separate_links
     if settings.nights is None:
-        return purge.run_purge(run, policy, settings.protect_images)
-    return purge.catch_up(run, settings.nights, policy, settings.protect_images)
+        return purge.run_purge(run, *rules)
+    return purge.catch_up(run, settings.nights, *rules)
 
 
 @_command("clear-down", _option("job", "what to clear", choices=clear_down.ALL_JOBS), _LOG_DAYS)
@@ -355,6 +398,12 @@ def _track_schedules(run: Run, settings: Namespace) -> DataFrame:
     return schedules.track_changes(run, settings.limit)
 
 
+@_command("diff-schedules")
+def _diff_schedules(run: Run, settings: Namespace) -> DataFrame:
+    """Alert on the lines removed, added or moved since each schedule was last saved."""
+    return schedules.report_edits(run)
+
+
 @_command(
     "score",
     _option("model", "what to predict", choices=_SCORERS),
@@ -420,6 +469,6 @@ def _print_alerts(run: Run, settings: Namespace) -> None:
 
 @_command("print-superseded", _option("job", "the job's folder under --out"))
 def _print_superseded(run: Run, settings: Namespace) -> None:
-    """Print the folders that only a job's earlier versions use, and that can be removed."""
+    """Print the folders of a job's earlier versions and abandoned runs, which can be removed."""
     for path in run.output(settings.job).superseded():
         print(path)

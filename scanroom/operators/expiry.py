@@ -178,19 +178,25 @@ def released_reviews(listing: DataFrame) -> DataFrame:
     )
 
 
-def space_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per area, the entries and file bytes that a clear-down removed from a listing and kept."""
+def space_summary(before: DataFrame, after: DataFrame, changed: Sequence[str]) -> DataFrame:
+    """Per area, the entries and file bytes that a clear-down removed from a listing and kept.
+
+    Of the earlier listing, only the `changed` areas are read.
+    """
 
     def sizes(listing: DataFrame, label: str) -> DataFrame:
         return listing.select("area", file_bytes().alias(label))
 
+    def if_changed(loss: Column) -> Column:
+        return F.when(F.col("area").isin(*changed), loss).otherwise(0)
+
     return (
-        union_all([sizes(before, "listed"), sizes(after, "kept")])
+        union_all([sizes(in_areas(before, *changed), "listed"), sizes(after, "kept")])
         .groupBy("area")
         .agg(
-            (F.count("listed") - F.count("kept")).alias("n_removed"),
+            if_changed(F.count("listed") - F.count("kept")).alias("n_removed"),
             F.count("kept").alias("n_kept"),
-            (total("listed") - total("kept")).alias("bytes_removed"),
+            if_changed(total("listed") - total("kept")).alias("bytes_removed"),
             total("kept").alias("bytes_kept"),
         )
     )

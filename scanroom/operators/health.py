@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
 from scanroom.operators.frames import union_all
-from scanroom.operators.queues import QUEUE_LIMIT, least_depth, queue_depths
+from scanroom.operators.queues import QUEUE_LIMIT, each_queue, least_depth
 from scanroom.operators.subtrees import in_areas
 from scanroom.operators.workflow import forms_in_status
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
-    BATCH_NOT_LOADED,
     DATA,
     INVALID_FORM_STATUSES,
     PAGE_INDEX,
@@ -28,6 +27,8 @@ from scanroom.vocabulary import (
     PROCESSING_FAILED,
 )
 
+CHECKS = ("stale_batches", "workflow_health", "hung_batches", "backlog", "queue_overload")
+
 # The limits beyond which a batch is stale, a page index hangs and the data area is backed up.
 STALE_DAYS = 30
 HUNG_AFTER = timedelta(minutes=120)
@@ -163,15 +164,42 @@ def queue_alert(depths: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
     return _alert(depths, least_depth(), limit, "queue_overload", subject)
 
 
-def all_alerts(tables: Tables, as_of: datetime, stale_status: int = BATCH_NOT_LOADED) -> DataFrame:
-    """The alerts of all five checks under one clock."""
-    listing = tables.file_listing
+def all_findings(
+    tables: Tables, as_of: datetime, stale_status: int, measured: DataFrame, depths: DataFrame
+) -> DataFrame:
+    """The `check_name`, `item` and readable `line` of everything behind the `CHECKS` that fire.
+
+    `measured` is the `backlog` and `depths` the `queue_depths`.
+    """
+    found = [
+        (stale_batches(tables.scan_batch, stale_status, as_of), "{batch_id}", "{batch_name}"),
+        (workflow_findings(tables), "{item}", "{message}"),
+        (hung_page_indexes(tables.file_listing, as_of), "{rel_path}", "{batch_folder}"),
+        (measured.where(F.col("breach")), DATA, f"{{n_batches}} batches in {DATA}"),
+        (each_queue(depths).where(F.col("overloaded")), "{queue}", "{queue} count is {depth}"),
+    ]
+    return union_all(
+        rows.select(F.lit(check), text.fill(item), text.fill(line)).toDF(
+            "check_name", "item", "line"
+        )
+        for check, (rows, item, line) in zip(CHECKS, found)
+    )
+
+
+def all_alerts(
+    findings: DataFrame, stale_status: int, measured: DataFrame, depths: DataFrame
+) -> DataFrame:
+    """The alerts that go with `all_findings`."""
+
+    def of(check: str) -> DataFrame:
+        return findings.where(F.col("check_name") == check)
+
     return union_all(
         [
-            stale_alert(stale_batches(tables.scan_batch, stale_status, as_of), stale_status),
-            workflow_alert(workflow_findings(tables)),
-            hung_alert(hung_page_indexes(listing, as_of)),
-            backlog_alert(backlog(listing)),
-            queue_alert(queue_depths(listing)),
+            stale_alert(of("stale_batches"), stale_status),
+            workflow_alert(of("workflow_health")),
+            hung_alert(of("hung_batches")),
+            backlog_alert(measured),
+            queue_alert(depths),
         ]
     )

@@ -7,6 +7,7 @@ belongs to the last envelope scanned before it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,15 @@ from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import document_kind
 from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import directories, file_bytes, in_areas
-from scanroom.sources.schemas import SCHEMAS
+from scanroom.operators.workflow import as_table, linked
+from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     BATCH_LOADED,
+    BATCH_NOT_LOADED,
     ENVELOPE_KIND,
     FAILED_MARKER,
     FORM_LOADED,
+    IMAGE,
     LETTER_KIND,
     LOADER_AREAS,
     LOADER_BACKUPS,
@@ -42,6 +46,15 @@ PROCESSED = "processed"
 FAILED = "failed"
 WAITING = "waiting"
 
+# The tables that the loader adds to, and the id of each.
+LOADED_TABLES = {
+    "scan_batch": "batch_id",
+    "envelope": "envelope_id",
+    "form": "form_id",
+    "covering_letter": "covering_letter_id",
+    "linked_record": "record_id",
+}
+
 
 def settled_batches(
     listing: DataFrame, as_of: datetime, quiet_time: timedelta = QUIET_TIME
@@ -85,15 +98,15 @@ def batch_documents(listing: DataFrame, batches: DataFrame) -> DataFrame:
         .where(~F.col("folder").startswith("."))
     )
     position = F.regexp_substr("folder", F.lit("^[0-9]+(?=_)")).try_cast("long")
+    mentions = union_all([on_disk, page_counts(listing)])
     return (
-        union_all([on_disk, page_counts(listing)])
+        salted_join(mentions, batches.select("batch_name"), ["batch_name"], "left_semi")
         .groupBy("batch_name", "folder")
         .agg(
             F.max("pages").alias("pages"),
             F.count("image_bytes").alias("n_files"),
             total("image_bytes").alias("size_bytes"),
         )
-        .join(batches, "batch_name", "left_semi")
         .withColumns({"position": position, "kind": document_kind(F.col("folder"))})
     )
 
@@ -151,72 +164,134 @@ def judge_batches(batches: DataFrame, documents: DataFrame, listing: DataFrame)
     )
 
 
-def number_batches(judged: DataFrame, first_id: int) -> DataFrame:
-    """The batches to load, each with a new `batch_id`."""
+def highest_ids(tables: Tables) -> dict[str, int]:
+    """The highest id of each of the `LOADED_TABLES` and the highest `image_id`, or 0 for none."""
+    ids = [(key, tables[name].select(key)) for name, key in LOADED_TABLES.items()]
+    ids += [
+        ("image_id", linked(tables.linked_record, IMAGE).select("image_id")),
+        ("image_id", tables.form.select("form_image_id")),
+        ("image_id", tables.covering_letter.select("covering_letter_image_id")),
+    ]
+    named = union_all(rows.toDF("id").withColumn("key", F.lit(key)) for key, rows in ids)
+    found = dict(named.groupBy("key").max("id").collect())
+    return {key: found.get(key) or 0 for key, _ in ids}
+
+
+def number_batches(judged: DataFrame, scan_batch: DataFrame, first_id: int) -> DataFrame:
+    """The batches to load, each with the `batch_id` of the row that waits for it, or a new one."""
+    waiting = (
+        scan_batch.where(F.col("batch_status_id") == BATCH_NOT_LOADED)
+        .groupBy("batch_name")
+        .agg(F.min("batch_id").alias("waiting_id"))
+    )
     accepted = judged.where(F.col("outcome") == PROCESSED).select("batch_name", "first_change")
-    return number_rows(accepted, ["batch_name"], "batch_id", first_id)
+    return (
+        number_rows(accepted, ["batch_name"], "new_id", first_id)
+        .join(waiting, "batch_name", "left")
+        .select(F.coalesce("waiting_id", "new_id").alias("batch_id"), *accepted.columns)
+    )
 
 
-def number_documents(documents: DataFrame, batches: DataFrame, first_id: int) -> DataFrame:
-    """The documents of the numbered batches, each with a new `document_id`."""
+def with_scan_details(batches: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add the `scanner` and `person` that each batch's parsed metadata names, if any."""
+    details = metadata.where(F.col("form_no") <= 1).select("batch_name", "scanner", "person")
+    return batches.join(details, "batch_name", "left")
+
+
+def number_documents(documents: DataFrame, batches: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The numbered batches' documents, each with a `number` from 0.
+
+    `barcode` and `company` are those of the first form in the metadata that names the folder.
+    """
+    described = metadata.groupBy("batch_name", "folder").agg(
+        *(F.min_by(name, "form_no").alias(name) for name in ("barcode", "company"))
+    )
     accepted = salted_join(documents, batches.select("batch_name", "batch_id"), ["batch_name"])
-    return number_rows(accepted, ["batch_id", "folder"], "document_id", first_id)
+    detailed = accepted.join(described, ["batch_name", "folder"], "left")
+    return number_rows(detailed, ["batch_id", "folder"], "number", first=0)
 
 
 def with_envelopes(documents: DataFrame) -> DataFrame:
-    """Add the `envelope_id` of every numbered document; an envelope's is its own."""
-    own_id = F.when(_is_envelope(), F.col("document_id"))
+    """Add the `envelope_number` of every numbered document; an envelope's is its own."""
+    own_number = F.when(_is_envelope(), F.col("number"))
     envelopes_first = documents.withColumn("is_content", ~_is_envelope())
     return (
         Histories.of(envelopes_first, ["batch_id"], ["position", "is_content", "folder"])
-        .with_previous("envelope_id", own_id)
+        .with_previous("envelope_number", own_number)
         .rows()
-        .withColumn("envelope_id", F.coalesce(own_id, "envelope_id"))
+        .withColumn("envelope_number", F.coalesce(own_number, "envelope_number"))
         .drop("is_content", "copies")
     )
 
 
-def _as_table(name: str, rows: DataFrame, **values: Column) -> DataFrame:
-    """Rows under a table's schema. What only OCR or a clerk can supply is left null."""
-    typed = [F.lit(values.get(column.name)).cast(column.dataType) for column in SCHEMAS[name]]
-    return rows.select(typed).toDF(*SCHEMAS[name].names)
+def with_loaded_batches(scan_batch: DataFrame, loaded: DataFrame, highest_known: int) -> DataFrame:
+    """Advance the rows that waited for these batches, and add rows for those with new ids."""
+    rows = as_table(
+        "scan_batch",
+        loaded,
+        batch_id=F.col("batch_id"),
+        batch_name=F.col("batch_name"),
+        batch_scanned=F.col("first_change"),
+        batch_scan_person=F.col("person"),
+        batch_scanner_name=F.col("scanner"),
+        batch_status_id=F.lit(BATCH_LOADED),
+    )
+    status = F.col("batch_status_id")
+    update = F.when(status == BATCH_NOT_LOADED, F.col("_loaded"))
+    gaps = ("batch_scanned", "batch_scan_person", "batch_scanner_name")
+    advanced = (
+        scan_batch.join(rows.select("batch_id", F.struct("*").alias("_loaded")), "batch_id", "left")
+        .withColumns({name: F.coalesce(name, update[name]) for name in gaps})
+        .withColumn("batch_status_id", F.coalesce(update["batch_status_id"], status))
+        .select(scan_batch.columns)
+    )
+    return union_all([advanced, rows.where(F.col("batch_id") > highest_known)])
+
 
+def table_rows(
+    documents: DataFrame, first_ids: Mapping[str, int], as_of: datetime
+) -> dict[str, DataFrame]:
+    """The documents' rows in each workflow table, and `image_files`, which says where images lie.
 
-def table_rows(batches: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
-    """The new rows of each workflow table. A document and its image share one id."""
-    document, envelope = F.col("document_id"), F.col("envelope_id")
+    Every id is its kind's first plus the document's number, so ids have gaps and never repeat.
+    """
+    ids = {key: F.col("number") + first for key, first in first_ids.items()}
+    envelope, image = F.col("envelope_number") + first_ids["envelope_id"], ids["image_id"]
+    pictured = documents.where(~_is_envelope())
     return {
-        "scan_batch": _as_table(
-            "scan_batch",
-            batches,
-            batch_id=F.col("batch_id"),
-            batch_name=F.col("batch_name"),
-            batch_scanned=F.col("first_change"),
-            batch_status_id=F.lit(BATCH_LOADED),
-        ),
-        "envelope": _as_table(
+        "envelope": as_table(
             "envelope",
             documents.where(_is_envelope()),
-            envelope_id=document,
+            envelope_id=envelope,
             envelope_batch_id=F.col("batch_id"),
         ),
-        "form": _as_table(
+        "form": as_table(
             "form",
             documents.where(_is_form()),
-            form_id=document,
+            form_id=ids["form_id"],
             form_envelope_id=envelope,
             form_status=F.lit(FORM_LOADED),
-            form_image_id=document,
+            form_image_id=image,
+            form_barcode=F.col("barcode"),
+            form_incorporation_number=F.col("company"),
         ),
-        "covering_letter": _as_table(
+        "covering_letter": as_table(
             "covering_letter",
             documents.where(_is_letter()),
-            covering_letter_id=document,
+            covering_letter_id=ids["covering_letter_id"],
             covering_letter_envelope_id=envelope,
-            covering_letter_image_id=document,
+            covering_letter_image_id=image,
+        ),
+        "linked_record": as_table(
+            "linked_record",
+            pictured,
+            record_id=ids["record_id"],
+            source_table=F.lit(IMAGE),
+            image_id=image,
+            created_at=times.moment(as_of),
         ),
-        "image": documents.where(~_is_envelope()).select(
-            document.alias("image_id"),
+        "image_files": pictured.select(
+            image.alias("image_id"),
             paths.join("batch_name", "folder").alias("backup_path"),
             "pages",
             "n_files",

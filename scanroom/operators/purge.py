@@ -6,6 +6,7 @@ each table's `survivors` are then anti-joins with those, independent of all the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,7 +17,7 @@ from scanroom.errors import SettingsError
 from scanroom.functions import times
 from scanroom.functions.columns import each_of, known, looked_up, total
 from scanroom.operators.frames import union_all, with_placeholders
-from scanroom.operators.skew import salted_join
+from scanroom.operators.skew import KeyCounts, salted_join
 from scanroom.operators.workflow import (
     FORM,
     LETTER,
@@ -29,6 +30,7 @@ from scanroom.operators.workflow import (
     with_form_totals,
 )
 from scanroom.sinks.scratch import materialize
+from scanroom.sources.schemas import LINKED_COLUMNS
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     ATTACHMENT,
@@ -52,6 +54,11 @@ PURGED_TABLES = (
     "linked_record",
 )
 
+# The same with those seven supplied one by one.
+SEPARATE_TABLES = (*PURGED_TABLES[:-1], *LINKED_SOURCES)
+
+_OWNER = ("_id", "_entity")
+
 
 @dataclass(frozen=True)
 class RetentionPolicy:
@@ -121,9 +128,9 @@ def purgeable_batches(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("n_open_forms") == 0).select("batch_id")
 
 
-def documents_in(tables: Tables, batches: DataFrame) -> DataFrame:
+def documents_in(tables: Tables, batches: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """The forms and letters of these batches: `batch_id`, `entity`, `entity_id` and `image_id`."""
-    found = salted_join(documents(tables), envelopes_in(tables, batches), ["envelope_id"])
+    found = salted_join(documents(tables), envelopes_in(tables, batches, counts), ["envelope_id"])
     return found.select("batch_id", "entity", "entity_id", "image_id")
 
 
@@ -149,6 +156,7 @@ class Deletions:
 
     batches: DataFrame
     documents: DataFrame
+    envelope_counts: KeyCounts | None = None
 
     def ids(self, entity: str) -> DataFrame:
         """The ids of the deleted forms, or of the deleted letters."""
@@ -167,6 +175,16 @@ def _without_children(rows: DataFrame, column: str, parents: DataFrame) -> DataF
     return salted_join(rows, parents.toDF(column), [column], "left_anti")
 
 
+def _surviving_envelopes(envelope: DataFrame, deletions: Deletions) -> DataFrame:
+    keyed = envelope.select(
+        F.struct("*").alias("row"), F.col("envelope_batch_id").alias("batch_id")
+    )
+    kept = salted_join(
+        keyed, deletions.batches, ["batch_id"], "left_anti", deletions.envelope_counts
+    )
+    return kept.select("row.*")
+
+
 def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
     """Purged forms are old and ids rise, so most events are above them all and skip the join."""
     form_id, highest = F.col("form_event_form_id"), forms.agg(F.max("entity_id")).first()[0]
@@ -176,15 +194,19 @@ def _surviving_events(form_event: DataFrame, forms: DataFrame) -> DataFrame:
     return form_event.where((form_id > highest) | form_id.isNull()).unionByName(older)
 
 
-def _with_living_owner(records: DataFrame, deletions: Deletions) -> DataFrame:
-    """Of issues, attachments and locks, those whose form or letter stays."""
+def _owner_of_record() -> dict[str, Column]:
+    """The form or letter that an issue, attachment or lock in `linked_record` belongs to."""
     is_lock = F.col("source_table") == ENTITY_LOCK
-    owner = {
-        "_id": F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id")),
-        "_entity": F.when(is_lock, looked_up("lock_type_id", LOCKED_ENTITIES)).otherwise(FORM),
-    }
-    deleted = deletions.documents.select("entity_id", "entity").toDF(*owner)
-    return salted_join(records.withColumns(owner), deleted, list(owner), "left_anti").drop(*owner)
+    owner_id = F.when(is_lock, F.col("lock_entity_id")).otherwise(F.col("form_id"))
+    entity = F.when(is_lock, looked_up("lock_type_id", LOCKED_ENTITIES)).otherwise(FORM)
+    return dict(zip(_OWNER, (owner_id, entity)))
+
+
+def _with_living_owner(
+    rows: DataFrame, owner: dict[str, Column], deletions: Deletions, counts: KeyCounts | None = None
+) -> DataFrame:
+    deleted = deletions.documents.select("entity_id", "entity").toDF(*_OWNER)
+    return salted_join(rows.withColumns(owner), deleted, _OWNER, "left_anti", counts).drop(*_OWNER)
 
 
 def _surviving_links(records: DataFrame, deletions: Deletions) -> DataFrame:
@@ -198,15 +220,31 @@ def _surviving_links(records: DataFrame, deletions: Deletions) -> DataFrame:
     goes_with_image = F.when(source == IMAGE, known("was_a_form")).when(
         source.isin(*IMAGE_NOTES, ATTACHMENT), F.col("was_a_form")
     )
-    owned = _with_living_owner(records.where(has_owner), deletions)
+    counts = KeyCounts(records.withColumns(_owner_of_record()), _OWNER, ["image_id"])
+    owned = _with_living_owner(records.where(has_owner), _owner_of_record(), deletions, counts)
     left = records.where(~has_owner | source.isNull()).unionByName(owned)
-    judged = salted_join(left, deletions.images(), ["image_id"], "left", like=records)
+    judged = salted_join(left, deletions.images(), ["image_id"], "left", like=counts)
     return judged.where(~goes_with_image.eqNullSafe(True))
 
 
+def _surviving_source(rows: DataFrame, name: str, deletions: Deletions) -> DataFrame:
+    """The same cascade for one of the seven tables on its own, which needs only its own joins."""
+    first, *second = LINKED_COLUMNS[name]
+    if name == ENTITY_LOCK:
+        owner = dict(zip(_OWNER, (F.col(*second), looked_up(first, LOCKED_ENTITIES))))
+        return _with_living_owner(rows, owner, deletions)
+    images = deletions.images().where(F.col("was_a_form") | F.lit(name == IMAGE))
+    deleted = {"form_id": deletions.ids(FORM), "image_id": images.select("image_id")}
+    for column, reference in LINKED_COLUMNS[name].items():
+        rows = _without_children(rows, column, deleted[reference])
+    return rows
+
+
 def survivors(tables: Tables, name: str, deletions: Deletions) -> DataFrame:
-    """The rows of one of the `PURGED_TABLES` that stay, with all their columns unchanged."""
+    """The rows of a purged table that stay, with all their columns unchanged."""
     rows, batches, forms = tables[name], deletions.batches, deletions.ids(FORM)
+    if name in LINKED_SOURCES:
+        return _surviving_source(rows, name, deletions).select(rows.columns)
 
     def without_own(key: str, ids: DataFrame) -> DataFrame:
         return rows.join(ids.toDF(key), key, "left_anti")
@@ -214,7 +252,7 @@ def survivors(tables: Tables, name: str, deletions: Deletions) -> DataFrame:
     rules = {
         "scan_batch": lambda: without_own("batch_id", batches),
         "batch_event": lambda: _without_children(rows, "batch_event_batch_id", batches),
-        "envelope": lambda: _without_children(rows, "envelope_batch_id", batches),
+        "envelope": lambda: _surviving_envelopes(rows, deletions),
         "form": lambda: without_own("form_id", forms),
         "form_event": lambda: _surviving_events(rows, forms),
         "covering_letter": lambda: without_own("covering_letter_id", deletions.ids(LETTER)),
@@ -223,21 +261,21 @@ def survivors(tables: Tables, name: str, deletions: Deletions) -> DataFrame:
     return rules[name]().select(rows.columns)
 
 
-def _row_counts(tables: Tables, column: str) -> DataFrame:
-    size = F.count("*").alias(column)
-    sources = linked(tables.linked_record, *LINKED_SOURCES)
-    counts = [
-        sources.groupBy(F.col("source_table").alias("table_name")).agg(size)
+def _row_counts(tables: Tables, names: Iterable[str], column: str) -> DataFrame:
+    size, source = F.count("*").alias(column), F.col("source_table").alias("table_name")
+    return union_all(
+        linked(tables[name], *LINKED_SOURCES).groupBy(source).agg(size)
         if name == "linked_record"
         else tables[name].agg(F.lit(name).alias("table_name"), size)
-        for name in PURGED_TABLES
-    ]
-    return union_all(counts)
+        for name in names
+    )
 
 
-def deletion_counts(before: Tables, after: Tables) -> DataFrame:
-    """How many rows a purge deleted and kept in each of the thirteen source tables."""
-    counts = union_all([_row_counts(before, "n_rows"), _row_counts(after, "n_kept")])
+def deletion_counts(
+    before: Tables, after: Tables, names: Iterable[str] = PURGED_TABLES
+) -> DataFrame:
+    """How many rows a purge of these tables deleted and kept in each source table."""
+    counts = union_all([_row_counts(before, names, "n_rows"), _row_counts(after, names, "n_kept")])
     n_deleted = total("n_rows") - total("n_kept")
     return (
         with_placeholders(counts, "table_name", LINKED_SOURCES)
@@ -255,7 +293,7 @@ def dangling_references(tables: Tables, deletions: Deletions) -> DataFrame:
 
     # Notes and attachments go with a form's image, so only a letter's image leaves them behind.
     links = linked(tables.linked_record, *IMAGE_NOTES).unionByName(
-        _with_living_owner(linked(tables.linked_record, ATTACHMENT), deletions)
+        _with_living_owner(linked(tables.linked_record, ATTACHMENT), _owner_of_record(), deletions)
     )
     of_letters = lost.where(~F.col("was_a_form"))
     left_behind = salted_join(links, of_letters, ["image_id"], like=tables.linked_record)

@@ -38,9 +38,14 @@ def least_depth() -> Column:
 
 def queue_choice(listing: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
     """One row per queue: its `depth`, whether it is `chosen` and whether OCR is `overloaded`."""
+    return each_queue(queue_depths(listing), limit)
+
+
+def each_queue(measured: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
+    """The `queue_choice`, given `queue_depths`."""
     depths = {FIRST_QUEUE: F.col("first_depth"), SECOND_QUEUE: F.col("second_depth")}
     chosen, overloaded = shallower_queue(), least_depth() > limit
-    return queue_depths(listing).select(
+    return measured.select(
         each_of(
             {"queue": queue, "depth": depth, "chosen": chosen == queue, "overloaded": overloaded}
             for queue, depth in depths.items()

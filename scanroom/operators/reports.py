@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from scanroom.functions import text, times
 from scanroom.functions.columns import any_of, each_of, known
 from scanroom.functions.times import Period
+from scanroom.operators.skew import salted_join
 from scanroom.operators.workflow import batch_events, form_events, forms_in_status
+from scanroom.sinks.scratch import Keep
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     BATCH_STORED,
@@ -105,21 +107,10 @@ def late_events_per_user(events: DataFrame, staff_account: DataFrame, as_of: dat
     return by_username(counts, staff_account, "event_day").where(F.col("n_missed") > 0)
 
 
-def _cohort_outcomes(
-    cohorts: DataFrame, cohort: str, form_event: DataFrame, staff_account: DataFrame
-) -> DataFrame:
-    """Count each cohort's QA outcomes per checker, whenever those outcomes occurred.
-
-    Both sides are reduced first: a form in a retry loop has thousands of rows on each.
-    """
-    outcomes = (
-        form_events(form_event, *QA_OUTCOMES)
-        .groupBy("form_id", F.col("creator_id").alias("account_id"))
-        .count()
-    )
+def _per_checker(outcomes: DataFrame, cohort: str, staff_account: DataFrame) -> DataFrame:
+    """Add up the `count` of each cohort's QA outcomes by checker."""
     return (
-        outcomes.join(cohorts.select(cohort, "form_id").distinct(), "form_id")
-        .groupBy(cohort, "account_id")
+        outcomes.groupBy(cohort, F.col("creator_id").alias("account_id"))
         .agg(F.sum("count").alias("n_events"))
         .join(staff_account, "account_id")
         .select(cohort, "account_id", "account_username", "n_events")
@@ -131,28 +122,40 @@ def qa_cohort_outcomes(
     staff_account: DataFrame,
     as_of: datetime,
     lags: Mapping[str, int] = QA_COHORT_LAGS,
+    keep: Keep = lambda rows: rows,
 ) -> DataFrame:
-    """Outcomes per checker for the forms sent to QA on one past day, for each named `report`."""
+    """Outcomes per checker, of any date, for the forms sent to QA on each `report`'s one past day.
+
+    The cohorts filter the outcomes before anything is grouped. If they are written by `keep`, Spark
+    knows their size, and where that allows it the history is filtered without being shuffled.
+    """
     on_day = {
         report: Period.day_before(as_of, lag).contains("event_day") for report, lag in lags.items()
     }
-    cohorts = (
+    cohorts = keep(
         form_events(form_event, FORM_SENT_TO_QA)
         .where(any_of(on_day.values()))
         .select("form_id", each_of({"report": name, "member": on_day[name]} for name in lags))
         .where(F.col("member"))
+        .select("report", "form_id")
+        .distinct()
     )
-    return _cohort_outcomes(cohorts, "report", form_event, staff_account)
+    outcomes = salted_join(form_events(form_event, *QA_OUTCOMES), cohorts, ["form_id"])
+    return _per_checker(outcomes.withColumn("count", F.lit(1)), "report", staff_account)
 
 
 def qa_outcomes_by_cohort_day(
     form_event: DataFrame, staff_account: DataFrame, period: Period | None = None
 ) -> DataFrame:
-    """Outcomes per checker for every `cohort_day`, or for those of a period."""
+    """Outcomes per checker for every `cohort_day`, or for those of a period.
+
+    Both sides are reduced first: a form in a retry loop has thousands of rows on each.
+    """
     sent = form_events(form_event, FORM_SENT_TO_QA)
     sent = sent.where(period.contains("event_day") if period else known("event_day"))
-    cohorts = sent.withColumnRenamed("event_day", "cohort_day")
-    return _cohort_outcomes(cohorts, "cohort_day", form_event, staff_account)
+    cohorts = sent.select(F.col("event_day").alias("cohort_day"), "form_id").distinct()
+    outcomes = form_events(form_event, *QA_OUTCOMES).groupBy("form_id", "creator_id").count()
+    return _per_checker(outcomes.join(cohorts, "form_id"), "cohort_day", staff_account)
 
 
 def status_snapshot(

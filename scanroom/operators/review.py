@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanroom.functions import paths, text
+from scanroom.functions import paths, text, times
 from scanroom.functions.columns import known
 from scanroom.operators.frames import absent_from
 from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.operators.subtrees import directories, files, with_folders
 from scanroom.operators.workflow import is_open, with_batch
+from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     FORM_HELD,
@@ -31,35 +34,58 @@ _SOURCE_FOLDER = "day1"
 _SOURCE_SUFFIX = ".TIF"
 
 
-def select_candidates(tables: Tables) -> DataFrame:
-    """Pick the unfinished forms that a person should look at, and write each as a feed line.
+def select_candidates(tables: Tables, as_of: datetime) -> DataFrame:
+    """Pick the forms that a person should look at, and write each as a feed line.
 
-    The `reason` is the first of: `held`, `invalid_status`, `no_status` and `no_company`. A form
-    whose barcode can't be written into a line is returned with a null `line_text`.
+    The `reason` is `unsorted` while a form waits for sorting. For other unfinished forms it is the
+    first of `held`, `invalid_status`, `no_status` and `no_company`.
 
-    The tables hold neither batch barcodes nor document types. The line carries the batch id, with
-    at least nine digits, and the letters that the form's barcode starts with.
+    The batch barcode is the batch's label. Without a usable one, it is the barcode under which the
+    form's images lie, if they lie under just one. A form that lacks either barcode is returned with
+    that column's name as `unresolved`, and has no `line_text`.
     """
     status = F.col("form_status")
     barcode, company = _feed_field("form_barcode"), _feed_field("form_incorporation_number")
+    sorting = tables.form_sorting.select(
+        "form_id",
+        _feed_field("doc_type").alias("doc_type"),
+        F.coalesce(F.col("sorted_at") > times.moment(as_of), F.lit(True)).alias("is_unsorted"),
+    )
     reason = (
-        F.when(status == FORM_HELD, "held")
+        F.when(F.col("is_unsorted"), "unsorted")
+        .when(status == FORM_HELD, "held")
         .when(status.isin(*INVALID_FORM_STATUSES), "invalid_status")
         .when(status.isNull(), "no_status")
-        .when(company.isNull(), "no_company")
+        .when(is_open() & company.isNull(), "no_company")
     )
-    forms = tables.form.where(status.isNull() | is_open()).withColumn("reason", reason)
-    letters = F.upper(F.regexp_substr(barcode, F.lit("^[A-Za-z]+")))
-    candidates = with_batch(forms.where(known("reason")), tables).select(
+    forms = tables.form.join(sorting, "form_id", "left").select(
         "form_id",
-        "reason",
-        F.format_string("%09d", "batch_id").alias("batch_barcode"),
+        "form_envelope_id",
+        reason.alias("reason"),
         barcode.alias("form_barcode"),
         F.coalesce(company, F.lit("")).alias("company_number"),
-        F.coalesce(letters, F.lit("OTHER")).alias("doc_type"),
+        F.coalesce("doc_type", F.lit("OTHER")).alias("doc_type"),
     )
-    line = F.when(known("form_barcode"), F.concat_ws(" ", *FEED_FIELDS))
-    return candidates.withColumn("line_text", line)
+    resolved = _with_batch_barcode(with_batch(forms.where(known("reason")), tables), tables)
+    unresolved = F.coalesce(*(F.when(~known(name), name) for name in reversed(PAIR)))
+    return resolved.select(
+        "form_id",
+        "reason",
+        *FEED_FIELDS,
+        unresolved.alias("unresolved"),
+        F.when(known(*PAIR), F.concat_ws(" ", *FEED_FIELDS)).alias("line_text"),
+    )
+
+
+def _with_batch_barcode(forms: DataFrame, tables: Tables) -> DataFrame:
+    labels = tables.batch_label.select("batch_id", _feed_field("batch_barcode").alias("label"))
+    lowest, highest = F.min("batch_barcode"), F.max("batch_barcode")
+    folders = source_images(tables.file_listing).groupBy("form_barcode")
+    on_disk = folders.agg(F.when(lowest == highest, lowest).alias("on_disk"))
+    forms = materialize(forms)
+    labelled = salted_join(forms, labels, ["batch_id"], "left")
+    found = salted_join(labelled, on_disk, ["form_barcode"], "left", like=forms)
+    return found.withColumn("batch_barcode", F.coalesce("label", _feed_field("on_disk")))
 
 
 def _feed_field(column: str) -> Column:

@@ -35,6 +35,8 @@ from scanroom.vocabulary import (
 
 POLICY_FLAGS = ("bypass_ocr", "allow_batch_bypass", "allow_doc_bypass", "load_balance")
 
+_DESTINATION = ["dest_area", "dest_path"]
+
 
 @dataclass(frozen=True)
 class RoutingPolicy:
@@ -57,6 +59,11 @@ class RoutingPolicy:
     max_image_bytes: int = 8_500_000
     queue_limit: int = QUEUE_LIMIT
 
+    @property
+    def counts_pages(self) -> bool:
+        """Whether a long document sends its batch around OCR."""
+        return self.allow_batch_bypass and not self.bypass_ocr
+
     @property
     def fixed_queue(self) -> str | None:
         """Where undiverted work goes, unless that depends on the queues' depths."""
@@ -99,15 +106,21 @@ def with_page_bypass(batches: DataFrame, listing: DataFrame, policy: RoutingPoli
     """Add `max_pages`, of a batch's longest document, and whether that makes it `bypass` OCR."""
     longest = page_counts(listing).groupBy(F.col("batch_name").alias("_name"))
     longest = longest.agg(F.max("pages").alias("_pages"))
-    applies = policy.allow_batch_bypass and not policy.bypass_ocr
     return (
         batches.join(longest, paths.name("batch_path") == F.col("_name"), "left")
         .withColumn("max_pages", F.greatest("_pages", F.lit(1)))
-        .withColumn("bypass", F.lit(applies) & (F.col("max_pages") > policy.max_pages))
+        .withColumn("bypass", F.lit(policy.counts_pages) & (F.col("max_pages") > policy.max_pages))
         .drop("_name", "_pages")
     )
 
 
+def with_bypass(batches: DataFrame, listing: DataFrame, policy: RoutingPolicy) -> DataFrame:
+    """Add only `bypass`. No page index is read unless the policy goes by pages."""
+    if policy.counts_pages:
+        return with_page_bypass(batches, listing, policy).drop("max_pages")
+    return batches.withColumn("bypass", F.lit(False))
+
+
 def documents(listing: DataFrame) -> DataFrame:
     """The path and `kind` of every document folder in the scan area."""
     named = directories(listing, PRE_OCR).where(paths.name().contains("_"))
@@ -131,8 +144,10 @@ def diverted_documents(listing: DataFrame, policy: RoutingPolicy = STANDARD_ROUT
     return candidates.where(applies & known("cause")).select("rel_path", "cause")
 
 
-def _place_in_batches(entries: DataFrame, batches: DataFrame, diverted: DataFrame) -> DataFrame:
-    """One row per entry and batch that it lies below.
+def _place_in_batches(
+    entries: DataFrame, batches: DataFrame, diverted: DataFrame, include_self: bool = False
+) -> DataFrame:
+    """One row per entry, with its columns, and batch that it lies below or, if wanted, is.
 
     `batch` holds that batch's columns. `diversions` lists the `level` and `cause` of the diverted
     documents on the way from the batch down to and including the entry, outermost first.
@@ -143,19 +158,19 @@ def _place_in_batches(entries: DataFrame, batches: DataFrame, diverted: DataFram
             diverted.withColumnRenamed("rel_path", "folder"),
         ]
     )
-    steps = with_folders(entries.select("rel_path"), include_self=True)
-    is_above = F.col("folder") != F.col("rel_path")
+    steps = with_folders(entries, include_self=True)
+    is_above = (F.col("folder") != F.col("rel_path")) | F.lit(include_self)
     diversion = F.when(known("cause"), F.struct("level", "cause"))
     # Both lists hold at most one item per segment of a single path.
     trails = (
         salted_join(steps, landmarks, ["folder"])
-        .groupBy("rel_path")
+        .groupBy(entries.columns)
         .agg(
             F.collect_list(F.when(is_above, F.col("batch"))).alias("batches"),
             F.sort_array(F.collect_list(diversion)).alias("diversions"),
         )
     )
-    placed = trails.select("rel_path", "diversions", F.explode("batches").alias("batch"))
+    placed = trails.select(*entries.columns, "diversions", F.explode("batches").alias("batch"))
     placed = placed.withColumn("batch_level", paths.depth("batch.batch_path"))
     in_batch = F.filter("diversions", lambda document: document["level"] > F.col("batch_level"))
     return placed.withColumn("diversions", in_batch)
@@ -165,7 +180,7 @@ def route_documents(
     listing: DataFrame, batches: DataFrame, policy: RoutingPolicy = STANDARD_ROUTING
 ) -> DataFrame:
     """The `destination` of each document of these batches, and the first `reason` that applies."""
-    flagged = with_page_bypass(batches, listing, policy).select("batch_path", "bypass")
+    flagged = with_bypass(batches.select("batch_path"), listing, policy)
     placed = _place_in_batches(documents(listing), flagged, diverted_documents(listing, policy))
     innermost = F.try_element_at("diversions", F.lit(-1))
     reason = (
@@ -179,60 +194,92 @@ def route_documents(
     return placed.select(
         "batch.batch_path",
         F.col("rel_path").alias("document_path"),
-        document_kind(paths.name()).alias("kind"),
+        "kind",
         reason.alias("reason"),
     ).withColumn("destination", destination.otherwise(POST_OCR))
 
 
+def _child_counts(is_child: Column, is_diverted: Column) -> list[Column]:
+    return [
+        F.count_if(is_child & is_diverted).alias("n_diverted"),
+        F.count_if(is_child & ~is_diverted & ~paths.is_hidden()).alias("n_left"),
+    ]
+
+
+def _disposition(policy: RoutingPolicy) -> Column:
+    is_dropped = F.lit(policy.allow_doc_bypass) & ~F.col("bypass") & (F.col("n_left") == 0)
+    return F.when(is_dropped, "drop_empty").otherwise("move")
+
+
 def with_disposition(
     batches: DataFrame, listing: DataFrame, policy: RoutingPolicy = STANDARD_ROUTING
 ) -> DataFrame:
-    """Add what becomes of each batch's folder once its diverted children have left.
+    """Add what becomes of each batch's folder once its diverted children have left, and `bypass`.
 
     `n_diverted` and `n_left` count those children and the visible ones that remain. The
-    `disposition` is `drop_empty` or `move`. The columns of `with_page_bypass` are added too.
+    `disposition` is `drop_empty` or `move`.
     """
-    is_diverted = known("cause")
     children = (
         in_areas(listing, PRE_OCR)
-        .where(~paths.is_top_level() & ~paths.is_marker(SCANNED_MARKER))
+        .where(~paths.is_top_level())
         .join(diverted_documents(listing, policy), "rel_path", "left")
         .groupBy(paths.parent().alias("batch_path"))
-        .agg(
-            F.count_if(is_diverted).alias("n_diverted"),
-            F.count_if(~is_diverted & ~paths.is_hidden()).alias("n_left"),
-        )
+        .agg(*_child_counts(~paths.is_marker(SCANNED_MARKER), known("cause")))
     )
-    is_dropped = F.lit(policy.allow_doc_bypass) & ~F.col("bypass") & (F.col("n_left") == 0)
     return (
-        with_page_bypass(batches, listing, policy)
+        with_bypass(batches, listing, policy)
         .join(children, "batch_path", "left")
         .fillna(0, ["n_diverted", "n_left"])
-        .withColumn("disposition", F.when(is_dropped, "drop_empty").otherwise("move"))
+        .withColumn("disposition", _disposition(policy))
     )
 
 
-def plan_moves(
-    listing: DataFrame, batches: DataFrame, queue: Column, policy: RoutingPolicy = STANDARD_ROUTING
+def batch_entries(
+    scans: DataFrame, batches: DataFrame, policy: RoutingPolicy = STANDARD_ROUTING
 ) -> DataFrame:
-    """The new area and path of every entry of the batches that `with_disposition` has judged.
+    """Each batch's own directory and all below it, from which all of routing's plans follow.
+
+    `batches` have `batch_path`, `marked_at` and `bypass`, which their entries get too.
+    `diverted_at` is the depth of the outermost diverted document that is or holds the entry.
+    """
+    entries = in_areas(scans, PRE_OCR).select("rel_path", "is_dir", "size_bytes")
+    diverted = diverted_documents(scans, policy)
+    return _place_in_batches(entries, batches, diverted, include_self=True).select(
+        "batch.*", *entries.columns, "batch_level", F.get("diversions.level", 0).alias(
+            "diverted_at"
+        )
+    )
+
+
+def dispositions(entries: DataFrame, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
+    """What `with_disposition` gives, from the `batch_entries`, which include the markers."""
+    is_child = (paths.depth() == F.col("batch_level") + 1) & ~_is_own_marker()
+    counted = entries.groupBy("batch_path", "marked_at", "bypass").agg(
+        *_child_counts(is_child, known("diverted_at"))
+    )
+    return counted.withColumn("disposition", _disposition(policy))
+
+
+def plan_moves(entries: DataFrame, judged: DataFrame, queue: Column) -> DataFrame:
+    """The new area and path of the `batch_entries`, given their batches' `dispositions`.
 
     A diverted document moves to the top of its batch's folder in the loader's area, however deep it
     lay. Both columns are null for an entry that is dropped with its emptied folder.
     """
-    flagged = batches.select("batch_path", "bypass", "disposition")
-    entries = in_areas(listing, PRE_OCR)
-    placed = _place_in_batches(entries, flagged, diverted_documents(listing, policy))
-    placed = placed.select("rel_path", "batch_level", "diversions", "batch.*")
-
-    diverted_at = F.when(~F.col("bypass"), F.get("diversions", 0)["level"])
-    is_diverted, is_moved = diverted_at.isNotNull(), F.col("disposition") == "move"
+    inside = entries.where((F.col("rel_path") != F.col("batch_path")) & ~_is_own_marker())
+    dropped = judged.where(F.col("disposition") != "move").select("batch_path", "disposition")
+    is_diverted, is_moved = known("diverted_at") & ~F.col("bypass"), ~known("disposition")
     dest_area = F.when(is_diverted | F.col("bypass"), POST_OCR).when(is_moved, queue)
     dest_path = F.when(
-        is_diverted, paths.join(paths.name("batch_path"), paths.tail_from(diverted_at))
+        is_diverted, paths.join(paths.name("batch_path"), paths.tail_from(F.col("diverted_at")))
     ).when(is_moved, paths.tail_from(F.col("batch_level")))
-    return placed.where(~_is_own_marker()).select(
-        "batch_path", "rel_path", dest_area.alias("dest_area"), dest_path.alias("dest_path")
+    return salted_join(inside, dropped, ["batch_path"], "left").select(
+        "batch_path",
+        "rel_path",
+        dest_area.alias("dest_area"),
+        dest_path.alias("dest_path"),
+        "is_dir",
+        "size_bytes",
     )
 
 
@@ -240,48 +287,65 @@ def _is_own_marker() -> Column:
     return F.col("rel_path") == paths.join("batch_path", F.lit(SCANNED_MARKER))
 
 
+def backups_of(entries: DataFrame) -> DataFrame:
+    """Where each of the `batch_entries`, markers aside, is copied to before anything is moved."""
+    backup_path = paths.tail_from(F.col("batch_level")).alias("backup_path")
+    return entries.where(~_is_own_marker()).select(
+        "batch_path", "rel_path", backup_path, "is_dir", "size_bytes"
+    )
+
+
 def plan_backups(listing: DataFrame, batches: DataFrame) -> DataFrame:
-    """Where each entry of the batches, markers aside, is copied to before anything is moved."""
-    entries = with_folders(in_areas(listing, PRE_OCR), include_self=True)
-    entries = entries.withColumnRenamed("folder", "batch_path")
-    return (
-        salted_join(entries, batches, ["batch_path"], "left_semi")
-        .where(~_is_own_marker())
-        .select(
-            "batch_path",
-            "rel_path",
-            paths.tail_from(F.col("level")).alias("backup_path"),
-            "is_dir",
-            "size_bytes",
-        )
+    """The `backups_of` these batches alone, which needs no document to be judged."""
+    steps = with_folders(in_areas(listing, PRE_OCR), include_self=True)
+    entries = steps.withColumnsRenamed({"folder": "batch_path", "level": "batch_level"})
+    return backups_of(salted_join(entries, batches, ["batch_path"], "left_semi"))
+
+
+def destinations(moves: DataFrame, backups: DataFrame) -> DataFrame:
+    """Everything that carrying out both plans writes, in the columns of `plan_moves`."""
+    copies = backups.withColumnRenamed("backup_path", "dest_path")
+    return moves.where(known("dest_area")).unionByName(
+        copies.withColumn("dest_area", F.lit(PRE_OCR_BACKUP))
     )
 
 
-def find_collisions(listing: DataFrame, moves: DataFrame, backups: DataFrame) -> DataFrame:
-    """The places where carrying out `plan_moves` and `plan_backups` would overwrite a file.
+def find_collisions(listing: DataFrame, writes: DataFrame) -> DataFrame:
+    """The places where writing a file to one of these `destinations` would overwrite something.
 
     Either several files are sent there, as `n_sources` shows, or the place `is_taken` already.
     """
-    destination = ["dest_area", "dest_path"]
-    copies = backups.select("rel_path", F.lit(PRE_OCR_BACKUP), "backup_path")
     taken = (
         in_areas(listing, *OCR_QUEUES, POST_OCR, PRE_OCR_BACKUP)
         .select(*ENTRY_KEY, F.lit(True))
-        .toDF(*destination, "is_taken")
+        .toDF(*_DESTINATION, "is_taken")
     )
     return (
-        moves.where(known("dest_area"))
-        .select("rel_path", *destination)
-        .union(copies)
-        .join(files(listing, PRE_OCR), "rel_path", "left_semi")
-        .groupBy(destination)
+        writes.where(~F.col("is_dir"))
+        .groupBy(_DESTINATION)
         .agg(F.count("*").alias("n_sources"), F.min("rel_path").alias("first_source"))
-        .join(taken, destination, "left")
+        .join(taken, _DESTINATION, "left")
         .fillna(False, ["is_taken"])
         .where(F.col("is_taken") | (F.col("n_sources") > 1))
     )
 
 
+def unsafe_batches(batches: DataFrame, writes: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The batches that can't be routed as planned, with the `reason`: `collision` or else `nested`.
+
+    A batch above or below another shares entries with it, which can be moved only once.
+    """
+    colliding = salted_join(writes.where(~F.col("is_dir")), collisions, _DESTINATION, "left_semi")
+    inner = with_folders(batches.select(F.col("batch_path").alias("rel_path")))
+    pairs = salted_join(inner, batches.select(F.col("batch_path").alias("folder")), ["folder"])
+    return (
+        colliding.select("batch_path", F.lit("collision").alias("reason"))
+        .union(pairs.select(F.explode(F.array("folder", "rel_path")), F.lit("nested")))
+        .groupBy("batch_path")
+        .agg(F.min("reason").alias("reason"))
+    )
+
+
 def compare_policies(listing: DataFrame, limits: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
     """How many waiting documents would go through OCR under each setting of the four flags.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
 from scanroom.functions.columns import each_of, known
+from scanroom.functions.diffs import line_edits
 from scanroom.operators.histories import Histories
 from scanroom.operators.subtrees import files
 from scanroom.vocabulary import SCHEDULES
@@ -24,7 +25,7 @@ VERSION_LIMIT = 50
 _CURRENT_NAME = "current"
 _VERSION_PREFIX = "bak."
 _VERSION_ORDER = ("saved_at", "version_path")
-_SAME_LINES = "Only the order or the ending of lines changed."
+_SAME_LINES = "Only the ending of the last line changed."
 
 
 def _schedule_files(listing: DataFrame, condition: Column) -> DataFrame:
@@ -119,27 +120,29 @@ def line_changes(compared: DataFrame) -> DataFrame:
     )
 
 
-def change_alerts(compared: DataFrame) -> DataFrame:
-    """One alert per changed owner, whose body lists the removed and the added lines."""
-    # An owner's list can't be longer than the two texts that already share one row.
-    bodies = (
-        line_changes(compared)
-        .withColumn("entry", F.repeat(text.fill("{side} {line}\n"), F.col("n_lines").cast("int")))
-        .groupBy("owner")
-        .agg(
-            F.sum("n_lines").alias("n_findings"),
-            F.array_join(F.sort_array(F.collect_list("entry")), "").alias("body"),
-        )
-    )
-    return (
-        compared.where(F.col("outcome") == "changed")
-        .join(bodies, "owner", "left")
-        .select(
-            F.lit("schedule_changed").alias("check_name"),
-            F.coalesce("n_findings", F.lit(0)).alias("n_findings"),
-            text.fill("The schedule of {owner} differs from {previous_path}").alias("subject"),
-            F.coalesce("body", F.lit(_SAME_LINES)).alias("body"),
-        )
+def ordered_changes(compared: DataFrame) -> DataFrame:
+    """Each changed `owner`, the `previous_path` compared with, and the `line_edits` as `edits`.
+
+    An owner's list can't be longer than the two texts that already share one row.
+    """
+    edits = line_edits(text.lines("previous_text"), text.lines("text"))
+    changed = compared.where(F.col("outcome") == "changed")
+    return changed.select("owner", "previous_path", edits.alias("edits"))
+
+
+def change_alerts(changes: DataFrame) -> DataFrame:
+    """One alert per row of `ordered_changes`, whose body lists the edits by line number."""
+
+    def written(edit: Column) -> Column:
+        note = F.when(edit.moved, " (moved)").otherwise("")
+        return F.format_string("%s %d%s: %s\n", edit.side, edit.line_no, note, edit.line)
+
+    listed = F.array_join(F.transform("edits", written), "")
+    return changes.select(
+        F.lit("schedule_changed").alias("check_name"),
+        F.size("edits").alias("n_findings"),
+        text.fill("The schedule of {owner} differs from {previous_path}").alias("subject"),
+        F.when(F.size("edits") > 0, listed).otherwise(_SAME_LINES).alias("body"),
     )
 
 

@@ -81,16 +81,24 @@ def outermost_totals(roots: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def without_subtrees(listing: DataFrame, roots: DataFrame) -> DataFrame:
+def root_places(roots: DataFrame) -> tuple[list[str], list[int]]:
+    """The few areas and depths in which any of the entries lie."""
+    places = roots.select("area", paths.depth()).distinct().collect()
+    return sorted({area for area, _ in places}), sorted({depth for _, depth in places})
+
+
+def without_subtrees(
+    listing: DataFrame, roots: DataFrame, places: tuple[list[str], list[int]] | None = None
+) -> DataFrame:
     """The listing without the roots and all that is below them. `roots` should be a written table.
 
     Roots lie at only a few depths, and at each depth an entry has just one folder. So the listing
     passes through one anti-join per depth without being multiplied. Other areas skip the joins.
     """
-    places = roots.select("area", paths.depth()).distinct().collect()
-    is_affected = F.col("area").isin(sorted({area for area, _ in places}))
+    areas, depths = places or root_places(roots)
+    is_affected = F.col("area").isin(areas)
     kept = affected = listing.where(is_affected)
-    for depth in sorted({depth for _, depth in places}):
+    for depth in depths:
         at_depth = roots.where(paths.depth() == depth).select(ENTRY_KEY)
         rows, removed, like = (
             side.withColumn("_folder", paths.head(depth)) for side in (kept, at_depth, affected)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import known
-from scanroom.operators.skew import salted_join
-from scanroom.sources.schemas import EVENT_DAY, SCHEMAS, with_event_day
+from scanroom.operators.frames import union_all
+from scanroom.operators.skew import KeyCounts, salted_join
+from scanroom.sources.schemas import EVENT_DAY, LINKED_COLUMNS, SCHEMAS, with_event_day
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import CLOSED_FORM_STATUSES, FORM_LOCK, LETTER_LOCK
 
@@ -44,6 +45,33 @@ def linked(linked_record: DataFrame, *sources: str) -> DataFrame:
     return linked_record.where(F.col("source_table").isin(*sources))
 
 
+def merged_links(tables: Tables) -> DataFrame:
+    """The seven separate linked tables as one, with the columns of `linked_record`.
+
+    They have no row numbers, so `record_id` is null.
+    """
+
+    def as_records(name: str) -> DataFrame:
+        own = {merged: F.col(column) for column, merged in LINKED_COLUMNS[name].items()}
+        own |= {note: F.col(note) for note in {"created_at", "note_text"} & {*tables[name].columns}}
+        return as_table("linked_record", tables[name], source_table=F.lit(name), **own)
+
+    return union_all(map(as_records, LINKED_COLUMNS))
+
+
+def with_merged_links(tables: Tables) -> Tables:
+    """The same tables, with a `linked_record` that is made of the seven separate ones."""
+    return Tables(
+        tables.spark, lambda name: merged_links(tables) if name == "linked_record" else tables[name]
+    )
+
+
+def as_table(name: str, rows: DataFrame, **values: Column) -> DataFrame:
+    """Rows under a table's schema. Columns without a value are null."""
+    typed = [F.lit(values.get(column.name)).cast(column.dataType) for column in SCHEMAS[name]]
+    return rows.select(typed).toDF(*SCHEMAS[name].names)
+
+
 def envelopes(tables: Tables) -> DataFrame:
     """`envelope_id` and `batch_id` of the envelopes that name a batch."""
     return tables.envelope.where(known("envelope_batch_id")).select(
@@ -51,9 +79,14 @@ def envelopes(tables: Tables) -> DataFrame:
     )
 
 
-def envelopes_in(tables: Tables, batches: DataFrame) -> DataFrame:
+def envelope_counts(tables: Tables) -> KeyCounts:
+    """How all envelopes are spread over `batch_id`."""
+    return KeyCounts(tables.envelope.select("envelope_batch_id").toDF("batch_id"), ["batch_id"])
+
+
+def envelopes_in(tables: Tables, batches: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """The `envelopes` of these batches, with the batches' columns."""
-    return salted_join(envelopes(tables), batches, ["batch_id"])
+    return salted_join(envelopes(tables), batches, ["batch_id"], like=counts)
 
 
 def documents(tables: Tables) -> DataFrame:
@@ -95,9 +128,11 @@ def forms_in_status(tables: Tables, statuses: Iterable[int]) -> DataFrame:
 
     They are few, so unlike `with_batch` this works upwards and looks up only their own batches.
     """
-    forms = with_batch_id(tables.form.where(F.col("form_status").isin(*statuses)), tables)
-    in_batches = forms.join(tables.scan_batch, "batch_id")
-    return in_batches.join(status_descriptions(tables), "form_status")
+    is_wanted = F.col("form_status").isin(*statuses)
+    forms = with_batch_id(tables.form.where(is_wanted), tables)
+    in_batches = salted_join(forms, tables.scan_batch, ["batch_id"])
+    # There is at most one description for each of the given statuses.
+    return in_batches.join(F.broadcast(status_descriptions(tables).where(is_wanted)), "form_status")
 
 
 def with_form_totals(

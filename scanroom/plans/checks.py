@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from scanroom.errors import SettingsError
 from scanroom.functions import text
-from scanroom.operators import audits, health
+from scanroom.functions.columns import looked_up
+from scanroom.operators import audits, health, queues
 from scanroom.plans.run import Run
-from scanroom.session import together
+from scanroom.session import in_parallel, together
 from scanroom.sinks.scratch import scratch_tables
 from scanroom.vocabulary import BATCH_NOT_LOADED
 
+ALL_CHECKS = "all-checks"
+
 _PUBLISHED = ("findings", "report")
 
 
@@ -26,7 +29,8 @@ def stale_batches(run: Run, status: int, days: int = health.STALE_DAYS) -> DataF
         found = health.stale_batches(run.tables.scan_batch, status, run.as_of, days)
         stale = draft.write("findings", found)
         names = stale.orderBy("batch_id").select(text.fill("{batch_name}"))
-        run.alert(health.stale_alert(stale, status, days), draft.write_report("report", names))
+        report = draft.write_report("report", names)
+        run.alert(draft, health.stale_alert(stale, status, days), report)
     return stale
 
 
@@ -36,7 +40,7 @@ def workflow_health(run: Run) -> DataFrame:
     with run.job("workflow-health", reports=_PUBLISHED) as draft:
         findings = draft.write("findings", health.workflow_findings(run.tables))
         report = draft.write_report("report", findings.orderBy(*order).select("message"))
-        run.alert(health.workflow_alert(findings), report)
+        run.alert(draft, health.workflow_alert(findings), report)
     return findings.select("section", "item", "message")
 
 
@@ -46,7 +50,7 @@ def hung_batches(run: Run, after: timedelta = health.HUNG_AFTER) -> DataFrame:
         found = health.hung_page_indexes(run.tables.file_listing, run.as_of, after)
         hung = draft.write("findings", found)
         report = draft.write_report("report", hung.select("batch_folder"))
-        run.alert(health.hung_alert(hung), report)
+        run.alert(draft, health.hung_alert(hung), report)
     return hung
 
 
@@ -54,15 +58,33 @@ def backlog(run: Run, limit: int = health.BACKLOG_LIMIT) -> DataFrame:
     """Count the batches waiting in the data area, and alert if they are more than the limit."""
     with run.job("backlog", reports=_PUBLISHED) as draft:
         measured = draft.write("findings", health.backlog(run.tables.file_listing, limit))
-        run.alert(health.backlog_alert(measured))
+        run.alert(draft, health.backlog_alert(measured))
     return measured
 
 
 def all_checks(run: Run, stale_status: int = BATCH_NOT_LOADED) -> DataFrame:
-    """Run every check under one clock and record just the alerts."""
-    with run.alerting_on_failure("all-checks"):
-        alerts = run.alert(health.all_alerts(run.tables, run.as_of, stale_status))
-    return alerts.select("check_name", "n_findings", "subject")
+    """Run every check under one clock and return the alerts that fire.
+
+    They are published together with all their `findings`, and each has its own as a report.
+    """
+    with run.job(ALL_CHECKS, reports=["findings", *health.CHECKS]) as draft:
+        listing = run.tables.file_listing
+        measured, depths = together(
+            run.spark,
+            lambda: draft.write("waiting_batches", health.backlog(listing)),
+            lambda: draft.write("queue_depths", queues.queue_depths(listing)),
+        )
+        found = health.all_findings(run.tables, run.as_of, stale_status, measured, depths)
+        findings = draft.write("findings", found, partition_by="check_name")
+
+        def report(check: str) -> str:
+            own = findings.where(F.col("check_name") == check)
+            return draft.write_report(check, own.orderBy("item").select("line"))
+
+        reports = dict(zip(health.CHECKS, in_parallel(run.spark, report, health.CHECKS)))
+        alerts = health.all_alerts(findings, stale_status, measured, depths)
+        run.alert(draft, alerts.withColumn("report", looked_up("check_name", reports)))
+    return alerts
 
 
 def integrity(run: Run) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from scanroom.errors import SettingsError
 from scanroom.operators import expiry
 from scanroom.operators.frames import union_all
-from scanroom.operators.subtrees import ENTRY_KEY, without_subtrees
+from scanroom.operators.subtrees import ENTRY_KEY, root_places, without_subtrees
+from scanroom.plans.listings import publish_listing
 from scanroom.plans.run import Run
 from scanroom.session import in_parallel
+from scanroom.sinks.output import Draft
 
 NIGHTLY = "nightly-clear-down"
 ALL_JOBS = ("backups", "logs", "failed-markers", "processed-batches", "released-reviews")
@@ -36,6 +38,18 @@ def _selectors(run: Run, jobs: Sequence[str], log_days: int | None) -> dict[str,
     return {job: selectors[job] for job in jobs}
 
 
+def _publish_rest(run: Run, draft: Draft, roots: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Publish the listing without these subtrees. Returns it, and the areas that lost anything."""
+    areas, _ = places = root_places(roots)
+    kept = without_subtrees(run.tables.file_listing, roots, places)
+    return publish_listing(run, draft, kept, areas), areas
+
+
+def _nightly_identity(run: Run, log_days: int | None) -> str | None:
+    with run.alerting_on_failure(NIGHTLY):
+        return run.identity(run.tables.identify(["file_listing"]), log_days)
+
+
 def clear_down(
     run: Run, job: str, log_days: int | None = None, write_listing: bool = True
 ) -> DataFrame:
@@ -45,19 +59,19 @@ def clear_down(
         removals = draft.write("removals", select(run.tables.file_listing))
         draft.withdraw("file_listing")
         if write_listing:
-            draft.write("file_listing", without_subtrees(run.tables.file_listing, removals))
+            _publish_rest(run, draft, removals)
     return removals
 
 
 def nightly(run: Run, log_days: int | None, jobs: Sequence[str] = ALL_JOBS) -> DataFrame:
     """Run clear-down jobs on one listing and return what they remove and keep in each area.
 
-    Each job's removals are written under its name, and a restart skips the jobs that got so far.
-    Only when all have finished are they published, with their `status`, the surviving
-    `file_listing` and the `summary`.
+    Each job's removals are written under its name. A restart skips the jobs that got so far, if the
+    listing is known to be unchanged. Only when all have finished are they published, with their
+    `status`, the surviving `file_listing` and the `summary`.
     """
     selectors = _selectors(run, jobs, log_days)
-    with run.job(NIGHTLY, resume_as=run.identity(log_days)) as draft:
+    with run.job(NIGHTLY, resume_as=_nightly_identity(run, log_days)) as draft:
         listing = run.tables.file_listing
         draft.withdraw(*ALL_JOBS)
         removals = in_parallel(
@@ -66,18 +80,18 @@ def nightly(run: Run, log_days: int | None, jobs: Sequence[str] = ALL_JOBS) -> D
             selectors,
         )
         roots = union_all(removed.select(ENTRY_KEY) for removed in removals)
-        kept = draft.write("file_listing", without_subtrees(listing, roots))
-        summary = draft.write("summary", expiry.space_summary(listing, kept))
+        kept, changed = _publish_rest(run, draft, roots)
+        summary = draft.write("summary", expiry.space_summary(listing, kept, changed))
         draft.notes["status"] = dict.fromkeys(selectors, "finished")
     return summary
 
 
 def nightly_status(run: Run, log_days: int | None) -> dict[str, str]:
     """Whether each job of this run's nightly clear-down is `finished` or still `pending`."""
-    draft = run.output(NIGHTLY).draft(run.identity(log_days))
+    draft = run.output(NIGHTLY).draft(_nightly_identity(run, log_days))
     is_published = draft.base.notes.get("as_of") == run.as_of.isoformat()
     published = draft.base.notes["status"] if is_published else {}
     return {
-        job: "finished" if draft.is_written(job) else published.get(job, "pending")
+        job: "finished" if draft.is_done(job) else published.get(job, "pending")
         for job in ALL_JOBS
     }

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanroom.operators import productivity
 from scanroom.plans.run import Run
 from scanroom.session import together
 from scanroom.sinks.output import Draft
 from scanroom.sinks.scratch import scratch_tables
+from scanroom.sources.schemas import EVENT_DAY
 
 JOB = "daily-counts"
 
@@ -33,14 +35,18 @@ def merge_delivery(run: Run, delivery: str) -> bool:
 
 
 def _add_counts(draft: Draft, counts: DataFrame) -> None:
-    if "counts" not in draft.base:
-        draft.replace_days("counts", counts, "event_day")
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.repartition(counts.sparkSession.sparkContext.defaultParallelism, EVENT_DAY)
+
+    if "counts" not in draft:
+        draft.write("counts", by_day(counts), EVENT_DAY)
         return
     with scratch_tables(counts.sparkSession) as keep:
         delivered = keep(counts)
-        days = [day for (day,) in delivered.select("event_day").distinct().collect()]
-        merged = productivity.add_daily_counts(draft.base.read_days("counts", days), delivered)
-        draft.replace_days("counts", merged, "event_day", days)
+        days = [day for (day,) in delivered.select(EVENT_DAY).distinct().collect()]
+        stored = draft.read("counts").where(F.col(EVENT_DAY).isin(days))
+        merged = productivity.add_daily_counts(stored, delivered)
+        draft.replace_partitions("counts", by_day(merged), EVENT_DAY, days)
 
 
 def read_counts(run: Run) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The loader job, which turns settled batch folders into workflow rows."""
+"""The loader job, which adds settled batch folders to the workflow tables."""
 
 from __future__ import annotations
 
@@ -7,45 +7,138 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanroom.errors import SettingsError
 from scanroom.operators import loading
-from scanroom.operators.frames import absent_from
+from scanroom.operators.frames import absent_from, union_all
+from scanroom.operators.loading import LOADED_TABLES, QUIET_TIME
+from scanroom.operators.skew import salted_join
+from scanroom.operators.subtrees import in_areas
+from scanroom.operators.workflow import as_table
 from scanroom.plans.run import Run
-from scanroom.session import in_parallel
-from scanroom.sinks.scratch import scratch_tables
+from scanroom.session import in_parallel, together
+from scanroom.sinks.output import Draft
+from scanroom.sinks.scratch import Keep, scratch_tables
+from scanroom.sources.metadata import parse_metadata
+from scanroom.sources.tables import Tables
+from scanroom.vocabulary import DATA
 
 JOB = "loader"
 
+_LEDGER = "loaded_batches"
+
 
 def load_batches(
-    run: Run, first_id: int = 1, quiet_time: timedelta = loading.QUIET_TIME
+    run: Run, first_id: int | None = None, quiet_time: timedelta = QUIET_TIME
 ) -> DataFrame:
     """Load the settled batches that carry no marker, and return each one's outcome.
 
-    Rows are added to `scan_batch`, `envelope`, `form`, `covering_letter` and `image` in a single
-    version, with the `markers` to set and the `backups` to make. Ids continue from the last run's,
-    or from `first_id` if that is higher. A batch is known by its name and its oldest entry, so it
-    is loaded only once but a rescan is loaded anew. A failed batch is tried again once it has no
-    failure marker.
+    The five `LOADED_TABLES` are published whole and together: the run's own rows, the rows of
+    earlier loads that those don't have yet, and the new ones. A batch's waiting row is advanced.
+    Ids continue from the highest ever seen and are at least `first_id`, which is required only if
+    the run has no workflow tables. `markers` lists the files to set and `backup_copies` those to
+    copy.
+
+    A batch is known by its name and its oldest entry, so it is loaded only once but a rescan is
+    loaded anew. A failed batch is tried again once it has no failure marker.
     """
-    with run.job(JOB) as draft, scratch_tables(run.spark) as keep:
-        listing = run.tables.file_listing
-        pending = loading.settled_batches(listing, run.as_of, quiet_time).where(~F.col("is_marked"))
-        if "scan_batch" in draft.base:
-            loaded = draft.read("scan_batch").withColumnRenamed("batch_scanned", "first_change")
-            pending = absent_from(loaded, pending, ["batch_name", "first_change"])
-        found = keep(loading.batch_documents(listing, pending))
-        judged = draft.write("outcomes", loading.judge_batches(pending, found, listing))
-
-        next_id = max(first_id, draft.notes.get("next_id", first_id))
-        batches = keep(loading.number_batches(judged, next_id))
-        documents = keep(loading.with_envelopes(loading.number_documents(found, batches, next_id)))
-        # Every loaded batch has a document, so the documents' ids reach at least as far as theirs.
-        draft.notes["next_id"] = next_id + documents.count()
+    with run.job(JOB) as draft:
+        outcomes = load_into(run, draft, run.tables.file_listing, first_id, quiet_time)
+    return outcomes.drop("first_change")
+
+
+def load_into(
+    run: Run,
+    draft: Draft,
+    listing: DataFrame,
+    first_id: int | None = None,
+    quiet_time: timedelta = QUIET_TIME,
+) -> DataFrame:
+    """Do the work of `load_batches` on any listing, as part of any job's draft."""
+    tables = _workflow_tables(run, first_id)
+    with scratch_tables(run.spark) as keep:
+        highest, (judged, found) = together(
+            run.spark,
+            lambda: loading.highest_ids(tables),
+            lambda: _judge(run, draft, listing, quiet_time, keep),
+        )
+        # An id that an input has reached is its to keep or purge, and is never carried over again.
+        earlier = draft.notes.get("known_ids", highest)
+        known = {key: max(highest[key], earlier[key]) for key in highest}
+        given = draft.notes.get("last_ids", known)
+        first_ids = {key: max(known[key] + 1, given[key] + 1, first_id or 0) for key in known}
+
+        def scan_batch() -> DataFrame:
+            if _LEDGER not in draft:
+                return tables.scan_batch
+            return loading.with_loaded_batches(
+                tables.scan_batch, draft.read(_LEDGER), known["batch_id"]
+            )
+
+        metadata = keep(_metadata(run, judged))
+        numbered = loading.number_batches(judged, scan_batch(), first_ids["batch_id"])
+        batches = draft.append(_LEDGER, loading.with_scan_details(numbered, metadata))
+        documents = keep(loading.number_documents(found, batches, metadata))
+        documents = keep(loading.with_envelopes(documents))
+        # Every loaded batch has a document, so the documents' numbers reach at least as far.
+        n_documents = documents.count()
+        draft.notes["known_ids"] = known
+        draft.notes["last_ids"] = {key: first + n_documents - 1 for key, first in first_ids.items()}
 
         additions = {
-            **loading.table_rows(batches, documents),
+            **loading.table_rows(documents, first_ids, run.as_of),
             "markers": run.stamped(loading.plan_markers(judged)),
-            "backups": run.stamped(loading.plan_backups(listing, batches)),
+            "backup_copies": run.stamped(loading.plan_backups(listing, batches)),
         }
-        in_parallel(run.spark, lambda name: draft.append(name, additions[name]), additions)
-    return judged.drop("first_change")
+
+        def publish(name: str) -> None:
+            if name == "scan_batch":
+                draft.write(name, scan_batch())
+            elif name in LOADED_TABLES:
+                _extend(draft, tables, name, additions[name], known[LOADED_TABLES[name]])
+            else:
+                draft.append(name, additions[name])
+
+        in_parallel(run.spark, publish, ["scan_batch", *additions])
+    return judged
+
+
+def _no_rows(run: Run, name: str) -> DataFrame:
+    return as_table(name, run.spark.range(0))
+
+
+def _workflow_tables(run: Run, first_id: int | None) -> Tables:
+    if any(in_parallel(run.spark, run.tables.__contains__, LOADED_TABLES)):
+        return run.tables
+    if first_id is None:
+        raise SettingsError("without the workflow tables, the loader needs a first id")
+    return Tables(run.spark, lambda name: _no_rows(run, name))
+
+
+def _judge(
+    run: Run, draft: Draft, listing: DataFrame, quiet_time: timedelta, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The `outcomes` of the batches that are ready to be loaded, and their documents."""
+    pending = loading.settled_batches(listing, run.as_of, quiet_time).where(~F.col("is_marked"))
+    if _LEDGER in draft:
+        pending = absent_from(draft.read(_LEDGER), pending, ["batch_name", "first_change"])
+    pending = keep(pending)
+    found = keep(loading.batch_documents(listing, pending))
+    return draft.write("outcomes", loading.judge_batches(pending, found, listing)), found
+
+
+def _metadata(run: Run, batches: DataFrame) -> DataFrame:
+    """What the metadata files of these batches say. A run needn't have any."""
+    name = "batch_metadata"
+    files = in_areas(run.tables[name] if name in run.tables else _no_rows(run, name), DATA)
+    return parse_metadata(salted_join(files, batches, ["batch_name"], "left_semi")).drop("xml_text")
+
+
+def _extend(draft: Draft, tables: Tables, name: str, added: DataFrame, highest_known: int) -> None:
+    """Publish a table with rows added. If a job published it, its own rows aren't written again."""
+    parts = [tables[name].limit(0), added]
+    if name in draft:
+        parts.append(draft.read(name).where(F.col(LOADED_TABLES[name]) > highest_known))
+    if draft.take_over(name, tables.publisher(name)):
+        draft.append(name, union_all(parts))
+    else:
+        draft.write(name, union_all([tables[name], *parts]))

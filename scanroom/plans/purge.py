@@ -1,13 +1,13 @@
 """The retention purge.
 
-The input is never changed. What survives of all seven tables is published as one version, so no
-reader sees a batch that is half gone. A stopped purge keeps the tables that it has written, and a
-run with the same input, clock and settings continues from there.
+The input is never changed. What survives of all tables is published as one version, so no reader
+sees a batch that is half gone. A stopped purge keeps the tables that it has written. A run with the
+same clock and settings continues from there, but only if its input is known to be unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -17,53 +17,101 @@ from pyspark.sql import functions as F
 
 from scanroom.errors import SettingsError
 from scanroom.operators import image_sharing, purge
-from scanroom.operators.purge import PURGED_TABLES, STANDARD_RETENTION, RetentionPolicy
+from scanroom.operators.purge import (
+    PURGED_TABLES,
+    SEPARATE_TABLES,
+    STANDARD_RETENTION,
+    RetentionPolicy,
+)
+from scanroom.operators.workflow import envelope_counts, with_merged_links
 from scanroom.plans.run import Run
 from scanroom.session import in_parallel, together
 from scanroom.sinks.output import Draft
+from scanroom.sources.schemas import EVENT_DAY, by_event_day
 from scanroom.sources.tables import Tables, published_tables
+from scanroom.vocabulary import LINKED_SOURCES
 
 JOB = "purge"
+LINKED_JOB = "purge-linked"
+
+_HIERARCHY = ("scan_batch", "envelope", "form", "covering_letter")
 
 
 def _write_survivors(
     run: Run, draft: Draft, names: Iterable[str], policy: RetentionPolicy, protect_images: bool
 ) -> None:
     tables, once = run.tables, draft.write_once
+    in_parallel(run.spark, tables.__getitem__, _HIERARCHY)
     due = once("due_batches", lambda: purge.open_form_counts(tables, run.as_of, policy))
-    batches = purge.purgeable_batches(due)
+    batches, counts = purge.purgeable_batches(due), envelope_counts(tables)
     draft.withdraw("holds")
     if protect_images:
         holds = once("holds", partial(image_sharing.held_batches, tables, batches))
         batches = holds.where(~F.col("held")).select("batch_id")
     documents, _ = together(
         run.spark,
-        lambda: once("deleted_documents", lambda: purge.documents_in(tables, batches)),
+        lambda: once("deleted_documents", lambda: purge.documents_in(tables, batches, counts)),
         lambda: once("blocked", lambda: purge.blocked_batches(due)),
     )
-    deletions = purge.Deletions(batches, documents)
-    in_parallel(
-        run.spark, lambda name: once(name, lambda: purge.survivors(tables, name, deletions)), names
-    )
+    deletions = purge.Deletions(batches, documents, counts)
+
+    def write(name: str) -> None:
+        survivors = partial(purge.survivors, tables, name, deletions)
+        if EVENT_DAY in tables[name].columns:
+            once(name, lambda: by_event_day(name, survivors()), EVENT_DAY)
+        else:
+            once(name, survivors)
+
+    in_parallel(run.spark, write, names)
+
+
+def _names(separate_links: bool) -> Sequence[str]:
+    return SEPARATE_TABLES if separate_links else PURGED_TABLES
 
 
 def run_purge(
-    run: Run, policy: RetentionPolicy = STANDARD_RETENTION, protect_images: bool = False
+    run: Run,
+    policy: RetentionPolicy = STANDARD_RETENTION,
+    protect_images: bool = False,
+    separate_links: bool = False,
 ) -> DataFrame:
     """Purge the due batches and return the rows deleted and kept per source table.
 
     Beside the survivors it publishes the `due_batches`, those of them `blocked` by an open form,
-    the `deleted_documents` and a `log` of every run's counts. With `protect_images`, a due batch
-    also stays if a remaining batch needs one of its images; `holds` lists those.
+    the `deleted_documents` and a `log` of every run's counts. Events that come by day stay by day.
+
+    With `protect_images`, a due batch also stays if a remaining batch needs one of its images;
+    `holds` lists those. With `separate_links`, the seven tables that `linked_record` combines are
+    read and published one by one.
     """
-    with run.job(JOB, resume_as=run.identity(policy, protect_images)) as draft:
-        _write_survivors(run, draft, PURGED_TABLES, policy, protect_images)
-        counts = purge.deletion_counts(run.tables, Tables(run.spark, draft.read))
+    names = _names(separate_links)
+    with run.alerting_on_failure(JOB):
+        origin = run.tables.identify(names)
+    with run.job(JOB, resume_as=run.identity(origin, policy, protect_images, names)) as draft:
+        if not origin or origin != published_tables(draft.base).identify(names):
+            draft.notes["origin"] = origin
+        draft.withdraw(*PURGED_TABLES, *SEPARATE_TABLES)
+        tables = with_merged_links(run.tables) if separate_links else run.tables
+        _write_survivors(replace(run, tables=tables), draft, names, policy, protect_images)
+        counts = purge.deletion_counts(tables, Tables(run.spark, draft.read), names)
         logged = draft.append("log", counts.select(F.lit(run.as_of.date()).alias("run_day"), "*"))
-        draft.notes["origin"] = run.tables.origin
     return logged.drop("run_day")
 
 
+def purge_linked_tables(
+    run: Run, policy: RetentionPolicy = STANDARD_RETENTION
+) -> dict[str, DataFrame]:
+    """Purge only the seven separate linked tables, for whoever keeps them, and return each's rest.
+
+    They are published together under their own names, and a missing table or column is an error.
+    """
+    with run.alerting_on_failure(LINKED_JOB):
+        origin = run.tables.identify([*_HIERARCHY, *LINKED_SOURCES])
+    with run.job(LINKED_JOB, resume_as=run.identity(origin, policy)) as draft:
+        _write_survivors(run, draft, LINKED_SOURCES, policy, protect_images=False)
+    return {name: draft.read(name) for name in LINKED_SOURCES}
+
+
 def start_purge(
     run: Run,
     names: Iterable[str],
@@ -72,14 +120,15 @@ def start_purge(
 ) -> None:
     """Write only some tables' survivors and stop. A later `run_purge` does the rest."""
     with run.alerting_on_failure(JOB):
-        draft = run.output(JOB).draft(run.identity(policy, protect_images))
+        origin = run.tables.identify(PURGED_TABLES)
+        draft = run.output(JOB).draft(run.identity(origin, policy, protect_images, PURGED_TABLES))
         _write_survivors(run, draft, names, policy, protect_images)
 
 
-def on_survivors(run: Run, as_of: datetime) -> Run:
-    """A run at another time, on what purges have left of the input so far."""
-    last = run.output(JOB).current()
-    if not set(run.tables.origin) <= set(last.notes.get("origin", [])):
+def on_survivors(run: Run, as_of: datetime, separate_links: bool = False) -> Run:
+    """A run at another time: on what purges have left, if they are known to have had this input."""
+    last, origin = run.output(JOB).current(), run.tables.identify(_names(separate_links))
+    if not origin or origin != last.notes.get("origin"):
         return replace(run, as_of=as_of)
     return replace(run, as_of=as_of, tables=published_tables(last, fallback=run.tables))
 
@@ -89,6 +138,7 @@ def catch_up(
     nights: int,
     policy: RetentionPolicy = STANDARD_RETENTION,
     protect_images: bool = False,
+    separate_links: bool = False,
 ) -> DataFrame:
     """Run the purges of the last so many nights in order, each on the survivors of the one before.
 
@@ -97,9 +147,11 @@ def catch_up(
     if nights < 1:
         raise SettingsError("there must be at least one night to catch up on")
     clocks = [run.as_of - timedelta(days=back) for back in reversed(range(nights))]
+    published = run.output(JOB).current().notes.get("as_of")
+    tables = on_survivors(run, run.as_of, separate_links).tables
     for as_of in clocks:
-        published = run.output(JOB).current().notes.get("as_of")
         if published is None or datetime.fromisoformat(published).date() < as_of.date():
-            run_purge(on_survivors(run, as_of), policy, protect_images)
+            run_purge(Run(tables, run.out, as_of), policy, protect_images, separate_links)
+            tables = published_tables(run.output(JOB).current(), fallback=run.tables)
     log = run.output(JOB).current().read("log")
     return log.where(F.col("run_day").between(clocks[0].date(), clocks[-1].date()))

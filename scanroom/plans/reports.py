@@ -12,6 +12,7 @@ from scanroom.functions.times import Period
 from scanroom.operators import reports
 from scanroom.plans.run import Run
 from scanroom.session import in_parallel
+from scanroom.sinks.scratch import scratch_tables
 from scanroom.vocabulary import FORM_HELD, SITE_SCANNERS, STORAGE_TEAM
 
 # The sites whose report is only the sorted batch names.
@@ -85,14 +86,15 @@ def qa_cohorts(run: Run, variants: Sequence[str] = ("weekly",)) -> DataFrame:
     lags = {variant: reports.QA_COHORT_LAGS[variant] for variant in variants}
 
     def compute() -> DataFrame:
-        tables = run.tables
-        return reports.qa_cohort_outcomes(tables.form_event, tables.staff_account, run.as_of, lags)
+        events, accounts = run.tables.form_event, run.tables.staff_account
+        return reports.qa_cohort_outcomes(events, accounts, run.as_of, lags, keep)
 
     def lay_out(rows: DataFrame, variant: str) -> DataFrame:
         line = text.csv_line("account_username", "n_events")
         return rows.where(F.col("report") == variant).select(line)
 
-    return _publish(run, "qa-cohorts", lags, compute, lay_out)
+    with scratch_tables(run.spark) as keep:
+        return _publish(run, "qa-cohorts", lags, compute, lay_out)
 
 
 def qa_backfill(run: Run, period: Period | None = None) -> DataFrame:
@@ -100,7 +102,11 @@ def qa_backfill(run: Run, period: Period | None = None) -> DataFrame:
     with run.job("qa-backfill") as draft:
         tables = run.tables
         rows = reports.qa_outcomes_by_cohort_day(tables.form_event, tables.staff_account, period)
-        draft.replace_days("outcomes", rows, "cohort_day", period.days() if period else None)
+        by_day = rows.repartition(run.spark.sparkContext.defaultParallelism, "cohort_day")
+        if period:
+            draft.replace_partitions("outcomes", by_day, "cohort_day", period.days())
+        else:
+            draft.write("outcomes", by_day, "cohort_day")
     return draft.read("outcomes")
 
 

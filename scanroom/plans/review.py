@@ -17,7 +17,7 @@ QUEUE_JOB = "review-queue"
 def publish_feed(run: Run) -> DataFrame:
     """Pick the forms that need a review, and publish them as `candidates` and as a feed."""
     with run.job("review-feed") as draft:
-        candidates = draft.write("candidates", review.select_candidates(run.tables))
+        candidates = draft.write("candidates", review.select_candidates(run.tables, run.as_of))
         lines = candidates.where(F.col("line_text").isNotNull())
         draft.write("review_feed_line", lines.select(F.col("form_id").alias("seq"), "line_text"))
     return candidates

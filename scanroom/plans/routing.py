@@ -7,34 +7,54 @@ from pyspark.sql import functions as F
 
 from scanroom.operators import expiry, health, queues, routing
 from scanroom.operators.frames import absent_from
+from scanroom.operators.listing_changes import with_resubmitted
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
+from scanroom.operators.subtrees import in_areas
 from scanroom.plans.run import Run
 from scanroom.session import together
 from scanroom.sinks.output import Draft
-from scanroom.sinks.scratch import scratch_tables
+from scanroom.sinks.scratch import Keep, scratch_tables
+from scanroom.sources.tables import Tables
+from scanroom.vocabulary import PRE_OCR
 
 JOB = "routing"
 
+_MARKER = ["batch_path", "marked_at"]
 
-def _choose_queue(run: Run, draft: Draft, policy: RoutingPolicy) -> str:
+
+def choose_queue(run: Run, draft: Draft, listing: DataFrame, policy: RoutingPolicy) -> str:
     """Pick the run's queue. Depths are measured, and can raise an alert, only when balancing."""
     if policy.fixed_queue:
         draft.withdraw("queue_depths")
-        return policy.fixed_queue
-    depths = draft.write("queue_depths", queues.queue_depths(run.tables.file_listing))
-    run.alert(health.queue_alert(depths, policy.queue_limit))
-    return depths.select(queues.shallower_queue()).first()[0]
+        draft.notes["queue"] = policy.fixed_queue
+    else:
+        depths = draft.write("queue_depths", queues.queue_depths(listing))
+        run.alert(draft, health.queue_alert(depths, policy.queue_limit))
+        draft.notes["queue"] = depths.select(queues.shallower_queue()).first()[0]
+    return draft.notes["queue"]
+
+
+def ready_entries(
+    listing: DataFrame, policy: RoutingPolicy, keep: Keep, consumed: DataFrame | None = None
+) -> DataFrame:
+    """Write the `batch_entries` of the ready batches, reading the scan area once.
+
+    Batches whose markers are among the `consumed` are left out.
+    """
+    scans = keep(
+        in_areas(listing, PRE_OCR).select("area", "rel_path", "is_dir", "size_bytes", "mtime")
+    )
+    ready = routing.ready_batches(scans).select(_MARKER)
+    if consumed is not None:
+        ready = absent_from(consumed, ready, _MARKER)
+    return keep(routing.batch_entries(scans, routing.with_bypass(ready, listing, policy), policy))
 
 
-def _consume_markers(run: Run, draft: Draft, policy: RoutingPolicy) -> DataFrame:
-    """Claim the ready batches that no earlier run has, and return them with their disposition."""
-    listing = run.tables.file_listing
-    ready = routing.ready_batches(listing)
-    if "consumed_markers" in draft.base:
-        consumed = draft.base.read("consumed_markers")
-        ready = absent_from(consumed, ready, ["batch_path", "marked_at"])
-    judged = routing.with_disposition(ready, listing, policy)
-    return draft.append("consumed_markers", run.stamped(judged))
+def latest_listing(tables: Tables) -> tuple[DataFrame, list[str]]:
+    """The listing with any `resubmitted_listing` laid over it, and the areas that this touches."""
+    if "resubmitted_listing" in tables:
+        return with_resubmitted(tables.file_listing, tables.resubmitted_listing)
+    return tables.file_listing, []
 
 
 def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
@@ -45,33 +65,37 @@ def route_batches(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFra
     batch that is scanned again has a newer marker and is routed anew. `processed_folders` lists the
     loaded batches that can now be removed.
     """
-    with run.job(JOB) as draft:
+    with run.job(JOB) as draft, scratch_tables(run.spark) as keep:
         listing = run.tables.file_listing
-        queue, batches, _ = together(
+        consumed = draft.read("consumed_markers") if "consumed_markers" in draft else None
+        entries, queue, _ = together(
             run.spark,
-            lambda: _choose_queue(run, draft, policy),
-            lambda: _consume_markers(run, draft, policy),
+            lambda: ready_entries(listing, policy, keep, consumed),
+            lambda: choose_queue(run, draft, listing, policy),
             lambda: draft.write("processed_folders", expiry.processed_batches(listing)),
         )
-        draft.notes["queue"] = queue
 
         def add(name: str, rows: DataFrame) -> DataFrame:
             return draft.append(name, run.stamped(rows))
 
-        moves, _ = together(
-            run.spark,
-            lambda: add("moves", routing.plan_moves(listing, batches, F.lit(queue), policy)),
-            lambda: add("backups", routing.plan_backups(listing, batches)),
-        )
-    return moves.drop("run_at")
+        def move() -> DataFrame:
+            judged = add("consumed_markers", routing.dispositions(entries, policy))
+            return add("moves", routing.plan_moves(entries, judged, F.lit(queue)))
+
+        moves, _ = together(run.spark, move, lambda: add("backups", routing.backups_of(entries)))
+    return moves.select("batch_path", "rel_path", "dest_area", "dest_path")
 
 
 def check_collisions(run: Run, policy: RoutingPolicy = STANDARD_ROUTING) -> DataFrame:
-    """A dry run that publishes the `collisions` which routing all ready batches would cause."""
+    """A dry run that publishes the `collisions` which routing all ready batches would cause.
+
+    Batches that were just scanned again count too.
+    """
     with run.job("routing-collisions") as draft, scratch_tables(run.spark) as keep:
-        listing = run.tables.file_listing
-        batches = keep(routing.with_disposition(routing.ready_batches(listing), listing, policy))
-        moves = routing.plan_moves(listing, batches, routing.choose_queue(listing, policy), policy)
-        found = routing.find_collisions(listing, moves, routing.plan_backups(listing, batches))
-        collisions = draft.write("collisions", found)
+        listing, _ = latest_listing(run.tables)
+        entries = ready_entries(listing, policy, keep)
+        judged, queue = routing.dispositions(entries, policy), routing.choose_queue(listing, policy)
+        moves = routing.plan_moves(entries, judged, queue)
+        writes = routing.destinations(moves, routing.backups_of(entries))
+        collisions = draft.write("collisions", routing.find_collisions(listing, writes))
     return collisions

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanroom.errors import SettingsError
 from scanroom.functions import times
-from scanroom.sinks.alerts import record_alerts
+from scanroom.sinks.alerts import add_alerts, record_failure
 from scanroom.sinks.output import Draft, Output, Version
 from scanroom.sources.tables import Tables
 
@@ -43,18 +43,23 @@ class Run:
         """Where a job publishes."""
         return Output(self.spark, f"{self.out}/{job}")
 
-    def alert(self, alerts: DataFrame, report: str | None = None) -> DataFrame:
-        """Record alerts under this run's clock."""
-        return record_alerts(alerts, self.out, self.as_of, report)
+    def alert(self, draft: Draft, alerts: DataFrame, report: str | None = None) -> None:
+        """Publish alerts with the draft, under this run's clock and with a report attached."""
+        attached = alerts.withColumn("report", F.lit(report)) if report else alerts
+        add_alerts(draft, attached, self.as_of)
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         """Add `run_at`, by which readers of a growing table tell this run's rows from the rest."""
         return rows.withColumn("run_at", times.moment(self.as_of))
 
-    def identity(self, *settings: object) -> str:
-        """A name that attempts share only if their input, clock and settings are the same."""
-        described = repr((self.tables.origin, self.as_of, *settings))
-        return hashlib.sha256(described.encode()).hexdigest()[:16]
+    def identity(self, origin: str | None, *settings: object) -> str | None:
+        """A name that attempts share only if their input, clock and settings are the same.
+
+        `origin` comes from `Tables.identify`. An unknown input gives no name, so nothing is
+        resumed.
+        """
+        described = repr((origin, self.as_of, *settings))
+        return origin and hashlib.sha256(described.encode()).hexdigest()[:16]
 
     @contextmanager
     def job(
@@ -82,7 +87,7 @@ class Run:
             yield
         except Exception as error:
             try:
-                self.alert(_failure_alert(self.spark, job, error))
+                record_failure(_failure_alert(self.spark, job, error), self.out, self.as_of)
             except Exception:
                 log.exception("the failure of %s could not be recorded", job)
             raise

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanroom.errors import SettingsError
 from scanroom.operators import schedules
@@ -31,6 +32,20 @@ def track_changes(run: Run, limit: int = schedules.VERSION_LIMIT) -> DataFrame:
         together(
             run.spark,
             lambda: draft.write("versions", updated),
-            lambda: run.alert(schedules.change_alerts(compared)),
+            lambda: run.alert(draft, schedules.change_alerts(schedules.ordered_changes(compared))),
         )
     return compared.drop("previous_text", "text")
+
+
+def report_edits(run: Run) -> DataFrame:
+    """Return and alert on the lines removed, added or moved since each owner's last saved version.
+
+    Unlike `track_changes`, this saves no version.
+    """
+    with run.job("schedule-edits") as draft:
+        listing = run.tables.file_listing
+        current, versions = schedules.current_texts(listing), schedules.saved_versions(listing)
+        compared = schedules.compare_with_saved(current, versions)
+        changes = draft.write("changes", schedules.ordered_changes(compared))
+        run.alert(draft, schedules.change_alerts(changes.where(F.size("edits") > 0)))
+    return changes.select("owner", F.inline("edits"))

@@ -54,6 +54,17 @@ def alert_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return checks.all_checks(one_off_run(spark, data_dir, as_of))
 
 
+def alert_findings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The batches, forms, folders and counts behind each health check that fires.
+
+    An alert says only how many there are. These lines are attached to it, so that its reader knows
+    where to look.
+    """
+    run = one_off_run(spark, data_dir, as_of)
+    checks.all_checks(run)
+    return run.output(checks.ALL_CHECKS).current().read("findings")
+
+
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each foreign key leaves without a parent, and so out of reports and purges.
 

@@ -13,7 +13,7 @@ from scanroom.sources.tables import read_tables
 def select_review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that need a person's eye, each with the reason and its line for the feed.
 
-    These are the unfinished forms that are held, have no valid status or name no company.
+    These wait for sorting, or are unfinished and held, without a valid status or without a company.
     """
     return publish_feed(one_off_run(spark, data_dir))
 

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import loading, page_index, queues, routing
+from scanroom.plans.ingest import ingest_metadata
+from scanroom.plans.intake import run_cycle
 from scanroom.plans.loading import load_batches
 from scanroom.plans.routing import check_collisions, route_batches
 from scanroom.queries.defaults import AS_OF, one_off_run
@@ -83,7 +85,8 @@ def route_scanned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def routing_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where routing or backing up the ready batches would write one file over another.
 
-    Batch names can repeat, and a plain move or copy would then lose a scan without a trace.
+    A rescan keeps its batch's name, and a plain move or copy would then lose a scan without a
+    trace.
     """
     return check_collisions(one_off_run(spark, data_dir))
 
@@ -105,10 +108,27 @@ def settled_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return settled.select("batch_name", "last_change", "n_files", "n_bytes")
 
 
+def parse_batch_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scanner, the person, and each form's barcode and company, from every batch's XML file.
+
+    The loader fills its rows from these. A file that can't be read is set aside with its raw text.
+    """
+    return ingest_metadata(one_off_run(spark, data_dir))
+
+
 def load_scanned_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the settled batches, and say of each whether it was processed, failed or must wait.
 
-    Loading is what puts a form in front of the clerks. The job publishes the new rows, markers and
-    backups together.
+    Loading is what puts a form in front of the clerks. The job publishes the enlarged tables, the
+    markers and the backups together.
     """
     return load_batches(one_off_run(spark, data_dir, as_of))
+
+
+def intake_cycle_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Retry, load, route and clear batches, and list the files that this adds, removes or resizes.
+
+    The four jobs hand their listing on, so none acts on a state that another has changed. A batch
+    that would overwrite a file is held back and raises an alert.
+    """
+    return run_cycle(one_off_run(spark, data_dir, as_of))

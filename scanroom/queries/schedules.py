@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import schedules
-from scanroom.plans.schedules import track_changes
+from scanroom.plans.schedules import report_edits, track_changes
 from scanroom.queries.defaults import AS_OF, one_off_run
 from scanroom.sources.tables import read_tables
 
@@ -33,6 +33,15 @@ def schedule_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.line_changes(schedules.compare_with_saved(current, versions))
 
 
+def schedule_ordered_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines removed, added or moved in each schedule since it was last saved, by line number.
+
+    Order matters in a schedule, as a setting applies only to the lines after it. Each owner with an
+    edit gets an alert that lists them.
+    """
+    return report_edits(one_off_run(spark, data_dir))
+
+
 def schedule_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each line was part of each saved schedule.
 

@@ -1,47 +1,68 @@
-"""The table of alerts that all jobs add to. Delivering them is left to whatever watches it."""
+"""The alerts of all jobs. Delivering them is left to whatever watches these tables.
+
+A job's alerts are one of the tables that it publishes, so they appear exactly when its results do.
+Only the alert that a job has failed is written apart, since a failed job publishes nothing.
+"""
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanroom.functions.times import moment
+from scanroom.functions import times
 from scanroom.sinks.folders import Folder
+from scanroom.sinks.output import Draft, Output
+
+ALERTS = "alerts"
 
-ALERT_SCHEMA = (
-    "raised_at timestamp_ntz, check_name string, n_findings bigint, subject string, "
-    "body string, report string"
-)
+_FAILURES = "failures"
+_COLUMNS = {
+    "raised_at": "timestamp_ntz",
+    "check_name": "string",
+    "n_findings": "bigint",
+    "subject": "string",
+    "body": "string",
+    "report": "string",
+}
 
 
-def _folder(day: date | None) -> str:
-    return f"alerts/{day.isoformat()}" if day else "alerts"
+def _as_recorded(alerts: DataFrame, raised_at: datetime) -> DataFrame:
+    given = {name: F.col(name) for name in alerts.columns} | {"raised_at": times.moment(raised_at)}
+    return alerts.select(
+        *(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _COLUMNS.items())
+    )
 
 
-def record_alerts(
-    alerts: DataFrame, out: str, raised_at: datetime, report: str | None = None
-) -> DataFrame:
-    """Add rows of `check_name`, `n_findings`, `subject` and maybe `body`; return them as stored.
+def add_alerts(draft: Draft, alerts: DataFrame, raised_at: datetime) -> None:
+    """Add rows of `check_name`, `n_findings`, `subject`, and maybe `body` or `report`, to a draft.
 
     A list of findings can be of any length, so it is attached: `report` is the folder of its lines.
-    Every call writes a folder of its own, which lets jobs raise alerts at the same time.
+    A run that is repeated under the same clock doesn't add the same alert again.
     """
-    path = f"{out}/{_folder(raised_at.date())}/{raised_at:%H%M%S}-{uuid4().hex}"
-    alerts.select(
-        moment(raised_at).alias("raised_at"),
-        "check_name",
-        F.col("n_findings").cast("long"),
-        "subject",
-        "body" if "body" in alerts.columns else F.lit(None).cast("string").alias("body"),
-        F.lit(report).cast("string").alias("report"),
-    ).write.parquet(path)
-    return alerts.sparkSession.read.schema(ALERT_SCHEMA).parquet(path)
+    rows = _as_recorded(alerts, raised_at)
+    if ALERTS in draft:
+        earlier = draft.read(ALERTS).where(F.col("raised_at") == times.moment(raised_at))
+        rows = rows.join(earlier, ["check_name", "subject"], "left_anti").select(*_COLUMNS)
+    draft.append(ALERTS, rows)
+
+
+def record_failure(alert: DataFrame, out: str, raised_at: datetime) -> None:
+    """Write an alert at once, to a folder of its own, so that jobs can fail at the same time."""
+    folder = f"{out}/{_FAILURES}/{raised_at:%Y-%m-%d/%H%M%S}-{uuid4().hex}"
+    _as_recorded(alert, raised_at).write.parquet(folder)
 
 
 def read_alerts(spark: SparkSession, out: str, day: date | None = None) -> DataFrame:
     """The alerts recorded under an output place, on one day or ever."""
-    paths = [f"{out}/{_folder(day)}"] if Folder(spark, out).holds(_folder(day)) else []
-    return spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
+    place, failures = Folder(spark, out), f"{_FAILURES}/{day or ''}"
+    schema = ", ".join(map(" ".join, _COLUMNS.items()))
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    tables = [reader.parquet(*[f"{out}/{failures}"] * place.holds(failures))]
+    versions = (Output(spark, f"{out}/{job}").current() for job in place.names("*"))
+    tables += [version.read(ALERTS) for version in versions if ALERTS in version]
+    alerts = reduce(DataFrame.union, tables)
+    return alerts.where(times.day("raised_at") == day) if day else alerts

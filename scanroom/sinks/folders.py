@@ -40,10 +40,6 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def last_change(self, pattern: str) -> int:
-        """When any of the paths that match a glob was last changed, in milliseconds."""
-        return max((match.getModificationTime() for match in self._matches(pattern)), default=0)
-
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 

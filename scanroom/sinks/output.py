@@ -3,7 +3,8 @@
 A job writes into fresh folders and then publishes one small numbered file that names them:
 
     <output>/versions/0000000007.json
-    <output>/data/<table>-<unique id>/part-...
+    <output>/data/<table>-7-<unique id>/part-...
+    <output>/data/<table>/write=7-<unique id>/<column>=<value>/part-...
 
 Readers follow the newest of these files, so they see all of a run or none of it, and a failed run
 leaves the previous result in place. Nothing is ever overwritten or deleted. Spark's own overwrite
@@ -13,11 +14,15 @@ can't offer that: it removes the old files first, and knows only one table at a
 from __future__ import annotations
 
 import json
+import posixpath
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,19 +31,25 @@ from pyspark.sql.types import StructType
 
 from scanroom.sinks.folders import Folder
 
-# After this many additions to a table, their folders are rewritten as one.
+# After this many additions to a table or a partition, their folders are rewritten as one.
 MAX_FOLDERS = 32
 
+_MADE_FOR_VERSION = re.compile(r"[-=]([0-9]+)-[0-9a-f]{32}$")
+
 
 @dataclass(frozen=True)
 class Stored:
-    """The folders that make up a table, oldest first. With `keys`, later rows replace earlier."""
+    """The folders that make up a table, oldest first. With `keys`, later rows replace earlier.
+
+    A folder that starts with `..` was taken over from another job under the same output place.
+    """
 
     folders: Sequence[str]
     schema: Mapping[str, Any] | None = None
     format: str = "parquet"
     keys: Sequence[str] = ()
     n_merged: int = 0
+    partition_by: str | None = None
 
 
 class Output:
@@ -55,28 +66,46 @@ class Output:
     def current(self) -> Version:
         """The newest published version; an empty version 0 before the first."""
         newest = self.folder.last_name("versions/*.json")
-        return self._version_named(newest) if newest else Version(self)
-
-    def _version_named(self, file_name: str) -> Version:
-        number = int(file_name.removesuffix(".json"))
-        content = json.loads(self.folder.read_text(_version_file(number)))
-        stored = {name: Stored(**entry) for name, entry in content["stored"].items()}
-        return Version(self, number, stored, content["notes"])
+        if not newest:
+            return Version(self)
+        content = self.folder.read_text(f"versions/{newest}")
+        return Version(self, int(newest.removesuffix(".json")), *_parse_content(content))
 
     def draft(self, resume_as: str | None = None) -> Draft:
         """Begin the next version.
 
-        Attempts at one version that give the same `resume_as` share what they `write_once`.
+        Attempts at one version that give the same `resume_as` share what they do or write once.
         """
         return Draft(self.current(), resume_as)
 
     def superseded(self) -> list[str]:
-        """Earlier versions, and the folders that only they use, for whoever may remove them."""
-        names = self.folder.names("versions/*.json")
-        *earlier, current = [self._version_named(name) for name in names] or [Version(self)]
-        unused = set().union(*(version.folders() for version in earlier)) - current.folders()
-        files = [_version_file(version.number) for version in earlier]
-        return [f"{self.path}/{path}" for path in [*sorted(unused), *files]]
+        """What earlier versions and abandoned drafts left, for whoever may remove it.
+
+        Folders that any job's current version uses aren't listed, nor are those of a draft that can
+        still be published.
+        """
+        place, newest = Folder(self.spark, posixpath.dirname(self.path)), self.current().number
+        versions = (Output(self.spark, f"{place.path}/{job}").current() for job in place.names("*"))
+        used = {
+            path for version in versions for name in version.stored for path in version.paths(name)
+        }
+        partly_used = set(map(posixpath.dirname, used))
+
+        def unused(folder: str) -> Iterator[str]:
+            path, made_for = f"{self.path}/{folder}", _MADE_FOR_VERSION.search(folder)
+            if path in partly_used or not made_for and folder.count("/") == 1:
+                for inner in self.folder.names(f"{folder}/*=*"):
+                    yield from unused(f"{folder}/{inner}")
+            elif path not in used and not (made_for and int(made_for[1]) > newest):
+                yield folder
+
+        found = [
+            folder for name in self.folder.names("data/*") for folder in unused(f"data/{name}")
+        ]
+        drafts = self.folder.names("drafts/*")
+        found += [f"drafts/{name}" for name in drafts if int(name.partition("-")[0]) <= newest]
+        found += [f"versions/{name}" for name in self.folder.names("versions/*.json")[:-1]]
+        return [f"{self.path}/{path}" for path in found]
 
 
 @dataclass(frozen=True)
@@ -100,25 +129,14 @@ class Version:
         """Whether this is lines of text rather than a table."""
         return self._entry(name).format == "text"
 
-    def folders(self) -> set[str]:
-        """All the folders that the version uses, relative to its output."""
-        return {folder for stored in self.stored.values() for folder in stored.folders}
-
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's or a report's files."""
-        return [f"{self.output.path}/{folder}" for folder in self._entry(name).folders]
+        return _paths(self.output, self._entry(name))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, or a report's lines in no particular order."""
         return _read(self.output, self._entry(name))
 
-    def read_days(self, name: str, days: Iterable[date]) -> DataFrame:
-        """Some days of a table that is kept by day. The other days' files are not opened."""
-        stored = self._entry(name)
-        wanted = _day_folders(days)
-        folders = [folder for folder in stored.folders if folder.endswith(wanted)]
-        return _read(self.output, replace(stored, folders=folders))
-
 
 class Draft:
     """The next version in the making. Whatever it leaves alone is carried over from `base`."""
@@ -130,48 +148,75 @@ class Draft:
         self._stored = dict(base.stored)
         self._attempts = resume_as or uuid4().hex
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._stored
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return its rows as written."""
-        self._stored[name] = self._save(name, rows, partition_by=partition_by)
+        self._stored[name] = self._save(name, rows, partition_by)
         return self.read(name)
 
-    def write_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def write_once(
+        self, name: str, compute: Callable[[], DataFrame], partition_by: str | None = None
+    ) -> DataFrame:
         """Like `write`, unless an earlier attempt at this resumable draft has done it already."""
         files, receipt = self._output.folder, self._receipt(name)
-        if self.is_written(name):
+        if self.is_done(name):
             self._stored[name] = Stored(**json.loads(files.read_text(receipt)))
         else:
-            self._stored[name] = self._save(name, compute())
+            self._stored[name] = self._save(name, compute(), partition_by)
             files.create_text(receipt, json.dumps(asdict(self._stored[name])))
         return self.read(name)
 
+    def do_once(self, step: str, action: Callable[[], object]) -> None:
+        """Take one of several steps in a row, unless an earlier attempt has finished it."""
+        files, receipt = self._output.folder, self._receipt(step)
+        if self.is_done(step):
+            self._stored, self.notes = _parse_content(files.read_text(receipt))
+        else:
+            action()
+            files.create_text(receipt, self._content())
+
+    def is_done(self, name: str) -> bool:
+        """Whether some attempt at this resumable draft has finished the table or step."""
+        return self._output.folder.holds(self._receipt(name))
+
     def write_apart(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables, each with its own columns, in one pass. `to` names a row's."""
-        folder = self._new_folder("-".join(tables))
-        written = self._save_partitions(folder, rows, "table", to)
+        written = self._save("-".join(tables), rows.withColumn("table", to), "table").folders
         for name, columns in tables.items():
-            folders = [part for part in written if part.endswith(f"/table={name}")]
+            folders = [folder for folder in written if _partition(folder) == name]
             self._stored[name] = Stored(folders, rows.select(*columns).schema.jsonValue())
 
-    def is_written(self, name: str) -> bool:
-        """Whether some attempt at this resumable draft has finished writing the table."""
-        return self._output.folder.holds(self._receipt(name))
-
     def write_report(self, name: str, lines: DataFrame) -> str:
         """Replace a headerless text report and return its folder.
 
         Sorted lines stay in order when the folder's files are read in the order of their names.
         """
-        stored = self._stored[name] = self._save(name, lines.toDF("line"), "text")
+        stored = self._stored[name] = self._save(name, lines.toDF("line"), file_format="text")
         return f"{self._output.path}/{stored.folders[0]}"
 
+    def take_over(self, name: str, source: Version | None, partition_by: str | None = None) -> bool:
+        """Start from a table that a job under the same output place published, without copying it.
+
+        Returns whether that was possible. Files from anywhere else might change or vanish.
+        """
+        if source is None:
+            return False
+        (place, job), table = posixpath.split(source.output.path), source.stored[name]
+        is_alike = table.partition_by == partition_by and not table.keys
+        if not is_alike or place != posixpath.dirname(self._output.path):
+            return False
+        folders = [posixpath.normpath(f"../{job}/{folder}") for folder in table.folders]
+        self._stored[name] = replace(table, folders=folders, n_merged=max(1, table.n_merged))
+        return True
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written. No row is rewritten more than once."""
         added, table = self._save(name, rows), self._stored.get(name, Stored([]))
         merged, recent = table.folders[: table.n_merged], table.folders[table.n_merged :]
         if len(recent) >= MAX_FOLDERS:
-            rewritten = self._save(name, _read(self._output, replace(table, folders=recent)))
-            merged, recent = [*merged, *rewritten.folders], []
+            merged, recent = [*merged, *self._merged(name, recent)], []
         folders = [*merged, *recent, *added.folders]
         self._stored[name] = replace(added, folders=folders, n_merged=len(merged))
         return _read(self._output, added)
@@ -183,23 +228,31 @@ class Draft:
             table = self._save(name, self.read(name))
         self._stored[name] = replace(added, folders=[*table.folders, *added.folders], keys=keys)
 
-    def replace_days(
-        self, name: str, rows: DataFrame, day_column: str, days: Iterable[date] | None = None
-    ) -> None:
-        """Replace these days of a summary that has one file per day; by default, all its days.
+    def add_to_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Like `append`, for a partitioned table. Partitions that get no rows stay as they are."""
+        added, folders = self._save(name, rows, column), self._stored.get(name, Stored([])).folders
+        sizes = Counter(map(_partition, folders))
+        full = {value for value in map(_partition, added.folders) if sizes[value] >= MAX_FOLDERS}
+        if full:
+            merged = self._merged(
+                name, [folder for folder in folders if _partition(folder) in full]
+            )
+            folders = [*(folder for folder in folders if _partition(folder) not in full), *merged]
+        self._stored[name] = replace(added, folders=[*folders, *added.folders])
+        return _read(self._output, added)
 
-        The rows must all belong to these days. A day without rows becomes empty.
-        """
-        by_day = rows.repartition(self._output.spark.sparkContext.defaultParallelism, day_column)
-        folders = self._save_partitions(self._new_folder(name), by_day, "day", F.col(day_column))
-        if days is not None and name in self._stored:
-            replaced = _day_folders(days)
-            folders += [kept for kept in self._stored[name].folders if not kept.endswith(replaced)]
-        self._stored[name] = Stored(folders, rows.schema.jsonValue())
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[object]
+    ) -> None:
+        """Replace the partitions of these values, to which all the rows must belong."""
+        added, replaced = self._save(name, rows, column), set(map(str, values))
+        folders = self._stored.get(name, Stored([])).folders
+        kept = [folder for folder in folders if _partition(folder) not in replaced]
+        self._stored[name] = replace(added, folders=[*kept, *added.folders])
 
     def reserve(self, name: str) -> str:
         """Return a fresh path for something that saves itself, such as a model."""
-        folder = self._new_folder(name)
+        folder = f"data/{name}-{self._unique()}"
         self._stored[name] = Stored([folder], format="other")
         return f"{self._output.path}/{folder}"
 
@@ -215,33 +268,37 @@ class Draft:
     def publish(self) -> Version:
         """Make the draft current. Raises `FileExistsError` if another run got there first."""
         version = Version(self._output, self.base.number + 1, dict(self._stored), dict(self.notes))
-        content = {
-            "stored": {name: asdict(stored) for name, stored in version.stored.items()},
-            "notes": version.notes,
-        }
-        self._output.folder.create_text(_version_file(version.number), json.dumps(content))
+        self._output.folder.create_text(f"versions/{version.number:010d}.json", self._content())
         return version
 
+    def _content(self) -> str:
+        stored = {name: asdict(table) for name, table in self._stored.items()}
+        return json.dumps({"stored": stored, "notes": self.notes})
+
     def _receipt(self, name: str) -> str:
         return f"drafts/{self.base.number + 1}-{self._attempts}/{name}.json"
 
-    def _new_folder(self, name: str) -> str:
-        return f"data/{name}-{uuid4().hex}"
+    def _unique(self) -> str:
+        return f"{self.base.number + 1}-{uuid4().hex}"
+
+    def _merged(self, name: str, folders: Sequence[str]) -> Sequence[str]:
+        some = replace(self._stored[name], folders=folders)
+        return self._save(name, _read(self._output, some), some.partition_by).folders
 
     def _save(
         self,
         name: str,
         rows: DataFrame,
-        file_format: str = "parquet",
         partition_by: str | None = None,
+        file_format: str = "parquet",
     ) -> Stored:
-        folder = self._new_folder(name)
+        # Named like a partition, each write can be read in one scan with the table's other writes.
+        folder = f"data/{name}{'/write=' if partition_by else '-'}{self._unique()}"
         rows.write.save(f"{self._output.path}/{folder}", file_format, partitionBy=partition_by)
-        return Stored([folder], rows.schema.jsonValue(), file_format)
-
-    def _save_partitions(self, folder: str, rows: DataFrame, key: str, value: Column) -> list[str]:
-        rows.withColumn(key, value).write.partitionBy(key).parquet(f"{self._output.path}/{folder}")
-        return [f"{folder}/{part}" for part in self._output.folder.names(f"{folder}/{key}=*")]
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{part}" for part in self._output.folder.names(f"{folder}/*=*")]
+        return Stored(folders, rows.schema.jsonValue(), file_format, partition_by=partition_by)
 
 
 def report_lines(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -251,22 +308,36 @@ def report_lines(spark: SparkSession, folder: str) -> Iterator[str]:
             yield line
 
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+def _parse_content(text: str) -> tuple[dict[str, Stored], dict[str, Any]]:
+    content = json.loads(text)
+    return {name: Stored(**entry) for name, entry in content["stored"].items()}, content["notes"]
 
 
-def _day_folders(days: Iterable[date]) -> tuple[str, ...]:
-    return tuple(f"/day={day.isoformat()}" for day in days)
+def _partition(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+def _paths(output: Output, stored: Stored) -> list[str]:
+    place = posixpath.dirname(output.path)
+    return [
+        place + folder[2:] if folder.startswith("../") else f"{output.path}/{folder}"
+        for folder in stored.folders
+    ]
 
 
 def _read(output: Output, stored: Stored) -> DataFrame:
-    schema = StructType.fromJson(stored.schema)
-    reader = output.spark.read.format(stored.format).schema(schema)
-    paths = [f"{output.path}/{folder}" for folder in stored.folders]
+    schema, paths = StructType.fromJson(stored.schema), _paths(output, stored)
+
+    def load(some: list[str], **options: str) -> DataFrame:
+        # Spark puts partition columns last.
+        return output.spark.read.load(some, stored.format, schema, **options).select(schema.names)
+
     if stored.keys and len(paths) > 1:
-        return _newest_per_key([reader.load(path) for path in paths], stored.keys)
-    # Spark puts a partition column last.
-    return reader.load(paths).select(schema.names)
+        return _newest_per_key([load([path]) for path in paths], stored.keys)
+    if stored.partition_by and paths:
+        tables = groupby(sorted(paths), lambda path: path.rpartition("/write=")[0])
+        return reduce(DataFrame.union, (load(list(some), basePath=base) for base, some in tables))
+    return load(paths)
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scanroom.functions.columns import known
+from scanroom.operators.histories import Histories
+from scanroom.sinks.scratch import Keep, materialize
 from scanroom.sources.schemas import SCHEMAS, require_columns
 
 # RFC 4180 quoting with a header. Padding belongs to the value.
@@ -62,7 +64,7 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     )
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, keep: Keep = materialize) -> DataFrame:
     """Read the hourly review lists as `review_feed_line` rows.
 
     `seq` rises, with gaps, by the file's path and then by the line's place in the file. Large files
@@ -72,9 +74,9 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line_text"), *(f"_metadata.{column}" for column in block)
     )
-    # This list has one short item per block, just as Spark's own plan for the scan has.
-    blocks = lines.agg(F.sort_array(F.collect_set(F.struct(block))).alias("blocks"))
-    numbered = blocks.select(F.posexplode("blocks")).select("col.*", F.col("pos").cast("long"))
+    blocks = keep(lines.select(F.lit(0).alias("feed"), *block).distinct())
+    in_order = Histories.of(blocks, ["feed"], block).with_total_before("pos", F.lit(1))
+    numbered = in_order.rows().select(*block, "pos")
     place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
     return (
         lines.withColumn("place", place)

@@ -86,10 +86,40 @@ SCHEMAS = {
     ),
     "file_event": _schema(area=TEXT, rel_path=TEXT, change_type=TEXT, event_time=TIME),
     "review_feed_line": _schema(seq=LONG, line_text=TEXT),
+    "batch_label": _schema(batch_id=LONG, batch_barcode=TEXT),
+    "form_sorting": _schema(form_id=LONG, doc_type=TEXT, sorted_at=TIME),
+    "batch_metadata": _schema(metadata_id=LONG, area=TEXT, batch_name=TEXT, xml_text=TEXT),
+    "resubmitted_listing": _schema(
+        area=TEXT, rel_path=TEXT, is_dir=FLAG, size_bytes=LONG, mtime=TIME
+    ),
+}
+
+# The seven tables that can be supplied in place of `linked_record`: their reference columns, and
+# the column of `linked_record` that each stands for.
+LINKED_COLUMNS = {
+    "image": {"image_id": "image_id"},
+    "image_event": {"image_event_image_id": "image_id"},
+    "image_exception": {"image_exception_image_id": "image_id"},
+    "image_comment": {"image_id": "image_id"},
+    "form_issue": {"form_issue_form_id": "form_id"},
+    "attachment": {"attachment_form_id": "form_id", "attachment_image_id": "image_id"},
+    "entity_lock": {
+        "entity_lock_type_id": "lock_type_id",
+        "entity_lock_entity_id": "lock_entity_id",
+    },
 }
 
+
+def _declared(table: str) -> StructType:
+    if table not in LINKED_COLUMNS:
+        return SCHEMAS[table]
+    merged = SCHEMAS["linked_record"]
+    return _schema(**{own: merged[name].dataType for own, name in LINKED_COLUMNS[table].items()})
+
+
 # An optional column of both event tables: the calendar day on which the event occurred.
 EVENT_DAY = "event_day"
+EVENT_TABLES = ("form_event", "batch_event")
 
 
 def with_event_day(table: str, rows: DataFrame) -> DataFrame:
@@ -104,9 +134,14 @@ def with_event_day(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn(EVENT_DAY, times.day(occurred))
 
 
+def by_event_day(table: str, rows: DataFrame) -> DataFrame:
+    """An event table, ready to be partitioned by day: few files per day, and a huge day split."""
+    return with_event_day(table, rows).hint("rebalance", EVENT_DAY)
+
+
 def require_columns(table: str, present: Iterable[str]) -> None:
     """Raise `SchemaError` unless all the table's declared columns are present."""
-    missing = sorted(set(SCHEMAS[table].names) - set(present))
+    missing = sorted(set(_declared(table).names) - set(present))
     if missing:
         raise SchemaError(f"{table} lacks the declared columns {', '.join(missing)}")
 
@@ -121,7 +156,7 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     require_columns(table, found)
     casts = {
         column.name: F.col(column.name).cast(column.dataType)
-        for column in SCHEMAS[table]
+        for column in _declared(table)
         if found[column.name] != column.dataType
     }
     return rows.withColumns(casts) if casts else rows

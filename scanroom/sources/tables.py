@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanroom.sinks.folders import Folder
 from scanroom.sinks.output import Version
@@ -13,6 +16,8 @@ from scanroom.sources.schemas import SCHEMAS, conform, require_columns
 # By default a stream skips files dated a week before the newest, as a restored file may well be.
 _OLDEST_FILE = "36500d"
 
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class _Table:
     """Makes `tables.form` another way to write `tables["form"]`."""
@@ -39,29 +44,97 @@ class Tables:
     file_listing = _Table()
     file_event = _Table()
     review_feed_line = _Table()
+    batch_label = _Table()
+    form_sorting = _Table()
+    batch_metadata = _Table()
+    resubmitted_listing = _Table()
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], origin: Sequence[str] = ()
+        self, spark: SparkSession, load: Callable[[str], DataFrame], snapshot: str | None = None
     ) -> None:
         """`load` turns a table's name into its rows; `spark.table` will do for a catalog.
 
-        `origin` names the snapshots behind them, so that a job is resumed on the same ones only.
+        `snapshot` is the caller's promise that the same name always means the same rows. Without
+        it, a job that was stopped starts again from the beginning.
         """
         self.spark = spark
-        self.origin = list(origin)
         self._load = load
+        self._snapshot = snapshot
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
+    def of(cls, spark: SparkSession, snapshot: str | None = None, **frames: DataFrame) -> Tables:
         """Tables that are at hand as DataFrames."""
-        return cls(spark, frames.__getitem__)
+        return cls(spark, frames.__getitem__, snapshot)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(name, self._load(name))
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the table is supplied. One that is there but unreadable is an error."""
+        try:
+            return self[name] is not None
+        except LookupError:
+            return False
+        except AnalysisException as error:
+            if error.getCondition() in _NOT_FOUND:
+                return False
+            raise
+
+    def identify(self, names: Iterable[str]) -> str | None:
+        """A digest that changes whenever these tables do, or None if that can't be known.
+
+        The tables are opened anew after this, so their rows are never older than the digest.
+        """
+        names = sorted(names)
+        self._opened = {name: rows for name, rows in self._opened.items() if name not in names}
+        described = self._describe(names)
+        return described and hashlib.sha256(described.encode()).hexdigest()
+
+    def _describe(self, names: list[str]) -> str | None:
+        return self._snapshot
+
+    def publisher(self, name: str) -> Version | None:
+        """The version that the table comes from, if a job published it."""
+        return None
+
+
+class _Extract(Tables):
+    """Parquet tables, identified by the path, size and time of every file however deep it lies."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+        self._folder = folder
+
+    def _describe(self, names: list[str]) -> str:
+        extract = Folder(self.spark, self._folder)
+        paths = [table_path(self._folder, n) for n in names if extract.holds(f"{n}.parquet")]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(files.agg(F.count("*"), digest).first()[:])
+
+
+class _Published(Tables):
+    """A version's tables, identified by their folders, which never change."""
+
+    def __init__(self, version: Version, fallback: Tables | None) -> None:
+        self._version = version
+        self._fallback = fallback or Tables(version.output.spark, version.read)
+        super().__init__(
+            version.output.spark,
+            lambda name: version.read(name) if name in version else self._fallback[name],
+        )
+
+    def _describe(self, names: list[str]) -> str | None:
+        others = [name for name in names if name not in self._version]
+        rest = self._fallback.identify(others) if others else "nothing else"
+        return rest and str([rest, *(self._version.paths(n) for n in names if n not in others)])
+
+    def publisher(self, name: str) -> Version | None:
+        return self._version if name in self._version else self._fallback.publisher(name)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where an extract keeps a table, as one Parquet file or as a folder of them."""
@@ -70,18 +143,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a Parquet extract."""
-    snapshot = f"{folder}@{Folder(spark, folder).last_change('*.parquet')}"
-    return Tables(spark, lambda name: spark.read.parquet(table_path(folder, name)), [snapshot])
+    return _Extract(spark, folder)
 
 
 def published_tables(version: Version, fallback: Tables | None = None) -> Tables:
     """The tables that a job published, such as a purge's survivors. `fallback` has the others."""
-
-    def load(name: str) -> DataFrame:
-        return version.read(name) if name in version or fallback is None else fallback[name]
-
-    origin = [f"{version.output.path}@{version.number}", *(fallback.origin if fallback else [])]
-    return Tables(version.output.spark, load, origin)
+    return _Published(version, fallback)
 
 
 def stream_tables(

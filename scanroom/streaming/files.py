@@ -8,40 +8,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanroom.functions import paths, text, times
+from scanroom.functions.columns import hash_bucket
 from scanroom.operators import file_events, health, routing
 from scanroom.operators.frames import absent_from, union_all
 from scanroom.operators.routing import STANDARD_ROUTING, RoutingPolicy
 from scanroom.operators.skew import salted_join
 from scanroom.operators.subtrees import ENTRY_KEY, in_areas
 from scanroom.plans.run import Run
+from scanroom.session import together
 from scanroom.sinks.output import Draft
 from scanroom.sinks.scratch import scratch_tables
 from scanroom.sources.tables import Tables
 from scanroom.streaming.increments import consume
 from scanroom.vocabulary import DATA, PAGE_INDEX, PRE_OCR, SCANNED_MARKER
 
+_ROUTES_JOB = "live-routes"
+
+# The history of page indexes is divided into this many parts unless its first run says otherwise.
+HISTORY_PARTS = 16
+
 
 def document_routes(
     run: Run, streams: Tables, policy: RoutingPolicy = STANDARD_ROUTING
 ) -> DataFrame:
     """Route each batch's documents once, when its scanned marker first appears.
 
-    The run's listing must be at least as new as the events, or it won't show those documents yet.
+    The listing may lag behind the events. A batch therefore stays `pending` until a listing shows
+    its marker, and every run routes those of its documents that have come into view since.
     """
+    listing = run.tables.file_listing
 
     def route(markers: DataFrame, draft: Draft) -> None:
-        unseen = markers.distinct()
-        if "batches" in draft.base:
-            unseen = absent_from(draft.base.read("batches"), unseen, ["batch_path"])
-        batches = draft.append("batches", unseen)
-        draft.append("routes", routing.route_documents(run.tables.file_listing, batches, policy))
+        batches, is_first = markers.distinct(), "routes" not in draft
+        if not is_first:
+            unseen = absent_from(draft.read("batches"), batches, ["batch_path"])
+            batches = unseen.union(draft.read("pending")).distinct()
+        is_shown = routing.ready_batches(listing).select(
+            "batch_path", F.lit(True).alias("is_shown")
+        )
+        with scratch_tables(run.spark) as keep:
+            tried = keep(batches.join(is_shown, "batch_path", "left").fillna(False))
+            routes = routing.route_documents(listing, tried, policy)
+            if not is_first:
+                routes = absent_from(draft.read("routes"), keep(routes), routes.columns[:2])
+            together(
+                run.spark,
+                lambda: draft.append("routes", routes),
+                lambda: draft.append("batches", tried.where("is_shown").drop("is_shown")),
+                lambda: draft.write("pending", tried.where("NOT is_shown").drop("is_shown")),
+            )
 
     ready = (
         in_areas(streams.file_event, PRE_OCR)
         .where((F.col("change_type") == file_events.CREATED) & paths.is_marker(SCANNED_MARKER))
         .select(paths.parent().alias("batch_path"))
     )
-    return consume(run, "live-routes", ready, route).read("routes")
+    before = run.output(_ROUTES_JOB).current()
+    version = consume(run, _ROUTES_JOB, ready, route)
+    if version.number > before.number or version.read("pending").isEmpty():
+        return version.read("routes")
+    # No event has arrived, but the listing may be a newer one.
+    with run.job(_ROUTES_JOB) as draft:
+        route(draft.read("pending").limit(0), draft)
+    return draft.read("routes")
 
 
 def area_depths(run: Run, streams: Tables) -> DataFrame:
@@ -71,7 +100,9 @@ def area_depths(run: Run, streams: Tables) -> DataFrame:
     return consume(run, "area-depths", changes, recount, mode="update").read("depths")
 
 
-def hung_batches(run: Run, streams: Tables, after: timedelta = health.HUNG_AFTER) -> DataFrame:
+def hung_batches(
+    run: Run, streams: Tables, after: timedelta = health.HUNG_AFTER, parts: int = HISTORY_PARTS
+) -> DataFrame:
     """Alert once on each page index that stays too long, and return all that have done so.
 
     Increments keep the `stays` of the paths that they mention up to date. The stays are then held
@@ -80,31 +111,37 @@ def hung_batches(run: Run, streams: Tables, after: timedelta = health.HUNG_AFTER
     """
 
     def restate(arrived: DataFrame, draft: Draft) -> None:
+        part = hash_bucket(ENTRY_KEY, draft.notes.setdefault("parts", parts))
+        dealt = arrived.withColumn("part", part).hint("rebalance", "part")
+        events = draft.add_to_partitions("events", dealt, "part")
         with scratch_tables(run.spark) as keep:
-            events = draft.append("events", arrived)
             if "events" in draft.base:
-                touched = events.select(ENTRY_KEY).distinct()
-                events = keep(salted_join(draft.read("events"), touched, ENTRY_KEY))
-            draft.upsert("stays", file_events.stays(events), ENTRY_KEY)
+                events = keep(history_of(draft.read("events"), events))
+            draft.upsert("stays", file_events.stays(events.drop("part")), ENTRY_KEY)
 
     indexes = in_areas(streams.file_event, DATA).where(paths.is_named(PAGE_INDEX))
     stays = consume(run, "index-stays", file_events.changes(indexes), restate).read("stays")
 
     lasted = F.least("left_at", times.moment(run.as_of)) - F.col("entered")
-    overdue = stays.where(lasted > times.span(after)).select(
+    fresh = hung = stays.where(lasted > times.span(after)).select(
         "rel_path",
         F.col("entered").alias("arrived"),
         paths.holding_folder(DATA).alias("batch_folder"),
     )
     with run.job("hung-stays") as draft:
-        hung = fresh = draft.write("hung", overdue)
-        if "hung" in draft.base:
-            fresh = hung.join(draft.base.read("hung"), ["rel_path", "arrived"], "left_anti")
-        run.alert(
-            fresh.select(
-                F.lit("hung_batch").alias("check_name"),
-                F.lit(1).alias("n_findings"),
-                text.fill("{batch_folder} was not loaded in time after {arrived}").alias("subject"),
-            )
+        if "alerted" in draft:
+            fresh = hung.join(draft.read("alerted"), ["rel_path", "arrived"], "left_anti")
+        alerts = draft.append("alerted", fresh).select(
+            F.lit("hung_batch").alias("check_name"),
+            F.lit(1).alias("n_findings"),
+            text.fill("{rel_path} was not loaded in time after {arrived}").alias("subject"),
         )
+        run.alert(draft, alerts)
     return hung
+
+
+def history_of(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All events of the paths that have just had one. Parts without such a path aren't read."""
+    parts = [part for (part,) in arrived.select("part").distinct().collect()]
+    touched = arrived.select(ENTRY_KEY).distinct()
+    return salted_join(history.where(F.col("part").isin(parts)), touched, ENTRY_KEY)

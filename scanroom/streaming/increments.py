@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scanroom.plans.run import Run
-from scanroom.sinks.output import Draft, Output, Version
+from scanroom.sinks.output import Draft, Version
 
 Apply = Callable[[DataFrame, Draft], None]
 
@@ -24,10 +23,16 @@ def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "ap
     that number shows that it has been applied. `apply` must read all rows of the increment.
     """
     output = run.output(job)
+
+    def publish(increment: DataFrame, number: int) -> None:
+        nonlocal version
+        version = _publish_once(version, apply, increment, number)
+
     with run.alerting_on_failure(job):
+        version = output.current()
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(partial(_publish_once, output, apply))
+            .foreachBatch(publish)
             .option("checkpointLocation", f"{output.path}/{_CHECKPOINT}")
             .trigger(availableNow=True)
             .start()
@@ -36,7 +41,7 @@ def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "ap
             query.awaitTermination()
         finally:
             query.stop()
-        draft = output.draft()
+        draft = Draft(version)
         if "increment" in draft.notes:
             return draft.base
         # Nothing has arrived yet, but readers should find the tables, empty.
@@ -45,8 +50,8 @@ def consume(run: Run, job: str, stream: DataFrame, apply: Apply, mode: str = "ap
         return draft.publish()
 
 
-def _publish_once(output: Output, apply: Apply, increment: DataFrame, number: int) -> None:
-    draft = output.draft()
+def _publish_once(last: Version, apply: Apply, increment: DataFrame, number: int) -> Version:
+    output, draft = last.output, Draft(last)
     applied = draft.notes.get("increment", _NONE_YET)
     stream_id = json.loads(output.folder.read_text(f"{_CHECKPOINT}/metadata"))["id"]
     if draft.notes.get("stream_id", stream_id) != stream_id or number not in (applied, applied + 1):
@@ -54,7 +59,7 @@ def _publish_once(output: Output, apply: Apply, increment: DataFrame, number: in
     if number == applied:
         # Spark saves a stream's state only as its rows are read.
         increment.write.format("noop").mode("append").save()
-        return
+        return last
     apply(increment, draft)
     draft.notes.update(increment=number, stream_id=stream_id)
-    draft.publish()
+    return draft.publish()

@@ -60,6 +60,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -83,3 +85,15 @@ def tables(spark):
 def run(tables, tmp_path):
     """Make runs on hand-made tables. All runs of one test share their output place."""
     return lambda as_of=NOW, **rows: Run(tables(**rows), str(tmp_path / "out"), as_of)
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    """Give a frame's physical plan as text."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+
+    def explain(frame):
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -59,6 +59,33 @@ def awkward_tables(seed):
         **_events(dice),
         "file_listing": _listing(dice),
         "review_feed_line": list(zip(dice.sample(range(-5, 500), 150), _feed_lines(dice))),
+        **_side_tables(dice),
+    }
+
+
+def _side_tables(dice):
+    def reading(number):
+        forms = (
+            f'<form folder="{name}"><barcode> 0{n}</barcode></form>' for n, name in described()
+        )
+        text = dice.pick(f"<batch><scanner>s</scanner>{''.join(forms)}</batch>", "<batch>", "")
+        return number, dice.choice([words.DATA, words.DATA_BACKUP]), dice.choice(_BATCH_NAMES), text
+
+    def described():
+        return enumerate(dice.choices(_DOCUMENTS, k=dice.randrange(5)))
+
+    def rescanned(path):
+        return words.PRE_OCR, path, "." not in path, dice.choice(_SIZES), dice.time()
+
+    inside = [*_DOCUMENTS, *_LOOSE_NAMES, words.SCANNED_MARKER]
+    rescans = dict.fromkeys(dice.path(_BATCH_NAMES, inside, inside) for _ in range(80))
+    return {
+        "batch_label": [(number, dice.pick(*_BARCODES, " 1 ", "1/2")) for number in _ids(80)],
+        "form_sorting": [
+            (n, dice.pick("A1", " ", "a:b"), dice.maybe(dice.time())) for n in _ids(200)
+        ],
+        "batch_metadata": list(map(reading, _ids(60))),
+        "resubmitted_listing": list(map(rescanned, rescans)),
     }
 
 

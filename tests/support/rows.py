@@ -52,7 +52,7 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def make_tables(spark, **rows):
+def make_tables(spark, snapshot=None, **rows):
     """Tables of these rows. An exception in place of rows is raised when the table is opened."""
 
     def load(name):
@@ -60,7 +60,7 @@ def make_tables(spark, **rows):
             raise rows[name]
         return spark.createDataFrame(arrow_table(name, rows.get(name, [])), SCHEMAS[name])
 
-    return Tables(spark, load)
+    return Tables(spark, load, snapshot)
 
 
 def write_extract(folder, **rows):
@@ -73,9 +73,9 @@ def write_extract(folder, **rows):
     return str(folder)
 
 
-def deliver(folder, name, rows):
-    """Add one more file to a table that is a folder."""
-    table = Path(table_path(folder, name))
+def deliver(folder, name, rows, partition=""):
+    """Add one more file to a table that is a folder, or to a partition of it."""
+    table = Path(table_path(folder, name), partition)
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 

@@ -18,12 +18,14 @@ from tests.support.rows import (
     TICK,
     ago,
     alerts,
+    deliver,
     entries,
     entry,
     make_tables,
     published,
     rows_of,
 )
+from tests.support.stops import stopping_at
 
 BACKUPS = [
     *entries(DATA_BACKUP, "ENW_1/", "ENW_1/SC_2/", "ENW_file", "SCAN/", mtime=ago(days=29)),
@@ -116,7 +118,7 @@ def test_nightly_run_skips_finished_jobs_and_publishes_last(run, monkeypatch):
     def stop(*_, **__):
         raise OSError("stopped")
 
-    job = run(file_listing=BACKUPS + LOG_FILES + MARKED + REVIEWS)
+    job = run(snapshot="tonight", file_listing=BACKUPS + LOG_FILES + MARKED + REVIEWS)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(expiry, "released_reviews", stop)
         nightly(job, 90)
@@ -138,6 +140,23 @@ def test_nightly_run_skips_finished_jobs_and_publishes_last(run, monkeypatch):
     assert len(published(job, NIGHTLY, "file_listing")) == 17
 
 
+@pytest.mark.parametrize("is_extract", [True, False])
+def test_nightly_run_starts_afresh_on_a_changed_or_unknown_input(spark, run, tmp_path, is_extract):
+    listed = []
+
+    def after_listing(*rows):
+        listed.extend(rows)
+        deliver(tmp_path, "file_listing", rows, "disk=1")
+        unknown = run(file_listing=listed)
+        return Run(read_tables(spark, str(tmp_path)), unknown.out, NOW) if is_extract else unknown
+
+    jobs = ["failed-markers"]
+    with stopping_at(expiry, "space_summary"):
+        nightly(after_listing(entry(DATA, "A/batch.failed")), None, jobs)
+    summary = nightly(after_listing(entry(DATA, "B/batch.failed")), None, jobs)
+    assert rows_of(summary, "n_removed", "n_kept") == [(2, 0)]
+
+
 PLACES = st.tuples(
     st.sampled_from(["x", "y"]),
     st.lists(st.sampled_from(["a", "ab", "b"]), min_size=1, max_size=4).map("/".join),

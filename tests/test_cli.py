@@ -20,6 +20,10 @@ PUBLISHING = {
     "report-status": "status-snapshot",
     "backfill-qa --since 2024-02-01": "qa-backfill",
     "merge-counts thursday": "daily-counts",
+    "store-events thursday --table form_event": "event-store",
+    "ingest-metadata": "batch-metadata",
+    "diff-schedules": "schedule-edits",
+    "intake --no-load-balance": "intake",
     "check-workflow": "workflow-health",
     "check-hung --minutes 5": "hung-batches",
     "check-backlog": "backlog",
@@ -127,6 +131,7 @@ def test_a_named_query_runs_under_the_given_clock(spark, scanroom, tmp_path):
         "report-scans --site paris --out out",
         "list-files just-a-path --out out",
         "purge --days -1 --out out",
+        "extract-database jdbc:example --out out",
         "purge --as-of 2024-02-15T12:00Z --out out",
     ],
 )

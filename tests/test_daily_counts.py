@@ -23,7 +23,7 @@ def test_a_delivery_corrects_only_its_own_days_and_counts_once(run):
     ]
     assert published(nightly, JOB, "quarantine", "form_event_form_id") == [3, 4]
     untouched = folders_before & set(nightly.output(JOB).current().paths("counts"))
-    assert [Path(folder).name for folder in untouched] == ["day=2024-02-13"]
+    assert [Path(folder).name for folder in untouched] == ["event_day=2024-02-13"]
 
 
 def test_an_empty_delivery_changes_no_count(run):

@@ -89,6 +89,23 @@ def test_overload_needs_both_queues_above_the_limit(run, depth, expected):
     assert alerts(job) == expected
 
 
+def test_the_combined_check_attaches_the_findings_of_the_checks_that_fire(run):
+    queued = batch_folders(FIRST_QUEUE, 26) + batch_folders(SECOND_QUEUE, 27)
+    job = run(
+        scan_batch=[batch(n, name, ago(days=31), status=1) for n, name in enumerate([" a", None])],
+        file_listing=queued + entries(DATA, *map(str, range(50))),
+    )
+    checks.all_checks(job)
+    assert published(job, checks.ALL_CHECKS, "findings") == [
+        ("queue_overload", FIRST_QUEUE, f"{FIRST_QUEUE} count is 26"),
+        ("queue_overload", SECOND_QUEUE, f"{SECOND_QUEUE} count is 27"),
+        ("stale_batches", "0", " a"),
+        ("stale_batches", "1", ""),
+    ]
+    attached = dict(alerts(job, "check_name", "report"))
+    assert list(report_lines(job.spark, attached["stale_batches"])) == [" a", ""]
+
+
 def test_integrity_audit_publishes_the_missing_keys(run):
     job = run(scan_batch=[batch(1)], envelope=[(1, 1), (2, 7), (3, 7), (4, 8), (5, None)])
     summary = rows_of(checks.integrity(job))

@@ -1,12 +1,18 @@
 """The loader, which turns batch folders into workflow rows."""
 
-from scanroom.operators import loading
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
+from scanroom.errors import SettingsError
+from scanroom.operators import audits, loading
 from scanroom.plans.loading import JOB, load_batches
 from scanroom.plans.run import Run
-from scanroom.sources.tables import read_tables
+from scanroom.sources.tables import Tables, published_tables, read_tables
 from scanroom.vocabulary import DATA, DATA_BACKUP, FIRST_QUEUE, POST_OCR, POST_OCR_BACKUP
 from tests.support.duck import ask
-from tests.support.rows import NOW, TICK, ago, entries, entry, published, rows_of
+from tests.support.rows import NOW, TICK, ago, batch, entries, entry, form, published, rows_of
 
 SETTLED = ago(seconds=100)
 
@@ -24,7 +30,7 @@ def arrived(name, *documents, index=None, mtime=SETTLED):
 def loaded_forms(job):
     """Each loaded form's batch name, envelope and image folder, found by following the ids."""
     version = job.output(JOB).current()
-    forms, images = version.read("form"), version.read("image")
+    forms, images = version.read("form"), version.read("image_files")
     envelopes, batches = version.read("envelope"), version.read("scan_batch")
     joined = (
         forms.join(images, forms.form_image_id == images.image_id)
@@ -54,7 +60,7 @@ def test_forms_join_the_last_envelope_before_them(run):
     letters = published(job, JOB, "covering_letter", "covering_letter_envelope_id")
     assert letters == [envelope_of["A/3_FORM"]]
     assert min(envelope_of.values()) >= 500
-    assert set(published(job, JOB, "backups", "area", "backup_area")) == {
+    assert set(published(job, JOB, "backup_copies", "area", "backup_area")) == {
         (DATA, DATA_BACKUP),
         (POST_OCR, POST_OCR_BACKUP),
     }
@@ -101,10 +107,62 @@ def test_a_new_scan_under_an_old_name_is_loaded_too(run):
     assert published(job, JOB, "scan_batch", "batch_id", "batch_name") == [(1, "A"), (2, "A")]
 
 
-def test_sample_batches_load_as_a_walk_through_their_folders_would(spark, samples, tmp_path):
-    extract = str(samples / "sf0.01")
-    job = Run(read_tables(spark, extract), str(tmp_path), NOW)
-    outcomes = dict(rows_of(load_batches(job), "batch_name", "outcome"))
+def test_without_workflow_tables_the_first_id_must_be_given(spark, run):
+    job = run(file_listing=arrived("A", "1_ENVELOPE"))
+    job = replace(job, tables=Tables.of(spark, file_listing=job.tables.file_listing))
+    with pytest.raises(SettingsError, match="first id"):
+        load_batches(job)
+    load_batches(job, first_id=70)
+    assert published(job, JOB, "envelope") == [(70, 70)]
+
+
+def test_the_waiting_row_is_advanced_and_filled_from_the_metadata(run):
+    described = '<form folder="2_FORM"><barcode>X1</barcode><company>007</company></form>'
+    job = run(
+        file_listing=arrived("A", "1_ENVELOPE", "2_FORM"),
+        scan_batch=[batch(3, "A", status=6), batch(4, "A", NOW, status=1), batch(5, "A", status=1)],
+        form=[form(40, image=900)],
+        batch_metadata=[(1, DATA, "A", f"<batch><scanner>s1</scanner>{described}</batch>")],
+    )
+    load_batches(job)
+    assert published(job, JOB, "scan_batch") == [
+        batch(3, "A", status=6),
+        batch(4, "A", NOW, "s1", status=2),
+        batch(5, "A", status=1),
+    ]
+    old, (form_id, _, _, image_id, *codes) = published(job, JOB, "form")
+    assert (old, codes) == (form(40, image=900), ["X1", None, "007"])
+    assert form_id > 40 and image_id > 900
+    assert published(job, JOB, "linked_record", "source_table", "image_id") == [("image", image_id)]
+
+    before = job.output(JOB).current()
+    assert load_batches(replace(job, tables=published_tables(before, job.tables))).isEmpty()
+    assert set(before.paths("form")) < set(job.output(JOB).current().paths("form"))
+    assert len(published(job, JOB, "form")) == 2
+
+
+@pytest.fixture(scope="module")
+def sample_load(spark, samples, tmp_path_factory):
+    job = Run(read_tables(spark, str(samples / "sf0.01")), str(tmp_path_factory.mktemp("out")), NOW)
+    return job, dict(rows_of(load_batches(job), "batch_name", "outcome"))
+
+
+def test_loading_the_sample_keeps_old_rows_and_makes_no_clash_or_orphan(sample_load):
+    job, _ = sample_load
+    before, after = job.tables, published_tables(job.output(JOB).current(), job.tables)
+    for name, key in loading.LOADED_TABLES.items():
+        old, new = rows_of(before[name], key), rows_of(after[name], key)
+        assert len(new) == len(set(new)) and set(old) <= set(new)
+        assert len(new) > len(old) or name == "scan_batch"
+    is_loaded = F.col("batch_id").isin(published(job, JOB, "loaded_batches", "batch_id"))
+    for tables, status in ((before, 1), (after, 2)):
+        assert set(rows_of(tables.scan_batch.where(is_loaded), "batch_status_id")) == {status}
+    orphans = [rows_of(audits.missing_keys(audits.tally_references(t))) for t in (before, after)]
+    assert orphans[0] == orphans[1]
+
+
+def test_sample_batches_load_as_a_walk_through_their_folders_would(samples, sample_load):
+    (job, outcomes), extract = sample_load, str(samples / "sf0.01")
     listed = ask(extract, f"SELECT rel_path FROM file_listing WHERE area = '{POST_OCR}' AND is_dir")
     parts = [path.split("/") for path in listed["rel_path"].to_pylist() if path.count("/") == 1]
     documents = [

@@ -90,3 +90,42 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_abandoned_drafts_are_superseded_once_they_cannot_be_published(output, pairs):
+    abandoned = output.draft("monday")
+    [file] = abandoned.write_once("a", lambda: pairs("(1, 'copy')").coalesce(1)).inputFiles()
+    assert output.superseded() == []
+    output.draft().publish()
+    folder = str(Path(file.removeprefix("file:")).resolve().parent)
+    assert output.superseded() == [folder, f"{output.path}/drafts/1-monday"]
+
+
+def test_partitions_that_another_job_took_over_are_not_superseded(spark, output, pairs, tmp_path):
+    def publish(values):
+        draft = output.draft()
+        draft.write("table", pairs(values), "value")
+        return draft.publish()
+
+    first = publish("(1, 'a/b'), (2, 'kept')")
+    taker = Output(spark, str(tmp_path / "taker")).draft()
+    assert not Output(spark, str(tmp_path / "far" / "off")).draft().take_over(
+        "table", first, "value"
+    )
+    assert taker.take_over("table", first, "value")
+    taker.replace_partitions("table", pairs("(3, 'a/b')"), "value", ["a/b"])
+    assert rows_of(taker.publish().read("table")) == [(2, "kept"), (3, "a/b")]
+
+    publish("(4, 'new')")
+    replaced, _ = first.paths("table")
+    assert output.superseded() == [replaced, f"{output.path}/versions/0000000001.json"]
+
+
+def test_only_a_partition_with_many_folders_is_merged(output, pairs, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_FOLDERS", 2)
+    draft = output.draft()
+    for values in ["(1, 'busy'), (2, 'quiet')", "(3, 'busy')", "(4, 'busy')"]:
+        draft.add_to_partitions("table", pairs(values), "value")
+    version = draft.publish()
+    assert rows_of(version.read("table"), "key") == [1, 2, 3, 4]
+    assert [path.rpartition("=")[2] for path in version.paths("table")] == ["quiet", "busy", "busy"]

@@ -1,27 +1,25 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanroom.functions.times import Period
-from scanroom.operators import health, reports
-from scanroom.operators.frames import absent_from
-from scanroom.plans.ingest import list_files
-from scanroom.sources.schemas import EVENT_DAY, with_event_day
-from scanroom.sources.tables import read_tables
-from tests.support.rows import NOW, rows_of
-
-
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "10000"})
-
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
+from scanroom.operators import health, reports, routing
+from scanroom.operators.frames import absent_from, is_small
+from scanroom.plans.clear_down import clear_down
+from scanroom.plans.ingest import ingest_export, list_files
+from scanroom.plans.purge import run_purge
+from scanroom.plans.routing import route_batches
+from scanroom.sinks.scratch import materialize
+from scanroom.sources.exports import read_feed_files
+from scanroom.sources.schemas import EVENT_DAY, SCHEMAS, with_event_day
+from scanroom.sources.tables import Tables, published_tables, read_tables
+from scanroom.streaming.files import history_of
+from tests.support.rows import NOW, ago, batch, entries, form, rows_of
+from tests.support.stops import stop
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +64,93 @@ def test_a_large_history_is_filtered_in_place_by_a_few_new_rows(spark, plan_of):
     unseen = absent_from(history, new, ["id"])
     assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(unseen))
     assert rows_of(unseen) == [5_000_000, 5_000_001]
+
+
+def using(job, name):
+    return replace(job, tables=published_tables(job.output(name).current(), job.tables))
+
+
+def test_events_stay_by_day_from_ingest_through_purge_to_the_daily_report(run, plan_of, tmp_path):
+    lines = [f"{form_id},3,1,{ago(days=back)},{NOW}" for form_id in (1, 2) for back in (1, 5)]
+    (tmp_path / "events.csv").write_text("\n".join([",".join(SCHEMAS["form_event"].names), *lines]))
+    job = run(
+        scan_batch=[batch(1, status=6, processed=ago(days=40))],
+        envelope=[(1, 1)],
+        form=[form(1, 1, 8)],
+        staff_account=[(1, "ann")],
+    )
+    ingest_export(job, str(tmp_path / "events.csv"), "form_event")
+    run_purge(using(job, "export-form_event"))
+    tables = using(job, "purge").tables
+    identified = reports.identifications(tables.form_event)
+    daily = reports.events_per_user(identified, tables.staff_account, Period.day_before(NOW))
+    assert re.search(r"PartitionFilters: \[[^]]*event_day#\d+ >= 2024-02-14", plan_of(daily))
+    assert rows_of(daily, "line") == ["ann = 1"]
+
+
+def test_a_clear_down_keeps_area_partitions_and_takes_untouched_ones_over(run, plan_of):
+    listing = [*entries("Batches_DATA", "A/", "A/batch.failed"), *entries("Release", "1_a/")]
+    first = run(file_listing=listing + entries("logs", "kept.log"))
+    clear_down(first, "released-reviews")
+    second = using(first, "clear-down-released-reviews")
+    clear_down(second, "failed-markers")
+    left = using(second, "clear-down-failed-markers").tables.file_listing
+
+    assert rows_of(left, "rel_path") == ["A", "kept.log"]
+    [shared] = set(left.inputFiles()) & set(second.tables.file_listing.inputFiles())
+    assert "/area=logs/" in shared
+    plan = plan_of(health.backlog(left))
+    assert re.search(r"PartitionFilters: \[[^]]*area#\d+ = Batches_DATA", plan)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_routing_reads_the_listing_four_times_and_parses_no_page_index(
+    spark, run, configure, monkeypatch, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(routing, "page_counts", stop)
+    n_rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for rows in batches:
+            n_rows_read.add(len(rows))
+            yield rows
+
+    job = run(file_listing=entries("Batches_PRE_OCR", "B/batch.scanned", "B/1_FORM/"))
+    listing = job.tables.file_listing.mapInArrow(counting, SCHEMAS["file_listing"])
+    assert route_batches(replace(job, tables=Tables.of(spark, file_listing=listing))).count() == 1
+    assert n_rows_read.value <= 4 * 2
+
+
+def test_qa_outcomes_meet_their_cohort_before_any_shuffle(sample, plan_of):
+    outcomes = reports.qa_cohort_outcomes(
+        sample.form_event, sample.staff_account, NOW, keep=materialize
+    )
+    [shuffled_by] = re.findall(r"hashpartitioning\((.*?)\)", plan_of(outcomes))
+    assert "form_id" not in shuffled_by
+
+
+def test_feed_blocks_are_never_gathered_into_one_row(spark, plan_of, tmp_path):
+    (tmp_path / "list.txt").write_text("B F")
+    plan = plan_of(read_feed_files(spark, str(tmp_path)))
+    assert not re.search("collect_|SinglePartition", plan)
+
+
+def test_the_hung_stream_reads_only_the_touched_parts_of_its_history(spark, plan_of, tmp_path):
+    paths = spark.range(4).select(F.lit("A").alias("area"), F.col("id").alias("rel_path"))
+    paths.withColumn("part", F.col("rel_path") % 2).write.parquet(
+        f"{tmp_path}/all", partitionBy="part"
+    )
+    history = spark.read.parquet(f"{tmp_path}/all")
+    found = history_of(history, materialize(history.where("rel_path = 3")))
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = 1", plan_of(found))
+    assert rows_of(found, "rel_path") == [3]
+
+
+@pytest.mark.parametrize(
+    ("threshold", "expected"), [("8000", True), ("7k", False), ("1MB", True), ("-1", False)]
+)
+def test_smallness_goes_by_the_broadcast_threshold(spark, configure, threshold, expected):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert is_small(spark.range(1000)) == expected
+    assert not is_small(spark.range(2**62).join(spark.range(2**62), "id"))

@@ -6,9 +6,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from scanroom.errors import SchemaError
 from scanroom.operators import image_sharing, purge
-from scanroom.plans.purge import catch_up, on_survivors, run_purge, start_purge
+from scanroom.operators.workflow import linked
+from scanroom.plans.purge import catch_up, on_survivors, purge_linked_tables, run_purge, start_purge
 from scanroom.plans.run import Run
+from scanroom.sources.schemas import LINKED_COLUMNS
 from scanroom.sources.tables import Tables, read_tables
 from tests.support.rows import (
     NOW,
@@ -16,6 +19,7 @@ from tests.support.rows import (
     ago,
     alerts,
     batch,
+    deliver,
     event,
     form,
     published,
@@ -94,7 +98,7 @@ def test_one_open_form_blocks_but_a_missing_status_does_not(tables):
 
 
 def test_purge_cascades_unevenly_and_only_once(run):
-    job = run(**OFFICE)
+    job = run(snapshot="monday", **OFFICE)
     counts = {name: tuple(numbers) for name, *numbers in rows_of(run_purge(job))}
     assert published(job, "purge", "linked_record", "record_id") == list(range(11, 20))
     assert published(job, "purge", "scan_batch") == OFFICE["scan_batch"][1:]
@@ -128,7 +132,7 @@ def test_dangling_references(tables):
 
 
 def test_failed_purge_publishes_nothing_and_resumes(run):
-    stopped = run(**{**OFFICE, "form_event": OSError("unreadable")})
+    stopped = run(snapshot="monday", **{**OFFICE, "form_event": OSError("unreadable")})
     with pytest.raises(OSError):
         run_purge(stopped)
     output = stopped.output("purge")
@@ -136,7 +140,7 @@ def test_failed_purge_publishes_nothing_and_resumes(run):
     assert alerts(stopped) == [("job_failed", 1)]
     written_before = output.folder.names("data/form-*")
 
-    restarted = run(**OFFICE)
+    restarted = run(snapshot="monday", **OFFICE)
     run_purge(restarted)
     assert output.folder.names("data/form-*") == written_before != []
     assert published(restarted, "purge", "form_event", "form_event_form_id") == [None, 99, 200]
@@ -156,8 +160,79 @@ def test_stopped_purge_is_not_resumed_on_another_extract(spark, tmp_path):
     assert rows_of(on_survivors(wednesday, NOW).tables.scan_batch, "batch_id") == [3]
 
 
+CLOSED, REOPENED = form(100, 10, 8), form(101, 10, 5)
+ONE_BATCH = {"scan_batch": [finished(1)], "envelope": [(10, 1)]}
+
+
+def surviving_ids(job):
+    return [[row[0] for row in published(job, "purge", name)] for name in [*ONE_BATCH, "form"]]
+
+
+def test_an_open_form_deep_in_the_extract_stops_a_resume_and_keeps_its_batch(spark, tmp_path):
+    extract = write_extract(tmp_path / "extract", form=None, **ONE_BATCH)
+    job = Run(read_tables(spark, extract), str(tmp_path / "out"), NOW)
+    deliver(extract, "form", [CLOSED], "site=a/week=1")
+    for _ in range(2):
+        start_purge(job, ONE_BATCH)
+    assert len(job.output("purge").folder.names("data/envelope-*")) == 1
+
+    deliver(extract, "form", [REOPENED], "site=a/week=1")
+    run_purge(job)
+    assert surviving_ids(job) == [[1], [10], [100, 101]]
+
+
+def test_tables_of_unknown_origin_are_never_resumed_or_taken_for_purged(spark, tables, tmp_path):
+    def purge_run(*forms):
+        office = tables(form=forms, **ONE_BATCH)
+        frames = {name: office[name] for name in purge.PURGED_TABLES}
+        return Run(Tables.of(spark, **frames), str(tmp_path), NOW)
+
+    start_purge(purge_run(CLOSED), [*ONE_BATCH, "form"])
+    job = purge_run(CLOSED, REOPENED)
+    run_purge(job)
+    assert surviving_ids(job) == [[1], [10], [100, 101]]
+    assert on_survivors(job, NOW).tables is job.tables
+
+
+@pytest.fixture
+def separately(spark, tables, tmp_path):
+    """Make runs on the office's tables with the seven linked ones apart, or some changed."""
+    office = tables(**OFFICE)
+    frames = {name: office[name] for name in purge.PURGED_TABLES[:-1]}
+    for name, columns in LINKED_COLUMNS.items():
+        own = linked(office.linked_record, name).select(*columns.values(), "record_id")
+        frames[name] = own.toDF(*columns, "extra")
+
+    def make(**changes):
+        given = {name: rows for name, rows in {**frames, **changes}.items() if rows is not None}
+        return Run(Tables.of(spark, **given), str(tmp_path), NOW)
+
+    return make
+
+
+def test_separate_linked_tables_lose_the_same_rows_and_keep_their_columns(separately):
+    job = separately()
+    counts = {name: tuple(rest) for name, *rest in rows_of(run_purge(job, separate_links=True))}
+    assert (len(counts), counts["entity_lock"]) == (13, (2, 3))
+    version = job.output("purge").current()
+    assert "linked_record" not in version
+    assert version.read("attachment").columns == [*LINKED_COLUMNS["attachment"], "extra"]
+    kept = [n for name in LINKED_COLUMNS for n in rows_of(version.read(name), "extra")]
+    assert sorted(kept) == list(range(11, 19))
+
+
+def test_a_missing_linked_table_or_column_publishes_nothing(spark, separately):
+    with pytest.raises(LookupError, match="form_issue"):
+        purge_linked_tables(separately(form_issue=None))
+    job = separately(entity_lock=spark.range(1).toDF("entity_lock_entity_id"))
+    with pytest.raises(SchemaError, match="entity_lock_type_id"):
+        purge_linked_tables(job)
+    assert job.output("purge-linked").current().number == 0
+
+
 def test_catching_up_skips_finished_nights_and_hides_a_stopped_one(run):
-    job = run(scan_batch=[finished(1, 31), finished(2, 30), finished(3, 29)], envelope=[(20, 2)])
+    batches = [finished(1, 31), finished(2, 30), finished(3, 29)]
+    job = run(snapshot="monday", scan_batch=batches, envelope=[(20, 2)])
     catch_up(replace(job, as_of=ago(days=1)), nights=1)
     start_purge(on_survivors(job, NOW), ["scan_batch"])
     assert published(job, "purge", "scan_batch", "batch_id") == [2, 3]

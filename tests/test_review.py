@@ -64,30 +64,36 @@ def test_merging_a_feed_again_adds_nothing(run):
     assert rows_of(queue_items(job)) == []
 
 
-def test_selected_candidates_can_be_queued(run):
+def test_selected_candidates_are_queued_with_their_images(run):
+    pairs = ["007/ab1", "007/X6", "88/3", "88/X4", "99/X4"]
     job = run(
-        scan_batch=[batch(7)],
-        envelope=[(1, 7)],
+        scan_batch=[batch(7), batch(8)],
+        batch_label=[(7, " 007 "), (8, "8/8")],
+        envelope=[(1, 7), (2, 8)],
         form=[
-            form(1, 1, 17, barcode=" ab1 ", company="007"),
-            form(2, 1, 13, barcode="two words", company="007"),
-            form(3, 1, None, barcode="3", company="007"),
-            form(4, 1, 5, barcode="X4"),
-            form(5, 1, 5, barcode="X5", company="007"),
+            form(1, 1, 17, barcode=" ab1 ", company="01"),
+            form(2, 1, 13, barcode="two words", company="01"),
+            form(3, 2, None, barcode="3", company="01"),
+            form(4, 2, 5, barcode="X4"),
+            form(5, 1, 5, barcode="X5", company="01"),
             form(6, 1, 8, barcode="X6"),
+            form(7, 1, 8, barcode="X7"),
         ],
+        form_sorting=[(1, "AB", ago(days=1)), (5, "AB", NOW), (6, "a:b", None)],
+        file_listing=entries("image", *(f"v1/day1/{pair}/1.TIF" for pair in pairs)),
     )
-    assert rows_of(publish_feed(job), "form_id", "reason", "line_text") == [
-        (1, "held", "000000007 ab1 007 AB"),
-        (2, "invalid_status", None),
-        (3, "no_status", "000000007 3 007 OTHER"),
-        (4, "no_company", "000000007 X4  X"),
+    assert rows_of(publish_feed(job), "form_id", "reason", "unresolved", "line_text") == [
+        (1, "held", None, "007 ab1 01 AB"),
+        (2, "invalid_status", "form_barcode", None),
+        (3, "no_status", None, "88 3 01 OTHER"),
+        (4, "no_company", "batch_barcode", None),
+        (6, "unsorted", None, "007 X6  OTHER"),
     ]
     with_feed = published_tables(job.output("review-feed").current(), fallback=job.tables)
-    assert rows_of(queue_items(replace(job, tables=with_feed)), "seq", "item_name") == [
-        (1, "000000007_ab1_007_AB"),
-        (3, "000000007_3_007_OTHER"),
-        (4, "000000007_X4__X"),
+    assert rows_of(queue_items(replace(job, tables=with_feed)), "seq", "item_name", "n_images") == [
+        (1, "007_ab1_01_AB", 1),
+        (3, "88_3_01_OTHER", 1),
+        (6, "007_X6__OTHER", 1),
     ]
 
 

@@ -1,7 +1,13 @@
 """The version history of schedules."""
 
+from itertools import combinations
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from scanroom.functions.diffs import common_lines
 from scanroom.operators import schedules
-from scanroom.plans.schedules import JOB, track_changes
+from scanroom.plans.schedules import JOB, report_edits, track_changes
 from tests.support.rows import NOW, ago, alerts, entry, published, rows_of
 
 
@@ -36,8 +42,8 @@ def test_a_version_is_saved_on_first_sight_or_change(run):
 
     assert set(rows_of(track_changes(job), "outcome")) == {"same"}
     assert alerts(job, "n_findings", "body") == [
-        (0, "Only the order or the ending of lines changed."),
-        (3, "< b\n> c\n> c\n"),
+        (2, "< 2 (moved): b\n> 1 (moved): b\n"),
+        (3, "< 2: b\n> 2: c\n> 3: c\n"),
     ]
 
 
@@ -69,3 +75,36 @@ def test_a_returning_line_starts_a_new_period(tables):
         ("o", "a", 4, ago(days=97), None),
         ("o", "b", 1, ago(days=100), ago(days=98)),
     ]
+
+
+def test_edits_are_numbered_and_alerted_once_per_owner(run):
+    job = run(
+        file_listing=owner("swapped", "B\nA\n", "A\nB\n")
+        + owner("blank", "a\n\nc", "x", "a\nb\n")
+        + owner("unended", "a", "a\n")
+        + owner("new", "a\n")
+    )
+    assert rows_of(report_edits(job)) == [
+        ("blank", "<", 2, "b", False),
+        ("blank", ">", 2, "", False),
+        ("blank", ">", 3, "c", False),
+        ("swapped", "<", 2, "B", True),
+        ("swapped", ">", 1, "B", True),
+    ]
+    assert alerts(job, "subject", "n_findings") == [
+        ("The schedule of blank differs from blank/bak.1", 3),
+        ("The schedule of swapped differs from swapped/bak.0", 2),
+    ]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(old=st.text("abc", max_size=6), new=st.text("abc", max_size=6))
+def test_common_lines_are_the_earliest_of_all_longest_subsequences(old, new):
+    _, in_old, in_new = min(
+        (-size, ones, others)
+        for size in range(len(old) + 1)
+        for ones in combinations(range(len(old)), size)
+        for others in combinations(range(len(new)), size)
+        if [old[at] for at in ones] == [new[at] for at in others]
+    )
+    assert list(common_lines(list(old), list(new))) == list(zip(in_old, in_new))

@@ -17,7 +17,7 @@ from scanroom.sources.tables import read_tables, stream_tables
 from scanroom.streaming import files, forms, review
 from tests.support.awkward import awkward_tables
 from tests.support.duck import ask, assert_same_rows
-from tests.support.rows import NOW, ago, alerts, deliver, event, rows_of
+from tests.support.rows import NOW, ago, alerts, deliver, entries, event, published, rows_of
 
 STREAMS = {
     "stream_document_routes": files.document_routes,
@@ -102,6 +102,21 @@ def test_a_hung_index_alerts_once_without_a_further_event(run, streams):
     assert rows_of(files.hung_batches(run(), removed_in_time)) == []
 
 
+def test_a_batch_is_routed_once_when_the_listing_catches_up_with_its_marker(run, streams):
+    area, marker = "Batches_PRE_OCR", "B/batch.scanned"
+    arrived = streams("file_event", (area, marker, "created", NOW))
+
+    def routed(*listed):
+        routes = files.document_routes(run(file_listing=entries(area, *listed)), arrived)
+        return rows_of(routes, "document_path"), published(run(), "live-routes", "pending")
+
+    assert routed() == ([], ["B"])
+    assert routed("B/1_FORM/") == (["B/1_FORM"], ["B"])
+    assert routed("B/1_FORM/", "B/2_FORM/", marker) == (["B/1_FORM", "B/2_FORM"], [])
+    streams("file_event", (area, marker, "created", NOW))
+    assert routed("B/1_FORM/", "B/2_FORM/", "B/3_FORM/", marker) == (["B/1_FORM", "B/2_FORM"], [])
+
+
 def test_a_late_event_rematches_its_neighbours_and_no_others(run, streams):
     streams("form_event", event(1, 4, ago(days=9)), event(1, 8, ago(days=4)))
     streams("form_event", event(1, 4, ago(days=7)), event(1, 19, ago(days=6)))
