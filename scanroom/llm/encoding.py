@@ -1,18 +1,21 @@
 """Token ids of whole texts, from a `tokenizers` file.
 
 Most of a tokenizer's time goes into words that it has met before. Texts are therefore cut at places
-that no token reaches across, and each worker encodes each distinct stretch once.
+that no token reaches across, and each worker encodes each distinct stretch once. A tokenizer for
+which these shortcuts would change the tokens of a probe is given whole texts instead.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Collection
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from scanroom.errors import SettingsError
@@ -22,8 +25,12 @@ from scanroom.llm.tasks import once_per_worker
 # In DataFrames, a run of ids is one binary value of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
+# In UTF-8 these bytes begin only Latin and Cyrillic letters, and the two signs with these ends.
+_LETTER_LEADS = {*range(0xC3, 0xCA), 0xD0, 0xD1}
+_SIGN_ENDS = "×÷".encode()[1::2]
+
 # Has each kind of place where texts are cut, to find out whether a tokenizer allows that.
-_PROBE = "One word, then  two.\nIt's 12 345, e.g. (this). x.. é, 漢字 \t end.\n\n The a. I, U.S. end. "
+_PROBE = "One word, then  two.\nIt's 12 345, e.g. (this). x.. é, я 漢字 \t end!\n\n A_b-c? U.S. end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,11 +54,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._width = 3 if with_spans else 1
-        self._memo = WordMemo(self._encode_each)
-        self._may_cut = False
-        whole, _ = self.tokens(pa.array([_PROBE]))
-        self._may_cut = True
-        self._may_cut = np.array_equal(whole, self.tokens(pa.array([_PROBE]))[0])
+        added = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = set(f" {string.punctuation}".encode()) - set("".join(added).encode())
+        self._may_cut, self._spellings = True, {} if with_spans else self._find_spellings()
+        self._memo = WordMemo(self._encode_each if self._spellings else self._encode_fully)
+        probe = pa.array([" ".join([_PROBE, *added, "".join(added)])])
+        if self.tokens(probe)[0].tobytes() != self._encode_fully(probe)[0].as_py():
+            self._may_cut, self._spellings, self._memo = False, {}, WordMemo(self._encode_fully)
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, with `end_id` after each, and each text's bounds."""
@@ -66,22 +75,55 @@ class Encoder:
         data, bounds = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            before, here = data[:-1], data[1:]
-            ends_word = (here == ord(" ")) & (before > ord(" "))
-            ends_word[:-1] &= (before[:-1] < 127) | _is_letter(data[2:])
-            ends_word[-1:] = False
-            is_cut[1:-1] = ends_word | ((here == ord(".")) | (here == ord(","))) & _is_letter(before)
+            is_cut[1:-1] = self._ends_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         raw, raw_bounds = unpack(self._memo(pack(data, cuts, pa.string())))
         tokens = raw.view(ID).reshape(-1, self._width)
         token_bounds = raw_bounds // (ID.itemsize * self._width)
         if self._width > 1:
-            shifts = np.repeat(code_points_before(data, cuts[:-1]).astype(ID), np.diff(token_bounds))
+            shifts = np.repeat(
+                code_points_before(data, cuts[:-1]).astype(ID), np.diff(token_bounds)
+            )
             tokens = np.stack([tokens[:, 0], tokens[:, 1] + shifts, tokens[:, 2] + shifts]).T
         return tokens, token_bounds[np.searchsorted(cuts, bounds)]
 
+    def _ends_word(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the last: is it a letter's before a mark, or visible before a space?"""
+        is_letter = _among(data, string.ascii_letters.encode()).copy()
+        is_letter[1:] |= _among(data[:-1], _LETTER_LEADS) & ~_among(data[1:], _SIGN_ENDS)
+        is_visible = (data[:-1] > ord(" ")) & (data[:-1] < 127)
+        return is_letter[:-1] & _among(data[1:], self._marks) | is_visible & (data[1:] == ord(" "))
+
+    def _find_spellings(self) -> dict[int, str]:
+        """What the tokenizer hands its model for each letter, and for a leading space."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return {}
+
+        def prepared(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        wide = (bytes([lead, end]).decode() for lead in _LETTER_LEADS for end in range(0x80, 0xC0))
+        inside = {ord(letter): prepared(f"a{letter}a") for letter in (*string.ascii_letters, *wide)}
+        spellings = {code: pieces[0][1:-1] for code, pieces in inside.items() if len(pieces) == 1}
+        return spellings and {**spellings, ord(" "): prepared(" a")[-1][:-1]}
+
     def _encode_each(self, stretches: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, as preparing one takes longer than encoding it."""
+        letters = "".join(map(chr, self._spellings)).strip()
+        is_plain = pc.match_substring_regex(stretches, f"^ ?[{letters}]+$").to_numpy(False)
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in stretches.filter(is_plain).to_numpy(False):
+            ids += [token.id for token in tokenize(word.translate(self._spellings))]
+            bounds.append(len(ids))
+        plain = pack(np.array(ids, ID), np.array(bounds))
+        encoded = pa.concat_arrays([plain, self._encode_fully(stretches.filter(~is_plain))])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        return encoded.take(places - 1)
+
+    def _encode_fully(self, stretches: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
         for some in chunks([stretches], limit=8192):
             found = self._tokenizer.encode(
@@ -95,5 +137,5 @@ class Encoder:
         return pa.concat_arrays(encoded)
 
 
-def _is_letter(data: np.ndarray) -> np.ndarray:
-    return (data | 0x20) - ord("a") < 26
+def _among(data: np.ndarray, wanted: Collection[int]) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(n in wanted for n in range(256))), bool)
