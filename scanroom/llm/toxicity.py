@@ -37,6 +37,7 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SWAPS_PER_MENTION = 3
+_MAX_SPAN_WORDS = 100
 _STEPS = 300
 _L1, _L2 = 0.03, 0.003
 _TERM_COUNTS = pa.struct(
@@ -46,10 +47,15 @@ _TERM_COUNTS = pa.struct(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of words and of stems, which end in `*`, and the logit of a text with none."""
+    """The weights of words and of stems, which end in `*`, and the logit of a text with none.
+
+    Terms count by their number in short texts, and by their rate per `span_words` in longer ones,
+    where chance hits would otherwise add up.
+    """
 
     lexicon: Mapping[str, float]
     bias: float
+    span_words: float
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of the bias."""
@@ -57,9 +63,8 @@ class ToxicityModel:
         weights = np.array(list(self.lexicon.values()), float)
 
         def of_chunk(texts: pa.Array) -> pa.Array:
-            return pa.array(
-                _sigmoid(_features(_term_counts(texts, terms)).times(weights) + self.bias)
-            )
+            features = _features(_term_counts(texts, terms), self.span_words)
+            return pa.array(_sigmoid(features.times(weights) + self.bias))
 
         return map_chunks(text, of_chunk, pa.float64())
 
@@ -88,14 +93,17 @@ def train_toxicity_model(
         )
         examples, pairs = together(docs.sparkSession, examples.toArrow, pairs.toArrow)
     examples = examples.sort_by("doc_id")
+    counts = examples["counts"].combine_chunks()
+    span = min(_MAX_SPAN_WORDS, pc.mean(counts.field("n_words")).as_py() or 1)
     weights, bias = _fit(
-        _features(examples["counts"].combine_chunks()),
+        _features(counts, span),
         examples["label"].to_numpy(),
-        [_features(side.combine_chunks()) for side in pairs.columns],
+        [_features(side.combine_chunks(), span) for side in pairs.columns],
         pairing,
         len(terms),
     )
-    return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, bias)
+    lexicon = {term: weight for term, weight in zip(terms, weights) if weight}
+    return ToxicityModel(lexicon, bias, span)
 
 
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[str], max_pairs: int) -> DataFrame:
@@ -210,11 +218,10 @@ class _Matrix(NamedTuple):
         return np.bincount(self.column, self.value * errors[self.row], n_terms)
 
 
-def _features(counted: pa.StructArray) -> _Matrix:
-    """Counts in short texts and rates per 100 words in long ones, where chance hits add up."""
+def _features(counted: pa.StructArray, span_words: float) -> _Matrix:
     n_words, terms, counts = counted.flatten()
     row = pc.list_parent_indices(terms).to_numpy()
-    value = counts.flatten().to_numpy() / (1 + n_words.to_numpy()[row] / 100)
+    value = counts.flatten().to_numpy() / (1 + n_words.to_numpy()[row] / span_words)
     return _Matrix(len(counted), row, terms.flatten().to_numpy(), value)
 
 
