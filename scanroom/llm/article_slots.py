@@ -136,7 +136,7 @@ def article_slots(slots: Iterable[Slot], site_novelty: float) -> list[Slot]:
         branch, inner = slot.path[depth], slot.path[depth:]
         is_plain = not any(part.labels or part.tag in _REGION_TAGS for part in inner)
         is_among_body = branch is body.path[depth]
-        if slot is body or is_plain and (slot.is_headline or is_among_body):
+        if slot is body or is_plain and (is_among_body or slot.is_headline or body.is_headline):
             return True
         if is_after_body and not is_among_body:
             # Unless the site marks where its article ends, a new kind of box ends it.

@@ -8,7 +8,7 @@ are chosen, and each page keeps the blocks that fell into those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +32,9 @@ LAYOUTS_PER_WRAPPER = 256
 _BUCKETS = 128
 _WHOLE_PAGE = -1
 
-_BLOCK = pa.struct({"slot": pa.int32(), "text": pa.string(), "link_chars": pa.int32()})
+_BLOCK = pa.struct(
+    {"slot": pa.int32(), "text": pa.string(), "link_chars": pa.int32(), "is_repeat": pa.bool_()}
+)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -68,13 +70,13 @@ def read_pages(pages: DataFrame) -> DataFrame:
             for page in map(read_page, batch["html"].to_pylist()):
                 layout, slots = layout_of(" ".join(page.tokens))
                 layouts.append(layout)
-                blocks.append(list(zip(slots, page.blocks, page.link_chars)))
+                blocks.append(_marking_repeats(zip(slots, page.blocks, page.link_chars)))
             kept = batch.drop_columns("html").append_column("layout", pa.array(layouts))
             yield kept.append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
 
     schema = (
         "page_id long, url string, layout string,"
-        "blocks array<struct<slot int, text string, link_chars int>>"
+        "blocks array<struct<slot int, text string, link_chars int, is_repeat boolean>>"
     )
     return (
         pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"))
@@ -84,6 +86,12 @@ def read_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _marking_repeats(blocks: Iterable[tuple]) -> list[tuple]:
+    """A text that recurs within its own page is no sign of a template, so it counts only once."""
+    first: dict[tuple, int] = {}
+    return [(*block, first.setdefault(block, at) < at) for at, block in enumerate(blocks)]
+
+
 def _layout_of(tokens: str) -> tuple[str, list[int]]:
     """The written layout of a page's tokens, and the slot of each of its blocks."""
     layout = folded(from_tokens(tokens.split()))
@@ -125,7 +133,8 @@ def _evidence(read: DataFrame) -> DataFrame:
             link_chars.alias("link_chars"),
         )
 
-    blocks = F.transform("blocks", lambda block: measured(block.slot, block.text, block.link_chars))
+    distinct = F.filter("blocks", lambda block: ~block.is_repeat)
+    blocks = F.transform(distinct, lambda block: measured(block.slot, block.text, block.link_chars))
     page = measured(F.lit(_WHOLE_PAGE), F.array_join("blocks.text", "\n"), F.lit(0))
     totals = (
         read.select("layout_id", F.inline(F.array_append(blocks, page)))

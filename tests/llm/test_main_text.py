@@ -91,6 +91,7 @@ def test_odd_and_lonely_pages(spark):
         (4, "not a url", "Just text", "Just text"),
         (5, "http://empty.example", "<nav>Home</nav><footer>Imprint</footer>", ""),
         (6, "http://long.example", f"<p>{long}" * 2000, "\n".join([long] * 2000)),
+        (8, "http://echo.example", f"<h1>{long}</h1><p>la<p>la<p>la", f"{long}\nla\nla\nla"),
         (7, "http://deep.example", "<div>" * 5000 + "deep", "deep"),
     ]
     texts = extract_main_text(pages(spark, [case[:3] for case in cases]))
