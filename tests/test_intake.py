@@ -1,5 +1,6 @@
 """A whole cycle of scan intake, stopped and restarted."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,8 @@ from scanroom.operators import expiry
 from scanroom.plans import intake
 from scanroom.plans.intake import JOB, cycle_status, run_cycle
 from scanroom.plans.run import Run
+from scanroom.queries.catalog import sql_for
+from scanroom.sources.tables import read_tables
 from scanroom.vocabulary import (
     DATA,
     DATA_BACKUP,
@@ -17,6 +20,7 @@ from scanroom.vocabulary import (
     PRE_OCR_BACKUP,
     SECOND_QUEUE,
 )
+from tests.support.duck import ask
 from tests.support.rows import NOW, ago, alerts, batch, entries, make_tables, published, rows_of
 from tests.support.stops import stop, stopping_at
 
@@ -97,3 +101,63 @@ def test_the_next_listing_and_tables_are_published_together(cycle):
     assert published(job, JOB, "scan_batch", "batch_id", "batch_status_id") == [(1, 2)]
     assert published(job, JOB, "envelope") == [(1, 1)]
     assert set(cycle_status(job).values()) == {"finished"}
+
+
+def is_within(path, folder):
+    return f"{path}/".startswith(f"{folder}/")
+
+
+def test_the_sample_changes_as_if_the_files_were_moved_one_by_one(spark, samples, tmp_path):
+    extract = str(samples / "sf0.01")
+    job = Run(read_tables(spark, extract), str(tmp_path), NOW)
+    changes = rows_of(run_cycle(job))
+
+    def on_both_listings(statement):
+        both = "FROM file_listing UNION ALL BY NAME FROM resubmitted_listing"
+        sql = f"WITH seen AS ({both}) FROM (WITH file_listing AS (FROM seen) FROM ({statement}))"
+        return [tuple(row.values()) for row in ask(extract, sql).to_pylist()]
+
+    # Each entry's size, which is None for a directory.
+    listed = "SELECT area, rel_path, if(is_dir, NULL, size_bytes) FROM file_listing"
+    first = {(area, path): size for area, path, size in on_both_listings(listed)}
+    backup_of = {DATA: DATA_BACKUP, POST_OCR: POST_OCR_BACKUP}
+
+    def marked(marker):
+        return [(a, p) for a, p in disk if a in backup_of and p.split("/")[-1] == marker]
+
+    disk = dict(first)
+    for key in marked("batch.failed"):
+        if disk[key] is not None:
+            del disk[key]
+    for name, outcome in published(job, JOB, "outcomes", "batch_name", "outcome"):
+        if outcome == "processed":
+            own = [(a, p) for a, p in disk if a in backup_of and is_within(p, name)]
+            disk |= {(backup_of[area], path): disk[area, path] for area, path in own}
+        if outcome != "waiting":
+            disk |= {(area, f"{name}/batch.{outcome}"): 0 for area in backup_of}
+
+    ready = [row[0] for row in on_both_listings(sql_for("batch_disposition"))]
+    backups = on_both_listings(sql_for("pre_ocr_backup_plan"))
+    plan = on_both_listings(sql_for("route_scanned_batches"))
+    plan += [(folder, path, PRE_OCR_BACKUP, to) for folder, path, to, *_ in backups]
+    copies = [(folder, (area, to), disk[PRE_OCR, path]) for folder, path, area, to in plan if area]
+    copies = [copy for copy in copies if copy[2] is not None]
+    n_sources = Counter(place for _, place, _ in copies)
+    held = {folder for folder, place, _ in copies if place in disk or n_sources[place] > 1}
+    held |= {x for a in ready for b in ready if a != b and is_within(a, b) for x in (a, b)}
+    disk |= {place: size for folder, place, size in copies if folder not in held}
+
+    gone = [(PRE_OCR, folder) for folder in ready if folder not in held]
+    gone += [(area, path.rpartition("/")[0]) for area, path in marked("batch.processed")]
+    last = {
+        (area, path): size
+        for (area, path), size in disk.items()
+        if not any(area == there and is_within(path, folder) for there, folder in gone)
+    }
+    sizes = [(*key, first.get(key), last.get(key)) for key in sorted({*first, *last})]
+    assert changes == [
+        (area, path, "added" if old is None else "removed" if new is None else "resized", new)
+        for area, path, old, new in sizes
+        if old != new
+    ]
+    assert published(job, JOB, "held_batches", "batch_path") == sorted(held) != []
