@@ -21,7 +21,6 @@ from scanroom.operators.workflow import (
     with_batch_id,
     with_form_totals,
 )
-from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import FORM_ACCEPTED, FORM_IDENTIFIED, FORM_SENT_TO_QA, QA_OUTCOMES
 
@@ -62,21 +61,19 @@ def first_events(form_event: DataFrame, **types: int) -> DataFrame:
 def turnaround(tables: Tables) -> DataFrame:
     """When each form was scanned, identified, sent to QA and checked, and the waits between."""
     events = tables.form_event
-    firsts = materialize(
-        first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
-    )
-    requests = firsts.where(known("sent_to_qa")).select("form_id", "sent_to_qa")
-    checks = (
-        salted_join(form_events(events, *QA_OUTCOMES), requests, ["form_id"])
-        .where(F.col("occurred") >= F.col("sent_to_qa"))
-        .groupBy("form_id")
+    firsts = first_events(events, identified=FORM_IDENTIFIED, sent_to_qa=FORM_SENT_TO_QA)
+    outcomes = form_events(events, *QA_OUTCOMES).select("form_id", "occurred")
+    checks = salted_join(outcomes, firsts, ["form_id"]).where("occurred >= sent_to_qa")
+    # Both branches use all columns of `firsts`, so Spark scans and shuffles for it only once.
+    steps = (
+        checks.unionByName(firsts, allowMissingColumns=True)
+        .groupBy(firsts.columns)
         .agg(F.min("occurred").alias("checked"))
     )
     return (
         with_batch(tables.form, tables, "left")
         .withColumnRenamed("batch_scanned", "scanned")
-        .join(firsts, "form_id", "left")
-        .join(checks, "form_id", "left")
+        .join(steps, "form_id", "left")
         .select(
             "form_id",
             "scanned",

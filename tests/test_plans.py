@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanroom.functions.times import Period
-from scanroom.operators import health, reports, routing
+from scanroom.operators import form_flow, health, reports, routing
 from scanroom.operators.frames import absent_from, is_small
 from scanroom.plans.clear_down import clear_down
 from scanroom.plans.ingest import ingest_export, list_files
@@ -154,3 +154,8 @@ def test_smallness_goes_by_the_broadcast_threshold(spark, configure, threshold,
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert is_small(spark.range(1000)) == expected
     assert not is_small(spark.range(2**62).join(spark.range(2**62), "id"))
+
+
+def test_the_turnaround_finds_each_forms_first_events_once(sample, plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(form_flow.turnaround(sample)).count("form_event.parquet") == 2
