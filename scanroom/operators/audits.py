@@ -15,13 +15,16 @@ from scanroom.operators.page_index import page_counts
 from scanroom.operators.routing import ready_batches
 from scanroom.operators.skew import salted_join, skew_safe
 from scanroom.operators.subtrees import ENTRY_KEY, directories, files, in_areas
-from scanroom.operators.workflow import FORM, LETTER, LOCKED_ENTITIES, is_open, linked
+from scanroom.operators.workflow import FORM, LETTER, LOCKED_ENTITIES, is_open, linked, with_batch
+from scanroom.sinks.scratch import materialize
+from scanroom.sources.metadata import parse_metadata
 from scanroom.sources.schemas import SCHEMAS
 from scanroom.sources.tables import Tables
 from scanroom.vocabulary import (
     BATCH_FINISHED,
     BATCH_NOT_LOADED,
     BATCH_PREFIXES,
+    DATA_BACKUP,
     ENTITY_LOCK,
     FAILED_MARKER,
     IMAGE,
@@ -168,6 +171,26 @@ def reconcile_page_indexes(listing: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_metadata(tables: Tables) -> DataFrame:
+    """The barcodes that a loaded batch's backed-up metadata and its forms hold unequally often.
+
+    Only batches with readable metadata are compared. Missing barcodes count together, as null.
+    """
+    parsed = parse_metadata(in_areas(tables.batch_metadata, DATA_BACKUP))
+    read = materialize(parsed.select("batch_name", "readable", "form_no", "barcode"))
+    compared = read.where(F.col("readable") & (F.col("form_no") <= 1)).select("batch_name")
+    batches = salted_join(tables.scan_batch, compared, ["batch_name"], "left_semi")
+    forms = with_batch(tables.form, tables, batches=batches)
+    described = read.where(F.col("form_no") > 0).select("batch_name", "barcode", "form_no")
+    loaded = forms.select("batch_name", text.trimmed("form_barcode").alias("barcode"), "form_id")
+    return (
+        union_all([described, loaded])
+        .groupBy("batch_name", "barcode")
+        .agg(F.count("form_no").alias("n_described"), F.count("form_id").alias("n_loaded"))
+        .where(F.col("n_described") != F.col("n_loaded"))
+    )
+
+
 def backup_gaps(listing: DataFrame) -> DataFrame:
     """Images that are `missing` after OCR or whose `size_differs`, in batches with both backups."""
 

@@ -93,6 +93,14 @@ def _feed_field(column: str) -> Column:
     return F.regexp_substr(F.trim(column), F.lit(r"\A[^\s:/_]+\z"))
 
 
+def feed_gaps(tables: Tables, as_of: datetime) -> DataFrame:
+    """The forms waiting for sorting that neither the feed nor the ledger has ever named."""
+    waiting = select_candidates(tables, as_of).where((F.col("reason") == "unsorted") & known(*PAIR))
+    named = requests(tables.review_feed_line).select(PAIR).union(seen_on_disk(tables.file_listing))
+    missed = salted_join(waiting, named.distinct(), PAIR, "left_anti")
+    return missed.select("form_id", *FEED_FIELDS)
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Split the feed's lines at spaces and colons into fields 1, 2, 3 and the last.
 

@@ -108,9 +108,14 @@ def with_batch_id(forms: DataFrame, tables: Tables, how: str = "inner") -> DataF
     return salted_join(forms, parents, ["form_envelope_id"], how)
 
 
-def with_batch(forms: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """The forms whose envelope and batch exist, or with `left` all, and the batch's columns."""
-    parents = envelopes_in(tables, tables.scan_batch)
+def with_batch(
+    forms: DataFrame, tables: Tables, how: str = "inner", batches: DataFrame | None = None
+) -> DataFrame:
+    """The forms whose envelope and batch exist, or with `left` all, and the batch's columns.
+
+    Given `batches`, only those count as existing.
+    """
+    parents = envelopes_in(tables, tables.scan_batch if batches is None else batches)
     parents = parents.withColumnRenamed("envelope_id", "form_envelope_id")
     return salted_join(forms, parents, ["form_envelope_id"], how)
 

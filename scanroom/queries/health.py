@@ -91,6 +91,15 @@ def page_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_page_indexes(read_tables(spark, data_dir).file_listing)
 
 
+def metadata_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The barcodes that a scanner recorded for a batch more or less often than they were loaded.
+
+    A form that was lost in loading leaves no trace in the tables, but its backed-up metadata still
+    names it.
+    """
+    return audits.reconcile_metadata(read_tables(spark, data_dir))
+
+
 def backup_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images backed up before OCR that are missing or different in the backup after it.
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanroom.operators import review
 from scanroom.plans.review import merge_ledger, publish_feed, queue_items
-from scanroom.queries.defaults import one_off_run
+from scanroom.queries.defaults import AS_OF, one_off_run
 from scanroom.sources.tables import read_tables
 
 
-def select_review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_review_candidates(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The forms that need a person's eye, each with the reason and its line for the feed.
 
     These wait for sorting, or are unfinished and held, without a valid status or without a company.
     """
-    return publish_feed(one_off_run(spark, data_dir))
+    return publish_feed(one_off_run(spark, data_dir, as_of))
 
 
 def parse_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,14 @@ def review_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.feed_conflicts(read_tables(spark, data_dir).review_feed_line)
 
 
+def review_feed_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The forms that wait for sorting but that no feed line or ledger entry has named.
+
+    Unless somebody queues them, they will be sorted without anyone having looked at them.
+    """
+    return review.feed_gaps(read_tables(spark, data_dir), as_of)
+
+
 def review_queue_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each form of the feed that the ledger hasn't seen, with its number of images.
 

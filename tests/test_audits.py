@@ -75,3 +75,20 @@ def test_stale_locks(tables):
         (2, "form", "form_closed"),
         (4, "letter", "no_entity"),
     ]
+
+
+def test_metadata_and_loaded_forms_are_compared_barcode_by_barcode(tables):
+    forms = "".join(f"<form><barcode>{code}</barcode></form>" for code in ["A", "B", "B", ""])
+    office = tables(
+        batch_metadata=[
+            (1, DATA_BACKUP, "loaded", f"<batch>{forms}</batch>"),
+            (2, DATA_BACKUP, "unreadable", None),
+            (3, DATA, "waiting", f"<batch>{forms}</batch>"),
+        ],
+        scan_batch=[batch(1, "loaded"), batch(2, "unreadable")],
+        envelope=[(1, 1), (2, 2)],
+        form=[form(9, 2, barcode="A")]
+        + [form(number, 1, barcode=code) for number, code in enumerate([" A", "B", "C", " "])],
+    )
+    found = rows_of(audits.reconcile_metadata(office))
+    assert found == [("loaded", "B", 2, 1), ("loaded", "C", 0, 1)]

@@ -97,6 +97,20 @@ def test_selected_candidates_are_queued_with_their_images(run):
     ]
 
 
+def test_a_waiting_form_is_a_gap_only_if_nothing_has_named_it(tables):
+    barcodes = ["F1", "seen", "missed", None, "sorted"]
+    office = tables(
+        scan_batch=[batch(1)],
+        batch_label=[(1, "B")],
+        envelope=[(1, 1)],
+        form=[form(number, 1, 17, barcode=code) for number, code in enumerate(barcodes)],
+        form_sorting=[(number, "AB", NOW if number == 4 else None) for number in range(5)],
+        review_feed_line=FEED,
+        file_listing=DISK,
+    )
+    assert rows_of(review.feed_gaps(office, NOW)) == [(2, "B", "missed", "", "AB")]
+
+
 def test_a_copy_is_whole_if_any_source_has_its_size(tables):
     listing = [
         *entries("image", *(f"v2/day1/B/F/{page}.TIF" for page in "123"), size=10),
