@@ -32,6 +32,7 @@ from scanroom.sinks.scratch import Keep
 
 COVERING_RADIUS = 1
 TILE_ROWS = 512
+EDGES_PER_TASK = 1_000_000
 
 # Shuffling and sorting a row costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 100
@@ -139,6 +140,23 @@ def spanning_links(
     )
 
 
+def contracted(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """The same components with fewer edges and shorter paths, from a table of `spanning_links`.
+
+    Tiles find a link many times over. Turning about `edges_per_task` edges at a time into stars
+    saves the passes of connected components, which cost several shuffles each, much of their work.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < edges_per_task and (batch := next(batches, None)):
+                held.append(batch)
+            yield _stars(*(ends.to_numpy() for ends in pa.concat_batches(held).columns))
+
+    return edges.coalesce(1 + edges.count() // edges_per_task).mapInArrow(contract, edges.schema)
+
+
 def _visits(prints: DataFrame, number: int, block: Block) -> DataFrame:
     """Anchors are named by a hash. Two that share one merely compare more than they need to."""
     fingerprint = F.col("fingerprint")

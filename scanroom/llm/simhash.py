@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scanroom.llm.anchors import TILE_ROWS, cheapest_blocks, divide_bits, spanning_links
+from scanroom.llm import anchors
 from scanroom.llm.tasks import map_texts
 from scanroom.operators.graphs import connected_components
 from scanroom.operators.skew import salted_join
@@ -26,12 +26,13 @@ _HASH_SEED = 42
 
 @dataclass(frozen=True)
 class SimHash:
-    """What counts as a near duplicate. The last two settings change only the plan."""
+    """What counts as a near duplicate. The last three settings change only the plan."""
 
     shingle_words: int = 4
     max_distance: int = 4
     n_blocks: int | None = None
-    tile_rows: int = TILE_ROWS
+    tile_rows: int = anchors.TILE_ROWS
+    edges_per_task: int = anchors.EDGES_PER_TASK
 
     def fingerprint(self, text: Column | str) -> Column:
         """A long whose bits are those set in over half the XXH64 values of the text's shingles.
@@ -94,11 +95,14 @@ def _grouped_fingerprints(prints: DataFrame, key: Column, method: SimHash) -> Da
     """Each distinct `fingerprint` with its `first` key, and the `root` that names its group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
     if method.n_blocks:
-        blocks = divide_bits(method.max_distance, method.n_blocks)
+        blocks = anchors.divide_bits(method.max_distance, method.n_blocks)
     else:
-        blocks = cheapest_blocks(method.max_distance, distinct.count())
+        blocks = anchors.cheapest_blocks(method.max_distance, distinct.count())
     with scratch_tables(prints.sparkSession) as keep:
-        links = spanning_links(distinct, method.max_distance, blocks, keep, method.tile_rows)
-        roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+        links = anchors.spanning_links(
+            distinct, method.max_distance, blocks, keep, method.tile_rows
+        )
+        edges = anchors.contracted(keep(links), method.edges_per_task)
+        roots = connected_components(edges).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(roots, "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))

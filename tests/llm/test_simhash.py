@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scanroom.llm import anchors
 from scanroom.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from scanroom.operators.graphs import connected_components
 from scanroom.sinks.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, counted, documents, prose
 
@@ -51,8 +52,16 @@ def test_anchors_connect_what_comparing_all_pairs_does(spark, distance, n_blocks
             prints.add(signed(centre ^ sum(1 << bit for bit in dice.sample(range(64), flips))))
     frame = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
     blocks = anchors.divide_bits(distance, n_blocks)
-    links = anchors.spanning_links(frame, distance, blocks, materialize, tile_rows).collect()
-    assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, distance))
+    links = materialize(anchors.spanning_links(frame, distance, blocks, materialize, tile_rows))
+    expected = groups_of(prints, close_pairs(prints, distance))
+    assert groups_of(prints, links.collect()) == expected
+    assert groups_of(prints, anchors.contracted(links.repartition(9), 100).collect()) == expected
+
+
+def test_a_chain_that_no_task_sees_whole_becomes_one_group(spark):
+    chain = spark.range(1, 41).select("id", F.col("id") - 1).toDF("node", "root").repartition(8)
+    roots = connected_components(anchors.contracted(chain, edges_per_task=10))
+    assert counted(roots) == Counter((node, 0) for node in range(1, 41))
 
 
 def test_the_anchors_cover_every_value_and_are_all_visited(spark):
