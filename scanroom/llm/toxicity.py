@@ -109,21 +109,18 @@ def train_toxicity_model(
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[str], max_pairs: int) -> DataFrame:
     """Each distinct `sentence` that names a group, and that sentence `swapped` to a few others."""
     groups = constant(list(identity_terms), "array<string>")
-    sentences = (
+    words = F.split("sentence", r"[^\pL\pN]+")
+    mentions = (
         docs.where(F.size(_count_terms("text", identity_terms)["terms"]) > 0)
         .select(F.explode(F.split(F.lower("text"), r"[.!?\n]")).alias("sentence"))
-        .select(
-            "sentence", F.explode(_count_terms("sentence", identity_terms)["terms"]).alias("own")
-        )
+        .select("sentence", F.explode(F.array_intersect(groups, words)).alias("own"))
         .withColumn("swap", F.explode(F.sequence(F.lit(1), F.lit(_SWAPS_PER_MENTION))))
     )
-    n_groups = max(2, len(identity_terms))
-    shift = 1 + F.pmod(F.xxhash64("sentence", "own", "swap"), F.lit(n_groups - 1))
-    other = F.get(groups, ((F.col("own") + shift) % n_groups).cast("int"))
-    mention = F.concat(F.lit(r"(?<![\pL\pN])"), F.get(groups, "own"), F.lit(r"(?![\pL\pN])"))
-    pairs = sentences.select(
-        "sentence", F.regexp_replace("sentence", mention, other).alias("swapped")
-    )
+    choice = F.pmod(F.xxhash64("sentence", "own", "swap"), F.lit(max(1, len(identity_terms) - 1)))
+    other = F.get(F.array_except(groups, F.array("own")), choice.cast("int"))
+    whole_word = F.concat(F.lit(r"(?<![\pL\pN])"), "own", F.lit(r"(?![\pL\pN])"))
+    swapped = F.regexp_replace("sentence", whole_word, other)
+    pairs = mentions.select("sentence", swapped.alias("swapped"))
     return pairs.distinct().orderBy(F.xxhash64("sentence", "swapped")).limit(max_pairs)
 
 
