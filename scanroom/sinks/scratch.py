@@ -40,14 +40,14 @@ def fresh_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scanroom-{uuid4().hex}"
 
 
-def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_reopen(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once. Like a checkpoint, the table stays after the call."""
-    return _write_and_reopen(rows, fresh_path(rows.sparkSession))
+    return _write_and_reopen(rows, fresh_path(rows.sparkSession), compression)
 
 
 @contextmanager
