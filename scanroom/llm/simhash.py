@@ -72,20 +72,21 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 
     Ties between rows with one id go by a hash of their text and then of their other columns.
     """
-    doc_id = F.col("doc_id")
-    key = F.struct(
-        doc_id.isNull().alias("lacks_id"),
-        F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias("key")
-    prints = docs.select(key, method.fingerprint("text").alias("fingerprint"))
-    members = _grouped_fingerprints(prints, F.col("key"), method)
-    keepers = members.groupBy("root").agg(F.min("first").alias("key"))
+    key = {
+        "lacks_id": F.col("doc_id").isNull(),
+        "id": F.coalesce("doc_id", F.lit(0)),
+        "text_hash": F.xxhash64("text"),
+    }
+    key_columns = [value.alias(name) for name, value in key.items()]
+    fingerprint = method.fingerprint("text").alias("fingerprint")
+    members = _grouped_fingerprints(docs.select(*key_columns, fingerprint), F.struct(*key), method)
+    keepers = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    # The join and the window have the same key, so the texts are shuffled once.
     return (
-        docs.select(F.struct("*").alias("row"), key)
-        .join(keepers, "key", "left_semi")
-        .withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+        docs.select(F.struct("*").alias("row"), *key_columns)
+        .join(keepers, list(key), "left_semi")
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*key).orderBy(others)))
         .where(F.col("nth") == 1)
         .select("row.*")
     )

@@ -105,9 +105,12 @@ def test_every_odd_row_gets_its_fingerprint_and_lowest_id(spark, expected):
     assert {component for doc_id, _, component in found if doc_id in (20, 21)} == {19}
 
 
-def test_exactly_one_unchanged_row_of_each_group_stays(spark, expected):
+def test_exactly_one_unchanged_row_of_each_group_stays(spark, expected, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, ROWS)
-    kept = counted(drop_near_duplicates(docs))
+    result = drop_near_duplicates(docs)
+    assert "Exchange" not in plan_of(result).partition("LeftSemi")[0]
+    kept = counted(result)
     assert kept <= counted(docs)
     groups = {group for *_, group in expected}
     assert Counter(row[0] for row in kept.elements()) == Counter(
