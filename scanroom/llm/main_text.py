@@ -50,7 +50,7 @@ def extract_main_text(
     Every row gets a result, also with a null or repeated id, and copies of a page aren't mistaken
     for a template. Other columns are ignored.
     """
-    read = materialize(read_pages(pages))
+    read = materialize(read_pages(pages), compression="zstd")
     chosen = materialize(infer_wrappers(read, layouts_per_wrapper).select(F.inline("layouts")))
     if chosen.agg(total(16 + 4 * F.size("slots"))).first()[0] <= broadcast_bytes:
         joined = read.join(F.broadcast(chosen), "layout_id", "left")
