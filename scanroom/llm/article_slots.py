@@ -6,11 +6,12 @@ from page to page, while menus are links, notices recur, and comments are repeat
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from scanroom.llm.markup import TEXT
+from scanroom.llm.markup import HEADINGS, LINKED, TEXT
 from scanroom.llm.wrappers import GROUP, Part
 
 # Tags, and words of classes, ids and roles, by which sites mark what surrounds an article.
@@ -29,6 +30,9 @@ _REGION_TAGS = frozenset({"", "article", "center", "div", "form", "main", "secti
 # A slot is the site's own wording if its texts are at most this novel, relative to the article's.
 _TEMPLATE_NOVELTY = 0.55
 
+# Each sign for or against an article counts as much as this many times the text.
+_SIGN = 4
+
 
 @dataclass(frozen=True, eq=False)
 class Slot:
@@ -61,9 +65,12 @@ class Slot:
         """How strongly it suggests itself as the body of the article."""
         prose = self.chars_per_page * (1.01 - self.link_share) * self.novelty
         is_marked = any(map(_is_marked_article, self.path))
-        has_headline = "h1" in _inner_tags(self.region) and self.region.name
-        place = 1 / 4 if any(map(self.is_record, self.path)) else 4 if has_headline else 1
-        return prose * place * (4 if is_marked else 1)
+        return prose * (_SIGN if is_marked else 1) / (_SIGN if self.is_in_record else 1)
+
+    @cached_property
+    def is_in_record(self) -> bool:
+        """Whether any part of the path `is_record`."""
+        return any(map(self.is_record, self.path))
 
     @cached_property
     def region(self) -> Part:
@@ -91,7 +98,12 @@ class Slot:
 
     def is_record(self, part: Part) -> bool:
         """Whether a part of the path is one of many with several fields, as comments are."""
-        is_box = part.tag in ("article", "div", "li")
+        if part.tag == "li":
+            # A list that has a name is a list of records even while it has only one.
+            is_named = part.labels or self.path[self.path.index(part) - 1].labels
+            fields = [path for path in part.slot_paths() if all(p.tag != "li" for p in path[1:])]
+            return bool(is_named or self.repeats(part)) and len(fields) > 1
+        is_box = part.tag in ("article", "div")
         return is_box and self.repeats(part) and len(list(part.slot_paths())) > 1
 
 
@@ -113,6 +125,26 @@ def _is_marked_furniture(part: Part) -> bool:
     return not (may_wrap and signs & {part.tag, *_inner_tags(part)})
 
 
+def _body(prose: list[Slot]) -> Slot:
+    """The weightiest slot of the region whose slots weigh most together.
+
+    An article is spread over paragraphs, lists and quotes, while all its comments may fill a single
+    slot. A region gains by holding the headline, and by holding the first paragraph after it. On a
+    page without a heading of the first rank, the first of the second rank is the headline.
+    """
+    headings = [slot for slot in prose if slot.is_headline][-1:]
+    headings = headings or [slot for slot in prose if slot.path[-2].tag == "h2"][:1]
+    below = prose[prose.index(headings[0]) :] if headings else []
+    lead = next((slot.region for slot in below if slot.path[-2].name == "p"), None)
+    weights: Counter[Part] = Counter()
+    for slot in prose:
+        has_headline = any(slot.region in heading.path[1:] for heading in headings)
+        n_signs = 0 if slot.is_in_record else has_headline + (slot.region is lead) / 2
+        weights[slot.region] += slot.weight * _SIGN**n_signs
+    region = max(weights, key=weights.get)
+    return max((slot for slot in prose if slot.region is region), key=lambda slot: slot.weight)
+
+
 def article_slots(slots: Iterable[Slot], site_novelty: float) -> list[Slot]:
     """Those of one layout's slots, given in order, that hold its headline and its article.
 
@@ -126,9 +158,9 @@ def article_slots(slots: Iterable[Slot], site_novelty: float) -> list[Slot]:
     candidates = [slot for slot in slots if not slot.is_furniture]
     own = [slot for slot in candidates if not is_template(slot)]
     prose = [slot for slot in own if slot.link_share < 0.9 or slot.is_headline]
-    body = max(prose, key=lambda slot: slot.weight, default=None)
-    if body is None:
+    if not prose:
         return []
+    body = _body(prose)
     depth, position = body.path.index(body.region) + 1, candidates.index(body)
     body_names = {part.name for part in body.path[depth].ungrouped()}
 
@@ -154,9 +186,21 @@ def article_slots(slots: Iterable[Slot], site_novelty: float) -> list[Slot]:
         if body.region in slot.path and belongs(slot, at > position)
     ]
     above = [slot for slot in prose[: prose.index(body)] if body.region not in slot.path]
-    headlines = [slot for slot in above if slot.is_headline]
-    if not headlines or any(slot.is_headline for slot in inside):
+    return _from_headline(inside, above, body)
+
+
+def _from_headline(inside: list[Slot], above: list[Slot], body: Slot) -> list[Slot]:
+    """Let the slots `inside` the body's region begin with their headline, which may be `above`."""
+    if own := [at for at, slot in enumerate(inside) if slot.is_headline]:
+        # Where no element encloses the article, only its headline tells where it starts.
+        return inside if body.region.name else inside[own[0] :]
+    outer = [at for at, slot in enumerate(above) if slot.is_headline]
+    if not outer:
+        return inside
+    box = next(part for part in above[outer[-1]].path if part not in body.path)
+    has_menu = "nav" in _inner_tags(box) or any(n.endswith(f".{LINKED}") for n in box.inner_names)
+    if has_menu and inside[0].path[-2].tag in HEADINGS:
+        # That is the site's name, and the article has a heading of its own.
         return inside
     # A headline in a box of its own brings along what follows it there, such as a summary.
-    box = next(part for part in headlines[-1].path if part not in body.path)
-    return [slot for slot in above[above.index(headlines[-1]) :] if box in slot.path] + inside
+    return [slot for slot in above[outer[-1] :] if box in slot.path] + inside

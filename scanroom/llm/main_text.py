@@ -28,7 +28,7 @@ from scanroom.sinks.scratch import materialize
 
 LAYOUTS_PER_WRAPPER = 256
 
-# Distinct texts are estimated from the lowest hash in each of this many buckets.
+# Distinct texts are estimated from the lowest and highest hash in each of this many buckets.
 _BUCKETS = 128
 _WHOLE_PAGE = -1
 
@@ -123,7 +123,7 @@ def infer_wrappers(read: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPP
 
 
 def _evidence(read: DataFrame) -> DataFrame:
-    """Per layout, the totals and lowest text hashes of each slot and of whole pages, by bucket."""
+    """Per layout, the totals and outer text hashes of each slot and of whole pages, by bucket."""
 
     def measured(slot: Column, text: Column, link_chars: Column) -> Column:
         return F.struct(
@@ -136,11 +136,13 @@ def _evidence(read: DataFrame) -> DataFrame:
     distinct = F.filter("blocks", lambda block: ~block.is_repeat)
     blocks = F.transform(distinct, lambda block: measured(block.slot, block.text, block.link_chars))
     page = measured(F.lit(_WHOLE_PAGE), F.array_join("blocks.text", "\n"), F.lit(0))
+    fraction = F.shiftrightunsigned("hash", 11) / 2.0**53
     totals = (
         read.select("layout_id", F.inline(F.array_append(blocks, page)))
         .groupBy("layout_id", "slot", F.pmod("hash", F.lit(_BUCKETS)).alias("bucket"))
         .agg(
-            F.min(F.shiftrightunsigned("hash", 11) / 2.0**53).alias("lowest"),
+            F.min(fraction).alias("lowest"),
+            F.max(fraction).alias("highest"),
             F.count("*").alias("n_blocks"),
             F.sum("chars").alias("chars"),
             F.sum("link_chars").alias("link_chars"),
@@ -158,10 +160,13 @@ class _Evidence:
         sizes = [1 + layout.count(TEXT) for layout in layouts["layout"].to_pylist()]
         self.pages = bounds_of(np.array(sizes))
         lists = layouts["evidence"].combine_chunks()
-        slot, bucket, lowest, *totals = (field.to_numpy() for field in lists.flatten().flatten())
+        fields = (field.to_numpy() for field in lists.flatten().flatten())
+        slot, bucket, lowest, highest, *totals = fields
         member = self.pages[lists.value_parent_indices().to_numpy()] + slot - _WHOLE_PAGE
         self._lowest = np.ones((self.pages[-1], _BUCKETS), np.float32)
         self._lowest[member, bucket] = np.minimum(lowest, 0.999)
+        self._highest = np.zeros_like(self._lowest)
+        self._highest[member, bucket] = np.minimum(highest, 0.999)
         self._totals = np.stack([np.bincount(member, values, self.pages[-1]) for values in totals])
 
     def layouts_of(self, members: np.ndarray) -> np.ndarray:
@@ -177,8 +182,11 @@ class _Evidence:
         return Slot(path, n_pages / all_pages, chars / n_pages, link_chars / chars, novelty)
 
     def _distinct(self, members: np.ndarray) -> float:
-        lowest = self._lowest[members].min(axis=0)
-        return _BUCKETS * np.count_nonzero(lowest < 1) / lowest.sum(dtype=float)
+        """An estimate, but no less than the hashes at hand, which for a few texts are all."""
+        lowest, highest = self._lowest[members].min(axis=0), self._highest[members].max(axis=0)
+        n_filled = np.count_nonzero(lowest < 1)
+        n_seen = n_filled + np.count_nonzero(lowest < highest)
+        return max(n_seen, _BUCKETS * n_filled / lowest.sum(dtype=float))
 
 
 def _infer_wrapper(layouts: pa.Table) -> pa.Table:
@@ -202,10 +210,5 @@ def _infer_wrapper(layouts: pa.Table) -> pa.Table:
         for layout_id, own in zip(layouts["layout_id"].to_pylist(), filled)
     ]
     kind = pa.list_(pa.struct({"layout_id": pa.int64(), "slots": pa.list_(pa.int32())}))
-    return pa.table(
-        {
-            "host": layouts["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array(
-                [chosen], kind
-            )
-        }
-    )
+    listed = pa.array([chosen], kind)
+    return pa.table({"host": layouts["host"][:1], "wrapper": [str(wrapper)], "layouts": listed})

@@ -9,6 +9,9 @@ from typing import NamedTuple
 # Tokens of the stream. An element opens with `<` and its name: the tag, then its labels after dots.
 TEXT, CLOSE = "#", ">"
 
+# The label of a list of nothing but links, which keeps a menu from aligning with an article's list.
+LINKED = "linked"
+
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements that start a new block of text. Any other element is part of the running text.
@@ -57,13 +60,18 @@ class Page(NamedTuple):
     blocks: list[str]
     link_chars: list[int]
 
+    def is_linked_from(self, block: int) -> bool:
+        """Whether next to all the text from this block on is in links."""
+        return sum(self.link_chars[block:]) >= 0.9 * sum(map(len, self.blocks[block:]))
+
 
 def read_page(html: str) -> Page:
     """Read any HTML, however broken. Elements without text are left out.
 
     Character references are decoded, and white space within a block becomes single spaces.
     """
-    page, opened = Page([], [], []), []
+    # The open elements' tags, and the numbers of their first token and first block.
+    page, opened, origins = Page([], [], []), [], []
     pending, n_linked, in_link = [], 0, False
 
     def end_block() -> None:
@@ -83,12 +91,14 @@ def read_page(html: str) -> Page:
                 return close_from(depth)
 
     def close_from(depth: int) -> None:
-        for _ in opened[depth:]:
-            if page.tokens[-1][0] == "<":
+        while len(opened) > depth:
+            tag, (first_token, first_block) = opened.pop(), origins.pop()
+            if first_block == len(page.blocks):
                 page.tokens.pop()
-            else:
-                page.tokens.append(CLOSE)
-        del opened[depth:]
+                continue
+            page.tokens.append(CLOSE)
+            if tag in ("ol", "ul") and "li" not in opened and page.is_linked_from(first_block):
+                page.tokens[first_token] += f".{LINKED}"
 
     parts = _MARKUP.split(html)
     pending.append(unescape(parts[0]))
@@ -111,6 +121,7 @@ def read_page(html: str) -> Page:
                     close(*_IMPLIED_ENDS[tag])
                 if len(opened) < _MAX_DEPTH:
                     opened.append(tag)
+                    origins.append((len(page.tokens), len(page.blocks)))
                     page.tokens.append(f"<{tag}{_labels(attributes) if attributes else ''}")
         if text:
             pending.append(unescape(text))

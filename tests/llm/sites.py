@@ -52,6 +52,22 @@ BUILDS = {
         '</div><section>{rest}</section></div><div id="vc">{comments}</div>',
         '<div class="vd"><span>{name}</span><p>{text}</p></div>',
     ),
+    "columns": (
+        '<div class="ca">{menu}</div><div class="cb"><div class="cc"><h3>More</h3><p>{teaser}</p>'
+        '{links}</div><div class="cd"><h1>{title}</h1><div class="ce">{first}{rest}</div>'
+        '<div class="cf">{comments}</div></div></div><div class="cg">{notice}</div>',
+        '<div class="ch"><p>{name}</p><div>{text}</div></div>',
+    ),
+    "inside": (
+        '<div class="ia"><h1>The Site</h1>{menu}</div><article><h2>{title}</h2>{first}{rest}'
+        '<div class="ib">{comments}</div></article><div class="ic">{advert}</div>',
+        '<div class="id"><h4>{name}</h4><p>{text}</p></div>',
+    ),
+    "flat": (
+        '{menu}{maybe}<h1>{title}</h1>{first}{rest}<div class="fa">{comments}</div>'
+        '<div class="fb">{notice}</div>',
+        "<div><b>{name}</b><p>{text}</p></div>",
+    ),
     "tables": (
         "<TABLE><TR><TD colspan=2>{notice}<TR><TD width=90>{menu}<TD><H1>{title}</H1>{first}{rest}"
         "<TR><TD>{advert}</TABLE>",
@@ -73,14 +89,15 @@ def _part(dice, is_paragraph=False):
     one, other, short = _line(dice, 40), _line(dice, 25), _line(dice, 4)
     parts = [
         (
-            f"<p>{one}\n  <a href='/x?a>b'>{short}</a> <b>&lt;&eacute;&#33;</b>", [
-                f"{one} {short} <é!"
-            ]
+            f"<p>{one}\n  <a href='/x?a>b'>{short}</a> <b>&lt;&eacute;&#33;</b>",
+            [f"{one} {short} <é!"],
         ),
         (f"<p>{escape(one)}</p>", [one]),
         (f"<h2>{short}</h2><p>{one}</p>", [short, one]),
         (f"<ul><li>{short}<li>{other}</ul>", [short, other]),
         (f"<blockquote><p>{other}</p></blockquote>", [other]),
+        (f"<ol><li>{short}<ul><li>{other}</ul><li>{one}</ol>", [short, other, one]),
+        (f"<table><tr><td>{short}<td>{other}</table>", [short, other]),
     ]
     return dice.choice(parts[:2] if is_paragraph else parts[:2] * 3 + parts)
 

@@ -80,6 +80,19 @@ def test_articles_are_extracted_exactly_from_sites_of_every_build(spark, sizes):
     assert len(wrong) == 80 * len(BUILDS)
 
 
+def test_small_hosts_lose_no_line_of_an_article_and_ten_pages_make_it_exact(spark):
+    made = [(size, n, build) for size in (1, 2, 3, 10, 60) for n in range(60) for build in BUILDS]
+    rows = [
+        (page_id, f"http://{build}-{size}-{n // size}.example/{n}", page(build, n)[1])
+        for page_id, (size, n, build) in enumerate(made)
+    ]
+    texts = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    for (size, n, build), row in zip(made, texts, strict=True):
+        article = page(build, n)[2]
+        assert set(article.split("\n")) <= set(row.text.split("\n")), row.url
+        assert size < 10 or row.text == article, row.url
+
+
 def test_odd_and_lonely_pages(spark):
     (url, html, text), long = page("semantic", 3), re.sub(r"\s+", " ", prose(1, 200)).strip()
     cases = [
