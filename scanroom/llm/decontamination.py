@@ -2,12 +2,14 @@
 
 Each task takes its documents a shard at a time, builds an FM-index of the shard's words, and
 searches it for every window of every benchmark item. The corpus is read once and never shuffled,
-so a passage that a third of the documents share costs no more than their length.
+so a passage that a third of the documents share costs no more than their length. Shards grow with
+the benchmark, so that searching one doesn't cost much more than indexing it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,12 @@ from scanroom.llm.batches import (
 )
 from scanroom.llm.documents import with_spans_replaced
 from scanroom.llm.fm_index import FmIndex
-from scanroom.llm.tasks import BROADCAST_BYTES, blocks_for_tasks, map_chunks
+from scanroom.llm.tasks import BROADCAST_BYTES, map_chunks, side_table
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 1 << 20
+
+# Small shards are indexed faster, and large ones share the cost of a search among more text.
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 1 << 20, 8 << 20
 
 # Symbols of the index: the end of a document, any word that the shard lacks, and its first word.
 _BOUNDARY, _ABSENT, _FIRST_WORD = 1, 2, 3
@@ -54,25 +58,28 @@ def leaks_in(
     text: Column | str,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BROADCAST_BYTES,
 ) -> Column:
     """A text's `n_words`, the `n_hit` inside benchmark windows, their `item_ids` and their `spans`.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A window
     is `window_words` consecutive words of an item, or all of a shorter item. `benchmark` has
-    `item_id` and `text`, and is searched in blocks of `block_bytes`. Every shard meets every block,
-    so raise `shard_bytes` for a large benchmark.
+    `item_id` and `text`, and is searched in blocks of `block_bytes`. Every shard meets every block.
+    Unless `shard_bytes` is given, shards are about as large as the benchmark, from 1 to 8 MB.
+    Neither size changes the result.
 
     Item ids are distinct and sorted as strings. Spans are the merged runs of hit words, in code
     points. Null texts have no words on either side; an item with a null id hits but isn't listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     item_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8
-    blocks = blocks_for_tasks(items, item_bytes, block_bytes)
+    prepare = partial(_Windows, window_words=window_words)
+    n_bytes, blocks = side_table(items, item_bytes, prepare, block_bytes)
+    shard_bytes = shard_bytes or min(max(n_bytes, MIN_SHARD_BYTES), MAX_SHARD_BYTES)
 
     def of_shard(texts: pa.Array) -> pa.Array:
-        return _Shard(texts).leaks(blocks(), window_words)
+        return _Shard(texts).leaks(blocks())
 
     return map_chunks(text, of_shard, _LEAKS, limit=shard_bytes)
 
@@ -96,6 +103,45 @@ def cut_leaks(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFra
     return with_spans_replaced(docs, leaks_in("text", benchmark, **settings)["spans"], "\n")
 
 
+class _Windows:
+    """The windows of some benchmark items, in runs that all contain one *seed* of half a window.
+
+    A shard that lacks a seed lacks its whole run, so most windows are ruled out six at a time.
+    """
+
+    def __init__(self, items: pa.RecordBatch, window_words: int) -> None:
+        self._vocabulary, self._codes, _, bounds = _words_of(items["text"])
+        self._item_ids, self._starts, sizes = items["item_id"], bounds[:-1], np.diff(bounds)
+        self._lengths = np.minimum(sizes, window_words)
+        self._last_window, self._slack = sizes - self._lengths, self._lengths // 2
+        stride = self._slack + 1
+        n_seeds = np.where(sizes > 0, (self._last_window + self._slack) // stride + 1, 0)
+        self._seed_item = item = owners(n_seeds)
+        self._seed_offset = ranges(np.zeros_like(n_seeds), n_seeds) * stride[item]
+        self._seed_length = (self._lengths - self._slack)[item]
+        self._seed_end = self._starts[item] + self._seed_offset + self._seed_length
+
+    def found_in(self, index: FmIndex, vocabulary: pa.Array) -> tuple[np.ndarray, list[set]]:
+        """The first row, count and length of each distinct window that occurs, and its items."""
+        codes = pc.index_in(self._vocabulary, vocabulary)
+        symbols = pc.add(codes, _FIRST_WORD).fill_null(_ABSENT).to_numpy()[self._codes]
+        low, high = index.search(symbols, self._seed_end, self._seed_length)
+        item, ends = self._around(self._seed_item[low < high], self._seed_offset[low < high])
+        low, high = index.search(symbols, ends, self._lengths[item])
+        found = np.stack([low, high - low, self._lengths[item]], axis=1)[low < high].tolist()
+        phrases: dict[tuple, set] = {}
+        for phrase, item_id in zip(found, self._item_ids.take(item[low < high]).to_pylist()):
+            phrases.setdefault(tuple(phrase), set()).add(item_id)
+        return np.array(list(phrases), np.int64).reshape(-1, 3), list(phrases.values())
+
+    def _around(self, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the end of each window that contains one of these seeds."""
+        first = np.maximum(offset - self._slack[item], 0)
+        n_windows = np.minimum(offset, self._last_window[item]) - first + 1
+        ends = ranges(self._starts[item] + first + self._lengths[item], n_windows)
+        return np.repeat(item, n_windows), ends
+
+
 class _Shard:
     """Some documents as one indexed text of word symbols, with a boundary after each document."""
 
@@ -105,11 +151,11 @@ class _Shard:
         symbols = np.insert(self._words.codes + _FIRST_WORD, self._words.bounds[1:], _BOUNDARY)
         self._index = FmIndex(symbols, len(self._words.vocabulary) + _FIRST_WORD)
 
-    def leaks(self, blocks: Iterable[pa.RecordBatch], window_words: int) -> pa.Array:
+    def leaks(self, blocks: Iterable[_Windows]) -> pa.Array:
         depth = np.zeros(self._bounds[-1] + 1, np.int64)
         item_ids: list[set[str]] = [set() for _ in range(len(self._texts))]
         for block in blocks:
-            phrases, phrase_items = self._search(block, window_words)
+            phrases, phrase_items = block.found_in(self._index, self._words.vocabulary)
             firsts, counts, lengths = phrases.T
             for part in bounded_slices(counts, _LOCATED_AT_ONCE):
                 phrase = part.start + owners(counts[part])
@@ -126,22 +172,6 @@ class _Shard:
             spans=self._spans(is_hit),
         )
 
-    def _search(self, block: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, list[set]]:
-        """The first row, count and length of each distinct window that occurs, and its items."""
-        words = _words_of(block["text"])
-        codes = pc.index_in(words.vocabulary, self._words.vocabulary)
-        symbols = pc.add(codes, _FIRST_WORD).fill_null(_ABSENT).to_numpy()[words.codes]
-        sizes = np.diff(words.bounds)
-        lengths = np.minimum(sizes, window_words)
-        n_windows = np.where(sizes > 0, sizes - lengths + 1, 0)
-        item, ends = owners(n_windows), ranges(words.bounds[:-1] + lengths, n_windows)
-        low, high = self._index.search(symbols, ends, lengths[item])
-        found = np.stack([low, high - low, lengths[item]], axis=1)[low < high].tolist()
-        phrases: dict[tuple, set] = {}
-        for phrase, item_id in zip(found, block["item_id"].take(item[low < high]).to_pylist()):
-            phrases.setdefault(tuple(phrase), set()).add(item_id)
-        return np.array(list(phrases), np.int64).reshape(-1, 3), list(phrases.values())
-
     def _doc_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._bounds, positions, "right") - 1
 

@@ -9,6 +9,9 @@ import numpy as np
 
 from scanroom.llm.batches import bounds_of
 
+# The working arrays of this many phrases stay in the processor's cache.
+_SEARCHED_AT_ONCE = 1 << 14
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The suffixes' starts in sorted order, by prefix doubling on those that are still tied.
@@ -78,19 +81,23 @@ class FmIndex:
         closed = np.append(text, 0).astype(np.min_scalar_type(alphabet))
         suffixes = suffix_array(closed)
         is_sampled = suffixes % sample_rate == 0
-        self._n_rows = len(closed)
         self._transform = WaveletTree(closed[suffixes - 1], (alphabet - 1).bit_length())
         self._sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
+        all_rows = np.repeat([[0], [len(closed)]], alphabet, axis=1)
+        self._symbol_rows = self._transform.sorted_place(all_rows, np.arange(alphabet))
 
     def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Search backwards for `symbols[end - length : end]`. Gives first rows and rows after."""
-        rows = np.repeat([[0], [self._n_rows]], len(ends), axis=1)
-        alive = np.arange(len(ends))
-        for back in range(1, lengths.max(initial=0) + 1):
-            alive = alive[(lengths[alive] >= back) & (rows[0, alive] < rows[1, alive])]
-            rows[:, alive] = self._transform.sorted_place(
-                rows[:, alive], symbols[ends[alive] - back]
-            )
+        """Search backwards for `symbols[end - length : end]`. Gives first rows and rows after.
+
+        A phrase has at least one symbol.
+        """
+        rows = self._symbol_rows.take(symbols[ends - 1], axis=1)
+        for first in range(0, len(ends), _SEARCHED_AT_ONCE):
+            alive = np.arange(first, min(first + _SEARCHED_AT_ONCE, len(ends)))
+            for back in range(2, lengths[alive].max() + 1):
+                alive = alive[(lengths[alive] >= back) & (rows[0, alive] < rows[1, alive])]
+                before = symbols[ends[alive] - back]
+                rows[:, alive] = self._transform.sorted_place(rows.take(alive, axis=1), before)
         return rows
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

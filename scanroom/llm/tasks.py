@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from scanroom.functions.columns import total
 from scanroom.llm.batches import chunks
 from scanroom.sinks.folders import Folder
 from scanroom.sinks.scratch import fresh_path
@@ -57,23 +58,37 @@ def map_texts(text: Column | str, compute: Callable[[bytes], object], kind: pa.D
     return map_chunks(text, of_chunk, kind)
 
 
-def blocks_for_tasks(
-    rows: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES
-) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """Let every task go through all the rows, holding about `limit` bytes of them at a time.
+class SideTable(NamedTuple):
+    """A table that every task goes through: its measured size, and a way to get its blocks."""
 
-    Rows within the limit are broadcast. More are streamed from a table in the shared folder.
+    n_bytes: int
+    blocks: Callable[[], Iterable]
+
+
+def side_table(
+    rows: DataFrame,
+    row_bytes: Column,
+    prepare: Callable[[pa.RecordBatch], object],
+    limit: int = BROADCAST_BYTES,
+) -> SideTable:
+    """Give tasks all the rows, as what `prepare` makes of about `limit` bytes of them at a time.
+
+    Rows within the limit are broadcast, and prepared once per worker. More are streamed from a
+    table in the shared folder.
     """
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(row_bytes)).first()
-    if (n_bytes or 0) <= limit:
-        return once_per_worker(rows.toArrow().combine_chunks(), lambda table: table.to_batches())
+    n_rows, n_bytes = rows.agg(F.count("*"), total(row_bytes)).first()
+    if n_bytes <= limit:
+        whole = rows.toArrow().combine_chunks()
+        blocks = once_per_worker(whole, lambda table: list(map(prepare, table.to_batches())))
+        return SideTable(n_bytes, blocks)
     path = fresh_path(rows.sparkSession)
     rows.write.parquet(path)
     uri, block_rows = Folder(rows.sparkSession, path).uri, max(1, n_rows * limit // n_bytes)
 
-    def stream() -> Iterable[pa.RecordBatch]:
+    def stream() -> Iterable:
         files, folder = FileSystem.from_uri(uri)
         table = ds.dataset(folder, filesystem=files, format="parquet")
-        return table.to_batches(batch_size=block_rows, batch_readahead=1, fragment_readahead=1)
+        blocks = table.to_batches(batch_size=block_rows, batch_readahead=1, fragment_readahead=1)
+        return map(prepare, blocks)
 
-    return stream
+    return SideTable(n_bytes, stream)

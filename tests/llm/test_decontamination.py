@@ -72,6 +72,18 @@ def test_leaks_agree_with_trying_every_window(spark, sizes):
     ) == Counter((doc_id, *plain_leaks(text, items, 4)) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("size", [1, 5, 10])
+def test_each_window_of_an_item_is_found_alone_but_not_without_its_last_word(spark, size):
+    phrases = [[f"w{length}x{n}" for n in range(length)] for length in range(1, 25)]
+    items = [(len(words), " ".join(words)) for words in phrases]
+    parts = [words[at:][:n] for words in phrases for at in range(24) for n in (size - 1, size)]
+    rows = list(enumerate(map(" ".join, filter(None, parts))))
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), window_words=size)
+    assert counted(found, "doc_id", "n_words", "n_hit") == Counter(
+        (doc_id, *plain_leaks(text, items, size)[:2]) for doc_id, text in rows
+    )
+
+
 def test_a_passage_is_dropped_or_cut_but_never_matched_across_documents(spark):
     halves = [(2, PASSAGE[:24]), (3, PASSAGE[24:]), (None, None)]
     docs = documents(spark, [(1, f"Ünï: {PASSAGE.upper()}? Rest"), *halves]).coalesce(1)
