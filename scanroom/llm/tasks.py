@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, TypeVar
 
@@ -58,6 +59,11 @@ def map_texts(text: Column | str, compute: Callable[[bytes], object], kind: pa.D
     return map_chunks(text, of_chunk, kind)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A folder's full address for Arrow's file systems, whose scheme for S3 isn't Hadoop's."""
+    return re.sub("^s3[an]:", "s3:", Folder(spark, path).uri)
+
+
 class SideTable(NamedTuple):
     """A table that every task goes through: its measured size, and a way to get its blocks."""
 
@@ -83,7 +89,7 @@ def side_table(
         return SideTable(n_bytes, blocks)
     path = fresh_path(rows.sparkSession)
     rows.write.parquet(path)
-    uri, block_rows = Folder(rows.sparkSession, path).uri, max(1, n_rows * limit // n_bytes)
+    uri, block_rows = arrow_uri(rows.sparkSession, path), max(1, n_rows * limit // n_bytes)
 
     def stream() -> Iterable:
         files, folder = FileSystem.from_uri(uri)

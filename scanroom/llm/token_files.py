@@ -22,7 +22,7 @@ from scanroom.llm.batches import CHUNK_BYTES, bounded_slices, bounds_of, chunks,
 from scanroom.llm.documents import id_and_text
 from scanroom.llm.encoding import ID, shared_encoder
 from scanroom.llm.seekable import TokenFile, TokenFileWriter
-from scanroom.sinks.folders import Folder
+from scanroom.llm.tasks import arrow_uri
 
 _MANIFEST = "file string, n_tokens long, doc_ids array<long>"
 
@@ -37,7 +37,7 @@ def write_token_files(
     text. A null or empty text is the end id alone. No rows give no files. Other columns are
     ignored.
     """
-    uri, encoder = Folder(docs.sparkSession, folder).uri, shared_encoder(tokenizer)
+    uri, encoder = arrow_uri(docs.sparkSession, folder), shared_encoder(tokenizer)
     highest_id = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())
     id_bytes = 2 if highest_id < 1 << 16 else 4
 
@@ -76,7 +76,7 @@ def read_token_files(
     With `wanted`, only documents with a `doc_id` in that table are fetched and unpacked; unknown
     and null ids match nothing. A frame that fails its checksum fails the read.
     """
-    uri = Folder(spark, folder).uri
+    uri = arrow_uri(spark, folder)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     # Names sort in the order of the corpus. This window holds one short row per file.
     total = F.sum("n_tokens").over(Window.orderBy("file"))

@@ -2,12 +2,14 @@
 
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
 
+from scanroom.llm import tasks
 from scanroom.llm.encoding import tokenizer_file
 from scanroom.llm.queries import WORD_TOKENIZER
 from scanroom.llm.seekable import DamagedTokenFile, TokenFile, TokenFileWriter
@@ -69,6 +71,12 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, folder):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
 
+def test_an_s3_folder_gets_the_scheme_that_arrow_knows(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "Folder", lambda _, path: SimpleNamespace(uri=path))
+    assert tasks.arrow_uri(spark, "s3a://example/ids") == "s3://example/ids"
+    assert tasks.arrow_uri(spark, "hdfs://example/s3a:") == "hdfs://example/s3a:"
+
+
 def test_only_the_wanted_documents_are_read(spark, folder):
     wanted = documents(spark, [(1,), (5,), (5,), (404,), (None,)])
     everything = read_token_files(spark, folder)
