@@ -11,7 +11,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -70,26 +70,25 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group, unchanged: that with the lowest id, a null id last.
 
-    Ties between rows with one id go by a hash of their text and then of their other columns.
+    Ties between rows with one id go by a hash of their text and other columns. Texts without words,
+    null among them, are one group, and an empty table stays empty.
     """
-    key = {
-        "lacks_id": F.col("doc_id").isNull(),
-        "id": F.coalesce("doc_id", F.lit(0)),
-        "text_hash": F.xxhash64("text"),
-    }
-    key_columns = [value.alias(name) for name, value in key.items()]
-    fingerprint = method.fingerprint("text").alias("fingerprint")
-    members = _grouped_fingerprints(docs.select(*key_columns, fingerprint), F.struct(*key), method)
-    keepers = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    # The join and the window have the same key, so the texts are shuffled once.
-    return (
-        docs.select(F.struct("*").alias("row"), *key_columns)
-        .join(keepers, list(key), "left_semi")
-        .withColumn("nth", F.row_number().over(Window.partitionBy(*key).orderBy(others)))
-        .where(F.col("nth") == 1)
-        .select("row.*")
+    row, key = F.col("row"), ["lacks_id", "id", "tie"]
+    others = row.withField("text", row["text"].isNull()).cast("string")
+    keyed = docs.select(F.struct("*").alias("row")).select(
+        row,
+        row["doc_id"].isNull().alias("lacks_id"),
+        F.coalesce(row["doc_id"], F.lit(0)).alias("id"),
+        F.xxhash64(row["text"], others).alias("tie"),
     )
+    prints = materialize(keyed.select(*key, method.fingerprint(row["text"]).alias("fingerprint")))
+    members = _grouped_fingerprints(prints, F.struct(*key), method)
+    keepers = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    if not prints.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
+        # Each task drops its own repeats of a row first, so that they never all meet in one.
+        keyed = keyed.dropDuplicates(key)
+    # Once written, the keys have a true size. Where it allows a broadcast, no text is shuffled.
+    return keyed.join(materialize(keepers), key, "left_semi").select("row.*")
 
 
 def _grouped_fingerprints(prints: DataFrame, key: Column, method: SimHash) -> DataFrame:

@@ -116,3 +116,13 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark, expected, configur
     assert Counter(row[0] for row in kept.elements()) == Counter(
         lowest_id(expected, group) for group in groups
     )
+
+
+def test_repeats_of_one_row_are_dropped_before_any_text_is_shuffled(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, prose(1)), (2, prose(2)), (None, prose(3))]
+    kept = drop_near_duplicates(documents(spark, rows + rows[-1:] * 100))
+    assert counted(kept, "doc_id", "text") == dict.fromkeys(rows, 1)
+    steps = plan_of(kept).splitlines()
+    [partial] = [at for at, step in enumerate(steps) if "partial_first" in step]
+    assert "Exchange" in steps[partial - 1] and "LeftSemi" not in "".join(steps[partial:])
