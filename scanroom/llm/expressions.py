@@ -31,9 +31,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     def reach_back(totals: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < reach, own).otherwise(
-                combine(totals[at - reach], own)
-            )
+            totals,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)),
         )
 
     def scan(start: Column) -> Column:

@@ -80,16 +80,14 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
     )
     nth = F.col("rank") - F.col("first_rank")
-    seat = nth % F.col("per_window")
+    n_filled, seat = F.call_function("div", nth, F.col("per_window")), nth % F.col("per_window")
     return (
         _ranked(pieces, counts, window)
         .join(placements, "length")
         .where((nth >= 0) & (nth < F.col("n_pieces")))
         .select(
             "piece.*",
-            (F.col("first_sequence") + F.call_function("div", nth, F.col("per_window"))).alias(
-                "sequence_id"
-            ),
+            (F.col("first_sequence") + n_filled).alias("sequence_id"),
             (F.col("first_offset") + seat * F.col("length")).alias("offset"),
         )
     )

@@ -104,12 +104,8 @@ def _attribute(batch: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.RecordB
     n_sections = pc.list_value_length(batch["sections"]).to_numpy()
     names, *edges = batch["sections"].flatten().flatten()
     doc, n_chars = owners(n_sections), pc.utf8_length(batch["text"]).to_numpy()
-    starts, ends = (
-        (bounds_of(n_chars)[doc] + edge.fill_null(0).to_numpy().clip(0, n_chars[doc])).astype(
-            tokens.dtype
-        )
-        for edge in edges
-    )
+    clipped = (edge.fill_null(0).to_numpy().clip(0, n_chars[doc]) for edge in edges)
+    starts, ends = ((bounds_of(n_chars)[doc] + edge).astype(tokens.dtype) for edge in clipped)
 
     # The interval join: tokens are in order, so those that overlap a section are consecutive.
     firsts = np.searchsorted(token_ends, starts, "right")
