@@ -321,9 +321,9 @@ def _load(run: Run, settings: Namespace) -> DataFrame:
 
 
 @_command(
-    "intake", *_ROUTING_OPTIONS, _switch(
-        "--status", "only print which steps of this run have finished"
-    )
+    "intake",
+    *_ROUTING_OPTIONS,
+    _switch("--status", "only print which steps of this run have finished"),
 )
 def _intake(run: Run, settings: Namespace) -> DataFrame | None:
     """Retry, load, route and clear batches, and publish the next listing and tables."""

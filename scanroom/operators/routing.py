@@ -245,9 +245,10 @@ def batch_entries(
     entries = in_areas(scans, PRE_OCR).select("rel_path", "is_dir", "size_bytes")
     diverted = diverted_documents(scans, policy)
     return _place_in_batches(entries, batches, diverted, include_self=True).select(
-        "batch.*", *entries.columns, "batch_level", F.get("diversions.level", 0).alias(
-            "diverted_at"
-        )
+        "batch.*",
+        *entries.columns,
+        "batch_level",
+        F.get("diversions.level", 0).alias("diverted_at"),
     )
 
 

@@ -73,9 +73,8 @@ def salted_join(
     are spread `like` theirs, or counts that other joins share. If either side is small or no key is
     hot, the join is a plain one.
     """
-    counts = like if isinstance(like, KeyCounts) else KeyCounts(
-        rows if like is None else like, keys
-    )
+    like = rows if like is None else like
+    counts = like if isinstance(like, KeyCounts) else KeyCounts(like, keys)
     counted = counts.rows
     is_easy = is_small(counted.select(*keys)) or is_small(lookup)
     crowded = {} if is_easy else counts.crowded(keys)

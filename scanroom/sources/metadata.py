@@ -67,9 +67,9 @@ def _described_batch(text: str | None) -> tuple | None:
         return None
     forms = [
         (
-            _trimmed(form.get("folder", "")), _child_text(form, "barcode"), _child_text(
-                form, "company"
-            )
+            _trimmed(form.get("folder", "")),
+            _child_text(form, "barcode"),
+            _child_text(form, "company"),
         )
         for form in root.findall("form")
     ]

@@ -109,9 +109,8 @@ def test_partitions_that_another_job_took_over_are_not_superseded(spark, output,
 
     first = publish("(1, 'a/b'), (2, 'kept')")
     taker = Output(spark, str(tmp_path / "taker")).draft()
-    assert not Output(spark, str(tmp_path / "far" / "off")).draft().take_over(
-        "table", first, "value"
-    )
+    far_off = Output(spark, str(tmp_path / "far" / "off"))
+    assert not far_off.draft().take_over("table", first, "value")
     assert taker.take_over("table", first, "value")
     taker.replace_partitions("table", pairs("(3, 'a/b')"), "value", ["a/b"])
     assert rows_of(taker.publish().read("table")) == [(2, "kept"), (3, "a/b")]
