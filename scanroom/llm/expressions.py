@@ -43,18 +43,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The `start`, `end` and `value` of each leftmost match, or of a `group` that ends it."""
+    """The `start` and `end` of each leftmost match, and the text of its `group` as `value`."""
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct(
-            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-        )
+    def bounds(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda a, b: (F.length(a) + F.length(b)).cast("long"))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, running(steps), span)
+        places = F.zip_with(matches, running(steps), bounds)
+        spans = F.zip_with(places, values, lambda place, value: place.withField("value", value))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanroom.llm import secret_scan
+from scanroom.llm import queries, secret_scan
 from scanroom.llm.randomness import ENCODINGS, combined_p_value, infer_encoding, p_values
 from tests.llm.corpus import ODD_ROWS, counted, documents
 
@@ -30,7 +31,7 @@ def random_string(seed, alphabet, length):
 
 def plain_spans(text):
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(PLAIN_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -51,6 +52,16 @@ def test_known_shapes_agree_with_plain_matching(spark):
     ) == Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{"0f" * 12}" password=short')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    assert queries.secret_findings(spark, str(tmp_path)).collect() == [
+        (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
+    ]
+    assert secret_scan.mask_secrets(docs, mask="#").first().text == '😀 Token = "#" password=short'
+
+
 def of_values(spark, test, values):
     value = F.col("text")
     results = documents(spark, list(enumerate(values))).select(
