@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import text, times
-from scanroom.functions.columns import known
+from scanroom.functions.columns import known, total
 from scanroom.operators.histories import Histories
 from scanroom.operators.purge import STANDARD_RETENTION, RetentionPolicy
 from scanroom.operators.reports import site_of_scanner
@@ -146,18 +146,29 @@ def transitions(form_event: DataFrame) -> DataFrame:
     step = ["form_id", "occurred", "type_id"]
     events = form_events(form_event).where(known(*step)).select(step)
     this = F.struct("type_id", "occurred")
+    pair = [F.col("previous.type_id").alias("from_type"), F.col("type_id").alias("to_type")]
+    seconds = times.seconds_between("previous.occurred", "occurred")
+
+    # A short history is still in one task here, so its form is counted without another shuffle.
+    def per_form(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("form_id", *pair).agg(
+            F.count("*").alias("n_steps"),
+            F.sum(seconds).cast("double").alias("seconds"),
+            F.max(seconds).alias("longest"),
+        )
+
     return (
         Histories.of(events, ["form_id"], ["occurred", "type_id"])
         .with_previous("previous", this)
-        .rows()
         .where(F.col("previous") != this)
-        .withColumn("seconds", times.seconds_between("previous.occurred", "occurred"))
-        .groupBy(F.col("previous.type_id").alias("from_type"), F.col("type_id").alias("to_type"))
+        .apply(per_form)
+        .rows()
+        .groupBy("from_type", "to_type")
         .agg(
-            F.count("*").alias("n_transitions"),
-            F.count_distinct("form_id").alias("n_forms"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.max("seconds").alias("max_seconds"),
+            total("n_steps").alias("n_transitions"),
+            F.count("*").alias("n_forms"),
+            (F.sum("seconds") / F.sum("n_steps")).alias("mean_seconds"),
+            F.max("longest").alias("max_seconds"),
         )
     )
 

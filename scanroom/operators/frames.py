@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
@@ -16,6 +17,11 @@ from scanroom.functions.columns import hash_bucket
 # Keys are summarised by this many hash buckets, so a summary has a fixed size for any table.
 BUCKETS = 4096
 
+# The session setting that fixes how many rows a task gets where shuffles are sized by their rows.
+TASK_ROWS_SETTING = "spark.scanroom.rowsPerTask"
+
+_TASK_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -45,6 +51,26 @@ def _bytes(size: str) -> float:
     return float(number) * 1024 ** " kmgtpe".index(prefix)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough partitions for a task's rows not to grow with the table, and the session's at least.
+
+    For rows that fit one task it is None, which leaves the number to Spark. Spark itself never adds
+    partitions, and merges them by compressed bytes, which says little about the memory of a sort.
+    """
+    needed = math.ceil(n_rows / task_rows(spark))
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))) if needed > 1 else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """Shuffle the rows by their keys, into a number of partitions from `partitions_for`."""
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
 def absent_from(history: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose keys an ever-growing table lacks.
 

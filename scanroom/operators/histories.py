@@ -4,7 +4,8 @@ An ordinary window sends all rows of a key to one task, which a form stuck in a
 into the whole job's bottleneck. `Histories` uses that window, and its single shuffle, for short
 histories only. A long history is cut into slices that are worked on separately; one summary row
 per slice then carries what the earlier slices held into the later ones. Both ways give the same
-answers, so the choice between them affects only speed.
+answers, so the choice between them affects only speed. In both, more rows make more tasks and not
+larger ones.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS
-from scanroom.operators.skew import crowded_buckets
+from scanroom.operators.frames import BUCKETS, partitions_for, spread
+from scanroom.operators.skew import KeyCounts
 from scanroom.sinks.scratch import materialize
 
 
@@ -38,11 +39,14 @@ class Histories:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
         """Sort the keys into short and long histories, which takes one scan of the key columns."""
         short, long = rows, None
-        crowded = list(crowded_buckets(rows, keys))
+        counts = KeyCounts(rows, keys)
+        partitions = partitions_for(rows.sparkSession, counts.size(keys))
+        crowded = list(counts.crowded(keys, partitions))
         if crowded:
             is_long = hash_bucket(keys, BUCKETS).isin(crowded)
-            short, long = rows.where(~is_long), _sliced(rows.where(is_long), [*keys, *order])
-        short = short.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
+            short = rows.where(~is_long)
+            long = _sliced(rows.where(is_long), keys, order, counts.size(keys, crowded))
+        short = spread(short, keys, partitions).withColumn("copies", F.lit(1).cast("long"))
         return cls(keys, order, short, long)
 
     def rows(self) -> DataFrame:
@@ -122,8 +126,13 @@ class Histories:
         return replace(self, short=short, long=long)
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
     """Merge copies and cut the order into slices of equal size, which writing them out fixes."""
     merged = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    in_ranges = merged.repartitionByRange(*order)
-    return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    partitions = partitions_for(rows.sparkSession, n_rows)
+    if partitions:
+        in_ranges = merged.repartitionByRange(partitions, *keys, *order)
+    else:
+        in_ranges = merged.repartitionByRange(*keys, *order)
+    slices = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    return spread(slices, ["_slice", *keys], partitions) if partitions else slices

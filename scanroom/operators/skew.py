@@ -7,14 +7,14 @@ event compress to almost nothing and pass unnoticed, so `salted_join` goes by co
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS, bucket_sizes_by, is_small
+from scanroom.operators.frames import BUCKETS, bucket_sizes_by, is_small, task_rows
 
 # The session setting that fixes above how many rows a key is hot.
 HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
@@ -22,10 +22,11 @@ HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
 _TOO_FEW_TO_MATTER = 20_000
 
 
-def _hot_key_rows(spark: SparkSession, n_rows: int) -> int:
+def _hot_key_rows(spark: SparkSession, n_rows: int, partitions: int | None) -> int:
     """Unless it is set: half of an even shuffle partition, but well above an even bucket."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = max(n_rows // (2 * partitions), 4 * n_rows // BUCKETS, _TOO_FEW_TO_MATTER)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    too_few = min(_TOO_FEW_TO_MATTER, task_rows(spark))
+    default = max(n_rows // (2 * partitions), 4 * n_rows // BUCKETS, too_few)
     return int(spark.conf.get(HOT_KEY_SETTING, str(default)))
 
 
@@ -40,11 +41,18 @@ class KeyCounts:
     def _sizes(self) -> dict[tuple[str, ...], list[int]]:
         return dict(zip(self._key_sets, bucket_sizes_by(self.rows, self._key_sets)))
 
-    def crowded(self, keys: Sequence[str]) -> dict[int, int]:
-        """The hash buckets that hold a hot key, and how many average buckets each would fill."""
+    def size(self, keys: Sequence[str], buckets: Iterable[int] = range(BUCKETS)) -> int:
+        """The number of rows in some hash buckets, or in all."""
+        return sum(self._sizes[tuple(keys)][bucket] for bucket in buckets)
+
+    def crowded(self, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
+        """The hash buckets that hold a hot key, and how many average buckets each would fill.
+
+        What is hot depends on the shuffle's `partitions`, by default the session's.
+        """
         sizes = self._sizes[tuple(keys)]
         n_rows = sum(sizes)
-        limit = _hot_key_rows(self.rows.sparkSession, n_rows)
+        limit = _hot_key_rows(self.rows.sparkSession, n_rows, partitions)
         return {
             bucket: math.ceil(size * BUCKETS / n_rows)
             for bucket, size in enumerate(sizes)
