@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanroom.functions import times
-from scanroom.functions.columns import known, total
+from scanroom.functions.columns import hash_bucket, known, total
+from scanroom.operators.frames import BUCKETS, partitions_for, spread
 from scanroom.operators.histories import Histories
-from scanroom.operators.skew import salted_join
+from scanroom.operators.skew import KeyCounts, salted_join
 from scanroom.operators.workflow import batch_events, form_events
 from scanroom.sinks.scratch import materialize
 from scanroom.sources.tables import Tables
@@ -75,17 +76,38 @@ def work_sessions(form_event: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
     The sessions' bounds grow with the staff and the calendar, not with the events. Written out,
     they are normally small enough for Spark to broadcast, so the events are never sorted.
+
+    The forms of the sessions do grow with the events, so they are told apart in tasks of a fixed
+    size. One creator's many events on one form are dealt out over several of these.
     """
     events = form_events(form_event).where(known("creator_id", "occurred"))
+    day, form = ["creator_id", "event_day"], ["creator_id", "form_id"]
+    counts = KeyCounts(events, day, form)
+    partitions = partitions_for(events.sparkSession, counts.size(form))
+    hot = list(counts.crowded(form, partitions))
+    is_hot = hash_bucket(form, BUCKETS).isin(hot)
+    dealt = events.withColumn("share", F.when(is_hot, F.spark_partition_id()))
+    bounds = materialize(_session_days(events, gap))
+    joined = salted_join(dealt, bounds, day, like=counts, partitions=partitions)
+    in_sessions = joined.where(F.col("occurred").between(F.col("started"), F.col("last")))
+    # Spark drops a constant `share` from the grouping but not from the shuffle, and shuffles again.
+    keys = [*form, "started", "share"] if hot else [*form, "started"]
+    n_whole_forms = F.count_if(known("form_id") & ~known("share"))
     return (
-        salted_join(events, materialize(_session_days(events, gap)), ["creator_id", "event_day"])
-        .where(F.col("occurred").between(F.col("started"), F.col("last")))
-        .groupBy("creator_id", "started")
+        spread(in_sessions, keys, partitions)
+        .groupBy(*form, "started", "share")
         .agg(
             F.max("occurred").alias("ended"),
             F.count("*").alias("n_events"),
             F.count_if(F.col("type_id") == FORM_IDENTIFIED).alias("n_identified"),
-            F.count_distinct("form_id").alias("n_forms"),
+        )
+        .withColumn("dealt_form", F.when(known("share"), F.col("form_id")))
+        .groupBy("creator_id", "started")
+        .agg(
+            F.max("ended").alias("ended"),
+            total("n_events").alias("n_events"),
+            total("n_identified").alias("n_identified"),
+            (n_whole_forms + F.count_distinct("dealt_form")).alias("n_forms"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanroom.functions.columns import hash_bucket
-from scanroom.operators.frames import BUCKETS, bucket_sizes_by, is_small, task_rows
+from scanroom.operators.frames import BUCKETS, bucket_sizes_by, is_small, spread, task_rows
 
 # The session setting that fixes above how many rows a key is hot.
 HOT_KEY_SETTING = "spark.scanroom.hotKeyRows"
@@ -71,6 +71,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | KeyCounts | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` with a `lookup` that has few rows per key.
 
@@ -79,22 +80,28 @@ def salted_join(
 
     Finding the hot keys reads `rows` once more. If that is costly, give a cheaper frame whose keys
     are spread `like` theirs, or counts that other joins share. If either side is small or no key is
-    hot, the join is a plain one.
+    hot, the join is a plain one. Two large sides are joined in `partitions` tasks, if given.
     """
     like = rows if like is None else like
     counts = like if isinstance(like, KeyCounts) else KeyCounts(like, keys)
     counted = counts.rows
     is_easy = is_small(counted.select(*keys)) or is_small(lookup)
-    crowded = {} if is_easy else counts.crowded(keys)
+    crowded = {} if is_easy else counts.crowded(keys, partitions)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions and not is_easy:
+            left, right = spread(left, on, partitions), spread(right, on, partitions)
+        return left.join(right, on, how)
+
     if not crowded:
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, list(keys))
     # An int and a long hash differently, so both sides must hash their keys as the same types.
     bucket = hash_bucket([F.col(key).cast(counted.schema[key].dataType) for key in keys], BUCKETS)
     by_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     shares = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
     dealt = rows.withColumn("_share", F.spark_partition_id() % shares)
     repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
+    return join(dealt, repeated, [*keys, "_share"]).drop("_share")
 
 
 def skew_safe(grouped: DataFrame) -> DataFrame:
